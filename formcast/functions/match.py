@@ -63,3 +63,8 @@ def baseline_points(form: str = "form_last3", minutes: str = "minutes_last5") ->
     scaled = F.col(form) * F.col(minutes) / MATCH_MINUTES
     # Adding zero turns the -0.0 of a negative form without minutes into 0.0.
     return F.coalesce(scaled, form) + 0.0
+
+
+def comparable(value: Column | str, decimals: int = 6) -> Column:
+    """The value rounded, so that the order of arithmetic never decides a tie."""
+    return F.round(value, decimals)

@@ -1,0 +1,74 @@
+"""Boosted trees for one small group of rows inside a task, where MLlib cannot run.
+
+Features are cut into bins once. Each tree then grows level by level from histograms of the
+residuals (Friedman, "Stochastic Gradient Boosting", 2002).
+"""
+
+import numpy as np
+
+from formcast.models.boosting import Boosting
+
+
+def fit_and_predict(
+    values: np.ndarray, labels: np.ndarray, is_train: np.ndarray, settings: Boosting
+) -> np.ndarray:
+    """Predictions for all rows of ``values``, from trees fitted on those marked ``is_train``."""
+    train = np.flatnonzero(is_train)
+    slots, feature_of_slot = _binned(values, train, settings.bins)
+    predictions = np.full(len(labels), labels[train].mean())
+    random = np.random.default_rng(settings.seed)
+    bag_size = max(1, round(settings.subsample * len(train)))
+    everyone = np.arange(len(labels))
+    for _ in range(settings.trees):
+        bag = random.permutation(train)[:bag_size]
+        residuals, bag_slots = labels[bag] - predictions[bag], slots[bag]
+        node = np.zeros(len(labels), dtype=np.intp)
+        for level in range(settings.depth):
+            cut = _best_cuts(bag_slots, node[bag], 1 << level, residuals, feature_of_slot)[node]
+            node = 2 * node + (slots[everyone, feature_of_slot[cut]] > cut)
+        leaves = 1 << settings.depth
+        sizes = np.maximum(np.bincount(node[bag], minlength=leaves), 1)
+        means = np.bincount(node[bag], residuals, leaves) / sizes
+        predictions += settings.learning_rate * means[node]
+    return predictions
+
+
+def _binned(values: np.ndarray, train: np.ndarray, bins: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each value's slot in one histogram that holds the bins of all features end to end."""
+    slots = np.empty(values.shape, dtype=np.intp)
+    feature_of_slot: list[int] = []
+    for feature, column in enumerate(values.T):
+        distinct, counts = np.unique(column[train], return_counts=True)
+        edges = (distinct[:-1] + distinct[1:]) / 2
+        if len(distinct) > bins:
+            quantile = np.cumsum(counts[:-1]) * bins // len(train)
+            edges = edges[np.diff(quantile, prepend=0) > 0]
+        slots[:, feature] = len(feature_of_slot) + np.searchsorted(edges, column)
+        feature_of_slot += [feature] * (len(edges) + 1)
+    return slots, np.array(feature_of_slot)
+
+
+def _best_cuts(
+    slots: np.ndarray,
+    node: np.ndarray,
+    nodes: int,
+    residuals: np.ndarray,
+    feature_of_slot: np.ndarray,
+) -> np.ndarray:
+    """For each node, the slot after which a split lowers the squared error most."""
+    width = len(feature_of_slot)
+    cells = (slots + (node * width)[:, None]).ravel()
+
+    def both_sides(histograms: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        # Each earlier feature has added the node's total to the running sum once.
+        left = histograms.reshape(nodes, width).cumsum(axis=1) - totals[:, None] * feature_of_slot
+        return left, totals[:, None] - left
+
+    n_left, n_right = both_sides(
+        np.bincount(cells, minlength=nodes * width), np.bincount(node, minlength=nodes)
+    )
+    left, right = both_sides(
+        np.bincount(cells, np.repeat(residuals, slots.shape[1]), nodes * width),
+        np.bincount(node, residuals, nodes),
+    )
+    return np.argmax(left**2 / np.maximum(n_left, 1) + right**2 / np.maximum(n_right, 1), axis=1)

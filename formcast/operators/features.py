@@ -13,15 +13,16 @@ from formcast.functions.match import (
     premium_tag,
     price,
 )
-from formcast.operators.form import TARGET, form_timeline
+from formcast.operators.form import FORM_REACH, TARGET, form_columns
 from formcast.operators.keyed import lookup
 from formcast.operators.schedule import next_opponents
 from formcast.operators.season import with_season_rates
 from formcast.operators.strength import (
-    rate_teams,
+    TeamStrengths,
+    fill_unknown_strengths,
     strengths_before_gameweek,
-    with_opponent_strength,
 )
+from formcast.operators.timeline import Timeline
 from formcast.sources.workspace import checkpoint
 
 # The 27 model features, in the order of the design matrix.
@@ -61,35 +62,41 @@ def with_cost(rows: DataFrame, players: DataFrame) -> DataFrame:
     return rows.join(players.selectExpr("id AS player_id", "now_cost"), "player_id", "left")
 
 
-def with_player_features(history: DataFrame, to_date: bool = False) -> DataFrame:
+def with_player_features(matches: Timeline, to_date: bool = False) -> DataFrame:
     """Add all that follows from a player's own matches, in one shuffle: form, season, target."""
-    return with_season_rates(form_timeline(history), to_date).withColumns(
+    return with_season_rates(matches.nearby(form_columns, FORM_REACH), to_date).withColumns(
         {"points_per_90": points_per_90(), "expected_points": baseline_points()}
     )
 
 
+def with_role(rows: DataFrame, players: DataFrame, premium_threshold: float) -> DataFrame:
+    """Add the position flags, today's ``now_cost`` in tenths and the premium tag."""
+    flags = {**position_flags(), "premium_tag": premium_tag(premium_threshold)}
+    return with_cost(rows, players).withColumns(flags)
+
+
 def build_features(
     history: DataFrame,
     players: DataFrame,
-    strengths: DataFrame | None = None,
+    strengths: TeamStrengths | None = None,
     premium_threshold: float = PREMIUM_PRICE,
 ) -> DataFrame:
     """Every history row with the 27 features and the next match's points.
 
     Season rates and opponent strengths cover the whole history, later matches included. Pass
-    ``strengths`` if the teams have already been rated on this history.
+    ``strengths`` if the teams have already been rated on this history. They are joined while the
+    rows are still narrow; windows and prices then share one shuffle by player.
     """
-    strengths = rate_teams(history) if strengths is None else strengths
-    priced = with_cost(with_player_features(history), players).withColumns(
-        {**position_flags(), "premium_tag": premium_tag(premium_threshold)}
-    )
-    return with_opponent_strength(priced, strengths, rated_on_rows=True)
+    rated = (strengths or TeamStrengths.of(history)).attach_to_history(history)
+    timeline = Timeline.of_matches(rated, probe=history)
+    return with_role(with_player_features(timeline), players, premium_threshold)
 
 
 def build_past_only_features(history: DataFrame) -> DataFrame:
     """The features as they could have been known after each match; today's price is left out."""
-    rows = with_player_features(history, to_date=True).withColumns(position_flags())
-    return lookup(rows, strengths_before_gameweek(history), ["opponent_team", "gameweek"])
+    rated = lookup(history, strengths_before_gameweek(history), ["opponent_team", "gameweek"])
+    timeline = Timeline.of_matches(rated, probe=history)
+    return with_player_features(timeline, to_date=True).withColumns(position_flags())
 
 
 def is_complete(label: str = TARGET) -> Column:
@@ -109,15 +116,27 @@ def zero_filled(rows: DataFrame, names: Sequence[str] = FEATURES) -> DataFrame:
     )
 
 
+def with_next_fixture(
+    latest: DataFrame, fixtures: DataFrame, strengths: TeamStrengths
+) -> DataFrame:
+    """Replace venue, opponent and its strengths by those of the team's next fixture, or nulls."""
+    opponents = next_opponents(fixtures).select("team_id", "opponent_team", "was_home")
+    return strengths.attach(lookup(latest.drop("opponent_team", "was_home"), opponents, "team_id"))
+
+
 def next_match_features(
-    features: DataFrame, fixtures: DataFrame, strengths: DataFrame
+    history: DataFrame,
+    players: DataFrame,
+    fixtures: DataFrame,
+    strengths: TeamStrengths | None = None,
+    premium_threshold: float = PREMIUM_PRICE,
 ) -> DataFrame:
     """Each player's latest features, with the venue and opponent of their team's next fixture.
 
     A player without one is presented as playing away against an average opponent. ``now_cost``
     is in whole units.
     """
-    opponents = next_opponents(fixtures).select("team_id", "opponent_team", "was_home")
-    latest = features.filter("is_latest").drop("opponent_team", "was_home")
-    pointed = checkpoint(lookup(latest, opponents, "team_id"))
-    return zero_filled(with_opponent_strength(pointed, strengths)).withColumn("now_cost", price())
+    latest = with_player_features(Timeline.of_matches(history)).filter("is_latest")
+    tagged = with_role(latest, players, premium_threshold).withColumn("now_cost", price())
+    pointed = with_next_fixture(tagged, fixtures, strengths or TeamStrengths.of(history))
+    return zero_filled(fill_unknown_strengths(checkpoint(pointed)))

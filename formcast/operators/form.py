@@ -6,10 +6,22 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from formcast.functions.match import appeared, baseline_points, flag, points_per_90, started
-from formcast.operators.timeline import Timeline, configured_slice_rows
+from formcast.operators.keyed import configured_slice_rows
+from formcast.operators.timeline import Timeline
 from formcast.schemas import MATCH_ORDER
 
 TARGET = "target_next_points"
+FORM = (
+    "last_points",
+    "form_last3",
+    "form_last5",
+    "minutes_last5",
+    "starts_last5",
+    "goals_last3",
+    "goals_last5",
+    "assists_last3",
+    "assists_last5",
+)
 # The furthest that any form column looks from its own row.
 FORM_REACH = 4
 # How much of its weight a value keeps with each later match.
@@ -81,9 +93,8 @@ def with_weighted_form(
         "weighted_minutes": (F.col("minutes"), minutes_decay),
     }
     longest = math.ceil(_LARGEST_WEIGHT / -math.log2(min(points_decay, minutes_decay)))
-    timeline = Timeline.of_matches(
-        history, min(longest, configured_slice_rows(history.sparkSession))
-    )
+    slice_rows = min(longest, configured_slice_rows(history.sparkSession))
+    timeline = Timeline.of_matches(history, slice_rows=slice_rows)
     for name, (value, decay) in fading.items():
         timeline = _with_fading_mean(timeline, name, value, decay)
     # A row without a value fades all weights alike, so it repeats the mean before it.

@@ -2,20 +2,38 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+SLICE_ROWS_SETTING = "spark.formcast.sliceRows"
+BROADCAST_ROWS_SETTING = "spark.formcast.broadcastRows"
+_DEFAULT_SLICE_ROWS = 5_000
+_DEFAULT_BROADCAST_ROWS = 500_000
+
+
+def configured_slice_rows(spark: SparkSession) -> int:
+    """The most rows of one key that a window handles together."""
+    return int(spark.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
+
 
 def lookup(
-    facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
+    facts: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    table_rows: int | None = None,
 ) -> DataFrame:
-    """Join ``facts`` to a table of unknown size that has few rows per key.
+    """Join ``facts`` to a table that has few rows per key, but may have any number of keys.
 
-    Spark broadcasts the table if it measures small enough, and otherwise splits the partitions
-    of hot keys. It can only split them if both sides come straight from a shuffle, which an
-    aggregate on the join key would not; rebalancing the table sees to that.
+    A table of numbers whose rows the caller has counted is broadcast if they are few. Otherwise
+    Spark measures it, and splits the partitions of hot keys if it is large. It can only split
+    them if both sides come straight from a shuffle, which an aggregate on the join key would
+    not; rebalancing the table sees to that.
     """
-    return facts.join(table.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    limit = int(facts.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
+    is_small = table_rows is not None and table_rows <= limit
+    keys = [on] if isinstance(on, str) else list(on)
+    return facts.join(table.hint("broadcast" if is_small else "rebalance"), keys, how)
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -34,3 +52,9 @@ def top_per_group(
     """
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn(name, place).filter(F.col(name) <= count)
+
+
+def crowded_keys(rows: DataFrame, key: str, limit: int | None = None) -> DataFrame:
+    """The values of ``key`` that have too many rows for one window."""
+    limit = limit or configured_slice_rows(rows.sparkSession)
+    return rows.groupBy(key).count().filter(F.col("count") > limit).select(key)

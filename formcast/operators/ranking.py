@@ -33,15 +33,17 @@ def with_position(
     return ordered.withColumns(columns).drop("_id")
 
 
-def value_distribution(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+def value_distribution(
+    rows: DataFrame, group: Sequence[str], value: str, *extra: Column
+) -> DataFrame:
     """For each distinct value of a group: ``n_equal``, ``n_up_to`` it and ``n_in_group`` rows.
 
     Ranks, percentiles and medians follow exactly from these counts. Points and minutes are small
     whole numbers, so a group has few distinct values however many rows it has, and only the
-    values pass through the window.
+    values pass through the window. ``extra`` are more aggregates over the equal rows.
     """
     whole_group = Window.partitionBy(*group)
-    counts = rows.groupBy(*group, value).agg(F.count("*").alias("n_equal"))
+    counts = rows.groupBy(*group, value).agg(F.count("*").alias("n_equal"), *extra)
     return counts.withColumns(
         {
             "n_up_to": F.sum("n_equal").over(whole_group.orderBy(value)),

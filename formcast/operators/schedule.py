@@ -1,6 +1,6 @@
 """The schedule: who plays whom next, and how kind the coming gameweeks are."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formcast.operators.calendar import calendar_of
@@ -63,9 +63,21 @@ def last_listed_sides(fixtures: DataFrame, *by: str) -> DataFrame:
     )
 
 
+def next_fixtures(fixtures: DataFrame) -> DataFrame:
+    """The fixtures that are still to be played in the next gameweek."""
+    return upcoming(fixtures).filter(F.col("event") == next_gameweek(fixtures))
+
+
 def next_opponents(fixtures: DataFrame) -> DataFrame:
     """Opponent and venue of every team that is still to play in the next gameweek."""
-    return last_listed_sides(upcoming(fixtures).filter(F.col("event") == next_gameweek(fixtures)))
+    return last_listed_sides(next_fixtures(fixtures))
+
+
+def next_opponents_by_league(fixtures: DataFrame) -> DataFrame:
+    """Like ``next_opponents``, where every league has a next gameweek of its own."""
+    order = F.rank().over(Window.partitionBy("league_id").orderBy("event"))
+    playable = upcoming(fixtures).dropna(subset=["team_h", "team_a"])
+    return last_listed_sides(playable.withColumn("turn", order).filter("turn = 1"), "league_id")
 
 
 def _side_counts() -> list[Column]:

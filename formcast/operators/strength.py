@@ -1,19 +1,26 @@
 """How well teams attack and how many points they give away.
 
 Attack is mean goals per player row of a team. Points conceded is the mean points of the players
-who faced it, and the defence index scales that by the league-wide worst, so higher means weaker.
+who faced it, and the defence index scales that by the worst of all teams, so higher means weaker.
 Everything derives from sums per team, which each task reduces before the shuffle.
 """
 
+from __future__ import annotations
+
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from formcast.functions.match import POSITIONS
 from formcast.operators.calendar import gameweeks_between, with_calendar
 from formcast.operators.keyed import lookup
+from formcast.operators.ranking import value_distribution
 from formcast.sources.workspace import checkpoint
 
 TEAM_TOTALS = ("n_rows_for", "goals", "n_goals", "n_rows_against", "points", "n_points")
 STRENGTHS = ("attack", "points_conceded", "defence_index")
+OPPONENT_STRENGTHS = ("opp_def_strength", "opp_att_strength")
 
 
 def team_totals(history: DataFrame, *by: str) -> DataFrame:
@@ -39,53 +46,70 @@ def team_totals(history: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def with_strengths(totals: DataFrame) -> DataFrame:
-    """Add ``attack``, ``points_conceded`` and ``defence_index`` to stored team totals."""
-    conceded = F.try_divide("points", "n_points")
-    worst = totals.agg(F.max(conceded)).first()[0]
-    return totals.withColumns(
-        {
-            "attack": F.try_divide("goals", "n_goals"),
-            "points_conceded": conceded,
-            "defence_index": F.try_divide(conceded, F.lit(worst).cast("double")),
-        }
-    )
+class TeamStrengths:
+    """The strengths of all teams, from team totals that are stored and so cheap to read again.
+
+    ``table`` has the totals with ``attack``, ``points_conceded`` and ``defence_index``.
+    """
 
+    def __init__(self, totals: DataFrame):
+        rates = totals.selectExpr(
+            "*",
+            "try_divide(goals, n_goals) AS attack",
+            "try_divide(points, n_points) AS points_conceded",
+        )
+        self._teams, worst, conceded, attack = rates.selectExpr(
+            "count(*)",
+            "max(points_conceded)",
+            _weighted_mean("points_conceded", "n_rows_against"),
+            _weighted_mean("attack", "n_rows_against"),
+        ).first()
+        self._means_over_history = (conceded / worst if worst else None, attack)
+        self.table = rates.withColumn(
+            "defence_index", F.try_divide("points_conceded", F.lit(worst).cast("double"))
+        )
 
-def rate_teams(history: DataFrame) -> DataFrame:
-    """Totals and strengths of every team over the whole history."""
-    return with_strengths(checkpoint(team_totals(history)))
+    @classmethod
+    def of(cls, history: DataFrame) -> TeamStrengths:
+        """Rate every team over the whole history."""
+        return cls(checkpoint(team_totals(history)))
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Add the ``fixture_difficulty`` and both strengths of each row's opponent, or nulls."""
+        opponents = self.table.selectExpr(
+            "team_id AS opponent_team",
+            "points_conceded AS fixture_difficulty",
+            "defence_index AS opp_def_strength",
+            "attack AS opp_att_strength",
+        )
+        bare = rows.drop("fixture_difficulty", *OPPONENT_STRENGTHS)
+        return lookup(bare, opponents, "opponent_team", table_rows=self._teams)
 
+    def attach_to_history(self, history: DataFrame) -> DataFrame:
+        """``attach`` and ``fill_unknown_strengths`` for the rows that the teams were rated on.
 
-def with_opponent_strength(
-    rows: DataFrame, strengths: DataFrame, rated_on_rows: bool = False
-) -> DataFrame:
-    """Add the ``fixture_difficulty`` and both strengths of each row's opponent.
+        The totals know how often each team is met there, which saves a pass to find the means.
+        """
+        return _filled(self.attach(history), self._means_over_history)
 
-    An unknown strength takes the mean over the rows that have one, and sets ``was_missing``.
-    Finding that mean reads ``rows`` once more, unless the strengths were rated on these very
-    rows and so already know how often each team is met.
-    """
-    opponents = strengths.selectExpr(
-        "team_id AS opponent_team",
-        "points_conceded AS fixture_difficulty",
-        "defence_index AS opp_def_strength",
-        "attack AS opp_att_strength",
-        "n_rows_against AS weight",
-    )
-    names = ("opp_def_strength", "opp_att_strength")
-    rows = rows.drop("fixture_difficulty", *names)
-    matched = lookup(rows, opponents.drop("weight"), "opponent_team")
-    weighted = opponents if rated_on_rows else matched.withColumn("weight", F.lit(1))
-    means = weighted.filter("weight > 0").agg(*map(_weighted_mean, names)).first()
-    filled = {name: F.coalesce(name, F.lit(mean)) for name, mean in zip(names, means)}
-    return matched.withColumns({"was_missing": F.isnull(names[0]) | F.isnull(names[1]), **filled})
+
+def fill_unknown_strengths(rows: DataFrame) -> DataFrame:
+    """Give unknown strengths the mean over ``rows``, which are read twice. Sets ``was_missing``."""
+    means = rows.selectExpr(*[_weighted_mean(name, "1") for name in OPPONENT_STRENGTHS]).first()
+    return _filled(rows, means)
 
 
-def _weighted_mean(name: str) -> Column:
-    mean = f"sum({name} * weight) / sum(weight) FILTER (WHERE {name} IS NOT NULL)"
+def _filled(rows: DataFrame, means: Sequence[float | None]) -> DataFrame:
+    filled = {name: F.coalesce(name, F.lit(mean)) for name, mean in zip(OPPONENT_STRENGTHS, means)}
+    missing = F.expr(" OR ".join(f"{name} IS NULL" for name in OPPONENT_STRENGTHS))
+    return rows.withColumns({"was_missing": missing, **filled})
+
+
+def _weighted_mean(name: str, weight: str) -> str:
+    counted = f"FILTER (WHERE {weight} > 0 AND {name} IS NOT NULL)"
+    low, high = f"min({name}) {counted}", f"max({name}) {counted}"
     # Equal values must give exactly that value, or a constant column would stop being one.
-    return F.expr(f"CASE WHEN min({name}) = max({name}) THEN min({name}) ELSE {mean} END")
+    return f"IF({low} = {high}, {low}, sum({name} * {weight}) / sum({weight}) {counted})"
 
 
 def _mean_over(total: str, frame: WindowSpec) -> Column:
@@ -134,3 +158,40 @@ def strengths_before_gameweek(history: DataFrame) -> DataFrame:
         "fixture_difficulty",
         "try_divide(fixture_difficulty, worst) AS opp_def_strength",
     )
+
+
+def conceded_by_position(history: DataFrame) -> DataFrame:
+    """Mean points scored against each team, by the venue and position of those who faced it."""
+    points, position = F.col("total_points"), F.col("position")
+    by_position = [
+        F.avg(F.when(position == code, points)).alias(f"points_{name}")
+        for code, name in POSITIONS.items()
+    ]
+    return (
+        history.filter("opponent_team IS NOT NULL AND was_home IS NOT NULL")
+        .groupBy("opponent_team", "was_home")
+        .agg(F.count("*").alias("n_rows"), F.avg(points).alias("points_all"), *by_position)
+    )
+
+
+def contribution_shares(history: DataFrame) -> DataFrame:
+    """Each player's goals plus assists, with their share of the team's and their rank in it."""
+    involvements = F.expr("coalesce(sum(goals_scored), 0) + coalesce(sum(assists), 0)")
+    players = (
+        history.filter("team_id IS NOT NULL")
+        .groupBy("team_id", "player_id")
+        .agg(involvements.alias("involvements"))
+    )
+    standings = value_distribution(players, ["team_id"], "involvements").selectExpr(
+        "team_id",
+        "involvements",
+        "sum(involvements * n_equal) OVER (PARTITION BY team_id) AS team_total",
+        "n_in_group - n_up_to + 1 AS team_rank",
+    )
+    return lookup(players, standings, ["team_id", "involvements"]).selectExpr(
+        "team_id",
+        "player_id",
+        "involvements",
+        "try_divide(involvements, team_total) AS team_share",
+        "team_rank",
+    )

@@ -10,63 +10,64 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from formcast.operators.keyed import lookup
+from formcast.operators.keyed import configured_slice_rows, crowded_keys, lookup
 from formcast.operators.ranking import with_position
 from formcast.schemas import MATCH_ORDER
 
-SLICE_ROWS_SETTING = "spark.formcast.sliceRows"
-_DEFAULT_SLICE_ROWS = 50_000
-_PLAYER = "player_id"
-
 Combine = Callable[[Column | str], Column]
 
 
-def configured_slice_rows(spark: SparkSession) -> int:
-    """The most rows of one player that are handled together."""
-    return int(spark.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
-
-
 @dataclass(frozen=True)
 class Timeline:
-    """Rows ordered within each player. Methods add columns; ``rows`` gives the result."""
+    """Rows ordered within each entity. Methods add columns; ``rows`` gives the result."""
 
     ordinary: DataFrame
     oversized: DataFrame | None
+    entity: str
     order: Sequence[str]
     slice_rows: int
 
     @classmethod
-    def of_matches(cls, history: DataFrame, slice_rows: int | None = None) -> Timeline:
-        """Each player's matches in playing order.
+    def of_matches(
+        cls,
+        history: DataFrame,
+        order: Sequence[str] = MATCH_ORDER,
+        slice_rows: int | None = None,
+        probe: DataFrame | None = None,
+    ) -> Timeline:
+        """Each player's matches, by default in playing order.
 
         A player has each ``match_seq`` once, so one with many rows has a large one. Looking for
-        that is a filter which Parquet answers from its footers.
+        that is a filter which Parquet answers from its footers, and spares counting the rows.
+        If ``history`` is the result of joins, ``probe`` is a plain scan that has all its keys.
         """
         slice_rows = slice_rows or configured_slice_rows(history.sparkSession)
-        beyond = history.filter(f"match_seq < 0 OR match_seq >= {slice_rows}")
-        return cls._split(history, MATCH_ORDER, beyond.select(_PLAYER), slice_rows)
+        keys = history if probe is None else probe
+        if keys.filter(f"match_seq < 0 OR match_seq >= {slice_rows}").isEmpty():
+            return cls(history, None, "player_id", order, slice_rows)
+        return cls.of_rows(history, order, slice_rows=slice_rows)
 
     @classmethod
-    def of_rows(cls, rows: DataFrame, order: Sequence[str]) -> Timeline:
-        """Any rows about players. They are read more than once, so they should be stored."""
-        slice_rows = configured_slice_rows(rows.sparkSession)
-        crowded = rows.groupBy(_PLAYER).count().filter(F.col("count") > slice_rows)
-        return cls._split(rows, order, crowded.select(_PLAYER), slice_rows)
-
-    @classmethod
-    def _split(
-        cls, rows: DataFrame, order: Sequence[str], crowded: DataFrame, slice_rows: int
+    def of_rows(
+        cls,
+        rows: DataFrame,
+        order: Sequence[str],
+        entity: str = "player_id",
+        slice_rows: int | None = None,
     ) -> Timeline:
-        if crowded.isEmpty():
-            return cls(rows, None, order, slice_rows)
-        players = crowded.distinct()
-        oversized = with_position(
-            lookup(rows, players, _PLAYER, "left_semi"), [_PLAYER, *order], "_position", "_range"
-        )
-        return cls(lookup(rows, players, _PLAYER, "left_anti"), oversized, order, slice_rows)
+        """Any rows with a known entity. They are read more than once, so they should be stored."""
+        slice_rows = slice_rows or configured_slice_rows(rows.sparkSession)
+        crowded = crowded_keys(rows, entity, slice_rows)
+        count = crowded.count()
+        if not count:
+            return cls(rows, None, entity, order, slice_rows)
+        ordinary = lookup(rows, crowded, entity, "left_anti", count)
+        oversized = lookup(rows, crowded, entity, "left_semi", count)
+        numbered = with_position(oversized, [entity, *order], "_position", "_range")
+        return cls(ordinary, numbered, entity, order, slice_rows)
 
     @property
     def rows(self) -> DataFrame:
@@ -78,9 +79,9 @@ class Timeline:
     def nearby(self, columns: Callable[[WindowSpec], dict[str, Column]], reach: int) -> Timeline:
         """Add window columns that look at most ``reach`` rows back or ahead.
 
-        An oversized player is cut into slices, each with a margin of its neighbours' rows.
+        An oversized entity is cut into slices, each with a margin of its neighbours' rows.
         """
-        window = Window.partitionBy(_PLAYER).orderBy(*self.order)
+        window = Window.partitionBy(self.entity).orderBy(*self.order)
         result = replace(self, ordinary=self.ordinary.withColumns(columns(window)))
         if self.oversized is None:
             return result
@@ -89,41 +90,41 @@ class Timeline:
         )
         sliced = (
             self.oversized.withColumn("_slice", F.explode(F.sequence(first, last)))
-            .withColumns(columns(Window.partitionBy(_PLAYER, "_slice").orderBy("_position")))
+            .withColumns(columns(Window.partitionBy(self.entity, "_slice").orderBy("_position")))
             .filter(F.col("_slice") == own)
         )
         return replace(result, oversized=sliced.drop("_slice"))
 
     def to_date(self, values: dict[str, Column], combine: Combine = F.sum) -> Timeline:
-        """Add the sum, minimum or maximum of each value over the player's rows up to this one.
+        """Add the sum, minimum or maximum of each value over the entity's rows up to this one.
 
-        Each range of an oversized player starts from one extra row: the total of earlier ranges.
+        Each range of an oversized entity starts from one extra row: the total of earlier ranges.
         """
 
         def running(rows: DataFrame, window: WindowSpec, last_row: int = 0) -> DataFrame:
             frame = window.rowsBetween(Window.unboundedPreceding, last_row)
             return rows.withColumns({name: combine(name).over(frame) for name in values})
 
-        by_player = Window.partitionBy(_PLAYER)
-        ordinary = running(self.ordinary.withColumns(values), by_player.orderBy(*self.order))
+        by_entity = Window.partitionBy(self.entity)
+        ordinary = running(self.ordinary.withColumns(values), by_entity.orderBy(*self.order))
         if self.oversized is None:
             return replace(self, ordinary=ordinary)
         rows = self.oversized.withColumns(values)
-        totals = rows.groupBy(_PLAYER, "_range").agg(*[combine(n).alias(n) for n in values])
-        carried = running(totals, by_player.orderBy("_range"), last_row=-1)
+        totals = rows.groupBy(self.entity, "_range").agg(*[combine(n).alias(n) for n in values])
+        carried = running(totals, by_entity.orderBy("_range"), last_row=-1)
         oversized = running(
             rows.unionByName(carried, allowMissingColumns=True),
-            Window.partitionBy(_PLAYER, "_range").orderBy(F.asc_nulls_first("_position")),
+            Window.partitionBy(self.entity, "_range").orderBy(F.asc_nulls_first("_position")),
         )
         return replace(self, ordinary=ordinary, oversized=oversized.dropna(subset=["_position"]))
 
     def overall(self, aggregates: dict[str, Column], alike: Sequence[str] = ()) -> Timeline:
-        """Add aggregates over all the player's rows, or those equal to this one in ``alike``."""
-        window = Window.partitionBy(_PLAYER, *alike)
+        """Add aggregates over all the entity's rows, or those equal to this one in ``alike``."""
+        window = Window.partitionBy(self.entity, *alike)
         columns = {name: aggregate.over(window) for name, aggregate in aggregates.items()}
         result = replace(self, ordinary=self.ordinary.withColumns(columns))
         if self.oversized is None:
             return result
-        rows = self.oversized.withColumn("_group", F.struct(_PLAYER, *alike))
+        rows = self.oversized.withColumn("_group", F.struct(self.entity, *alike))
         totals = rows.groupBy("_group").agg(*[a.alias(name) for name, a in aggregates.items()])
         return replace(result, oversized=lookup(rows, totals, "_group").drop("_group"))

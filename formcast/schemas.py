@@ -18,7 +18,9 @@ MEASURE_TYPES = {
 }
 MEASURES = tuple(MEASURE_TYPES)
 MATCH_VALUES = ("gameweek", *MEASURES)
+# What the history repeats about a player on each of their rows, and what the player list holds.
 PLAYER_DETAILS = ("player_name", "position", "team_id")
+PLAYER_VALUES = ("first_name", "second_name", "element_type", "team", "now_cost")
 
 # The twelve columns of a history export, in file order.
 EXPORT_TYPES = {
@@ -37,7 +39,9 @@ def _ddl(types: dict[str, str]) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in types.items())
 
 
-HISTORY = f"{_ddl(EXPORT_TYPES)}, match_seq BIGINT"
+EXPORT = _ddl(EXPORT_TYPES)
+HISTORY = f"{EXPORT}, match_seq BIGINT"
+MATCH_STATE = f"gameweek INT, {_ddl(MEASURE_TYPES)}"
 PREDICTIONS = (
     "player_id BIGINT, player_name STRING, position INT, team_id BIGINT, "
     "now_cost DOUBLE, predicted_points DOUBLE"
@@ -56,6 +60,13 @@ BOOTSTRAP_DOCUMENT = (
 SUMMARY_DOCUMENT = f"STRUCT<history ARRAY<STRUCT<round INT, {_ddl(MEASURE_TYPES)}>>>"
 SCHEDULE_DOCUMENT = f"ARRAY<STRUCT<id BIGINT, {_FIXTURE}>>"
 
+# The response logs, and whom their requests ask about.
+RESPONSE_SUBJECTS = {
+    "bootstrap_docs": "league_id",
+    "fixture_docs": "league_id",
+    "summary_docs": "player_id",
+}
+
 TABLES = {
     "gameweeks": "gameweek BIGINT, deadline_time TIMESTAMP_NTZ",
     "teams": "team_id BIGINT, league_id BIGINT, team_name STRING",
@@ -64,10 +75,11 @@ TABLES = {
     "match_history": HISTORY,
     "match_feed": (
         "update_id BIGINT, updated_at TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ, player_id BIGINT, "
-        f"match_seq BIGINT, team_id BIGINT, gameweek INT, {_ddl(MEASURE_TYPES)}"
+        f"match_seq BIGINT, team_id BIGINT, {MATCH_STATE}"
     ),
     "history_files": "file_id BIGINT, content STRING",
-    "bootstrap_docs": f"fetch_id BIGINT, league_id BIGINT, {_RESPONSE}",
-    "fixture_docs": f"fetch_id BIGINT, league_id BIGINT, {_RESPONSE}",
-    "summary_docs": f"fetch_id BIGINT, player_id BIGINT, {_RESPONSE}",
+    **{
+        name: f"fetch_id BIGINT, {subject} BIGINT, {_RESPONSE}"
+        for name, subject in RESPONSE_SUBJECTS.items()
+    },
 }

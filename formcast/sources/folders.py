@@ -1,9 +1,14 @@
 """Folders on whichever file system the cluster uses."""
 
 import posixpath
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+STAGING, REPLACED = "_staging", "_replaced"
 _SUCCESS_MARKER = "_SUCCESS"
 
 
@@ -12,9 +17,15 @@ def child(folder: str, *names: str) -> str:
     return posixpath.join(str(folder), *names)
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write to ``folder`` has finished."""
+    return exists(spark, child(folder, _SUCCESS_MARKER))
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
@@ -25,7 +36,30 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to ``folder`` has been committed."""
-    file_system, marker = _locate(spark, child(folder, _SUCCESS_MARKER))
-    return file_system.exists(marker)
+@contextmanager
+def publishing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Lend a staging folder, which takes the place of ``path`` if the ``with`` block succeeds.
+
+    A run that stops midway leaves the earlier result as it was. A replaced result is kept in
+    ``_replaced`` beside it, so a mistaken path destroys nothing.
+    """
+    parent, name = posixpath.split(str(path).rstrip("/"))
+    edition = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    staging = child(parent, STAGING, edition)
+    yield staging
+    if exists(spark, path):
+        _move(spark, path, child(parent, REPLACED, edition))
+    _move(spark, staging, path)
+
+
+def _locate(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    file_system, origin = _locate(spark, source)
+    _, destination = _locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if not file_system.rename(origin, destination):
+        raise OSError(f"Could not move {source} to {target}.")

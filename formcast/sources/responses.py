@@ -11,7 +11,7 @@ from formcast import schemas
 from formcast.functions.json_text import is_well_formed, parse_strictly
 from formcast.sources.folders import child
 from formcast.sources.tables import read_table, write_table
-from formcast.sources.workspace import cached
+from formcast.sources.workspace import cached, on_all_cores
 
 USABLE = "usable"
 QUARANTINE = "quarantine"
@@ -20,25 +20,32 @@ _HTTP_OK = 200
 
 @dataclass(frozen=True)
 class ResponseLog:
-    """One kind of request: its table, whom it asks about, and the document it should return.
+    """One kind of request: its table and the document it should return.
 
     ``required_array`` is the field without which a document is useless; a document that is itself
     the array has none.
     """
 
     table: str
-    subject: str
     schema: str
     required_array: str | None = None
 
+    @property
+    def subject(self) -> str:
+        """The column that says whom a request asked about."""
+        return schemas.RESPONSE_SUBJECTS[self.table]
 
-BOOTSTRAPS = ResponseLog("bootstrap_docs", "league_id", schemas.BOOTSTRAP_DOCUMENT, "elements")
-SUMMARIES = ResponseLog("summary_docs", "player_id", schemas.SUMMARY_DOCUMENT, "history")
-SCHEDULES = ResponseLog("fixture_docs", "league_id", schemas.SCHEDULE_DOCUMENT)
+
+BOOTSTRAPS = ResponseLog("bootstrap_docs", schemas.BOOTSTRAP_DOCUMENT, "elements")
+SUMMARIES = ResponseLog("summary_docs", schemas.SUMMARY_DOCUMENT, "history")
+SCHEDULES = ResponseLog("fixture_docs", schemas.SCHEDULE_DOCUMENT)
 
 
 def with_verdicts(responses: DataFrame, log: ResponseLog) -> DataFrame:
-    """Add the parsed ``document`` and a ``verdict``: ``usable``, or why the response is not."""
+    """Add the parsed ``document`` and a ``verdict``: ``usable``, or why the response is not.
+
+    The text of usable responses is blanked: it is most of a log, and no longer needed.
+    """
     status, body, document = F.col("http_status"), F.col("body"), F.col("document")
     required = document[log.required_array] if log.required_array else document
     verdict = (
@@ -51,7 +58,9 @@ def with_verdicts(responses: DataFrame, log: ResponseLog) -> DataFrame:
     )
     # Filters aren't pushed below a generator, so a body is parsed once whatever is done with it.
     parsed = F.explode_outer(F.when(status == _HTTP_OK, parse_strictly(body, log.schema)))
-    return responses.withColumn("document", parsed).withColumn("verdict", verdict)
+    return responses.withColumn("document", parsed).withColumns(
+        {"verdict": verdict, "body": F.when(required.isNull(), body)}
+    )
 
 
 def usable(judged: DataFrame) -> DataFrame:
@@ -64,19 +73,24 @@ def unusable(judged: DataFrame) -> DataFrame:
     return judged.filter(F.col("verdict") != USABLE).drop("document")
 
 
-def without_parsed_bodies(judged: DataFrame) -> DataFrame:
-    """Blank the text of usable responses, which is most of a log and no longer needed."""
-    return judged.withColumn("body", F.when(F.col("verdict") != USABLE, F.col("body")))
+def parse_usable(responses: DataFrame, log: ResponseLog) -> DataFrame:
+    """The usable responses, for a job that has no interest in the others."""
+    return usable(with_verdicts(responses.filter(F.col("http_status") == _HTTP_OK), log))
+
+
+def read_judged(spark: SparkSession, data_dir: str, log: ResponseLog) -> DataFrame:
+    """All responses of a log with their verdicts."""
+    return with_verdicts(on_all_cores(read_table(spark, data_dir, log.table)), log)
 
 
 def read_usable(spark: SparkSession, data_dir: str, log: ResponseLog) -> DataFrame:
     """The usable responses of a log."""
-    return usable(with_verdicts(read_table(spark, data_dir, log.table), log))
+    return parse_usable(on_all_cores(read_table(spark, data_dir, log.table)), log)
 
 
-def quarantine(judged: DataFrame, log: ResponseLog, output_dir: str) -> None:
-    """Store the unusable responses under ``quarantine`` in the output folder."""
-    write_table(unusable(judged), child(output_dir, QUARANTINE), log.table)
+def quarantine(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
+    """Set rejected input aside, as a table under ``quarantine`` in the output folder."""
+    return write_table(rows, child(output_dir, QUARANTINE), name)
 
 
 @contextmanager
@@ -84,7 +98,6 @@ def screened(
     spark: SparkSession, data_dir: str, log: ResponseLog, output_dir: str
 ) -> Iterator[DataFrame]:
     """Quarantine a log's unusable responses and lend the usable ones to a ``with`` block."""
-    judged = with_verdicts(read_table(spark, data_dir, log.table), log)
-    with cached(without_parsed_bodies(judged)) as parsed:
-        quarantine(parsed, log, output_dir)
-        yield usable(parsed)
+    with cached(read_judged(spark, data_dir, log)) as judged:
+        quarantine(unusable(judged), output_dir, log.table)
+        yield usable(judged)

@@ -1,41 +1,49 @@
 """A Parquet table that can be updated without a reader or a restart ever seeing half an update."""
 
+import re
 import uuid
 from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from formcast.operators.keyed import last_per_key, lookup
-from formcast.sources.folders import child, is_complete, names_in
+from formcast.operators.keyed import lookup
+from formcast.sources.folders import child, is_committed, names_in
 
 _WHOLE, _CHANGES = "whole", "changes"
+_VERSION_FOLDER = re.compile(rf"(\d+)-({_WHOLE}|{_CHANGES})-\w+")
 
 
 class _Version(NamedTuple):
     number: int
-    kind: str
     path: str
 
 
 class StoredTable:
-    """A keyed table whose every update is a new numbered folder.
+    """A keyed table whose every update is a new numbered folder. It takes one writer at a time.
 
-    A folder holds either the whole table or only changed rows, and counts once Spark has
-    committed it. Writing a number that is already there does nothing, so a stream that uses its
-    batch number can replay a batch safely. Nothing is ever deleted: folders older than the newest
-    whole one can be expired by the storage's retention policy.
+    A folder holds either the whole table or the rows of changed keys, and counts once Spark has
+    committed it. A number that was written twice counts once, so a stream that uses its batch
+    number can replay a batch. Nothing is ever deleted: folders older than the newest whole one
+    can be expired by the storage's retention policy.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, key: Sequence[str], compact_every: int = 16
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        key: Sequence[str],
+        compact_every: int = 16,
     ):
         self.spark = spark
         self.folder = folder
+        self.schema = schema
         self.key = list(key)
         self.compact_every = compact_every
+        self._no_rows = spark.range(0).selectExpr(f"inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>))")
 
     def exists(self, before: int | None = None) -> bool:
         """Whether anything has been stored, or had been before the given version."""
@@ -48,45 +56,61 @@ class StoredTable:
         """
         versions = self._live_versions(before)
         if not versions:
-            raise FileNotFoundError(f"No table has been stored in {self.folder}.")
-        reader = self.spark.read.schema(self.spark.read.parquet(versions[0].path).schema)
+            return self._no_rows.limit(0)
+        reader = self.spark.read.schema(f"{self.schema}, _cleared BOOLEAN")
         parts = [reader.parquet(v.path).withColumn("_version", F.lit(v.number)) for v in versions]
         rows = reduce(DataFrame.unionByName, parts)
         if only is not None:
-            rows = lookup(rows, only, only.columns, "left_semi").select(rows.columns)
+            rows = lookup(rows, only.distinct(), only.columns, "left_semi")
         if len(versions) > 1:
-            rows = last_per_key(rows, self.key, ["_version"])
-        return rows.drop("_version")
+            age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
+            rows = rows.withColumn("_age", age).filter("_age = 1 AND _cleared IS NULL")
+        return rows.select(self._no_rows.columns)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, _WHOLE, version)
+        self._write(rows.select(self._no_rows.columns), _WHOLE, self._number(version))
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Insert or replace one row per key. Only those rows are written, except to compact."""
-        if len(self._live_versions()) < self.compact_every:
-            self._write(rows, _CHANGES, version)
+    def upsert(
+        self, rows: DataFrame, version: int | None = None, clear: DataFrame | None = None
+    ) -> None:
+        """Let ``rows`` replace the stored rows that have their keys, or a key in ``clear``.
+
+        Only the change is written, until enough changes have piled up to rewrite the table.
+        """
+        number = self._number(version)
+        earlier = len(self._live_versions(number))
+        rows = rows.select(self._no_rows.columns)
+        cleared = rows.limit(0) if clear is None else clear
+        markers = cleared.select(*self.key, F.lit(True).alias("_cleared"))
+        change = rows.unionByName(markers, allowMissingColumns=True)
+        if earlier == 0:
+            self._write(rows, _WHOLE, number)
+        elif earlier < self.compact_every:
+            self._write(change, _CHANGES, number)
         else:
-            untouched = self.read().join(rows, self.key, "left_anti")
-            self._write(rows.unionByName(untouched), _WHOLE, version)
+            untouched = self.read(number).join(change, self.key, "left_anti")
+            self._write(rows.unionByName(untouched), _WHOLE, number)
+
+    def _number(self, version: int | None) -> int:
+        newest = max((found.number for found in self._live_versions()), default=-1)
+        if version is not None and version < newest:
+            raise ValueError(f"{self.folder} is at version {newest}, past version {version}.")
+        return newest + 1 if version is None else version
 
-    def _write(self, rows: DataFrame, kind: str, version: int | None) -> None:
-        versions = self._live_versions()
-        following = versions[0].number + 1 if versions else 0
-        number = following if version is None else version
-        if number >= following:
-            rows.write.parquet(child(self.folder, f"{number:012d}-{kind}-{uuid.uuid4().hex}"))
+    def _write(self, rows: DataFrame, kind: str, number: int) -> None:
+        rows.write.parquet(child(self.folder, f"{number:012d}-{kind}-{uuid.uuid4().hex}"))
 
     def _live_versions(self, before: int | None = None) -> list[_Version]:
         """Committed versions, newest first, back to the newest whole one."""
         versions = []
         for name in reversed(names_in(self.spark, self.folder)):
-            number, kind, _ = name.split("-")
-            version = _Version(int(number), kind, child(self.folder, name))
-            if before is not None and version.number >= before:
+            found = _VERSION_FOLDER.fullmatch(name)
+            if not found or (before is not None and int(found[1]) >= before):
                 continue
-            if is_complete(self.spark, version.path):
-                versions.append(version)
-                if kind == _WHOLE:
+            if is_committed(self.spark, child(self.folder, name)):
+                before = int(found[1])
+                versions.append(_Version(before, child(self.folder, name)))
+                if found[2] == _WHOLE:
                     break
         return versions

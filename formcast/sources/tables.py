@@ -1,11 +1,18 @@
-"""Parquet tables. The table ``name`` is the file or folder ``<name>.parquet`` in a data folder."""
+"""The tables of a data folder. The table ``name`` is the file or folder ``<name>.parquet``.
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+Where that is missing, the history may be given as ``match_history.csv``, and a response log as
+saved documents in ``<name>.json`` or ``<name>.jsonl``.
+"""
 
-from formcast.schemas import TABLES
-from formcast.sources.folders import child, names_in
+from pyspark.sql import DataFrame, SparkSession
 
-_WRITTEN_BY_SPARK = ("part-", "_SUCCESS", "_temporary", ".spark-staging")
+from formcast.schemas import RESPONSE_SUBJECTS, TABLES
+from formcast.sources.csv_files import csv_path, read_history_csv
+from formcast.sources.folders import child, exists, publishing
+from formcast.sources.json_files import read_json_files, read_json_lines
+
+HISTORY = "match_history"
+_JSON_READERS = {"json": read_json_files, "jsonl": read_json_lines}
 
 
 def table_path(folder: str, name: str) -> str:
@@ -15,7 +22,18 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, read with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    if exists(spark, path):
+        return spark.read.schema(TABLES[name]).parquet(path)
+    if name == HISTORY and exists(spark, csv_path(data_dir, name)):
+        # A match without a gameweek has no place in its player's timeline.
+        return read_history_csv(spark, csv_path(data_dir, name)).dropna(subset=["gameweek"])
+    if name in RESPONSE_SUBJECTS:
+        for suffix, read in _JSON_READERS.items():
+            documents = child(data_dir, f"{name}.{suffix}")
+            if exists(spark, documents):
+                return read(spark, documents, RESPONSE_SUBJECTS[name])
+    raise FileNotFoundError(f"{data_dir} has no table {name}.")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -23,31 +41,14 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """An input table as a stream, to which every new file adds rows."""
-    reader = spark.readStream.schema(TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A file stream takes a plain path for a folder; a pattern also matches a single file.
-    return reader.parquet(child(data_dir, f"{{{name}.parquet}}"))
-
-
-def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces an earlier result at ``path``, and refuses to replace anything else.
-
-    Spark shows the new files only once all of them are written, and marks that with ``_SUCCESS``.
-    """
-    names = names_in(rows.sparkSession, path)
-    foreign = [name for name in names if not name.startswith(_WRITTEN_BY_SPARK)]
-    if foreign:
-        raise FileExistsError(f"{path} holds {foreign[0]}, which is not an earlier result.")
-    return rows.write.mode("overwrite")
+def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored history: one row per player and match."""
+    return read_table(spark, data_dir, HISTORY)
 
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Store ``rows`` as the table ``name`` and return the stored copy."""
-    path = table_path(folder, name)
-    replacing_writer(rows, path).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Replace the table ``name`` with ``rows`` and return the stored copy."""
+    spark, path = rows.sparkSession, table_path(folder, name)
+    with publishing(spark, path) as staging:
+        rows.write.parquet(staging)
+    return spark.read.schema(rows.schema).parquet(path)

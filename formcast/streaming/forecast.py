@@ -1,0 +1,58 @@
+"""A forecast that follows live results, from a model that stays as it was fitted."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from formcast.functions.match import position_flags
+from formcast.models.boosting import Boosting, PointsModel
+from formcast.models.holdout import Holdout
+from formcast.operators.features import next_match_features, with_player_features
+from formcast.operators.keyed import lookup
+from formcast.operators.merges import with_updates
+from formcast.operators.strength import OPPONENT_STRENGTHS
+from formcast.operators.timeline import Timeline
+from formcast.sources.folders import child, exists
+from formcast.sources.tables import HISTORY, read_tables, table_path, write_table
+from formcast.streaming.matches import FEED, CurrentMatches
+from formcast.streaming.runner import Pace, StreamJob
+
+_OUTLOOK = "outlook"
+
+
+def stream_forecast_updates(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    pace: Pace = Pace(),
+    settings: Boosting = Boosting(),
+) -> DataFrame:
+    """Rescore the players whose results change, without retraining.
+
+    The model and each player's outlook (next opponent, venue, position and price tag) come from
+    the stored tables. Both are saved before the first batch, and a restart goes on with them.
+    """
+    job = StreamJob(spark, "forecast_updates", data_dir, output_dir, pace)
+    history, players, fixtures = read_tables(spark, data_dir, HISTORY, "players", "fixtures")
+    model_dir, outlook_dir = child(job.folder, "points_model"), table_path(job.folder, _OUTLOOK)
+    if not exists(spark, model_dir):
+        Holdout.of(history, players).fit(settings).save(spark, model_dir)
+    if not exists(spark, outlook_dir):
+        fixed = ("was_home", *OPPONENT_STRENGTHS, *position_flags(), "premium_tag")
+        frame = next_match_features(history, players, fixtures)
+        write_table(frame.select("player_id", *fixed), job.folder, _OUTLOOK)
+    model, outlook = PointsModel.load(model_dir), spark.read.parquet(outlook_dir)
+    matches = CurrentMatches(job)
+    predictions = job.table(
+        "predictions",
+        "player_id BIGINT, match_seq BIGINT, form_last3 DOUBLE, predicted_points DOUBLE",
+        "player_id",
+    )
+
+    def store(updates: DataFrame, batch: int) -> None:
+        changes = matches.apply(updates, batch)
+        stored = lookup(history, changes.select("player_id").distinct(), "player_id", "left_semi")
+        merged = with_updates(stored, matches.of_players(changes))
+        latest = with_player_features(Timeline.of_matches(merged)).filter("is_latest")
+        predictions.upsert(model.predict(latest.drop("was_home").join(outlook, "player_id")), batch)
+
+    job.run(job.read(FEED), store)
+    return predictions.read()
