@@ -18,11 +18,10 @@ from pyspark.sql import functions as F
 
 from formcast.operators.features import FEATURES
 from formcast.operators.form import TARGET
-from formcast.schemas import MATCH_KEY
+from formcast.schemas import MATCH_KEY, PREDICTION
 from formcast.sources.folders import publishing
 from formcast.sources.workspace import cached, shared_folder
 
-PREDICTION = "predicted_points"
 # MLlib runs a job for every level of every tree, so a task should be neither tiny nor huge.
 _FEWEST_TASK_ROWS, _MOST_TASK_ROWS = 25_000, 1_000_000
 _CONCURRENT_FITS = 12

@@ -8,12 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from formcast.functions.metrics import mae
-from formcast.models.boosting import PREDICTION, Boosting, PointsModel
+from formcast.models.boosting import Boosting, PointsModel
 from formcast.models.split import TEST, TRAIN, in_split, with_split
 from formcast.operators.features import FEATURES, build_features, is_complete
 from formcast.operators.form import TARGET
 from formcast.operators.strength import TeamStrengths
-from formcast.schemas import MATCH_KEY
+from formcast.schemas import MATCH_KEY, PREDICTION
 from formcast.sources.workspace import materialize
 
 log = logging.getLogger(__name__)

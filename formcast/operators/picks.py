@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formcast.functions.match import POSITIONS, PREMIUM_PRICE, comparable, price
+from formcast.operators.features import with_cost
 from formcast.operators.form import latest_form
 from formcast.operators.keyed import lookup, top_per_group
-from formcast.operators.ranking import nth_smallest, value_distribution
+from formcast.operators.ranking import nth_smallest, value_distribution, with_position
+from formcast.schemas import PREDICTION, PREDICTION_COLUMNS
 
 # Lengths of the published lists.
 TOP_PLAYERS = 15
@@ -18,9 +20,27 @@ def with_league(rows: DataFrame, teams: DataFrame) -> DataFrame:
     return rows.join(teams.select("team_id", "league_id"), "team_id")
 
 
+def ranking_order(score: Column) -> list[Column]:
+    """Highest score first, players without one last, and ties by id."""
+    return [score.desc_nulls_last(), F.col("player_id")]
+
+
 def by_form() -> list[Column]:
     """The order of a ranking by ``expected_points``."""
-    return [comparable("expected_points").desc(), F.col("player_id")]
+    return ranking_order(comparable("expected_points"))
+
+
+def baseline_predictions(history: DataFrame, players: DataFrame) -> DataFrame:
+    """Each player's latest baseline as their prediction, with today's price in whole units."""
+    priced = with_cost(latest_form(history), players).withColumn("now_cost", price())
+    return priced.withColumnRenamed("expected_points", PREDICTION).select(*PREDICTION_COLUMNS)
+
+
+def rank_players(predictions: DataFrame, score: Column) -> DataFrame:
+    """The published columns of all players, sorted by ``score`` and led by ``forecast_rank``."""
+    published = predictions.select(*PREDICTION_COLUMNS)
+    ranked = with_position(published, ranking_order(score), "forecast_rank")
+    return ranked.select("forecast_rank", *PREDICTION_COLUMNS)
 
 
 def top_by_form(history: DataFrame, teams: DataFrame, count: int = TOP_PLAYERS) -> DataFrame:

@@ -6,26 +6,17 @@ the minutes they played in their last five.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from formcast.functions.match import comparable, price
-from formcast.models.boosting import PREDICTION
+from formcast.functions.match import comparable
 from formcast.operators import backtest
-from formcast.operators.features import with_cost
-from formcast.operators.form import latest_form, with_form
-from formcast.operators.picks import TOP_PLAYERS
+from formcast.operators.form import with_form
+from formcast.operators.picks import TOP_PLAYERS, baseline_predictions
 from formcast.plans.reports import publish_ranking
-from formcast.schemas import PREDICTION_COLUMNS
+from formcast.schemas import PREDICTION
 from formcast.sources.responses import SUMMARIES, read_usable
 from formcast.sources.tables import HISTORY, read_history, read_tables
 from formcast.sources.workspace import output_folder
 
 
-def baseline_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's latest baseline as their prediction, with today's price in whole units."""
-    history, players = read_tables(spark, data_dir, HISTORY, "players")
-    priced = with_cost(latest_form(history), players).withColumn("now_cost", price())
-    return priced.withColumnRenamed("expected_points", PREDICTION).select(*PREDICTION_COLUMNS)
-
-
 def baseline_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -33,7 +24,7 @@ def baseline_forecast(
 
     Writes ``predictions.csv`` in rank order and logs the top of it.
     """
-    predictions = baseline_predictions(spark, data_dir)
+    predictions = baseline_predictions(*read_tables(spark, data_dir, HISTORY, "players"))
     return publish_ranking(predictions, comparable(PREDICTION), output_folder(spark, output_dir))
 
 

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formcast.models.boosting import PREDICTION, Boosting, PointsModel
+from formcast.models.boosting import Boosting, PointsModel
 from formcast.models.holdout import Holdout
 from formcast.models.inspection import explain_predictions
 from formcast.operators.features import next_match_features
@@ -15,7 +15,7 @@ from formcast.operators.schedule import require_next_gameweek
 from formcast.plans.ingest import load_fixtures, store_history, store_players
 from formcast.plans.reports import publish_ranking
 from formcast.plans.training import MODEL
-from formcast.schemas import RESPONSE_SUBJECTS
+from formcast.schemas import PREDICTION, RESPONSE_SUBJECTS
 from formcast.sources.csv_files import csv_path
 from formcast.sources.folders import child, exists
 from formcast.sources.tables import HISTORY, read_history, read_table, read_tables, table_path

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcast.functions.metrics import mae
-from formcast.models.boosting import PREDICTION, Boosting, PointsModel
+from formcast.models.boosting import Boosting, PointsModel
 from formcast.models.holdout import Holdout
 from formcast.models.intervals import COVERAGE, with_intervals
 from formcast.models.leagues import TASK_ROWS, predict_by_league
@@ -18,7 +18,7 @@ from formcast.operators.form import TARGET
 from formcast.operators.picks import with_league
 from formcast.plans.features import feature_table
 from formcast.plans.reports import log_table
-from formcast.schemas import MATCH_KEY
+from formcast.schemas import MATCH_KEY, PREDICTION
 from formcast.sources.folders import child
 from formcast.sources.tables import HISTORY, read_history, read_table, read_tables, write_table
 from formcast.sources.workspace import output_folder

@@ -32,7 +32,8 @@ EXPORT_TYPES = {
     **MEASURE_TYPES,
 }
 HISTORY_COLUMNS = (*EXPORT_TYPES, "match_seq")
-PREDICTION_COLUMNS = ("player_id", *PLAYER_DETAILS, "now_cost", "predicted_points")
+PREDICTION = "predicted_points"
+PREDICTION_COLUMNS = ("player_id", *PLAYER_DETAILS, "now_cost", PREDICTION)
 
 
 def _ddl(types: dict[str, str]) -> str:
