@@ -48,8 +48,8 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in _parameters(job):
             default = parameter.default
             if dataclasses.is_dataclass(default):
-                for field in dataclasses.fields(default):
-                    _add_option(command, field.name, field.type, getattr(default, field.name))
+                for field, kind in typing.get_type_hints(type(default)).items():
+                    _add_option(command, field, kind, getattr(default, field))
             else:
                 _add_option(command, parameter.name, parameter.annotation, default)
     return parser

@@ -1,12 +1,16 @@
 """Strict JSON parsing.
 
 ``from_json`` stops after the first value and ignores whatever follows it. The text is therefore
-parsed inside an envelope whose last field is only reached if the text is exactly one value.
+parsed inside an envelope, which keeps its shape only if the text is exactly one value. The
+envelope is sealed with a random key, so that no text can close it early and imitate the rest.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_SEAL = f"seal_{uuid.uuid4().hex}"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -17,15 +21,19 @@ _STRICT = {
 def parse_strictly(text: Column, schema: str) -> Column:
     """An array of the one value in ``text``; empty if it is malformed or doesn't fit ``schema``."""
     envelope = F.from_json(
-        F.concat(F.lit('{"content":['), text, F.lit('],"sealed":true}')),
-        f"content ARRAY<{schema}>, sealed BOOLEAN, corrupt STRING",
+        F.concat(F.lit(f'{{"{_SEAL}":{{"content":['), text, F.lit(f'],"{_SEAL}":[]}}}}')),
+        f"{_SEAL} MAP<STRING, ARRAY<{schema}>>, corrupt STRING",
         _STRICT,
     )
-    sound = F.filter(
-        F.array(envelope),
-        lambda e: e["sealed"] & e["corrupt"].isNull() & (F.array_size(e["content"]) == 1),
-    )
-    return F.flatten(sound["content"])
+
+    def content(parsed: Column) -> Column:
+        parts = parsed[_SEAL]
+        is_intact = parsed["corrupt"].isNull() & (F.map_keys(parts) == F.lit(["content", _SEAL]))
+        is_single = F.array_size(parts["content"]) == 1
+        return F.when(is_intact & is_single, parts["content"]).otherwise(F.array())
+
+    # Passing the envelope to a lambda names it, so it is parsed once.
+    return F.transform(F.array(envelope), content)[0]
 
 
 def is_well_formed(text: Column) -> Column:

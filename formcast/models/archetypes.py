@@ -16,7 +16,8 @@ _SETTLED = 0.005
 
 def with_archetypes(profiles: DataFrame, count: int = ARCHETYPES) -> DataFrame:
     """Add ``archetype``, a group number from 0."""
-    if profiles.isEmpty():
+    # MLlib needs two different points. Standardised profiles that are all equal are all zero.
+    if profiles.filter(" OR ".join(f"{name} != 0" for name in PROFILE)).isEmpty():
         return profiles.withColumn("archetype", F.lit(0))
     points = with_vector(profiles, PROFILE)
     estimator = KMeans(k=count, maxIter=200, tol=_SETTLED, predictionCol="archetype", seed=SEED)

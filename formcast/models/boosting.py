@@ -42,6 +42,10 @@ class Boosting:
     seed: int = 42
     bins: int = 128
 
+    def rows_per_tree(self, count: int) -> int:
+        """How many of ``count`` training rows each tree is fitted on."""
+        return max(1, round(self.subsample * count))
+
 
 def feature_array(features: Sequence[str] = FEATURES) -> Column:
     """A row's features in order, as doubles, with 0 for a missing value."""
@@ -54,12 +58,11 @@ def with_vector(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFram
 
 
 @contextmanager
-def training_set(rows: DataFrame, features: Sequence[str], label: str) -> Iterator[DataFrame]:
-    """Lend ``features`` and ``label`` in the cache, laid out by key so that seeded fits repeat."""
+def training_set(
+    rows: DataFrame, count: int, features: Sequence[str], label: str
+) -> Iterator[DataFrame]:
+    """Lend ``count`` rows in the cache as MLlib takes them, laid out by key so that fits repeat."""
     spark = rows.sparkSession
-    count = rows.count()
-    if not count:
-        raise NothingToTrainOn("There are no complete rows to train on.")
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(count / _FEWEST_TASK_ROWS))
     tasks = max(busy_cores, math.ceil(count / _MOST_TASK_ROWS))
     laid_out = rows.repartition(tasks, *MATCH_KEY).sortWithinPartitions(*MATCH_KEY)
@@ -84,6 +87,9 @@ class PointsModel:
         label: str = TARGET,
     ) -> PointsModel:
         """Learn ``label`` from all of ``rows``, which are read twice."""
+        count = rows.count()
+        if not count:
+            raise NothingToTrainOn("There are no complete rows to train on.")
         # With a checkpoint folder MLlib cuts the lineage of its residuals every few trees.
         shared_folder(rows.sparkSession)
         estimator = GBTRegressor(
@@ -92,11 +98,11 @@ class PointsModel:
             maxDepth=settings.depth,
             # MLlib fits trees to twice the residual, so half the step gives the intended rate.
             stepSize=settings.learning_rate / 2,
-            subsamplingRate=settings.subsample,
+            subsamplingRate=settings.rows_per_tree(count) / count,
             maxBins=settings.bins,
             seed=settings.seed,
         )
-        with training_set(rows, features, label) as examples:
+        with training_set(rows, count, features, label) as examples:
             return cls(estimator.fit(examples), tuple(features))
 
     def predict(self, rows: DataFrame) -> DataFrame:

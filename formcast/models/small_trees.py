@@ -17,7 +17,7 @@ def fit_and_predict(
     slots, feature_of_slot = _binned(values, train, settings.bins)
     predictions = np.full(len(labels), labels[train].mean())
     random = np.random.default_rng(settings.seed)
-    bag_size = max(1, round(settings.subsample * len(train)))
+    bag_size = settings.rows_per_tree(len(train))
     everyone = np.arange(len(labels))
     for _ in range(settings.trees):
         bag = random.permutation(train)[:bag_size]

@@ -68,7 +68,8 @@ def start_chances(history: DataFrame, test_gameweeks: int = TEST_GAMEWEEKS) -> D
     """
     rows = checkpoint(start_examples(history, test_gameweeks))
     train = rows.filter(in_split(TRAIN))
-    if train.isEmpty():
+    count = train.count()
+    if not count:
         return rows.withColumn("start_chance", F.lit(0.5))
     estimator = RandomForestRegressor(
         numTrees=12,
@@ -78,5 +79,5 @@ def start_chances(history: DataFrame, test_gameweeks: int = TEST_GAMEWEEKS) -> D
         predictionCol="start_chance",
         seed=SEED,
     )
-    with training_set(train, START_FEATURES, "starts_next") as examples:
+    with training_set(train, count, START_FEATURES, "starts_next") as examples:
         return estimator.fit(examples).transform(with_vector(rows, START_FEATURES)).drop("features")

@@ -18,7 +18,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 # Spark reads a quoted empty text as null unless some other text is declared to mean null.
-_UNUSED_TEXT = "￿<null>￿"
+_UNUSED_TEXT = "\uffff<null>\uffff"
 
 
 def csv_path(folder: str, name: str) -> str:
@@ -54,10 +54,20 @@ def read_numbered_csv(spark: SparkSession, path: str, schema: str, name: str) ->
 
 
 def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A history export. If it has no ``match_seq``, each player's lines are numbered in order."""
+    """A history export, ours or another tool's.
+
+    Those of other tools have no ``match_seq``, so each player's lines are numbered in order. They
+    may also write a whole number as ``3.0``, as pandas does in a column with missing values.
+    """
     if "match_seq" in spark.read.options(**_DIALECT).csv(path).columns:
         return read_csv(spark, path, schemas.HISTORY)
-    lines = checkpoint(_with_origin(read_csv(spark, path, schemas.EXPORT)))
+    texts = read_csv(spark, path, ", ".join(f"{name} STRING" for name in schemas.EXPORT_TYPES))
+    typed = {
+        name: F.regexp_replace(name, r"\.0$", "").cast(kind)
+        for name, kind in schemas.EXPORT_TYPES.items()
+        if kind != "STRING"
+    }
+    lines = checkpoint(_with_origin(texts).withColumns(typed))
     counted = Timeline.of_rows(lines, ["_file", "_row"]).to_date({"_lines": F.lit(1)}).rows
     return counted.selectExpr(*schemas.EXPORT_TYPES, "_lines - 1 AS match_seq")
 

@@ -1,5 +1,7 @@
 """Building small inputs, and comparing results."""
 
+import importlib
+import importlib.util
 import json
 import math
 from contextlib import contextmanager
@@ -10,6 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from formcast.catalog import JOBS
 from formcast.schemas import TABLES
 
 START = datetime(2025, 8, 1)
@@ -74,6 +77,18 @@ def run_sql(data_dir, query):
         return connection.sql(query).to_arrow_table()
 
 
+def sql_of(name):
+    """The constant named like a job, in the SQL module beside the job's module, if there is one."""
+    module = f"{JOBS[name].__module__}_sql"
+    if importlib.util.find_spec(module):
+        return getattr(importlib.import_module(module), name.upper(), None)
+    return None
+
+
+def assert_matches_sql(spark, name, data_dir, **options):
+    assert_same(JOBS[name](spark, data_dir, **options), run_sql(data_dir, sql_of(name)))
+
+
 def rows_of(result, *columns):
     """A DataFrame or Arrow table as tuples, sorted by the columns that rounding can't touch."""
     table = result if isinstance(result, pa.Table) else result.toArrow()

@@ -1,40 +1,24 @@
 """Every job that has a statement in SQL returns the same as that statement."""
 
-import importlib
-import importlib.util
-
 import pytest
 
 from formcast.catalog import JOBS
-from tests.support import assert_same, run_sql
-
-
-def sql_of(name):
-    """The constant named like the job, in the SQL module beside the job's module."""
-    module = f"{JOBS[name].__module__}_sql"
-    if importlib.util.find_spec(module):
-        return getattr(importlib.import_module(module), name.upper(), None)
-    return None
-
+from tests.support import assert_matches_sql, sql_of
 
 STATED = [name for name in JOBS if sql_of(name)]
 WHOLE_JOBS = [name for name in STATED if ".steps." not in JOBS[name].__module__]
 
 
-def check(spark, name, data_dir):
-    assert_same(JOBS[name](spark, data_dir), run_sql(data_dir, sql_of(name)))
-
-
 @pytest.mark.parametrize("name", STATED)
 def test_on_awkward_rows(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+    assert_matches_sql(spark, name, awkward_dir)
 
 
 @pytest.mark.parametrize("name", WHOLE_JOBS)
 def test_on_ten_leagues(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+    assert_matches_sql(spark, name, sample_dir)
 
 
 @pytest.mark.parametrize("name", WHOLE_JOBS)
 def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+    assert_matches_sql(spark, name, empty_dir)
