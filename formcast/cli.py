@@ -8,7 +8,7 @@ import typing
 from collections.abc import Sequence
 
 from formcast.catalog import JOBS, Job
-from formcast.models.boosting import NothingToTrainOn
+from formcast.models.points import NothingToTrainOn
 from formcast.operators.schedule import NoUpcomingFixtures
 from formcast.session import build_session
 from formcast.sources.tables import write_table

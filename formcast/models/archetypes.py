@@ -4,8 +4,8 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formcast.models.boosting import with_vector
 from formcast.models.split import SEED
+from formcast.models.vectors import with_vector
 from formcast.operators.keyed import lookup
 from formcast.operators.profiles import PROFILE, distance
 

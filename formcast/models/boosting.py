@@ -1,39 +1,39 @@
-"""Gradient-boosted regression trees, fitted across the cluster by MLlib."""
+"""Stochastic gradient boosting under squared error (Friedman, 2002), from sums over all rows.
 
-from __future__ import annotations
+The rows stay where they are. Each pass over them returns histograms or leaf totals, whose size
+doesn't depend on the number of rows, and splits and leaf values are chosen from those.
 
-import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from dataclasses import dataclass
-
-from pyspark import inheritable_thread_target
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+Growing one tree after the other would take 900 passes for the points model. At a low learning
+rate a tree barely changes the residuals, so a batch of trees looks for its splits in the same
+passes, each on its own share of the rows. Their leaf values are then set one tree after the other,
+exactly: the rows that two leaves share tell how much the first changes the second's residuals.
+"""
 
-from formcast.operators.features import FEATURES
-from formcast.operators.form import TARGET
-from formcast.schemas import MATCH_KEY, PREDICTION
-from formcast.sources.folders import publishing
-from formcast.sources.workspace import cached, shared_folder
+import operator
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
+from typing import Protocol
 
-# MLlib runs a job for every level of every tree, so a task should be neither tiny nor huge.
-_FEWEST_TASK_ROWS, _MOST_TASK_ROWS = 25_000, 1_000_000
-_CONCURRENT_FITS = 12
+import numpy as np
 
+from formcast.models import blocks
+from formcast.models.blocks import GROUPS, Shapes
+from formcast.models.trees import Trees
 
-class NothingToTrainOn(RuntimeError):
-    """No row has all that a model needs to learn from it."""
+# By default, the learning rates of a batch of trees add up to about this.
+_BATCH_RATE = 0.75
+# Leaf values are multiples of this. Sums of residuals then come out the same in any order, and so
+# does the model on any partitioning.
+_RESOLUTION = 2.0**-24
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of a boosted model under squared error. The defaults are the points model's."""
+    """Settings of a boosted model. The defaults are the points model's.
+
+    ``batch`` is how many trees look for their splits together. 1 is the textbook algorithm.
+    """
 
     trees: int = 300
     depth: int = 3
@@ -41,90 +41,123 @@ class Boosting:
     subsample: float = 0.8
     seed: int = 42
     bins: int = 128
-
-    def rows_per_tree(self, count: int) -> int:
-        """How many of ``count`` training rows each tree is fitted on."""
-        return max(1, round(self.subsample * count))
-
-
-def feature_array(features: Sequence[str] = FEATURES) -> Column:
-    """A row's features in order, as doubles, with 0 for a missing value."""
-    return F.expr(f"array({', '.join(f'coalesce(DOUBLE({name}), 0D)' for name in features)})")
-
-
-def with_vector(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Add ``features``: the same array as the vector that MLlib takes."""
-    return rows.withColumn("features", array_to_vector(feature_array(features)))
-
-
-@contextmanager
-def training_set(
-    rows: DataFrame, count: int, features: Sequence[str], label: str
-) -> Iterator[DataFrame]:
-    """Lend ``count`` rows in the cache as MLlib takes them, laid out by key so that fits repeat."""
-    spark = rows.sparkSession
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(count / _FEWEST_TASK_ROWS))
-    tasks = max(busy_cores, math.ceil(count / _MOST_TASK_ROWS))
-    laid_out = rows.repartition(tasks, *MATCH_KEY).sortWithinPartitions(*MATCH_KEY)
-    examples = with_vector(laid_out, features).selectExpr("features", f"DOUBLE({label}) AS label")
-    with cached(examples):
-        yield examples
-
-
-@dataclass(frozen=True)
-class PointsModel:
-    """Fitted trees, and the order in which they expect their features."""
-
-    trees: GBTRegressionModel
-    features: Sequence[str]
-
-    @classmethod
-    def fit(
-        cls,
-        rows: DataFrame,
-        settings: Boosting = Boosting(),
-        features: Sequence[str] = FEATURES,
-        label: str = TARGET,
-    ) -> PointsModel:
-        """Learn ``label`` from all of ``rows``, which are read twice."""
-        count = rows.count()
-        if not count:
-            raise NothingToTrainOn("There are no complete rows to train on.")
-        # With a checkpoint folder MLlib cuts the lineage of its residuals every few trees.
-        shared_folder(rows.sparkSession)
-        estimator = GBTRegressor(
-            lossType="squared",
-            maxIter=settings.trees,
-            maxDepth=settings.depth,
-            # MLlib fits trees to twice the residual, so half the step gives the intended rate.
-            stepSize=settings.learning_rate / 2,
-            subsamplingRate=settings.rows_per_tree(count) / count,
-            maxBins=settings.bins,
-            seed=settings.seed,
-        )
-        with training_set(rows, count, features, label) as examples:
-            return cls(estimator.fit(examples), tuple(features))
-
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``predicted_points``. Missing features count as 0."""
-        scored = self.trees.transform(with_vector(rows, self.features))
-        return scored.withColumnRenamed("prediction", PREDICTION).drop("features")
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model as an MLlib pipeline, whose first stage records the feature order."""
-        assembler = VectorAssembler(inputCols=list(self.features), outputCol="features")
-        with publishing(spark, path) as staging:
-            PipelineModel([assembler, self.trees]).write().session(spark).save(staging)
-
-    @classmethod
-    def load(cls, path: str) -> PointsModel:
-        """A model that ``save`` has stored."""
-        assembler, trees = PipelineModel.load(path).stages
-        return cls(trees, tuple(assembler.getInputCols()))
-
-
-def concurrently[T](spark: SparkSession, fits: Iterable[Callable[[], T]]) -> list[T]:
-    """Run independent fits side by side, since each leaves the cluster idle between its jobs."""
-    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(fit)) for fit in fits]
-        return [fit.result() for fit in running]
+    batch: int | None = None
+
+    def __post_init__(self):
+        if min(self.trees, self.learning_rate, self.batch or 1) <= 0:
+            raise ValueError("trees, learning_rate and batch must be positive.")
+        if not (1 <= self.depth <= 8 and 2 <= self.bins <= 255):
+            raise ValueError("depth must be from 1 to 8, and bins from 2 to 255.")
+        if round(self.subsample * GROUPS, 9) not in range(1, GROUPS + 1):
+            raise ValueError(f"subsample must be a multiple of {1 / GROUPS}, up to 1.")
+
+
+class Rows(Protocol):
+    """Training rows in any number of parts, wherever those are."""
+
+    def total(self, measure: Callable, combine: Callable = operator.add):
+        """Measure every part and combine the results."""
+
+    def update(self, change: Callable) -> None:
+        """Replace every part by its changed form."""
+
+
+def boost(rows: Rows, mean_label: float, settings: Boosting) -> Trees:
+    """Fit trees to rows whose parts are ``Examples``."""
+    counts = rows.total(blocks.count_values, blocks.merge_counts)
+    edges = [_bin_edges(*of_feature, settings.bins) for of_feature in counts]
+    starts = np.cumsum([0, *map(len, edges)])
+    base = float(_rounded(mean_label))
+    change = partial(blocks.to_block, edges=edges, base=base)
+
+    random = np.random.default_rng(settings.seed)
+    chosen = np.arange(GROUPS) < round(settings.subsample * GROUPS)
+    bags = np.array([random.permutation(chosen) for _ in range(settings.trees)], float)
+    batch = settings.batch or max(1, round(_BATCH_RATE / settings.learning_rate))
+    fitted = []
+    for first in range(0, settings.trees, batch):
+        rows.update(change)
+        shapes = _find_splits(rows, bags[first : first + batch], starts, settings.depth)
+        totals = rows.total(partial(blocks.leaf_totals, shapes=shapes))
+        sizes, leaf_values = _fit_leaves(totals, settings.learning_rate)
+        change = partial(blocks.advance, shapes=shapes, leaf_values=leaf_values)
+        thresholds = np.concatenate(edges)[starts[shapes.features] + shapes.cuts]
+        described = _describe_nodes(sizes, leaf_values, settings.learning_rate)
+        fitted.append((shapes.features, thresholds, *described))
+    return Trees(base, *map(np.concatenate, zip(*fitted)))
+
+
+def _bin_edges(values: np.ndarray, counts: np.ndarray, bins: int) -> np.ndarray:
+    """The upper ends of bins with about equally many rows, halfway between two values."""
+    edges = (values[:-1] + values[1:]) / 2
+    if len(values) > bins:
+        quantile = (np.cumsum(counts) - counts / 2) * bins // counts.sum()
+        edges = edges[np.diff(quantile) > 0]
+    return np.append(edges, np.inf)
+
+
+def _find_splits(rows: Rows, bags: np.ndarray, starts: np.ndarray, depth: int) -> Shapes:
+    """Grow one tree per bag, with one pass per level.
+
+    Only the smaller child of a node is measured; its sibling is what the parent has beyond it.
+    """
+    feature_of = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+    slots = np.empty((len(bags), 0), int)
+    wanted, sums = np.zeros((len(bags), 1), int), None
+
+    def shapes() -> Shapes:
+        features = feature_of[slots]
+        return Shapes(bags, features, (slots - starts[features]).astype(np.uint8))
+
+    for _ in range(depth):
+        measured = rows.total(partial(blocks.histograms, shapes=shapes(), nodes=wanted, starts=starts))
+        if sums is None:
+            sums = measured
+        else:
+            left = np.where((wanted % 2 == 0)[..., None, None], measured, sums - measured)
+            sums = np.stack([left, sums - left], axis=2).reshape(len(bags), -1, *sums.shape[2:])
+        best, right_is_smaller = _best_splits(sums, feature_of)
+        slots = np.hstack([slots, best])
+        wanted = 2 * np.arange(best.shape[1]) + right_is_smaller
+    return shapes()
+
+
+def _best_splits(sums: np.ndarray, feature_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per node: the bin after which a split gains most, and whether fewer rows go right."""
+    total = sums[..., feature_of == 0].sum(axis=-1, keepdims=True)
+    # Each earlier feature has added the node's total to the running sum once.
+    left = sums.cumsum(axis=-1) - total * feature_of
+    (n_left, r_left), (n_right, r_right) = np.moveaxis(left, 2, 0), np.moveaxis(total - left, 2, 0)
+    gain = (r_left * n_right - r_right * n_left) ** 2 / np.maximum(n_left * n_right, 1)
+    gain[(n_left == 0) | (n_right == 0)] = 0
+    best = np.where(gain.any(axis=-1), gain.argmax(axis=-1), len(feature_of) - 1)
+    return best, np.take_along_axis(n_right < n_left, best[..., None], -1)[..., 0]
+
+
+def _fit_leaves(totals: np.ndarray, learning_rate: float) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and value of each leaf, from the residuals that the trees before have left."""
+    sizes, values = np.zeros((2, *totals.shape[:2]))
+    for tree, leaves in enumerate(totals):
+        residuals, shared = leaves[:, 0], leaves[:, 1:]
+        sizes[tree] = shared.diagonal(tree * len(leaves))
+        remaining = residuals - shared @ values.ravel()
+        values[tree] = _rounded(learning_rate * remaining / np.maximum(sizes[tree], 1))
+    return sizes, values
+
+
+def _describe_nodes(
+    sizes: np.ndarray, leaf_values: np.ndarray, learning_rate: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The mean value of every node, and the squared error that every split removes."""
+    values, gains = [leaf_values], []
+    while sizes.shape[1] > 1:
+        left, right, n_right = values[0][:, ::2], values[0][:, 1::2], sizes[:, 1::2]
+        sizes = sizes[:, ::2] + n_right
+        share = n_right / np.maximum(sizes, 1)
+        values.insert(0, left + share * (right - left))
+        gains.insert(0, sizes * share * (1 - share) * (right - left) ** 2)
+    return np.hstack(values), np.hstack(gains) * (2 / learning_rate - 1)
+
+
+def _rounded(value: np.ndarray | float) -> np.ndarray:
+    return np.round(value / _RESOLUTION) * _RESOLUTION

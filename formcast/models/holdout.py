@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from formcast.functions.metrics import mae
-from formcast.models.boosting import Boosting, PointsModel
+from formcast.models.boosting import Boosting
+from formcast.models.points import NothingToTrainOn, PointsModel
 from formcast.models.split import TEST, TRAIN, in_split, with_split
 from formcast.operators.features import FEATURES, build_features, is_complete
 from formcast.operators.form import TARGET
@@ -50,13 +51,16 @@ class Holdout:
         """The other quarter."""
         return self.rows.filter(in_split(TEST))
 
-    def fit(self, settings: Boosting = Boosting()) -> PointsModel:
+    def fit(self, settings: Boosting = Boosting(), fits: int = 1) -> PointsModel:
         """The points model of the train rows. Raises ``NothingToTrainOn`` without any."""
-        return PointsModel.fit(self.train, settings)
+        return PointsModel.fit(self.train, settings, fits=fits)
 
-    def fit_if_possible(self, settings: Boosting = Boosting()) -> PointsModel | None:
+    def fit_if_possible(self, settings: Boosting = Boosting(), fits: int = 1) -> PointsModel | None:
         """The points model of the train rows, if there are any."""
-        return None if self.train.isEmpty() else self.fit(settings)
+        try:
+            return self.fit(settings, fits)
+        except NothingToTrainOn:
+            return None
 
     def report_error(self, model: PointsModel) -> float | None:
         """Log and return the model's mean absolute error on the test rows."""

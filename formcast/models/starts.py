@@ -5,8 +5,8 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from formcast.functions.match import appeared, flag, position_flags, started
-from formcast.models.boosting import training_set, with_vector
 from formcast.models.split import SEED, TEST, TRAIN, in_split
+from formcast.models.vectors import training_set, with_vector
 from formcast.operators.form import last_rows
 from formcast.operators.timeline import Timeline
 from formcast.schemas import MATCH_KEY

@@ -6,9 +6,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formcast.models.boosting import Boosting, PointsModel, concurrently
+from formcast.models.boosting import Boosting
 from formcast.models.holdout import Holdout
 from formcast.models.inspection import permutation_importances, split_importances
+from formcast.models.points import CONCURRENT_FITS, PointsModel, concurrently
 from formcast.models.validation import Backtest, search_settings
 from formcast.operators.backtest import baseline_error, scorable
 from formcast.operators.features import FEATURES, build_past_only_features, is_complete
@@ -23,8 +24,6 @@ from formcast.sources.workspace import materialize, output_folder, small_table
 log = logging.getLogger(__name__)
 
 PAST_ONLY_FEATURES = (*[name for name in FEATURES if name != "premium_tag"], "total_points")
-# Without a view of the future there is little to learn, and few trees learn it.
-PAST_ONLY_BOOSTING = Boosting(trees=30, learning_rate=0.15)
 
 
 class Evaluation(NamedTuple):
@@ -39,7 +38,10 @@ def evaluate(holdout: Holdout, settings: Boosting = Boosting()) -> Evaluation:
     """Measure the baseline, the holdout model and the backtest. All fits run side by side."""
     model, folds = concurrently(
         holdout.features.sparkSession,
-        [lambda: holdout.fit_if_possible(settings), lambda: walk_forward(holdout, settings)],
+        [
+            lambda: holdout.fit_if_possible(settings, fits=CONCURRENT_FITS),
+            lambda: walk_forward(holdout, settings),
+        ],
     )
     n_folds, walk_forward_mae = folds.agg(F.count("*"), F.avg("mae")).first()
     figures = {
@@ -93,7 +95,7 @@ def walk_forward_validation(
 
 
 def leak_free_backtest(
-    spark: SparkSession, data_dir: str, settings: Boosting = PAST_ONLY_BOOSTING
+    spark: SparkSession, data_dir: str, settings: Boosting = Boosting()
 ) -> DataFrame:
     """Backtest the model as a true forecast, from features that see no future, beside the baseline.
 

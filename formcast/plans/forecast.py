@@ -7,9 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formcast.models.boosting import Boosting, PointsModel
+from formcast.models.boosting import Boosting
 from formcast.models.holdout import Holdout
 from formcast.models.inspection import explain_predictions
+from formcast.models.points import PointsModel
 from formcast.operators.features import next_match_features
 from formcast.operators.schedule import require_next_gameweek
 from formcast.plans.ingest import load_fixtures, store_history, store_players
@@ -89,8 +90,8 @@ def forecast_from_responses(
     ensure(csv_path(stages, HISTORY), lambda: store_history(players, data_dir, stages))
     history, model_dir = read_history(spark, stages), child(stages, MODEL)
     ensure(model_dir, lambda: _fit(Holdout.of(history, players), settings).save(spark, model_dir))
-    scored = PointsModel.load(model_dir).predict(next_match_features(history, players, fixtures))
-    return publish_ranking(scored, F.col(PREDICTION), output_dir)
+    model, frame = PointsModel.load(spark, model_dir), next_match_features(history, players, fixtures)
+    return publish_ranking(model.predict(frame), F.col(PREDICTION), output_dir)
 
 
 def _model_and_frame(
@@ -99,7 +100,7 @@ def _model_and_frame(
     history, players, fixtures = read_tables(spark, data_dir, HISTORY, "players", "fixtures")
     _announce_gameweek(fixtures)
     if model_dir:
-        return PointsModel.load(model_dir), next_match_features(history, players, fixtures)
+        return PointsModel.load(spark, model_dir), next_match_features(history, players, fixtures)
     holdout = Holdout.of(history, players)
     model = _fit(holdout, settings)
     return model, next_match_features(history, players, fixtures, holdout.strengths)

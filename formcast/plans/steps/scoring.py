@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from formcast import schemas
 from formcast.functions import metrics
 from formcast.functions.match import comparable
-from formcast.models.boosting import feature_array
+from formcast.models.vectors import feature_array
 from formcast.operators.backtest import baseline_error, scorable
 from formcast.operators.features import FEATURES, is_complete, zero_filled
 from formcast.operators.form import TARGET, with_form

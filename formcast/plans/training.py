@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcast.functions.metrics import mae
-from formcast.models.boosting import Boosting, PointsModel
+from formcast.models.boosting import Boosting
 from formcast.models.holdout import Holdout
 from formcast.models.intervals import COVERAGE, with_intervals
 from formcast.models.leagues import TASK_ROWS, predict_by_league
 from formcast.models.linear import RIDGE_PENALTY, ridge_coefficients
+from formcast.models.points import PointsModel
 from formcast.models.split import TEST, in_split
 from formcast.models.starts import start_chances
 from formcast.operators.features import FEATURES, is_complete
@@ -71,7 +72,7 @@ def score_with_saved_model(
         model_dir = child(output_dir, MODEL)
         holdout.fit(settings).save(spark, model_dir)
     n_filled = F.expr(" + ".join(f"INT({name} IS NULL)" for name in FEATURES)).alias("n_filled")
-    scored = PointsModel.load(model_dir).predict(holdout.features)
+    scored = PointsModel.load(spark, model_dir).predict(holdout.features)
     return write_table(scored.select(*MATCH_KEY, n_filled, TARGET, PREDICTION), output_dir, "backfill")
 
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from formcast.functions.match import position_flags
-from formcast.models.boosting import Boosting, PointsModel
+from formcast.models.boosting import Boosting
 from formcast.models.holdout import Holdout
+from formcast.models.points import PointsModel
 from formcast.operators.features import next_match_features, with_player_features
 from formcast.operators.keyed import lookup
 from formcast.operators.merges import with_updates
@@ -39,7 +40,7 @@ def stream_forecast_updates(
         fixed = ("was_home", *OPPONENT_STRENGTHS, *position_flags(), "premium_tag")
         frame = next_match_features(history, players, fixtures)
         write_table(frame.select("player_id", *fixed), job.folder, _OUTLOOK)
-    model, outlook = PointsModel.load(model_dir), spark.read.parquet(outlook_dir)
+    model, outlook = PointsModel.load(spark, model_dir), spark.read.parquet(outlook_dir)
     matches = CurrentMatches(job)
     predictions = job.table(
         "predictions",

@@ -2,7 +2,8 @@
 
 import pytest
 
-from formcast.models.boosting import Boosting, PointsModel
+from formcast.models.boosting import Boosting
+from formcast.models.points import PointsModel
 from formcast.models.validation import Backtest
 from formcast.plans import baseline_sql, evaluation, features_sql, training
 from formcast.plans.steps.scoring_sql import BASELINE_MAE
@@ -51,14 +52,15 @@ def test_a_fold_learns_up_to_its_cutoff_and_no_further(spark):
         "gameweek * gameweek AS label",
         "0D AS expected_points",
     )
-    found = Backtest("label", "gameweek", features=["gameweek"]).run(rows, SMALL)
+    whole_step = Boosting(trees=1, learning_rate=1.0)
+    found = Backtest("label", "gameweek", features=["gameweek"]).run(rows, whole_step)
     # Trees can't extrapolate, so each fold predicts the label of its cutoff.
     assert rows_of(found, "cutoff", "model_mae") == [(8, 81 - 64), (9, 100 - 81), (10, 121 - 100)]
 
 
 def test_the_report_gathers_the_three_errors(spark, awkward_dir, folds, tmp_path):
     report = evaluation.evaluation_report(spark, awkward_dir, tmp_path, SMALL)
-    model = PointsModel.load(str(tmp_path / training.MODEL))
+    model = PointsModel.load(spark, tmp_path / training.MODEL)
     errors = [error for (error,) in rows_of(folds, "mae")]
     assert tuple(report.first()) == pytest.approx(
         (

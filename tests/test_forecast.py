@@ -5,7 +5,8 @@ import logging
 import numpy as np
 import pytest
 
-from formcast.models.boosting import Boosting, NothingToTrainOn, PointsModel
+from formcast.models.boosting import Boosting
+from formcast.models.points import NothingToTrainOn, PointsModel
 from formcast.operators.features import FEATURES
 from formcast.operators.form import TARGET
 from formcast.operators.schedule import NoUpcomingFixtures
@@ -62,7 +63,7 @@ def test_the_forecast_ranks_the_scores_of_the_scoring_frame(spark, sample_dir, t
     _, model_dir = trained
     ranked = forecast.forecast_next_gameweek(spark, sample_dir, model_dir=model_dir)
     frame = spark.createDataFrame(run_sql(sample_dir, features_sql.SCORING_FRAME))
-    scores = PointsModel.load(model_dir).predict(frame).select("player_id", PREDICTION)
+    scores = PointsModel.load(spark, model_dir).predict(frame).select("player_id", PREDICTION)
     assert_same(ranked.select("player_id", PREDICTION), scores)
     details = ranked.drop("forecast_rank", PREDICTION)
     assert_same(details, run_sql(sample_dir, baseline_sql.BASELINE_FORECAST).select(details.columns))
@@ -96,7 +97,7 @@ def test_the_weekly_run_resumes_but_not_on_new_responses(spark, tmp_path, monkey
         ranked = forecast.forecast_from_responses(spark, data_dir, output, SMALL)
         return ranked, caplog.text.count("from an earlier run")
 
-    def stop(*_):
+    def stop(*_, **__):
         raise ConnectionError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
@@ -145,7 +146,7 @@ def test_live_forecasts_resume_with_their_model_and_follow_the_merged_history(sp
             FROM ({features_sql.SCORING_FRAME})
         ) USING (player_id)
     """
-    model = PointsModel.load(str(output / "forecast_updates" / "points_model"))
+    model = PointsModel.load(spark, output / "forecast_updates" / "points_model")
     expected = model.predict(spark.createDataFrame(run_sql(data_dir, latest)))
-    assert model.trees.getNumTrees == SMALL.trees
+    assert len(model.trees.values) == SMALL.trees
     assert_same(found, expected.select(found.columns))

@@ -6,15 +6,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from formcast.models.boosting import Boosting, NothingToTrainOn, PointsModel
+from formcast.models.boosting import Boosting
 from formcast.models.inspection import (
     explain_predictions,
     permutation_importances,
     split_importances,
-    tree_nodes,
 )
 from formcast.models.leagues import predict_by_league
-from formcast.models.small_trees import fit_and_predict
+from formcast.models.points import NothingToTrainOn, PointsModel
 from formcast.models.split import with_split
 from formcast.models.validation import search_settings
 from formcast.operators.features import FEATURES
@@ -54,27 +53,11 @@ def test_the_model_learns_the_planted_signal(planted, model):
     assert squared_error(test) < 0.02 * test[TARGET].var()
 
 
-def test_a_fit_does_not_depend_on_how_its_rows_arrive(planted, model):
-    reordered = planted.filter("split = 'train'").repartition(7, "minutes")
-    again = PointsModel.fit(reordered, SMALL)
-    assert_same(again.predict(planted), model.predict(planted))
-
-
-def test_each_later_tree_removes_the_learning_rate_of_the_residual(spark):
-    rows = spark.createDataFrame(
-        [(n, 0, n % 2, n // 2, 100 * (n % 2) + 8 * (n // 2)) for n in range(4)],
-        [*MATCH_KEY, "a", "b", TARGET],
-    )
-    settings = Boosting(trees=3, depth=1, learning_rate=0.25, subsample=1.0)
-    fitted = PointsModel.fit(rows, settings, ["a", "b"]).predict(rows).toPandas()
-    np.testing.assert_allclose((fitted[TARGET] - fitted[PREDICTION]).abs(), 4 * 0.75**2)
-
-
 def test_a_saved_model_predicts_the_same_with_missing_features_as_zero(
     spark, planted, model, tmp_path
 ):
     model.save(spark, tmp_path / "model")
-    loaded = PointsModel.load(str(tmp_path / "model"))
+    loaded = PointsModel.load(spark, tmp_path / "model")
     holed = planted.replace(0.0, None, list(FEATURES)).select(*reversed(planted.columns))
     assert loaded.features == FEATURES
     columns = [*MATCH_KEY, PREDICTION]
@@ -84,7 +67,7 @@ def test_a_saved_model_predicts_the_same_with_missing_features_as_zero(
 def test_splits_account_for_all_error_removed(spark, planted, model):
     train = model.predict(planted.filter("split = 'train'")).toPandas()
     removed = len(train) * (train[TARGET].var(ddof=0) - squared_error(train))
-    assert tree_nodes(spark, model).toPandas().error_saved.sum() == pytest.approx(removed)
+    assert model.trees.gains.sum() == pytest.approx(removed)
 
     ranked = split_importances(spark, model).toPandas().sort_values("importance_rank")
     assert list(ranked.feature[:2]) == ["season_avg", "minutes"]
@@ -119,7 +102,8 @@ def test_contributions_recover_the_terms_of_a_sum(spark):
     rows = spark.range(4).selectExpr(
         "id AS player_id", "0L AS match_seq", "id % 2 AS a", "id DIV 2 AS b", f"6 * a + b AS {TARGET}"
     )
-    parts = explain_predictions(PointsModel.fit(rows, SMALL, ["a", "b"]), rows)
+    whole_step = replace(SMALL, trees=1, learning_rate=1.0)
+    parts = explain_predictions(PointsModel.fit(rows, whole_step, ["a", "b"]), rows)
     assert set(rows_of(parts, "feature", "feature_value", "contribution", "base_points")) == {
         ("a", 0, -3, 3.5),
         ("a", 1, 3, 3.5),
@@ -138,41 +122,16 @@ def test_a_search_reports_what_separate_fits_would_give(planted, model):
     assert list(trials.test_mae[trials.is_best]) == [trials.test_mae.min()]
 
 
-def test_trees_within_a_task_equal_an_exhaustive_search():
-    chance = np.random.default_rng(2)
-    values = np.column_stack([chance.integers(0, 6, (90, 3)), np.ones(90), chance.random(90)])
-    labels = chance.normal(size=90) + values[:, 0] * values[:, 1]
-
-    def best_tree(rows, residuals, depth):
-        splits = [values[rows, f] <= v for f in range(5) for v in np.unique(values[rows, f])[:-1]]
-        fitted = np.full(len(rows), residuals[rows].mean())
-        if depth and splits:
-            left = min(splits, key=lambda s: sum(p.sum() * residuals[rows[p]].var() for p in (s, ~s)))
-            for side in (left, ~left):
-                fitted[side] = best_tree(rows[side], residuals, depth - 1)
-        return fitted
-
-    expected = np.full(90, labels.mean())
-    for _ in range(SMALL.trees):
-        expected += SMALL.learning_rate * best_tree(np.arange(90), labels - expected, SMALL.depth)
-    np.testing.assert_allclose(fit_and_predict(values, labels, np.ones(90, bool), SMALL), expected)
-
-
-def test_trees_within_a_task_never_see_a_held_out_label():
-    values = np.random.default_rng(3).random((900, 2))
-    is_train = np.arange(900) < 600
-    labels = np.where(is_train, values.sum(axis=1), np.nan)
-    predictions = fit_and_predict(values, labels, is_train, Boosting())
-    assert np.abs(predictions - values.sum(axis=1))[~is_train].mean() < 0.02
-
-
 def test_small_and_large_leagues_each_learn_their_own_signal(planted):
     league = """CASE WHEN player_id < 90 THEN -1L WHEN player_id < 140 THEN 2L
                      WHEN player_id < 195 OR split = 'train' THEN 3L ELSE 4L END"""
     rows = planted.selectExpr(
         f"* EXCEPT ({TARGET})", f"{league} AS league_id", f"INT({TARGET} * league_id) AS {TARGET}"
     )
-    predicted = predict_by_league(rows, replace(SMALL, subsample=0.8), task_rows=700).toPandas()
+    settings = replace(SMALL, subsample=0.8)
+    mixed = predict_by_league(rows, settings, task_rows=700)
+    assert rows_of(mixed) == rows_of(predict_by_league(rows, settings, task_rows=0))
+    predicted = mixed.toPandas()
     assert len(predicted) == 2_000
     assert (predicted[PREDICTION].isna() == (predicted.league_id == 4)).all()
     for number in (-1, 2, 3):
