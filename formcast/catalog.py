@@ -20,7 +20,7 @@ from formcast.plans import (
     training,
     upkeep,
 )
-from formcast.plans.steps import context, form, loading, scoring
+from formcast.plans.steps import context, fitting, form, loading, scoring
 from formcast.streaming import feed, rescoring, responses
 
 Job = Callable[..., DataFrame]
@@ -30,7 +30,7 @@ _MODULES = (
     *(players, teams, fixtures, features, baseline, picks),
     *(training, evaluation, forecast),
     *(feed, responses, rescoring),
-    *(loading, form, context, scoring),
+    *(loading, form, context, fitting, scoring),
 )
 
 

@@ -58,6 +58,11 @@ def points_per_90() -> Column:
     return F.coalesce(rate, F.lit(0.0))
 
 
+def home_avg(home_mean: Column) -> Column:
+    """The player's mean home points on a home match, and 0 on any other or without such points."""
+    return F.coalesce(F.when(F.col("was_home"), home_mean), F.lit(0.0))
+
+
 def baseline_points(form: str = "form_last3", minutes: str = "minutes_last5") -> Column:
     """Recent mean points times the recent share of minutes played, taken as 1 if unknown."""
     scaled = F.col(form) * F.col(minutes) / MATCH_MINUTES

@@ -1,4 +1,7 @@
-"""What a task measures on its share of the training rows. All of it adds up across tasks."""
+"""What a task measures on one block of training rows.
+
+Every result has a size that doesn't depend on the number of rows, and adds up across blocks.
+"""
 
 from typing import NamedTuple
 
@@ -13,8 +16,6 @@ _SIGNIFICANT_BITS = 11
 # A large odd number: multiplying by it turns each row's draw into its next one.
 _NEXT_DRAW = np.uint64(0x9E3779B97F4A7C15)
 
-ValueCounts = list[tuple[np.ndarray, np.ndarray]]
-
 
 class Examples(NamedTuple):
     """Training rows: one array per feature, the labels, and a hash of each row's key."""
@@ -24,6 +25,14 @@ class Examples(NamedTuple):
     draws: np.ndarray
 
 
+class Census(NamedTuple):
+    """The number of rows, their summed labels, and each feature's values with their counts."""
+
+    rows: int
+    label_sum: float
+    value_counts: list[tuple[np.ndarray, np.ndarray]]
+
+
 class Block(NamedTuple):
     """The same rows while a fit runs: a byte per feature, and what is left to explain."""
 
@@ -40,22 +49,23 @@ class Shapes(NamedTuple):
     cuts: np.ndarray
 
 
-def count_values(examples: Examples) -> ValueCounts:
-    """For each feature, its distinct values after rounding and how often each occurs."""
+def take_census(examples: Examples) -> Census:
+    """What a fit has to know before it can choose bins. Values are rounded first."""
     fractions, exponents = np.frexp(examples.columns)
     steps = np.round(np.ldexp(fractions, _SIGNIFICANT_BITS))
     rounded = np.ldexp(steps, exponents - _SIGNIFICANT_BITS)
-    return [np.unique(column, return_counts=True) for column in rounded]
+    value_counts = [np.unique(column, return_counts=True) for column in rounded]
+    return Census(len(examples.labels), examples.labels.sum(), value_counts)
 
 
-def merge_counts(left: ValueCounts, right: ValueCounts) -> ValueCounts:
-    """The counts of two sets of rows together."""
-    merged = []
-    for parts in zip(left, right):
-        values, counts = map(np.concatenate, zip(*parts))
+def merge_censuses(left: Census, right: Census) -> Census:
+    """The census of two sets of rows together."""
+    value_counts = []
+    for of_feature in zip(left.value_counts, right.value_counts):
+        values, counts = map(np.concatenate, zip(*of_feature))
         distinct, place = np.unique(values, return_inverse=True)
-        merged.append((distinct, np.bincount(place, counts)))
-    return merged
+        value_counts.append((distinct, np.bincount(place, counts)))
+    return Census(left.rows + right.rows, left.label_sum + right.label_sum, value_counts)
 
 
 def to_block(examples: Examples, edges: list[np.ndarray], base: float) -> Block:
@@ -67,44 +77,56 @@ def to_block(examples: Examples, edges: list[np.ndarray], base: float) -> Block:
 def histograms(block: Block, shapes: Shapes, nodes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Rows and summed residuals per bin, in each tree's bag, for some of its current leaves.
 
-    The bins of all features lie end to end, from ``starts``. Trees often share a node, so each
-    distinct one is measured once for every group.
+    The result is indexed by tree, place in ``nodes``, rows or residuals, and bin. The bins of all
+    features lie end to end, from ``starts``. Trees often share a node, so each distinct one is
+    measured once for every group.
     """
-    cells = np.ascontiguousarray(block.bins.T) + starts[:-1] + (groups_of(block) * starts[-1])[:, None]
-    size, measured = GROUPS * starts[-1], {}
-    result = np.empty((*nodes.shape, 2, starts[-1]))
+    n_features, n_bins = len(block.bins), starts[-1]
+    cell_type = np.min_scalar_type(GROUPS * n_bins)
+    cells = block.bins + starts[:-1, None].astype(cell_type)
+    cells = np.ascontiguousarray((cells + (groups_of(block) * n_bins).astype(cell_type)).T)
+    # As one complex number, a row's count and its residual are added in a single sweep.
+    tallies = 1 + 1j * block.residuals
+    measured, result = {}, np.empty((*nodes.shape, 2, n_bins))
     for tree, leaves in enumerate(_leaves(block, shapes)):
         for place, node in enumerate(nodes[tree].tolist()):
             inside = leaves == node
             key = np.packbits(inside).tobytes()
             if key not in measured:
-                rows = np.flatnonzero(inside)
-                hit, weights = cells[rows].ravel(), np.repeat(block.residuals[rows], len(block.bins))
-                sums = np.array([np.bincount(hit, None, size), np.bincount(hit, weights, size)])
-                measured[key] = sums.reshape(2, GROUPS, -1)
-            result[tree, place] = shapes.bags[tree] @ measured[key]
+                rows, sums = np.flatnonzero(inside), np.zeros(GROUPS * n_bins, complex)
+                np.add.at(sums, cells.take(rows, axis=0).ravel(), tallies[rows].repeat(n_features))
+                measured[key] = sums.view(float).reshape(GROUPS, -1)
+            result[tree, place] = (shapes.bags[tree] @ measured[key]).reshape(-1, 2).T
     return result
 
 
 def leaf_totals(block: Block, shapes: Shapes) -> np.ndarray:
-    """For the rows of each tree's bag in each of its leaves: their summed residuals, and then how
-    many of them lie in each leaf of the trees up to this one.
+    """What the leaf values of a batch follow from, indexed by tree and leaf.
+
+    For the rows of the tree's bag in that leaf, the first entry is their summed residuals. The
+    others count how many of them lie in each leaf of the trees up to this one.
     """
     trees, width = len(shapes.bags), shapes.features.shape[1] + 1
-    leaves, in_bag = np.array(_leaves(block, shapes)), shapes.bags.astype(bool)[:, groups_of(block)]
-    members = _bit_sets(leaves[:, None] == np.arange(width, dtype=np.uint8)[:, None])
+    leaves, groups = np.array(_leaves(block, shapes)), groups_of(block).astype(np.uint8)
+    in_leaf = _bit_sets(leaves[:, None] == np.arange(width, dtype=np.uint8)[:, None])
+    in_group = _bit_sets(groups == np.arange(GROUPS, dtype=np.uint8)[:, None])
+    first_cell = groups.astype(np.intp) * width
     result = np.zeros((trees, width, 1 + trees * width))
-    for tree, bagged in enumerate(members & _bit_sets(in_bag)[:, None]):
-        result[tree, :, 0] = np.bincount(leaves[tree], block.residuals * in_bag[tree], width)
-        shared = bagged[:, None] & np.concatenate(members[: tree + 1])
-        result[tree, :, 1 : 1 + (tree + 1) * width] = np.bitwise_count(shared).sum(axis=2)
+    for tree, bag in enumerate(shapes.bags):
+        by_group = np.bincount(first_cell + leaves[tree], block.residuals, GROUPS * width)
+        result[tree, :, 0] = bag @ by_group.reshape(GROUPS, width)
+        bagged = in_leaf[tree] & np.bitwise_or.reduce(in_group[bag > 0])
+        shared = np.bitwise_count(bagged[:, None] & np.concatenate(in_leaf[: tree + 1]))
+        result[tree, :, 1 : 1 + (tree + 1) * width] = shared.sum(axis=2, dtype=np.uint32)
     return result
 
 
 def advance(block: Block, shapes: Shapes, leaf_values: np.ndarray) -> Block:
     """Take finished trees off the residuals, and deal the rows into new groups."""
-    explained = sum(values[leaves] for values, leaves in zip(leaf_values, _leaves(block, shapes)))
-    return Block(block.bins, block.residuals - explained, block.draws * _NEXT_DRAW)
+    residuals = block.residuals.copy()
+    for values, leaves in zip(leaf_values, _leaves(block, shapes)):
+        residuals -= values.take(leaves)
+    return Block(block.bins, residuals, block.draws * _NEXT_DRAW)
 
 
 def groups_of(block: Block) -> np.ndarray:
@@ -117,6 +139,7 @@ def _leaves(block: Block, shapes: Shapes) -> list[np.ndarray]:
 
 
 def _bit_sets(flags: np.ndarray) -> np.ndarray:
+    """Flags along the last axis, packed 64 to a word."""
     packed = np.packbits(flags, axis=-1)
     words = np.zeros((*packed.shape[:-1], (packed.shape[-1] + 7) // 8), np.uint64)
     words.view(np.uint8)[..., : packed.shape[-1]] = packed

@@ -10,15 +10,15 @@ exactly: the rows that two leaves share tell how much the first changes the seco
 """
 
 import operator
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
-from typing import Protocol
+from typing import Any, Protocol
 
 import numpy as np
 
 from formcast.models import blocks
-from formcast.models.blocks import GROUPS, Shapes
+from formcast.models.blocks import GROUPS, Census, Shapes
 from formcast.models.trees import Trees
 
 # By default, the learning rates of a batch of trees add up to about this.
@@ -32,7 +32,9 @@ _RESOLUTION = 2.0**-24
 class Boosting:
     """Settings of a boosted model. The defaults are the points model's.
 
-    ``batch`` is how many trees look for their splits together. 1 is the textbook algorithm.
+    ``subsample`` is the share of the rows that each tree is fitted on, and ``bins`` the most
+    ranges that a feature's values are sorted into. ``batch`` is how many trees look for their
+    splits together; 1 is the textbook algorithm.
     """
 
     trees: int = 300
@@ -53,38 +55,108 @@ class Boosting:
 
 
 class Rows(Protocol):
-    """Training rows in any number of parts, wherever those are."""
+    """The training rows of some numbered models, in any number of blocks, wherever those are."""
 
-    def total(self, measure: Callable, combine: Callable = operator.add):
-        """Measure every part and combine the results."""
+    def total(
+        self, measures: Mapping[int, Callable], combine: Callable = operator.add
+    ) -> dict[int, Any]:
+        """In one pass, apply each model's measure to all its blocks and combine the results."""
 
-    def update(self, change: Callable) -> None:
-        """Replace every part by its changed form."""
+    def update(self, changes: Mapping[int, Callable]) -> None:
+        """Replace each model's blocks by their changed form. Those of other models may go."""
 
 
-def boost(rows: Rows, mean_label: float, settings: Boosting) -> Trees:
-    """Fit trees to rows whose parts are ``Examples``."""
-    counts = rows.total(blocks.count_values, blocks.merge_counts)
-    edges = [_bin_edges(*of_feature, settings.bins) for of_feature in counts]
-    starts = np.cumsum([0, *map(len, edges)])
-    base = float(_rounded(mean_label))
-    change = partial(blocks.to_block, edges=edges, base=base)
+def boost(rows: Rows, settings: Mapping[int, Boosting]) -> dict[int, Trees]:
+    """Fit several models in step, so that all of them take no more passes than one.
 
+    Every model must have rows, and its blocks begin as ``Examples``.
+    """
+    censuses = rows.total(dict.fromkeys(settings, blocks.take_census), blocks.merge_censuses)
+    ensembles = {n: _Ensemble(settings[n], census) for n, census in censuses.items()}
+    while active := {n: ensemble for n, ensemble in ensembles.items() if ensemble.batches}:
+        rows.update({n: ensemble.begin_batch() for n, ensemble in active.items()})
+        while growing := {n: ensemble for n, ensemble in active.items() if ensemble.is_growing}:
+            measured = rows.total({n: ensemble.level_measure() for n, ensemble in growing.items()})
+            for n, ensemble in growing.items():
+                ensemble.split_level(measured[n])
+        measured = rows.total({n: ensemble.leaf_measure() for n, ensemble in active.items()})
+        for n, ensemble in active.items():
+            ensemble.end_batch(measured[n])
+    return {n: ensemble.trees() for n, ensemble in ensembles.items()}
+
+
+class _Ensemble:
+    """One model between two passes: its finished trees, and the batch that is being grown.
+
+    A ``slot`` is a place among the bins of all features, and stands for the split after that bin.
+    """
+
+    def __init__(self, settings: Boosting, census: Census):
+        self.settings = settings
+        edges = [_bin_edges(*of_feature, settings.bins) for of_feature in census.value_counts]
+        self._starts = np.cumsum([0, *map(len, edges)])
+        self._feature_of_slot = np.repeat(np.arange(len(edges)), np.diff(self._starts))
+        self._threshold_of_slot = np.concatenate(edges)
+        self._base = float(_rounded(census.label_sum / census.rows))
+        self._change = partial(blocks.to_block, edges=edges, base=self._base)
+        self._finished = []
+        self._bags = self._slots = self._wanted = self._sums = None
+        self.batches = _draw_bags(settings)
+
+    @property
+    def is_growing(self) -> bool:
+        return self._slots.shape[1] < 2**self.settings.depth - 1
+
+    def begin_batch(self) -> Callable:
+        """Start the next trees at their roots. Returns what brings a block up to date for them."""
+        self._bags = self.batches.pop(0)
+        self._slots = np.empty((len(self._bags), 0), int)
+        self._wanted, self._sums = np.zeros((len(self._bags), 1), int), None
+        return self._change
+
+    def level_measure(self) -> Callable:
+        """Only the smaller child of a node is measured. Its sibling is the rest of the parent."""
+        shapes = self._shapes()
+        return partial(blocks.histograms, shapes=shapes, nodes=self._wanted, starts=self._starts)
+
+    def split_level(self, measured: np.ndarray) -> None:
+        if self._sums is None:
+            self._sums = measured
+        else:
+            is_left = (self._wanted % 2 == 0)[..., None, None]
+            left = np.where(is_left, measured, self._sums - measured)
+            children = np.stack([left, self._sums - left], axis=2)
+            self._sums = children.reshape(len(self._bags), -1, *measured.shape[2:])
+        best, right_is_smaller = _best_splits(self._sums, self._feature_of_slot)
+        self._slots = np.hstack([self._slots, best])
+        self._wanted = 2 * np.arange(best.shape[1]) + right_is_smaller
+
+    def leaf_measure(self) -> Callable:
+        return partial(blocks.leaf_totals, shapes=self._shapes())
+
+    def end_batch(self, totals: np.ndarray) -> None:
+        shapes, rate = self._shapes(), self.settings.learning_rate
+        sizes, leaf_values = _fit_leaves(totals, rate)
+        values, gains = _describe_nodes(sizes, leaf_values, rate)
+        thresholds = self._threshold_of_slot[self._slots]
+        self._finished.append((shapes.features, thresholds, values, gains))
+        self._change = partial(blocks.advance, shapes=shapes, leaf_values=leaf_values)
+
+    def trees(self) -> Trees:
+        return Trees(self._base, *map(np.concatenate, zip(*self._finished)))
+
+    def _shapes(self) -> Shapes:
+        features = self._feature_of_slot[self._slots]
+        return Shapes(self._bags, features, (self._slots - self._starts[features]).astype(np.uint8))
+
+
+def _draw_bags(settings: Boosting) -> list[np.ndarray]:
+    """For each batch, one row per tree with 1 for the groups that it is fitted on."""
     random = np.random.default_rng(settings.seed)
     chosen = np.arange(GROUPS) < round(settings.subsample * GROUPS)
     bags = np.array([random.permutation(chosen) for _ in range(settings.trees)], float)
-    batch = settings.batch or max(1, round(_BATCH_RATE / settings.learning_rate))
-    fitted = []
-    for first in range(0, settings.trees, batch):
-        rows.update(change)
-        shapes = _find_splits(rows, bags[first : first + batch], starts, settings.depth)
-        totals = rows.total(partial(blocks.leaf_totals, shapes=shapes))
-        sizes, leaf_values = _fit_leaves(totals, settings.learning_rate)
-        change = partial(blocks.advance, shapes=shapes, leaf_values=leaf_values)
-        thresholds = np.concatenate(edges)[starts[shapes.features] + shapes.cuts]
-        described = _describe_nodes(sizes, leaf_values, settings.learning_rate)
-        fitted.append((shapes.features, thresholds, *described))
-    return Trees(base, *map(np.concatenate, zip(*fitted)))
+    size = settings.batch or max(1, round(_BATCH_RATE / settings.learning_rate))
+    return [bags[first : first + size] for first in range(0, settings.trees, size)]
 
 
 def _bin_edges(values: np.ndarray, counts: np.ndarray, bins: int) -> np.ndarray:
@@ -93,44 +165,21 @@ def _bin_edges(values: np.ndarray, counts: np.ndarray, bins: int) -> np.ndarray:
     if len(values) > bins:
         quantile = (np.cumsum(counts) - counts / 2) * bins // counts.sum()
         edges = edges[np.diff(quantile) > 0]
-    return np.append(edges, np.inf)
+    return np.append(edges, np.inf).astype(values.dtype)
 
 
-def _find_splits(rows: Rows, bags: np.ndarray, starts: np.ndarray, depth: int) -> Shapes:
-    """Grow one tree per bag, with one pass per level.
+def _best_splits(sums: np.ndarray, feature_of_slot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per node: the slot whose split gains most, and whether fewer rows go right.
 
-    Only the smaller child of a node is measured; its sibling is what the parent has beyond it.
+    A node with nothing to gain gets the last slot, which sends every row left.
     """
-    feature_of = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
-    slots = np.empty((len(bags), 0), int)
-    wanted, sums = np.zeros((len(bags), 1), int), None
-
-    def shapes() -> Shapes:
-        features = feature_of[slots]
-        return Shapes(bags, features, (slots - starts[features]).astype(np.uint8))
-
-    for _ in range(depth):
-        measured = rows.total(partial(blocks.histograms, shapes=shapes(), nodes=wanted, starts=starts))
-        if sums is None:
-            sums = measured
-        else:
-            left = np.where((wanted % 2 == 0)[..., None, None], measured, sums - measured)
-            sums = np.stack([left, sums - left], axis=2).reshape(len(bags), -1, *sums.shape[2:])
-        best, right_is_smaller = _best_splits(sums, feature_of)
-        slots = np.hstack([slots, best])
-        wanted = 2 * np.arange(best.shape[1]) + right_is_smaller
-    return shapes()
-
-
-def _best_splits(sums: np.ndarray, feature_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per node: the bin after which a split gains most, and whether fewer rows go right."""
-    total = sums[..., feature_of == 0].sum(axis=-1, keepdims=True)
+    total = sums[..., feature_of_slot == 0].sum(axis=-1, keepdims=True)
     # Each earlier feature has added the node's total to the running sum once.
-    left = sums.cumsum(axis=-1) - total * feature_of
+    left = sums.cumsum(axis=-1) - total * feature_of_slot
     (n_left, r_left), (n_right, r_right) = np.moveaxis(left, 2, 0), np.moveaxis(total - left, 2, 0)
-    gain = (r_left * n_right - r_right * n_left) ** 2 / np.maximum(n_left * n_right, 1)
-    gain[(n_left == 0) | (n_right == 0)] = 0
-    best = np.where(gain.any(axis=-1), gain.argmax(axis=-1), len(feature_of) - 1)
+    pairs = n_left * n_right
+    gain = np.where(pairs > 0, (r_left * n_right - r_right * n_left) ** 2, 0) / np.maximum(pairs, 1)
+    best = np.where(gain.any(axis=-1), gain.argmax(axis=-1), len(feature_of_slot) - 1)
     return best, np.take_along_axis(n_right < n_left, best[..., None], -1)[..., 0]
 
 

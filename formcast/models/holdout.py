@@ -5,13 +5,14 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from formcast.functions.metrics import mae
 from formcast.models.boosting import Boosting
-from formcast.models.points import NothingToTrainOn, PointsModel
+from formcast.models.points import Fit, PointsModel, fit_models
 from formcast.models.split import TEST, TRAIN, in_split, with_split
-from formcast.operators.features import FEATURES, build_features, is_complete
+from formcast.operators.features import FEATURES, build_features
 from formcast.operators.form import TARGET
 from formcast.operators.strength import TeamStrengths
 from formcast.schemas import MATCH_KEY, PREDICTION
@@ -24,22 +25,32 @@ _STORED = (*MATCH_KEY, "team_id", "gameweek", "total_points", "expected_points",
 
 @dataclass(frozen=True)
 class Holdout:
-    """The feature table with its split, stored once because every fit and test reads it."""
+    """The feature table, stored once because every fit and test reads it.
+
+    Each row has its ``split``, and in ``n_filled`` the number of features that it lacks.
+    """
 
     features: DataFrame
-    strengths: TeamStrengths
 
     @classmethod
-    def of(cls, history: DataFrame, players: DataFrame) -> Holdout:
-        """Build and store the features of a history."""
-        strengths = TeamStrengths.of(history)
-        features = build_features(history, players, strengths).select(*_STORED)
-        return cls(materialize(with_split(features)), strengths)
+    def of(
+        cls, history: DataFrame, players: DataFrame, strengths: TeamStrengths | None = None
+    ) -> Holdout:
+        """Build and store the features of a history, reusing its team ``strengths`` if given."""
+        n_filled = F.expr(" + ".join(f"INT({name} IS NULL)" for name in FEATURES))
+        features = build_features(history, players, strengths)
+        stored = with_split(features.select(*_STORED, n_filled.alias("n_filled")))
+        return cls(materialize(stored))
+
+    @staticmethod
+    def is_complete(label: str = TARGET) -> Column:
+        """Whether a row has all features and the label. The features aren't read to tell."""
+        return (F.col("n_filled") == 0) & F.col(label).isNotNull()
 
     @property
     def rows(self) -> DataFrame:
         """The rows that have all features and the next match's points."""
-        return self.features.filter(is_complete())
+        return self.features.filter(self.is_complete())
 
     @property
     def train(self) -> DataFrame:
@@ -51,16 +62,18 @@ class Holdout:
         """The other quarter."""
         return self.rows.filter(in_split(TEST))
 
-    def fit(self, settings: Boosting = Boosting(), fits: int = 1) -> PointsModel:
+    def wanted_fit(self, settings: Boosting = Boosting()) -> Fit:
+        """The points model as a fit on ``features``, to be made together with others."""
+        return Fit(self.is_complete() & in_split(TRAIN), settings)
+
+    def fit(self, settings: Boosting = Boosting()) -> PointsModel:
         """The points model of the train rows. Raises ``NothingToTrainOn`` without any."""
-        return PointsModel.fit(self.train, settings, fits=fits)
+        return PointsModel.fit(self.train, settings)
 
-    def fit_if_possible(self, settings: Boosting = Boosting(), fits: int = 1) -> PointsModel | None:
+    def fit_if_possible(self, settings: Boosting = Boosting()) -> PointsModel | None:
         """The points model of the train rows, if there are any."""
-        try:
-            return self.fit(settings, fits)
-        except NothingToTrainOn:
-            return None
+        (model,) = fit_models(self.features, [self.wanted_fit(settings)])
+        return model
 
     def report_error(self, model: PointsModel) -> float | None:
         """Log and return the model's mean absolute error on the test rows."""

@@ -2,45 +2,52 @@
 
 from __future__ import annotations
 
-import math
-import operator
-import pickle
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, replace
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formcast.models.blocks import Examples
 from formcast.models.boosting import Boosting, boost
+from formcast.models.passes import ClusterRows
 from formcast.models.trees import Trees
-from formcast.models.vectors import feature_array, spread_for_fit, to_columns
+from formcast.models.vectors import feature_array, to_columns
 from formcast.operators.features import FEATURES
 from formcast.operators.form import TARGET
 from formcast.schemas import MATCH_KEY, PREDICTION
 from formcast.sources.folders import publishing
-from formcast.sources.workspace import shared_folder, small_table
-
-CONCURRENT_FITS = 12
-# A block is this many Arrow batches: some 60,000 rows, so that a task needs little memory.
-_BLOCK_BATCHES = 6
-# The results of more tasks than this are added up on the executors first.
-_FAN_IN = 32
-_UPDATES_PER_CHECKPOINT = 10
+from formcast.sources.workspace import small_table
+
+# The most models that share their passes. Each has a copy of its rows in the cache meanwhile.
+FITS_TOGETHER = 16
 _SAVED = """feature_order ARRAY<STRING>, base DOUBLE, features ARRAY<ARRAY<INT>>,
-    thresholds ARRAY<ARRAY<DOUBLE>>, values ARRAY<ARRAY<DOUBLE>>, gains ARRAY<ARRAY<DOUBLE>>"""
+    thresholds ARRAY<ARRAY<FLOAT>>, values ARRAY<ARRAY<DOUBLE>>, gains ARRAY<ARRAY<DOUBLE>>"""
 
 
 class NothingToTrainOn(RuntimeError):
     """No row has all that a model needs to learn from it."""
 
 
+@dataclass(frozen=True)
+class Fit:
+    """A model that is wanted: which rows it learns from, how, and what it learns to predict."""
+
+    where: Column
+    settings: Boosting = Boosting()
+    label: str = TARGET
+
+    def example_columns(self) -> list[Column]:
+        """A row's ``label``, and the ``draw`` that decides which trees are fitted on it."""
+        return [
+            F.col(self.label).cast("double").alias("label"),
+            F.xxhash64(F.lit(self.settings.seed), *MATCH_KEY).alias("draw"),
+        ]
+
+
 @dataclass(frozen=True)
 class PointsModel:
     """Fitted trees, and the order in which they expect their features."""
@@ -48,31 +55,18 @@ class PointsModel:
     trees: Trees
     features: Sequence[str]
 
-    @classmethod
+    @staticmethod
     def fit(
-        cls,
         rows: DataFrame,
         settings: Boosting = Boosting(),
         features: Sequence[str] = FEATURES,
         label: str = TARGET,
-        fits: int = 1,
     ) -> PointsModel:
-        """Learn ``label`` from all of ``rows``, which are read twice.
-
-        ``fits`` is how many fits share the cluster. It changes the layout, never the model.
-        """
-        count, mean_label = rows.agg(F.count("*"), F.avg(label)).first()
-        if not count:
+        """Learn ``label`` from all of ``rows``. Raises ``NothingToTrainOn`` without any."""
+        (model,) = fit_models(rows, [Fit(F.lit(True), settings, label)], features)
+        if model is None:
             raise NothingToTrainOn("There are no complete rows to train on.")
-        shared_folder(rows.sparkSession)
-        examples = (
-            spread_for_fit(rows, count, fits)
-            .select(example_columns(features, label, settings))
-            .mapInArrow(_pack, "examples BINARY")
-            .rdd.map(lambda row: Examples(*pickle.loads(row.examples)))
-        )
-        with closing(_ClusterRows(examples)) as parts:
-            return cls(boost(parts, mean_label, settings), tuple(features))
+        return model
 
     def first(self, count: int) -> PointsModel:
         """The model that a fit of only ``count`` trees would have given."""
@@ -102,65 +96,58 @@ class PointsModel:
     def load(cls, spark: SparkSession, path: str) -> PointsModel:
         """A model that ``save`` has stored."""
         features, base, *arrays = spark.read.schema(_SAVED).parquet(str(path)).first()
-        return cls(Trees(base, *map(np.array, arrays)), tuple(features))
-
-
-def example_columns(features: Sequence[str], label: str, settings: Boosting) -> list[Column]:
-    """What a task needs of a training row. Its draw decides which trees are fitted on it."""
-    return [
-        feature_array(features).alias("values"),
-        F.col(label).cast("double").alias("label"),
-        F.xxhash64(F.lit(settings.seed), *MATCH_KEY).alias("draw"),
-    ]
+        types = (int, np.float32, float, float)
+        return cls(Trees(base, *map(np.array, arrays, types)), tuple(features))
 
 
-def to_examples(rows: pa.Table) -> Examples:
-    """Within a task: those columns as arrays."""
-    return Examples(to_columns(rows["values"]), rows["label"].to_numpy(), rows["draw"].to_numpy())
+def fit_models(
+    rows: DataFrame, fits: Sequence[Fit], features: Sequence[str] = FEATURES
+) -> list[PointsModel | None]:
+    """One model per fit, or None for a fit without rows. ``rows`` should be stored.
 
-
-def concurrently[T](spark: SparkSession, fits: Iterable[Callable[[], T]]) -> list[T]:
-    """Run independent fits side by side, since each leaves the cluster idle between its passes."""
-    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(fit)) for fit in fits]
-        return [fit.result() for fit in running]
-
-
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for some in batched(batches, _BLOCK_BATCHES):
-        arrays = tuple(to_examples(pa.Table.from_batches(some)))
-        yield pa.record_batch({"examples": [pickle.dumps(arrays)]})
-
-
-class _ClusterRows:
-    """Blocks of rows in the executors' cache.
-
-    They are an RDD because a fit makes some eighty passes, and planning each as a query would
-    cost more than many of them take. Lost blocks are recomputed from the last checkpoint.
+    The fits share their passes over the cluster, but nothing else: each model is exactly the one
+    that fitting it alone would give.
     """
+    groups = batched(fits, FITS_TOGETHER)
+    return [model for group in groups for model in _fit_together(rows, group, features)]
 
-    def __init__(self, parts: RDD):
-        self._versions = [parts]
 
-    def total(self, measure: Callable, combine: Callable = operator.add):
-        measured = self._versions[-1].map(measure)
-        tasks = measured.getNumPartitions()
-        if tasks <= _FAN_IN:
-            return measured.reduce(combine)
-        return measured.treeReduce(combine, math.ceil(math.log(tasks, _FAN_IN)))
+def prediction_by(key: Column, models: Mapping[int, PointsModel]) -> Column:
+    """Each row's prediction from the model of its ``key``, or null where the key has none.
 
-    def update(self, change: Callable) -> None:
-        self._release(self._versions[:-1])
-        changed = self._versions[-1].map(change).persist(StorageLevel.MEMORY_AND_DISK)
-        if len(self._versions) % _UPDATES_PER_CHECKPOINT == 0:
-            changed.checkpoint()
-        self._versions.append(changed)
-
-    def close(self) -> None:
-        self._release(self._versions)
-
-    @staticmethod
-    def _release(versions: Sequence[RDD]) -> None:
-        for version in versions:
-            if version.is_cached:
-                version.unpersist()
+    The key must be known, and the models must have the same features.
+    """
+    if not models:
+        return F.lit(None).cast("double")
+    trees = {value: model.trees for value, model in models.items()}
+    (features,) = {model.features for model in models.values()}
+
+    def predict(keys: pa.Array, arrays: pa.Array) -> pa.Array:
+        columns, predictions = to_columns(arrays), np.full(len(keys), np.nan)
+        for value in trees.keys() & keys.unique().to_pylist():
+            own = keys.to_numpy() == value
+            predictions[own] = trees[value].predict(columns.compress(own, axis=1))
+        return pa.array(predictions, mask=np.isnan(predictions))
+
+    return F.arrow_udf(predict, "double")(key, feature_array(features))
+
+
+def _fit_together(
+    rows: DataFrame, fits: Sequence[Fit], features: Sequence[str]
+) -> list[PointsModel | None]:
+    sizes = rows.agg(*[F.count_if(fit.where) for fit in fits]).first()
+    settings = {number: fit.settings for number, fit in enumerate(fits) if sizes[number]}
+    if not settings:
+        return [None] * len(fits)
+    uses = [
+        F.struct(F.when(fit.where, number).alias("model"), *fit.example_columns())
+        for number, fit in enumerate(fits)
+    ]
+    examples = (
+        rows.withColumn("values", feature_array(features).cast("array<float>"))
+        .select("values", F.inline(F.array(*uses)))
+        .dropna(subset=["model"])
+    )
+    with closing(ClusterRows(examples, sizes)) as blocks:
+        trees = boost(blocks, settings)
+    return [PointsModel(trees[n], tuple(features)) if sizes[n] else None for n in range(len(fits))]

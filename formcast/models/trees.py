@@ -43,7 +43,7 @@ class Trees(NamedTuple):
         """One prediction per row."""
         total = np.full(columns.shape[1], self.base)
         for features, thresholds, values in zip(self.features, self.thresholds, self.values):
-            total += values[len(features) :][leaves_of(columns, features, thresholds)]
+            total += values[len(features) :].take(leaves_of(columns, features, thresholds))
         return total
 
     def contributions(self, columns: np.ndarray) -> np.ndarray:

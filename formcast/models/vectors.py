@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcast.operators.features import FEATURES
@@ -25,9 +25,12 @@ def feature_array(features: Sequence[str] = FEATURES) -> Column:
 
 
 def to_columns(arrays: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Within a task: such arrays as a matrix with one row per feature."""
+    """Within a task: such arrays as a matrix with one row per feature.
+
+    Trees only compare values, for which single precision is plenty.
+    """
     values = pc.list_flatten(arrays).to_numpy()
-    return np.ascontiguousarray(values.reshape(len(arrays), -1).T)
+    return np.ascontiguousarray(values.reshape(len(arrays), -1).T, np.float32)
 
 
 def with_vector(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -35,11 +38,16 @@ def with_vector(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFram
     return rows.withColumn("features", array_to_vector(feature_array(features)))
 
 
-def spread_for_fit(rows: DataFrame, count: int, fits: int = 1) -> DataFrame:
-    """Deal ``count`` rows evenly to tasks, for one of ``fits`` fits that share the cluster."""
-    cores = max(2, rows.sparkSession.sparkContext.defaultParallelism // fits)
-    tasks = max(min(cores, count // _FEWEST_TASK_ROWS + 2), math.ceil(count / _MOST_TASK_ROWS))
-    return rows.repartition(tasks, *MATCH_KEY)
+def tasks_for(spark: SparkSession, count: int) -> int:
+    """How many tasks share ``count`` training rows. Beyond the cores, they come in full waves."""
+    cores = max(2, spark.sparkContext.defaultParallelism)
+    waves = math.ceil(count / (cores * _MOST_TASK_ROWS))
+    return cores * waves if waves > 1 else min(cores, count // _FEWEST_TASK_ROWS + 2)
+
+
+def spread_for_fit(rows: DataFrame, count: int) -> DataFrame:
+    """Deal ``count`` rows evenly and at random to that many tasks."""
+    return rows.repartition(tasks_for(rows.sparkSession, count), *MATCH_KEY)
 
 
 @contextmanager

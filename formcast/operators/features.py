@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from formcast.functions.match import (
     PREMIUM_PRICE,
     baseline_points,
+    home_avg,
     points_per_90,
     position_flags,
     premium_tag,
     price,
 )
-from formcast.operators.form import FORM_REACH, TARGET, form_columns
+from formcast.operators.form import FORM_REACH, TARGET, form_columns, latest_form
 from formcast.operators.keyed import lookup
 from formcast.operators.schedule import next_opponents
-from formcast.operators.season import with_season_rates
+from formcast.operators.season import SEASON_RATES, season_summary, with_season_rates
 from formcast.operators.strength import (
     TeamStrengths,
     fill_unknown_strengths,
@@ -69,6 +70,16 @@ def with_player_features(matches: Timeline, to_date: bool = False) -> DataFrame:
     )
 
 
+def latest_player_features(history: DataFrame) -> DataFrame:
+    """Each player's last row with those same columns. ``history`` is read twice.
+
+    Only a player's last matches and their season sums are shuffled, not the whole history.
+    """
+    seasons = season_summary(history).select("player_id", *SEASON_RATES, "home_mean")
+    latest = latest_form(history).join(seasons, "player_id")
+    return latest.withColumn("home_avg", home_avg(F.col("home_mean"))).drop("home_mean")
+
+
 def with_role(rows: DataFrame, players: DataFrame, premium_threshold: float) -> DataFrame:
     """Add the position flags, today's ``now_cost`` in tenths and the premium tag."""
     flags = {**position_flags(), "premium_tag": premium_tag(premium_threshold)}
@@ -136,7 +147,7 @@ def next_match_features(
     A player without one is presented as playing away against an average opponent. ``now_cost``
     is in whole units.
     """
-    latest = with_player_features(Timeline.of_matches(history)).filter("is_latest")
+    latest = latest_player_features(history)
     tagged = with_role(latest, players, premium_threshold).withColumn("now_cost", price())
     pointed = with_next_fixture(tagged, fixtures, strengths or TeamStrengths.of(history))
     return zero_filled(fill_unknown_strengths(checkpoint(pointed)))

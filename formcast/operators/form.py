@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from formcast.functions.match import appeared, baseline_points, flag, points_per_90, started
-from formcast.operators.keyed import configured_slice_rows
+from formcast.operators.keyed import configured_slice_rows, top_per_group
 from formcast.operators.timeline import Timeline
 from formcast.schemas import MATCH_ORDER
 
@@ -63,7 +63,23 @@ def form_timeline(history: DataFrame) -> Timeline:
 
 def with_form(history: DataFrame) -> DataFrame:
     """Add the form columns, the per-match flags and rate, and the baseline ``expected_points``."""
-    return form_timeline(history).rows.withColumns(
+    return _with_match_figures(form_timeline(history).rows)
+
+
+def latest_form(history: DataFrame) -> DataFrame:
+    """Each player's last row, however old, with the columns of ``with_form``.
+
+    Its form depends on five matches at most, so each task sends on only that many per player.
+    """
+    newest_first = [F.desc(name) for name in MATCH_ORDER]
+    recent = top_per_group(history, ["player_id"], newest_first, FORM_REACH + 1, "_age")
+    played = Window.partitionBy("player_id").orderBy(*MATCH_ORDER)
+    latest = recent.withColumns(form_columns(played)).filter("_age = 1").drop("_age")
+    return _with_match_figures(latest)
+
+
+def _with_match_figures(form: DataFrame) -> DataFrame:
+    return form.withColumns(
         {
             "start_flag": flag(started()),
             "appearances": flag(appeared()),
@@ -73,11 +89,6 @@ def with_form(history: DataFrame) -> DataFrame:
     )
 
 
-def latest_form(history: DataFrame) -> DataFrame:
-    """Each player's last row, however old, with its form."""
-    return with_form(history).filter("is_latest")
-
-
 def with_weighted_form(
     history: DataFrame, points_decay: float = POINTS_DECAY, minutes_decay: float = MINUTES_DECAY
 ) -> DataFrame:

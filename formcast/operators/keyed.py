@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 SLICE_ROWS_SETTING = "spark.formcast.sliceRows"
@@ -36,11 +36,19 @@ def lookup(
     return facts.join(table.hint("broadcast" if is_small else "rebalance"), keys, how)
 
 
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with some row of ``keys`` in all of its columns."""
+    return lookup(rows, keys.distinct(), keys.columns, "left_semi")
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with no row of ``keys``."""
+    return lookup(rows, keys.distinct(), keys.columns, "left_anti")
+
+
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row that comes last by ``order`` for each key. Each task sends on one row per key."""
-    values = F.struct(*[name for name in rows.columns if name not in key])
-    last = rows.groupBy(*key).agg(F.max_by(values, F.struct(*order)).alias("_last"))
-    return last.selectExpr(*[name if name in key else f"_last.{name}" for name in rows.columns])
+    return top_per_group(rows, key, [F.desc(name) for name in order], 1, "_place").drop("_place")
 
 
 def top_per_group(
@@ -58,3 +66,16 @@ def crowded_keys(rows: DataFrame, key: str, limit: int | None = None) -> DataFra
     """The values of ``key`` that have too many rows for one window."""
     limit = limit or configured_slice_rows(rows.sparkSession)
     return rows.groupBy(key).count().filter(F.col("count") > limit).select(key)
+
+
+def spread_groups(rows: DataFrame, key: str) -> GroupedData:
+    """Group ``rows`` for work that costs far more than their size suggests.
+
+    Spark would merge their small partitions into a few slow tasks, so the number is fixed.
+    """
+    spark = rows.sparkSession
+    tasks = max(
+        int(spark.conf.get("spark.sql.shuffle.partitions")),
+        2 * spark.sparkContext.defaultParallelism,
+    )
+    return rows.repartition(tasks, key).groupBy(key)

@@ -33,9 +33,8 @@ def nearest_neighbours(profiles: DataFrame, count: int = NEIGHBOURS) -> DataFram
     is_settled = F.col("radius") <= CLOSE_ENOUGH
     settled = scouted.filter(is_settled).select("point.player_id", F.inline("nearest"))
     found = _within_radius(scouted.filter(~is_settled), scouted.filter("NOT is_spare"))
-    return top_per_group(
-        settled.unionByName(found), ["player_id"], ["distance", "neighbour_id"], count, "neighbour_no"
-    )
+    closest = ["distance", "neighbour_id"]
+    return top_per_group(settled.unionByName(found), ["player_id"], closest, count, "neighbour_no")
 
 
 def _with_curve_neighbours(profiles: DataFrame, count: int) -> DataFrame:

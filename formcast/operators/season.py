@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from formcast.functions.match import appeared, flag
+from formcast.functions.match import appeared, flag, home_avg
 from formcast.operators.calendar import gameweeks_between, with_calendar
 from formcast.operators.keyed import lookup
 from formcast.operators.ranking import value_distribution
 from formcast.operators.timeline import Timeline
+from formcast.sources.workspace import checkpoint
 
 SEASON_RATES = (
     "season_avg",
@@ -57,9 +58,8 @@ def with_season_rates(timeline: Timeline, to_date: bool = False) -> DataFrame:
         timeline = timeline.to_date(tallies)
     else:
         timeline = timeline.overall({name: F.sum(value) for name, value in tallies.items()})
-    home_mean = F.when(F.col("was_home"), F.try_divide("_home_points", "_scored_home_matches"))
-    columns = {**_rates(), "home_avg": F.coalesce(home_mean, F.lit(0.0))}
-    return timeline.rows.withColumns(columns).drop(*tallies)
+    home_mean = F.try_divide("_home_points", "_scored_home_matches")
+    return timeline.rows.withColumns({**_rates(), "home_avg": home_avg(home_mean)}).drop(*tallies)
 
 
 def season_summary(history: DataFrame, *extra: Column) -> DataFrame:
@@ -86,8 +86,10 @@ def standings_by_gameweek(history: DataFrame) -> DataFrame:
     )
     # A total stands until the player's next match, so only a gameweek's last match gives rows.
     standing = gameweeks_between(F.col("gameweek"), F.col("next_gameweek"), include="start")
-    weekly = with_calendar(totals, history).select(
-        "player_id", F.explode(standing).alias("gameweek"), "points_to_date"
+    weekly = checkpoint(
+        with_calendar(totals, history).select(
+            "player_id", F.explode(standing).alias("gameweek"), "points_to_date"
+        )
     )
     ranks = value_distribution(weekly, ["gameweek"], "points_to_date").selectExpr(
         "gameweek", "points_to_date", "n_in_group - n_up_to + 1 AS overall_rank"

@@ -22,6 +22,9 @@ from formcast.sources.workspace import checkpoint, output_folder
 def response_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How many responses of each log are usable, and how many fail in each way.
 
+    One row per ``source_table`` and ``verdict``. ``n_rows`` includes copies of a response,
+    ``n_responses`` does not, and ``n_subjects`` counts the leagues or players asked about.
+
     Unusable responses go to quarantine with their verdict and body.
     """
     output_dir = output_folder(spark, output_dir)
@@ -45,6 +48,9 @@ def crawl_backlog(
 ) -> DataFrame:
     """The listed players whose summary a restarted crawl has to fetch, and why.
 
+    ``reason`` is ``never_fetched``, ``all_failed``, or ``stale`` if the last usable summary came
+    more than ``fresh_hours`` before the crawl's last request.
+
     Writes the table ``crawl_backlog``.
     """
     entries = current_player_entries(read_usable(spark, data_dir, BOOTSTRAPS))
@@ -58,7 +64,8 @@ def history_quality_report(
 ) -> DataFrame:
     """How many history rows and players break each validation rule.
 
-    Writes those rows, with the rules they break, as the table ``rule_breaches``.
+    One row for each of ``quality.RULES``, also where nothing breaks it. Writes the offending rows,
+    with the rules they break, as the table ``rule_breaches``.
     """
     breaches = quality.rule_breaches(*read_tables(spark, data_dir, HISTORY, "players"))
     stored = write_table(breaches, output_folder(spark, output_dir), "rule_breaches")
@@ -66,10 +73,18 @@ def history_quality_report(
 
 
 def history_fixture_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """History rows that fit no finished fixture, mostly because the player has changed teams."""
+    """History rows that fit no finished fixture, mostly because the player has changed teams.
+
+    Only rows with a known team, opponent and venue are checked. ``likely_team_id`` is the team that
+    did meet this opponent there and then, if just one did.
+    """
     return quality.fixture_mismatches(*read_tables(spark, data_dir, HISTORY, "fixtures"))
 
 
 def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Matches that a player's history lacks, and that their form windows would silently skip."""
+    """Matches that a player's history lacks, and that their form windows would silently skip.
+
+    One row per player and gameweek, between their first and their last, in which their latest team
+    finished more fixtures (``n_fixtures``) than they have rows (``n_rows``).
+    """
     return quality.missing_matches(*read_tables(spark, data_dir, HISTORY, "fixtures"))

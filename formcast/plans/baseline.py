@@ -22,6 +22,9 @@ def baseline_forecast(
 ) -> DataFrame:
     """All players ranked by their latest baseline.
 
+    Has the columns of ``forecast_next_gameweek``, so it can stand in when there is no model.
+    Baselines that agree to six decimals are ordered by id, and players without one come last.
+
     Writes ``predictions.csv`` in rank order and logs the top of it.
     """
     predictions = baseline_predictions(*read_tables(spark, data_dir, HISTORY, "players"))
@@ -29,26 +32,44 @@ def baseline_forecast(
 
 
 def baseline_error_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The baseline's error on the next match: overall, by position, by gameweek and by both."""
+    """The baseline's error on the next match: overall, by position, by gameweek and by both.
+
+    Totals have the ``position_group`` ``all`` or a null ``gameweek``. The gameweek is that of the
+    match from which the prediction is made.
+    """
     return backtest.error_breakdown(with_form(read_history(spark, data_dir)))
 
 
 def baseline_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per gameweek, how well the baseline orders players, since what is published is a ranking."""
+    """Per gameweek, how well the baseline orders players, since what is published is a ranking.
+
+    ``spearman`` correlates the ranks of the baseline and of the next match's points. Ties share
+    their mean rank.
+    """
     return backtest.rank_correlation(with_form(read_history(spark, data_dir)))
 
 
 def form_window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The baseline's error with other window lengths for points and minutes."""
+    """The baseline's error with other window lengths for points and minutes.
+
+    One row per ``form_window`` and ``minutes_window``. The standard baseline is 3 and 5.
+    """
     return backtest.window_sweep(read_history(spark, data_dir))
 
 
 def top_pick_backtest(spark: SparkSession, data_dir: str, count: int = TOP_PLAYERS) -> DataFrame:
-    """What each league's top players by form scored in each gameweek, against the best possible."""
+    """What each league's top players by form scored in each gameweek, against the best possible.
+
+    Players are picked by the baseline of their last match before the gameweek. ``picked_points`` is
+    what those ``count`` then scored, and ``best_points`` what the best ``count`` did.
+    """
     return backtest.top_pick_returns(*read_tables(spark, data_dir, HISTORY, "teams"), count)
 
 
 def forecast_vs_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The baseline from the stored history, against the results that a later crawl brought."""
+    """The baseline from the stored history, against the results that a later crawl brought.
+
+    One row per player whose latest summary has points for the match after their last stored one.
+    """
     summaries = read_usable(spark, data_dir, SUMMARIES)
     return backtest.against_next_results(read_history(spark, data_dir), summaries)

@@ -11,6 +11,10 @@ from formcast.sources.workspace import output_folder
 def player_versions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A dated history of each player's team, position and price.
 
+    A version begins with the first player list that shows other values than the one before, in any
+    league. It holds from ``valid_from`` to ``valid_to``, which is null for the current one. Being
+    absent from a list ends nothing.
+
     Writes the table ``player_versions``.
     """
     versions = changes.versions_of_players(read_usable(spark, data_dir, BOOTSTRAPS))
@@ -18,16 +22,28 @@ def player_versions(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def prices_at_deadline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each match with the price and team known at its gameweek's deadline, instead of today's."""
+    """Each match with the price and team known at its gameweek's deadline, instead of today's.
+
+    They come from the last player list up to the deadline that holds the player, fetched at
+    ``seen_at``. All three are null if there is none, or the gameweek is not in the calendar.
+    """
     history, gameweeks = read_tables(spark, data_dir, HISTORY, "gameweeks")
     return changes.as_of_deadline(history, gameweeks, read_usable(spark, data_dir, BOOTSTRAPS))
 
 
 def summary_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every correction that the source made to a match between two fetches of a player."""
+    """Every correction that the source made to a match between two fetches of a player.
+
+    Each usable summary is compared with the one before, entry by entry. One row per later
+    ``fetch_id``, match and ``field_name`` whose value differs. Added matches are no corrections.
+    """
     return changes.corrections(read_usable(spark, data_dir, SUMMARIES))
 
 
 def fixture_reschedules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fixtures that were moved, postponed or newly scheduled, which outdates earlier forecasts."""
+    """Fixtures that were moved, postponed or newly scheduled, which outdates earlier forecasts.
+
+    Compares each league's earliest and latest usable schedule by fixture id. A fixture that has
+    lost its gameweek is ``postponed``, and one that has gained one is ``scheduled``.
+    """
     return changes.reschedules(read_usable(spark, data_dir, SCHEDULES))

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from formcast.models.boosting import Boosting
 from formcast.models.holdout import Holdout
 from formcast.models.inspection import permutation_importances, split_importances
-from formcast.models.points import CONCURRENT_FITS, PointsModel, concurrently
+from formcast.models.points import PointsModel, fit_models
 from formcast.models.validation import Backtest, search_settings
 from formcast.operators.backtest import baseline_error, scorable
-from formcast.operators.features import FEATURES, build_past_only_features, is_complete
+from formcast.operators.features import FEATURES, build_past_only_features
 from formcast.operators.form import TARGET
 from formcast.plans.reports import log_table
 from formcast.plans.training import MODEL, read_holdout
@@ -35,32 +35,19 @@ class Evaluation(NamedTuple):
 
 
 def evaluate(holdout: Holdout, settings: Boosting = Boosting()) -> Evaluation:
-    """Measure the baseline, the holdout model and the backtest. All fits run side by side."""
-    model, folds = concurrently(
-        holdout.features.sparkSession,
-        [
-            lambda: holdout.fit_if_possible(settings, fits=CONCURRENT_FITS),
-            lambda: walk_forward(holdout, settings),
-        ],
-    )
-    n_folds, walk_forward_mae = folds.agg(F.count("*"), F.avg("mae")).first()
+    """Measure the baseline, the holdout model and the backtest. All models are fitted together."""
+    features, backtest = holdout.features, _walk_forward(holdout, "total_points")
+    fits = [holdout.wanted_fit(settings), *backtest.fits(settings)]
+    model, *fold_models = fit_models(features, fits)
+    folds = backtest.errors(fold_models)
+    n_folds, walk_forward_mae = folds.agg(F.count("*"), F.avg("model_mae")).first()
     figures = {
         "model_rows": F.lit(holdout.rows.count()).cast("bigint"),
         "holdout_mae": F.lit(model and holdout.report_error(model)).cast("double"),
         "n_folds": F.lit(n_folds).cast("bigint"),
         "walk_forward_mae": F.lit(walk_forward_mae).cast("double"),
     }
-    return Evaluation(baseline_error(holdout.features).withColumns(figures), model, holdout.features)
-
-
-def walk_forward(
-    holdout: Holdout, settings: Boosting = Boosting(), label: str = "total_points"
-) -> DataFrame:
-    """Per fold, the error of a model fitted on all earlier gameweeks. Logs the mean of them."""
-    backtest = Backtest(label, known_in="gameweek")
-    folds = backtest.run(holdout.features.filter(is_complete(label)), settings)
-    log_table(log, "Mean error of the folds", folds.agg(F.avg("model_mae").alias("mae")), 1)
-    return folds.selectExpr("cutoff", "n_train", "n_test", "constant_mae", "model_mae AS mae")
+    return Evaluation(baseline_error(features).withColumns(figures), model, features)
 
 
 def evaluation_report(
@@ -71,6 +58,10 @@ def evaluation_report(
 ) -> DataFrame:
     """One row that compares the form baseline, the model on a holdout and the backtest.
 
+    ``baseline_mae`` covers every row with a baseline and a next match, ``holdout_mae`` the test
+    quarter of the ``model_rows``, and ``walk_forward_mae`` is the plain mean over the folds of
+    ``walk_forward_validation``. An error over no rows is null.
+
     Saves the model as ``points_model``, and writes and logs its ``feature_importances``. Call
     ``evaluate`` to get the model and the feature table as objects.
     """
@@ -88,10 +79,13 @@ def walk_forward_validation(
 ) -> DataFrame:
     """Refit the model gameweek by gameweek, and measure its error on the following one.
 
-    The default label is a row's own points, which its features nearly give away, so these errors
-    say little about forecasts. ``leak_free_backtest`` measures those.
+    One row per fold of ``walk_forward_folds``, with ``constant_mae`` for predicting the training
+    mean. The default label is a row's own points, which its features nearly give away, so these
+    errors say little about forecasts. ``leak_free_backtest`` measures those.
     """
-    return walk_forward(read_holdout(spark, data_dir), settings, label)
+    folds = _walk_forward(read_holdout(spark, data_dir), label).run(settings)
+    log_table(log, "Mean error of the folds", folds.agg(F.avg("model_mae").alias("mae")), 1)
+    return folds.selectExpr("cutoff", "n_train", "n_test", "constant_mae", "model_mae AS mae")
 
 
 def leak_free_backtest(
@@ -105,8 +99,10 @@ def leak_free_backtest(
     rows = scorable(build_past_only_features(read_history(spark, data_dir))).select(
         *MATCH_KEY, "gameweek", "next_gameweek", "expected_points", *PAST_ONLY_FEATURES, TARGET
     )
-    backtest = Backtest(TARGET, "next_gameweek", "gameweek < next_gameweek", PAST_ONLY_FEATURES)
-    return backtest.run(materialize(rows), settings).drop("constant_mae")
+    # Within a double gameweek, the first match is not yet played when the second is forecast.
+    is_known_before = F.col("gameweek") < F.col("next_gameweek")
+    backtest = Backtest(materialize(rows), TARGET, "next_gameweek", testable=is_known_before)
+    return backtest.run(settings, PAST_ONLY_FEATURES).drop("constant_mae")
 
 
 def feature_importances(
@@ -119,7 +115,11 @@ def feature_importances(
 def permutation_importance(
     spark: SparkSession, data_dir: str, settings: Boosting = Boosting()
 ) -> DataFrame:
-    """How much the model's holdout error grows when each feature is scrambled."""
+    """How much the model's holdout error grows when each feature is scrambled.
+
+    One row per feature. Its values are shuffled among the test rows, and nothing is refitted.
+    ``mae_increase`` is 0 for a feature that the model ignores, and may be negative by chance.
+    """
     holdout = read_holdout(spark, data_dir)
     model = holdout.fit_if_possible(settings)
     if model is None:
@@ -131,6 +131,14 @@ def permutation_importance(
 def tune_points_model(
     spark: SparkSession, data_dir: str, settings: Boosting = Boosting()
 ) -> DataFrame:
-    """The points model's errors for several tree depths and ensemble sizes, on one holdout."""
+    """The points model's errors for several tree depths and ensemble sizes, on one holdout.
+
+    Tries depths 2 to 4 with one, two and three thirds of the trees in ``settings``. ``is_best``
+    marks the lowest ``test_mae``.
+    """
     sizes = [settings.trees * thirds // 3 for thirds in (1, 2, 3)]
     return search_settings(read_holdout(spark, data_dir).rows, settings, tree_counts=sizes)
+
+
+def _walk_forward(holdout: Holdout, label: str) -> Backtest:
+    return Backtest(holdout.features, label, known_in="gameweek", usable=holdout.is_complete(label))

@@ -8,12 +8,20 @@ from formcast.sources.tables import HISTORY, read_table, read_tables
 
 
 def next_fixture_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The next gameweek, and the opponent and venue of each team that is still to play in it."""
+    """The next gameweek, and the opponent and venue of each team that is still to play in it.
+
+    The next gameweek is the earliest with an unfinished fixture in any league. A team that plays
+    several times in it (``n_sides``) gets the fixture that is listed last.
+    """
     return schedule.next_opponents(read_table(spark, data_dir, "fixtures"))
 
 
 def double_and_blank_gameweeks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every gameweek in which a team plays more than once or not at all."""
+    """Every gameweek in which a team plays more than once or not at all.
+
+    ``week_kind`` is ``double`` or ``blank``. Finished fixtures count too, and one that is listed
+    twice counts once.
+    """
     tables = read_tables(spark, data_dir, "teams", "gameweeks", "fixtures")
     return schedule.irregular_gameweeks(*tables)
 
@@ -21,7 +29,11 @@ def double_and_blank_gameweeks(spark: SparkSession, data_dir: str) -> DataFrame:
 def fixture_run_difficulty(
     spark: SparkSession, data_dir: str, horizon: int = schedule.HORIZON
 ) -> DataFrame:
-    """How generous each team's opponents are over the coming gameweeks."""
+    """How generous each team's opponents are over the coming gameweeks.
+
+    One row per team. ``mean_difficulty`` is the mean of the points that its opponents concede, so
+    higher is easier; ``n_rated`` counts the fixtures for which that is known.
+    """
     tables = read_tables(spark, data_dir, "teams", "fixtures", HISTORY)
     return schedule.run_difficulty(*tables, horizon)
 
@@ -29,6 +41,10 @@ def fixture_run_difficulty(
 def multi_gameweek_projection(
     spark: SparkSession, data_dir: str, horizon: int = schedule.HORIZON
 ) -> DataFrame:
-    """Each player's points in the coming gameweeks: twice in a double one, none in a blank."""
+    """Each player's points in the coming gameweeks: twice in a double one, none in a blank.
+
+    One row per player with a baseline and each of the next ``horizon`` gameweeks. Every fixture
+    adds that baseline, scaled by what the opponent concedes relative to the average.
+    """
     history, fixtures = read_tables(spark, data_dir, HISTORY, "fixtures")
     return schedule.project_gameweeks(latest_form(history), fixtures, history, horizon)

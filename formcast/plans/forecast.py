@@ -2,7 +2,6 @@
 
 import hashlib
 import logging
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +12,13 @@ from formcast.models.inspection import explain_predictions
 from formcast.models.points import PointsModel
 from formcast.operators.features import next_match_features
 from formcast.operators.schedule import require_next_gameweek
+from formcast.operators.strength import TeamStrengths
 from formcast.plans.ingest import load_fixtures, store_history, store_players
 from formcast.plans.reports import publish_ranking
 from formcast.plans.training import MODEL
 from formcast.schemas import PREDICTION, RESPONSE_SUBJECTS
-from formcast.sources.csv_files import csv_path
 from formcast.sources.folders import child, exists
-from formcast.sources.tables import HISTORY, read_history, read_table, read_tables, table_path
+from formcast.sources.tables import HISTORY, read_table, read_tables, table_path, write_table
 from formcast.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
@@ -36,12 +35,17 @@ def forecast_next_gameweek(
 ) -> DataFrame:
     """Train the model, point every player at their next fixture, then score and rank them.
 
+    Every player in the history gets a row, also one whose team has no fixture or who is no longer
+    listed. ``forecast_rank`` counts from 1 by ``predicted_points``, with ties by id. Name, position
+    and team are those of the player's last match, and ``now_cost`` is in whole units.
+
     With ``model_dir`` a saved model is used instead. Writes ``predictions.csv`` in rank order, and
     logs the gameweek, the holdout error and the top players. Raises ``NoUpcomingFixtures`` when
     the season is over, and ``NothingToTrainOn`` before it has properly begun.
     """
-    model, frame = _model_and_frame(spark, data_dir, settings, model_dir)
-    return publish_ranking(model.predict(frame), F.col(PREDICTION), output_folder(spark, output_dir))
+    model, frame = model_and_frame(spark, data_dir, settings, model_dir)
+    output_dir = output_folder(spark, output_dir)
+    return publish_ranking(model.predict(frame), F.col(PREDICTION), output_dir)
 
 
 def forecast_explanations(
@@ -52,9 +56,10 @@ def forecast_explanations(
 ) -> DataFrame:
     """Each player's forecast, broken down into one contribution per feature.
 
+    One row per player and ``feature``, with the ``feature_value`` that the model was given.
     ``base_points`` plus a player's 27 contributions gives their ``predicted_points``.
     """
-    return explain_predictions(*_model_and_frame(spark, data_dir, settings, model_dir))
+    return explain_predictions(*model_and_frame(spark, data_dir, settings, model_dir))
 
 
 def forecast_from_responses(
@@ -65,45 +70,53 @@ def forecast_from_responses(
 ) -> DataFrame:
     """The whole week in one run: from raw responses through the history to published predictions.
 
-    Fixtures, players, history and model are each stored under ``stages`` once they are complete.
-    A rerun on the same responses and settings continues after the last of them.
+    Returns and writes the same as ``forecast_next_gameweek``. Fixtures, players, history and model
+    are each stored under ``stages`` once they are complete, beside the quarantined responses. A
+    rerun on the same responses and settings continues after the last of them.
     """
     output_dir = output_folder(spark, output_dir)
     stages = child(output_dir, STAGES, _fingerprint(spark, data_dir, settings))
 
-    def ensure(path: str, build: Callable[[], object]) -> str:
-        if exists(spark, path):
-            log.info("Keeping %s from an earlier run", path)
-        else:
-            build()
-        return path
-
-    schedule = ensure(table_path(stages, "fixtures"), lambda: load_fixtures(spark, data_dir, stages))
+    if not _is_finished(spark, table_path(stages, "fixtures")):
+        load_fixtures(spark, data_dir, stages)
     fixtures = (
-        spark.read.parquet(schedule)
+        spark.read.parquet(table_path(stages, "fixtures"))
         .dropna(subset=["team_h", "team_a"])
         .withColumn("fixture_seq", F.struct("league_id", "fixture_seq"))
     )
     _announce_gameweek(fixtures)
-    ensure(table_path(stages, "players"), lambda: store_players(spark, data_dir, stages))
+
+    if not _is_finished(spark, table_path(stages, "players")):
+        store_players(spark, data_dir, stages)
     players = read_table(spark, stages, "players")
-    ensure(csv_path(stages, HISTORY), lambda: store_history(players, data_dir, stages))
-    history, model_dir = read_history(spark, stages), child(stages, MODEL)
-    ensure(model_dir, lambda: _fit(Holdout.of(history, players), settings).save(spark, model_dir))
-    model, frame = PointsModel.load(spark, model_dir), next_match_features(history, players, fixtures)
+
+    if not _is_finished(spark, table_path(stages, HISTORY)):
+        # The later stages read the history several times, so the CSV is parsed once for them.
+        exported = store_history(players, data_dir, stages)
+        write_table(exported.dropna(subset=["gameweek"]), stages, HISTORY)
+    history = read_table(spark, stages, HISTORY)
+
+    strengths, model_dir = TeamStrengths.of(history), child(stages, MODEL)
+    if not _is_finished(spark, model_dir):
+        _fit(Holdout.of(history, players, strengths), settings).save(spark, model_dir)
+    model = PointsModel.load(spark, model_dir)
+
+    frame = next_match_features(history, players, fixtures, strengths)
     return publish_ranking(model.predict(frame), F.col(PREDICTION), output_dir)
 
 
-def _model_and_frame(
+def model_and_frame(
     spark: SparkSession, data_dir: str, settings: Boosting, model_dir: str | None
 ) -> tuple[PointsModel, DataFrame]:
+    """The model in ``model_dir`` or else a new one, and each player's features for it to score."""
     history, players, fixtures = read_tables(spark, data_dir, HISTORY, "players", "fixtures")
     _announce_gameweek(fixtures)
+    strengths = TeamStrengths.of(history)
     if model_dir:
-        return PointsModel.load(spark, model_dir), next_match_features(history, players, fixtures)
-    holdout = Holdout.of(history, players)
-    model = _fit(holdout, settings)
-    return model, next_match_features(history, players, fixtures, holdout.strengths)
+        model = PointsModel.load(spark, model_dir)
+    else:
+        model = _fit(Holdout.of(history, players, strengths), settings)
+    return model, next_match_features(history, players, fixtures, strengths)
 
 
 def _announce_gameweek(fixtures: DataFrame) -> None:
@@ -116,6 +129,13 @@ def _fit(holdout: Holdout, settings: Boosting) -> PointsModel:
     return model
 
 
+def _is_finished(spark: SparkSession, stage: str) -> bool:
+    """Whether an earlier run has left this stage. A stage appears at its path only when whole."""
+    if found := exists(spark, stage):
+        log.info("Keeping %s from an earlier run", stage)
+    return found
+
+
 def _fingerprint(spark: SparkSession, data_dir: str, settings: Boosting) -> str:
     """A name that changes with the settings and with any new response. No body is read."""
     contents = [

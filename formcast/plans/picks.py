@@ -12,14 +12,22 @@ from formcast.sources.workspace import checkpoint
 def league_top_players(
     spark: SparkSession, data_dir: str, count: int = picks.TOP_PLAYERS
 ) -> DataFrame:
-    """The players whom recent form favours in each league."""
+    """The players whom recent form favours in each league.
+
+    Up to ``count`` rows per league, numbered by ``pick_no``: highest baseline first, ties by id. A
+    player's league is that of the team in their last match.
+    """
     return picks.top_by_form(*read_tables(spark, data_dir, HISTORY, "teams"), count).select(
         "league_id", "pick_no", "player_id", *PLAYER_DETAILS, "expected_points"
     )
 
 
 def value_picks(spark: SparkSession, data_dir: str, count: int = picks.TOP_VALUES) -> DataFrame:
-    """The players with the most expected points per price in each league and position."""
+    """The players with the most expected points per price in each league and position.
+
+    Up to ``count`` rows for each. Team, position and price are today's, from the player table;
+    players without a real position or price are left out.
+    """
     best = picks.top_by_value(picks.buyable(_market(spark, data_dir)), count)
     return best.select(
         "league_id",
@@ -33,18 +41,29 @@ def value_picks(spark: SparkSession, data_dir: str, count: int = picks.TOP_VALUE
 
 
 def best_replacements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each player, the best one in form of the same league and position who costs no more."""
+    """For each player, the best one in form of the same league and position who costs no more.
+
+    A replacement must have a higher baseline. Of equally good ones the cheapest is named, with the
+    ``cost_saved`` in tenths. Its columns are null for a player who can't be bettered.
+    """
     return picks.replacements(checkpoint(_market(spark, data_dir)))
 
 
 def budget_squads(spark: SparkSession, data_dir: str, budget: int = BUDGET) -> DataFrame:
-    """Each league's 15-player squad with the most expected points within the budget."""
+    """Each league's 15-player squad with the most expected points within the budget.
+
+    A squad has two goalkeepers, five defenders, five midfielders and three forwards, and ``budget``
+    is in tenths. It is a true optimum. A league that can't afford any gives no row.
+    """
     squads = best_squads(checkpoint(picks.buyable(_market(spark, data_dir))), budget)
     return squads.select("league_id", "n_candidates", "squad_points", "squad_cost", "player_ids")
 
 
 def price_band_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Season points by position and price band, to show whether dear players repay their price."""
+    """Season points by position and price band, to show whether dear players repay their price.
+
+    ``price_band`` is the price in whole units, rounded down. ``median_points`` is exact.
+    """
     return picks.returns_by_price_band(*read_tables(spark, data_dir, HISTORY, "players"))
 
 

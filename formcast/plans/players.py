@@ -18,7 +18,11 @@ log = logging.getLogger(__name__)
 
 
 def rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's recent form at every match: previous points, rolling means and sums."""
+    """Each player's recent form at every match: previous points, rolling means and sums.
+
+    One row per history row. A window holds the match itself and up to two or four before it,
+    however far apart they lie. A null keeps its place in a window but is not counted.
+    """
     return form.with_form(read_history(spark, data_dir)).select(
         *MATCH_KEY, "gameweek", "start_flag", "appearances", *form.FORM, "points_per_90"
     )
@@ -30,20 +34,31 @@ def weighted_form(
     points_decay: float = form.POINTS_DECAY,
     minutes_decay: float = form.MINUTES_DECAY,
 ) -> DataFrame:
-    """Form at every match with weights that fade over the whole past, in place of a window."""
+    """Form at every match with weights that fade over the whole past, in place of a window.
+
+    A match that lies ``k`` rows back weighs the decay to the power of ``k``. A null has no weight,
+    but still ages the matches before it.
+    """
     rows = form.with_weighted_form(read_history(spark, data_dir), points_decay, minutes_decay)
     return rows.select(*MATCH_KEY, "gameweek", "weighted_points", "weighted_minutes")
 
 
 def player_season_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's season: matches, points, rates per appearance, and home against away."""
+    """Each player's season: matches, points, rates per appearance, and home against away.
+
+    ``season_avg`` includes matches without minutes. The rates divide by the matches with minutes,
+    or by 1 for a player who has none.
+    """
     return season.season_summary(read_history(spark, data_dir)).select(
         "player_id", "n_matches", "n_appearances", *season.SEASON_RATES, "home_mean", "away_mean"
     )
 
 
 def player_rates_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The season features as they stood after each match, so that they don't see the future."""
+    """The season features as they stood after each match, so that they don't see the future.
+
+    One row per history row, covering the player's matches up to and including that one.
+    """
     matches = Timeline.of_matches(read_history(spark, data_dir))
     return season.with_season_rates(matches, to_date=True).select(
         *MATCH_KEY, "gameweek", *season.SEASON_RATES, "home_avg"
@@ -51,22 +66,37 @@ def player_rates_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def start_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's unbroken runs of starts, as a measure of their risk of being rotated."""
+    """Each player's unbroken runs of starts, as a measure of their risk of being rotated.
+
+    One row per player. Any match without a start ends a run; a gameweek without a match does not.
+    Of equally long runs, ``longest_from_gameweek`` names the earliest.
+    """
     return form.streaks_of_starts(read_history(spark, data_dir))
 
 
 def season_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's running points total and overall rank from gameweek to gameweek."""
+    """Each player's running points total and overall rank from gameweek to gameweek.
+
+    A player has a row in every gameweek from their first on, also where they don't play. Ranks span
+    all leagues, and ties share one. ``places_gained`` is null on a player's first row.
+    """
     return season.standings_by_gameweek(read_history(spark, data_dir))
 
 
 def approx_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By position, roughly how many players appeared and started in each run of five gameweeks."""
+    """By position, roughly how many players appeared and started in each run of five gameweeks.
+
+    One row per position and the gameweek that ends the run. The counts are within about 2%.
+    """
     return summaries.active_players(read_history(spark, data_dir))
 
 
 def approx_form_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each player's latest baseline stands among all players of their position."""
+    """Where each player's latest baseline stands among all players of their position.
+
+    ``form_percentile`` is the percentage of them, in all leagues, whose baseline is no higher at
+    six decimals. Players without a baseline or a position are left out.
+    """
     return summaries.form_percentiles(form.latest_form(read_history(spark, data_dir))).select(
         "player_id", "position", "expected_points", "form_percentile"
     )
@@ -80,7 +110,9 @@ def player_archetypes(
 ) -> DataFrame:
     """Players grouped into kinds by their season rates and playing time.
 
-    Writes and logs each group's size and centre, as the table ``archetype_centres``.
+    One row per player who has played, with their ``archetype`` and their ``distance`` from its
+    centre, in standard deviations. Writes and logs each group's size and centre, as the table
+    ``archetype_centres``.
     """
     grouped = archetypes.with_archetypes(season_profiles(read_history(spark, data_dir)), count)
     centres = write_table(
@@ -91,6 +123,10 @@ def player_archetypes(
 
 
 def similar_players(spark: SparkSession, data_dir: str, count: int = NEIGHBOURS) -> DataFrame:
-    """Each player's closest matches in season profile within their position, in all leagues."""
+    """Each player's closest matches in season profile within their position, in all leagues.
+
+    Up to ``count`` rows per player who has played, nearest first by ``neighbour_no``. The profile
+    is points, goals and assists per appearance, and mean minutes, each standardised.
+    """
     neighbours = nearest_neighbours(season_profiles(read_history(spark, data_dir)), count)
     return neighbours.select("player_id", "neighbour_no", "neighbour_id", "distance")

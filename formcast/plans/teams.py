@@ -8,13 +8,21 @@ from formcast.sources.tables import read_history
 
 
 def team_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every team's attack, the points it concedes, and those as a share of the worst team's."""
+    """Every team's attack, the points it concedes, and those as a share of the worst team's.
+
+    ``attack`` is mean goals per player and match, and ``points_conceded`` the mean points of the
+    players who faced the team. A higher ``defence_index`` therefore means a weaker defence.
+    """
     strengths = strength.TeamStrengths.of(read_history(spark, data_dir))
     return strengths.table.select("team_id", *strength.STRENGTHS)
 
 
 def match_fixture_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every match with its opponent's difficulty and strengths; unknown strengths are filled."""
+    """Every match with its opponent's difficulty and strengths; unknown strengths are filled.
+
+    ``fixture_difficulty`` is the points that the opponent concedes, and stays null if unknown. An
+    unknown strength takes the mean over all matches, which ``was_missing`` marks.
+    """
     history = read_history(spark, data_dir)
     rated = strength.TeamStrengths.of(history).attach_to_history(history)
     return rated.select(
@@ -27,34 +35,56 @@ def match_fixture_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def opponent_strength_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each opponent's strengths from only the gameweeks before the one it is met in."""
+    """Each opponent's strengths from only the gameweeks before the one it is met in.
+
+    One row per opponent and such gameweek. Nothing is filled, so a first meeting has nulls.
+    """
     return strength.strengths_before_gameweek(read_history(spark, data_dir))
 
 
 def team_rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's attack and points conceded over the last five gameweeks."""
+    """Each team's attack and points conceded over the last five gameweeks.
+
+    One row per team and gameweek it occurs in. Unlike a player's form, the window counts gameweeks,
+    however many matches they hold. The means are over its player rows.
+    """
     return strength.recent_team_form(read_history(spark, data_dir))
 
 
 def points_conceded_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each team's points conceded, by the position and venue of the players who faced it."""
+    """Each team's points conceded, by the position and venue of the players who faced it.
+
+    One row per opponent and ``was_home``. Unknown positions count only towards ``points_all``.
+    """
     return strength.conceded_by_position(read_history(spark, data_dir))
 
 
 def team_contribution_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of a team's goals and assists runs through each of its players."""
+    """How much of a team's goals and assists runs through each of its players.
+
+    ``involvements`` is goals plus assists. Players with equally many share a ``team_rank``.
+    """
     return strength.contribution_shares(read_history(spark, data_dir))
 
 
 def team_goal_ratings(
     spark: SparkSession, data_dir: str, sweeps: int = ratings.GOAL_SWEEPS
 ) -> DataFrame:
-    """Each team's attack and defence by goals, adjusted for the opposition it has met."""
+    """Each team's attack and defence by goals, adjusted for the opposition it has met.
+
+    ``attack`` and ``leak`` are factors around 1 on the goals that a team scores and lets in. Each
+    is refitted to the other ``sweeps`` times.
+    """
     return ratings.goal_ratings(read_history(spark, data_dir), sweeps)
 
 
 def opponent_adjusted_ratings(
     spark: SparkSession, data_dir: str, shrinkage: float = ratings.SHRINKAGE
 ) -> DataFrame:
-    """Players and defences rated together, so that neither is flattered by an easy schedule."""
+    """Players and defences rated together, so that neither is flattered by an easy schedule.
+
+    One row per player and per opponent, told apart by ``entity_kind``. ``rating`` is the points to
+    expect against an average counterpart, and ``raw_mean`` the plain mean. ``shrinkage`` pulls
+    those with few matches towards the overall mean.
+    """
     return ratings.adjusted_ratings(read_history(spark, data_dir), shrinkage)

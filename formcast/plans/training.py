@@ -14,7 +14,7 @@ from formcast.models.linear import RIDGE_PENALTY, ridge_coefficients
 from formcast.models.points import PointsModel
 from formcast.models.split import TEST, in_split
 from formcast.models.starts import start_chances
-from formcast.operators.features import FEATURES, is_complete
+from formcast.operators.features import is_complete
 from formcast.operators.form import TARGET
 from formcast.operators.picks import with_league
 from formcast.plans.features import feature_table
@@ -43,7 +43,9 @@ def train_points_model(
 ) -> DataFrame:
     """Fit the next-match points model on the train rows, and predict all complete rows.
 
-    Saves the model as ``points_model``, for ``PointsModel.load``, and logs its test error.
+    ``split`` tells the rows that the model has seen from the others. The result is empty if there
+    are no train rows. Saves the model as ``points_model``, for ``PointsModel.load``, and logs its
+    test error.
     """
     holdout = read_holdout(spark, data_dir)
     model = holdout.fit_if_possible(settings)
@@ -71,9 +73,9 @@ def score_with_saved_model(
     if model_dir is None:
         model_dir = child(output_dir, MODEL)
         holdout.fit(settings).save(spark, model_dir)
-    n_filled = F.expr(" + ".join(f"INT({name} IS NULL)" for name in FEATURES)).alias("n_filled")
     scored = PointsModel.load(spark, model_dir).predict(holdout.features)
-    return write_table(scored.select(*MATCH_KEY, n_filled, TARGET, PREDICTION), output_dir, "backfill")
+    backfill = scored.select(*MATCH_KEY, "n_filled", TARGET, PREDICTION)
+    return write_table(backfill, output_dir, "backfill")
 
 
 def league_models(
@@ -85,6 +87,9 @@ def league_models(
 ) -> DataFrame:
     """Every complete row, predicted by a points model of its own league.
 
+    Features and split are those of the overall model. ``predicted_points`` is null in a league
+    without train rows. A league with more than ``task_rows`` rows is fitted across the cluster.
+
     Writes each league's test error as the table ``league_errors``, and logs the largest.
     """
     rows = with_league(read_holdout(spark, data_dir).rows, read_table(spark, data_dir, "teams"))
@@ -102,18 +107,30 @@ def league_models(
 def linear_points_model(
     spark: SparkSession, data_dir: str, penalty: float = RIDGE_PENALTY
 ) -> DataFrame:
-    """The coefficients of a ridge regression, as a readable yardstick for the boosted model."""
+    """The coefficients of a ridge regression, as a readable yardstick for the boosted model.
+
+    One row per ``term``: the intercept, which is the mean of the next match's points, and each
+    feature's points per standard deviation. All complete rows are used.
+    """
     return ridge_coefficients(feature_table(spark, data_dir).filter(is_complete()), penalty)
 
 
 def forecast_intervals(spark: SparkSession, data_dir: str, coverage: float = COVERAGE) -> DataFrame:
-    """A floor and a ceiling for each next match's points that hold four times out of five."""
+    """A floor and a ceiling for each next match's points that hold four times out of five.
+
+    One row per complete row. ``low_points`` and ``high_points`` are learned from the train rows, so
+    the test rows show how well they hold.
+    """
     return with_intervals(read_holdout(spark, data_dir).rows, coverage).select(
         *MATCH_KEY, "split", TARGET, "low_points", "high_points"
     )
 
 
 def start_probability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """After every match, the chance that the player plays at least 60 minutes of their next."""
+    """After every match, the chance that the player plays at least 60 minutes of their next.
+
+    ``start_chance`` comes from the player's position and playing time so far. The last four
+    gameweeks are held out as ``test``; rows whose outcome is not known yet are marked ``score``.
+    """
     chances = start_chances(read_history(spark, data_dir))
     return chances.select(*MATCH_KEY, "split", "starts_next", "start_chance")

@@ -1,7 +1,9 @@
 """Keeping stored tables current without rebuilding them.
 
 Each job maintains a ``StoredTable`` in its output folder. The first run starts it from the input
-table, which is never changed; later runs continue from the stored copy.
+table, which is never changed; later runs continue from the stored copy. A run merges only the
+rows that the new information touches, and writes only those that change, so repeating it changes
+nothing. A run that stops leaves the table as it was.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +12,7 @@ from formcast import schemas
 from formcast.operators import merges
 from formcast.operators.documents import latest_responses, listed_players
 from formcast.operators.form import TARGET, form_timeline
-from formcast.operators.keyed import lookup
+from formcast.operators.keyed import with_keys
 from formcast.operators.merges import DELETED, INSERTED, UPDATED, has_action
 from formcast.schemas import MATCH_KEY
 from formcast.sources.folders import child
@@ -42,35 +44,51 @@ def stored_form(spark: SparkSession, output_dir: str) -> StoredTable:
 def merge_crawl_into_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Replace the matches of every refetched player, and return what happened to each match."""
+    """Replace the matches of every refetched player, and return what happened to each match.
+
+    A player's latest usable summary replaces all their rows, even if it is empty; other players
+    keep theirs. ``merge_action`` is ``inserted``, ``updated``, ``unchanged`` or ``deleted``. A
+    deleted match is reported with its old values, and leaves the stored table.
+    """
     table = stored_history(spark, output_folder(spark, output_dir))
-    history = table.read() if table.exists() else read_history(spark, data_dir)
-    summaries = latest_responses(read_usable(spark, data_dir, SUMMARIES), "player_id")
-    merged = checkpoint(merges.merge_crawl(history, checkpoint(summaries)))
-    deleted = merged.filter(has_action(DELETED))
-    table.upsert(merges.as_history(_not_yet_stored(merged, table), history), clear=deleted)
-    return merged.select(*MATCH_KEY, "merge_action", *schemas.MATCH_VALUES)
+    history = table.read_or_start(read_history(spark, data_dir))
+    summaries = checkpoint(latest_responses(read_usable(spark, data_dir, SUMMARIES), "player_id"))
+    refetched = summaries.select("player_id")
+    merged = checkpoint(merges.merge_summaries(with_keys(history, refetched), summaries))
+    table.upsert(merges.changed_matches(merged, history), clear=merged.filter(has_action(DELETED)))
+    report = merges.with_untouched(merged, history, refetched)
+    return report.select(*MATCH_KEY, "merge_action", *schemas.MATCH_VALUES)
 
 
 def merge_feed_into_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Upsert live updates and late corrections, and return what happened to each match."""
+    """Upsert live updates and late corrections, and return what happened to each match.
+
+    The update made last replaces a match's gameweek and measures, nulls included, and is named in
+    ``update_id``. ``merge_action`` is ``inserted``, ``updated`` or ``unchanged``.
+    """
     table = stored_history(spark, output_folder(spark, output_dir))
-    history = table.read() if table.exists() else read_history(spark, data_dir)
-    updates = merges.current_updates(read_table(spark, data_dir, "match_feed"))
-    merged = checkpoint(merges.merge_updates(history, updates))
-    table.upsert(merges.as_history(_not_yet_stored(merged, table), history))
-    return merged.select(*MATCH_KEY, "merge_action", "update_id", *schemas.MATCH_VALUES)
+    history = table.read_or_start(read_history(spark, data_dir))
+    updates = checkpoint(merges.current_updates(read_table(spark, data_dir, "match_feed")))
+    updated = updates.select(*MATCH_KEY)
+    merged = checkpoint(merges.merge_updates(with_keys(history, updated), updates))
+    table.upsert(merges.changed_matches(merged, history))
+    report = merges.with_untouched(merged, history, updated)
+    return report.select(*MATCH_KEY, "merge_action", "update_id", *schemas.MATCH_VALUES)
 
 
 def upsert_players(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the latest player lists, and return who is new, changed or no longer listed."""
+    """Merge the latest player lists, and return who is new, changed or no longer listed.
+
+    One row per player, with the values after the merge. ``merge_action`` is ``inserted``,
+    ``updated``, ``unchanged``, or ``unlisted`` for a stored player who is kept as they were.
+    """
     table = stored_players(spark, output_folder(spark, output_dir))
-    players = table.read() if table.exists() else read_table(spark, data_dir, "players")
+    players = table.read_or_start(read_table(spark, data_dir, "players"))
     listed = listed_players(read_usable(spark, data_dir, BOOTSTRAPS))
     merged = checkpoint(merges.merge_players(players, listed))
-    table.upsert(_not_yet_stored(merged, table))
+    table.upsert(merged.filter(has_action(INSERTED, UPDATED)))
     return merged.select("id", "merge_action", *schemas.PLAYER_VALUES)
 
 
@@ -79,19 +97,17 @@ def refresh_rolling_form(
 ) -> DataFrame:
     """Bring the stored form up to date with the feed, and return the rows that had to change.
 
-    Form depends on a player's own matches only, so just the players in the feed are recomputed.
+    Those are new matches (``is_new``), corrected ones, and their neighbours whose rolling means
+    or next points move with them. Form depends on a player's own matches only, so just the
+    players in the feed are recomputed. The table ends up equal to a full rebuild.
     """
     table = stored_form(spark, output_folder(spark, output_dir))
     history, feed = read_tables(spark, data_dir, HISTORY, "match_feed")
-    if not table.exists():
-        table.replace(form_timeline(history).rows)
-    players = feed.select("player_id").distinct()
-    matches = merges.with_updates(lookup(history, players, "player_id", "left_semi"), feed)
-    form = form_timeline(matches).rows.select(*MATCH_KEY, "gameweek", *_FORM_MEANS, TARGET)
-    changed = checkpoint(merges.changed_rows(table.read(only=players), form, MATCH_KEY))
+    stored = table.read_or_start(form_timeline(history).rows)
+    updates = checkpoint(merges.current_updates(feed))
+    players = updates.select("player_id")
+    matches = merges.with_updates(with_keys(history, players), updates)
+    form = form_timeline(matches).rows.select(stored.columns)
+    changed = checkpoint(merges.changed_rows(with_keys(stored, players), form, MATCH_KEY))
     table.upsert(changed)
     return changed
-
-
-def _not_yet_stored(merged: DataFrame, table: StoredTable) -> DataFrame:
-    return merged.filter(has_action(INSERTED, UPDATED) if table.exists() else ~has_action(DELETED))

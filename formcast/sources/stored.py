@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from formcast.operators.keyed import lookup
+from formcast.operators.keyed import with_keys, without_keys
 from formcast.sources.folders import child, is_committed, names_in
 
 _WHOLE, _CHANGES = "whole", "changes"
@@ -52,21 +52,32 @@ class StoredTable:
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or those from before a version.
 
-        ``only`` holds values of some key columns, and drops all other rows ahead of the shuffle.
+        ``only`` holds values of some columns, and drops all other rows. Only the changes are
+        sorted by version, so the bulk of the table is merely scanned while they are small.
         """
         versions = self._live_versions(before)
         if not versions:
             return self._no_rows.limit(0)
         reader = self.spark.read.schema(f"{self.schema}, _cleared BOOLEAN")
-        parts = [reader.parquet(v.path).withColumn("_version", F.lit(v.number)) for v in versions]
-        rows = reduce(DataFrame.unionByName, parts)
-        if only is not None:
-            rows = lookup(rows, only.distinct(), only.columns, "left_semi")
-        if len(versions) > 1:
+        *changes, rows = (
+            reader.parquet(version.path).withColumn("_version", F.lit(version.number))
+            for version in versions
+        )
+        if changes:
+            changed = reduce(DataFrame.unionByName, changes)
             age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
-            rows = rows.withColumn("_age", age).filter("_age = 1 AND _cleared IS NULL")
+            newest = changed.withColumn("_age", age).filter("_age = 1 AND _cleared IS NULL")
+            rows = without_keys(rows, changed.select(self.key)).unionByName(newest.drop("_age"))
+        if only is not None:
+            rows = with_keys(rows, only)
         return rows.select(self._no_rows.columns)
 
+    def read_or_start(self, first_rows: DataFrame) -> DataFrame:
+        """The current rows. If nothing is stored yet, ``first_rows`` are stored before."""
+        if not self.exists():
+            self.replace(first_rows)
+        return self.read()
+
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
         self._write(rows.select(self._no_rows.columns), _WHOLE, self._number(version))
@@ -89,7 +100,7 @@ class StoredTable:
         elif earlier < self.compact_every:
             self._write(change, _CHANGES, number)
         else:
-            untouched = self.read(number).join(change, self.key, "left_anti")
+            untouched = without_keys(self.read(number), change.select(self.key))
             self._write(rows.unionByName(untouched), _WHOLE, number)
 
     def _number(self, version: int | None) -> int:

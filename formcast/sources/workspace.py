@@ -77,7 +77,7 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """A few computed figures, such as a model's errors, as a DataFrame that needs no Python task."""
+    """A few computed figures, such as a model's errors, as a DataFrame that runs no Python."""
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcast.functions.clock import hour_start, whole_seconds_between
-from formcast.functions.match import baseline_points
-from formcast.operators.form import form_timeline
-from formcast.operators.keyed import lookup, top_per_group
+from formcast.operators.form import latest_form
+from formcast.operators.keyed import top_per_group
 from formcast.operators.picks import TOP_PLAYERS, with_league
 from formcast.operators.strength import STRENGTHS, TEAM_TOTALS, TeamStrengths, team_totals
 from formcast.schemas import MATCH_KEY, MATCH_VALUES, UPDATE_ORDER
@@ -22,7 +21,11 @@ LATE_SECONDS = 600
 def stream_match_upserts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Every match's current state, despite copies and updates that arrive out of order."""
+    """Every match's current state, despite copies and updates that arrive out of order.
+
+    The state is that of the update made last, nulls included. ``n_updates`` counts the different
+    updates that a match has had.
+    """
     job = StreamJob(spark, "match_upserts", data_dir, output_dir, pace)
     values = ("team_id", *MATCH_VALUES)
     matches = (
@@ -38,7 +41,11 @@ def stream_match_upserts(
 def stream_feed_activity(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """The feed's volume and delay by hour, to tell when results are complete enough to use."""
+    """The feed's volume and delay by hour, to tell when results are complete enough to use.
+
+    Updates belong to the hour in which they were made. ``n_late`` counts those that took over ten
+    minutes to arrive, and ``n_incomplete`` those without points or minutes.
+    """
     job = StreamJob(spark, "feed_activity", data_dir, output_dir, pace)
     updates = job.read(FEED).select(
         "update_id",
@@ -62,7 +69,10 @@ def stream_feed_activity(
 def stream_player_form(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Each player's latest form and baseline. A batch publishes only the players it changes."""
+    """Each player's latest form and baseline. A batch publishes only the players it changes.
+
+    One row per player in the feed, from the current state of their matches in the feed alone.
+    """
     job = StreamJob(spark, "player_form", data_dir, output_dir, pace)
     matches = CurrentMatches(job)
     form = job.table(
@@ -74,8 +84,8 @@ def stream_player_form(
 
     def store(updates: DataFrame, batch: int) -> None:
         played = matches.of_players(matches.apply(updates, batch))
-        latest = form_timeline(played).overall({"n_matches": F.count("*")}).rows.filter("is_latest")
-        form.upsert(latest.withColumn("expected_points", baseline_points()), batch)
+        counts = played.groupBy("player_id").agg(F.count("*").alias("n_matches"))
+        form.upsert(latest_form(played).join(counts, "player_id"), batch)
 
     job.run(job.read(FEED), store)
     return form.read()
@@ -84,7 +94,11 @@ def stream_player_form(
 def stream_team_strengths(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Team strengths from the feed. A correction withdraws the values that it replaces."""
+    """Team strengths from the feed. A correction withdraws the values that it replaces.
+
+    The columns are those of ``team_strengths``. Each batch adjusts the stored sums per team, so
+    matches that it leaves alone are not added up again.
+    """
     job = StreamJob(spark, "team_strengths", data_dir, output_dir, pace)
     matches = CurrentMatches(job)
     columns = [*[f"{n} BIGINT" for n in TEAM_TOTALS], *[f"{n} DOUBLE" for n in STRENGTHS]]
@@ -134,7 +148,7 @@ def stream_gameweek_leaders(
         changes = matches.apply(updates.join(members.drop("team_id"), "player_id"), batch)
         touched = changes.select(board).distinct()
         scores = (
-            lookup(matches.table.read(), touched, board, "left_semi")
+            matches.table.read(only=touched)
             .groupBy(*board, "player_id")
             .agg(
                 F.coalesce(F.sum("total_points"), F.lit(0)).alias("gameweek_points"),

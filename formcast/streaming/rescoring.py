@@ -6,13 +6,13 @@ from formcast.functions.match import position_flags
 from formcast.models.boosting import Boosting
 from formcast.models.holdout import Holdout
 from formcast.models.points import PointsModel
-from formcast.operators.features import next_match_features, with_player_features
-from formcast.operators.keyed import lookup
+from formcast.operators.features import latest_player_features, next_match_features
+from formcast.operators.keyed import with_keys
 from formcast.operators.merges import with_updates
 from formcast.operators.strength import OPPONENT_STRENGTHS
-from formcast.operators.timeline import Timeline
 from formcast.sources.folders import child, exists
 from formcast.sources.tables import HISTORY, read_tables, table_path, write_table
+from formcast.sources.workspace import checkpoint
 from formcast.streaming.matches import FEED, CurrentMatches
 from formcast.streaming.runner import Pace, StreamJob
 
@@ -50,9 +50,9 @@ def stream_forecast_updates(
 
     def store(updates: DataFrame, batch: int) -> None:
         changes = matches.apply(updates, batch)
-        stored = lookup(history, changes.select("player_id").distinct(), "player_id", "left_semi")
-        merged = with_updates(stored, matches.of_players(changes))
-        latest = with_player_features(Timeline.of_matches(merged)).filter("is_latest")
+        stored = with_keys(history, changes.select("player_id"))
+        merged = checkpoint(with_updates(stored, matches.of_players(changes)))
+        latest = latest_player_features(merged)
         predictions.upsert(model.predict(latest.drop("was_home").join(outlook, "player_id")), batch)
 
     job.run(job.read(FEED), store)

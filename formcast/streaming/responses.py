@@ -31,10 +31,13 @@ def stream_summary_ingest(
 ) -> DataFrame:
     """Match rows from player summaries as they arrive. A newer summary replaces an older one.
 
+    A shorter list removes the surplus rows, and an older one changes nothing however late it comes.
     Unusable responses go to the job's ``quarantine`` table.
     """
     job = StreamJob(spark, "summary_ingest", data_dir, output_dir, pace)
-    rejected = job.table(QUARANTINE, f"{schemas.TABLES[SUMMARIES.table]}, verdict STRING", "fetch_id")
+    rejected = job.table(
+        QUARANTINE, f"{schemas.TABLES[SUMMARIES.table]}, verdict STRING", "fetch_id"
+    )
     # A player whose newest list is empty has no match to remember that fetch by.
     fetches = job.table(
         "fetches", "player_id BIGINT, fetched_at TIMESTAMP_NTZ, fetch_id BIGINT", "player_id"
@@ -65,26 +68,37 @@ def stream_summary_ingest(
 def stream_next_fixtures(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Each team's next opponent and venue, from the latest schedule of its league."""
+    """Each team's next opponent and venue, from the latest schedule of its league.
+
+    Here every league has its own next gameweek. A team that a newer schedule leaves without a
+    fixture in it loses its row.
+    """
     job = StreamJob(spark, "next_fixtures", data_dir, output_dir, pace)
     opponents = job.table(
         "opponents",
-        "league_id BIGINT, team_id BIGINT, next_gameweek INT, opponent_team BIGINT, was_home BOOLEAN",
+        """league_id BIGINT, team_id BIGINT,
+        next_gameweek INT, opponent_team BIGINT, was_home BOOLEAN""",
         "league_id",
     )
 
     def store(changed: DataFrame, batch: int) -> None:
-        schedules = checkpoint(changed)
-        opponents.upsert(next_opponents_by_league(fixture_entries(schedules)), batch, schedules)
+        leagues = checkpoint(changed)
+        opponents.upsert(next_opponents_by_league(fixture_entries(leagues)), batch, clear=leagues)
 
-    job.run(latest_responses(parse_usable(job.read(SCHEDULES.table), SCHEDULES), "league_id"), store)
+    latest = F.max_by("document", F.struct(*FETCH_ORDER)).alias("document")
+    schedules = parse_usable(job.read(SCHEDULES.table), SCHEDULES)
+    job.run(schedules.groupBy("league_id").agg(latest), store)
     return opponents.read()
 
 
 def stream_player_prices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Each player's current price, and how it has moved over the season."""
+    """Each player's current price, and how it has moved over the season.
+
+    Prices are in tenths, and ordered by when their list was fetched, not by when it arrived.
+    ``cost_change`` is the latest minus the first.
+    """
     job = StreamJob(spark, "player_prices", data_dir, output_dir, pace)
     bootstraps = parse_usable(without_copies(job.read(BOOTSTRAPS.table), "fetch_id"), BOOTSTRAPS)
     fetch = F.struct(*FETCH_ORDER)

@@ -6,10 +6,12 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import functions as F
 
 from formcast.models import blocks, boosting
 from formcast.models.boosting import Boosting, boost
-from formcast.models.points import PointsModel
+from formcast.models.passes import TaskRows
+from formcast.models.points import Fit, PointsModel, fit_models
 from formcast.models.trees import leaves_of
 from formcast.models.vectors import with_vector
 from formcast.schemas import PREDICTION
@@ -26,8 +28,8 @@ def made_up_rows(count):
     return rows.assign(player_id=rows.index, y=rows.a * rows.b + chance.integers(-9, 9, count) / 4)
 
 
-def fit(rows, settings=SETTINGS, **options):
-    return PointsModel.fit(rows, settings, NAMES, "y", **options)
+def fit(rows, settings=SETTINGS, label="y"):
+    return PointsModel.fit(rows, settings, NAMES, label)
 
 
 def assert_identical(left, right):
@@ -35,21 +37,19 @@ def assert_identical(left, right):
         np.testing.assert_array_equal(one, other)
 
 
-class WatchedRows:
-    """Rows in one part, which note the rows that each tree is fitted on."""
+class WatchedRows(TaskRows):
+    """The rows of one model, which note the rows that each tree is fitted on."""
 
     def __init__(self, rows):
         draws = np.random.default_rng(0).integers(-(2**63), 2**63, len(rows))
-        self.part = blocks.Examples(rows[NAMES].to_numpy().T, rows.y.to_numpy(), draws)
+        super().__init__({0: blocks.Examples(rows[NAMES].to_numpy().T, rows.y.to_numpy(), draws)})
         self.bags = []
 
-    def total(self, measure, combine=None):
-        if getattr(measure, "func", None) is blocks.leaf_totals:
-            self.bags += list(measure.keywords["shapes"].bags[:, blocks.groups_of(self.part)] > 0)
-        return measure(self.part)
-
-    def update(self, change):
-        self.part = change(self.part)
+    def total(self, measures, combine=None):
+        if getattr(measures[0], "func", None) is blocks.leaf_totals:
+            groups = blocks.groups_of(self.blocks[0])
+            self.bags += list(measures[0].keywords["shapes"].bags[:, groups] > 0)
+        return super().total(measures)
 
 
 def least_error_fit(values, residuals, depth):
@@ -80,7 +80,7 @@ def test_batches_of_one_are_textbook_boosting(spark):
 def test_a_batch_shares_residuals_for_its_splits_but_not_for_its_leaves():
     rows = made_up_rows(250)
     watched, values = WatchedRows(rows), rows[NAMES].to_numpy()
-    trees = boost(watched, rows.y.mean(), replace(SETTINGS, bins=255))
+    trees = boost(watched, {0: replace(SETTINGS, bins=255)})[0]
     assert np.mean(watched.bags) == pytest.approx(0.8, abs=0.02)
     assert len({bag.tobytes() for bag in watched.bags}) > 9
     for number, bag in enumerate(watched.bags):
@@ -113,11 +113,27 @@ def test_the_model_is_the_same_on_any_partitioning(spark, monkeypatch):
     model = fit(rows, settings)
     # So many tasks also have their results added up on the executors.
     monkeypatch.setattr("formcast.models.vectors._MOST_TASK_ROWS", 170)
-    monkeypatch.setattr("formcast.models.points._FAN_IN", 4)
+    monkeypatch.setattr("formcast.models.passes._FAN_IN", 3)
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "10"}):
         assert_identical(fit(rows.orderBy("real"), settings), model)
 
 
+def test_models_that_share_their_passes_are_those_fitted_alone(spark, monkeypatch):
+    rows, short = spark.createDataFrame(made_up_rows(900)), replace(SETTINGS, trees=5)
+    fits = [
+        Fit(F.expr("player_id < 200"), short, "y"),
+        Fit(F.expr("player_id < 0"), short, "y"),
+        Fit(F.expr("c > 1"), replace(short, trees=2, depth=4, seed=1), "y"),
+        Fit(F.expr("IF(a > 2, true, NULL)"), replace(short, depth=1), "b"),
+    ]
+    monkeypatch.setattr("formcast.models.points.FITS_TOGETHER", 3)
+    models = fit_models(rows, fits, NAMES)
+    assert [model is None for model in models] == [False, True, False, False]
+    for wanted, model in zip(fits, models):
+        if model:
+            assert_identical(model, fit(rows.filter(wanted.where), wanted.settings, wanted.label))
+
+
 def test_a_fit_survives_losing_its_cache_and_leaves_none_behind(spark, monkeypatch):
     rows, settings = spark.createDataFrame(made_up_rows(300)), replace(SETTINGS, batch=1, depth=1)
     cache = spark.sparkContext._jsc.getPersistentRDDs
@@ -136,7 +152,9 @@ def test_a_fit_survives_losing_its_cache_and_leaves_none_behind(spark, monkeypat
     assert_identical(fit(rows, settings), model)
 
 
-@pytest.mark.parametrize("setting", [{"subsample": 0.75}, {"depth": 0}, {"trees": 0}, {"bins": 256}])
+@pytest.mark.parametrize(
+    "setting", [{"subsample": 0.75}, {"depth": 0}, {"trees": 0}, {"bins": 256}]
+)
 def test_settings_that_cannot_be_honoured_are_refused(setting):
     with pytest.raises(ValueError):
         Boosting(**setting)

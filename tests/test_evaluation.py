@@ -5,30 +5,14 @@ import pytest
 from formcast.models.boosting import Boosting
 from formcast.models.points import PointsModel
 from formcast.models.validation import Backtest
-from formcast.plans import baseline_sql, evaluation, features_sql, training
+from formcast.plans import evaluation, features_sql, training
+from formcast.plans.evaluation_sql import BASELINE_ERRORS_BY_FOLD, CONSTANT_ERRORS_BY_FOLD
+from formcast.plans.steps import fitting
 from formcast.plans.steps.scoring_sql import BASELINE_MAE
 from tests.support import assert_same, rows_of, run_sql
 
 SMALL = Boosting(trees=3, learning_rate=0.5)
 
-CONSTANT_ERRORS = f"""
-    SELECT cutoff, n_train, n_test, avg(abs(total_points - train_mean_points)) AS constant_mae
-    FROM ({features_sql.WALK_FORWARD_FOLDS})
-    JOIN ({features_sql.FEATURE_TABLE}) ON gameweek = cutoff + 1 AND {features_sql.ALL_KNOWN}
-    GROUP BY ALL
-"""
-BASELINE_ERRORS_BY_FOLD = f"""
-    SELECT cutoff, count(*) FILTER (NOT is_test) AS n_train, count(*) FILTER (is_test) AS n_test,
-           avg(abs_error) FILTER (is_test) AS baseline_mae,
-           sqrt(avg(abs_error * abs_error) FILTER (is_test)) AS baseline_rmse
-    FROM (
-        SELECT range::INT AS cutoff, abs_error, next_gameweek > range AS is_test
-        FROM range(8, 40)
-        JOIN ({baseline_sql.BASELINE_ERRORS}) ON gameweek <= range AND next_gameweek <= range + 1
-    )
-    GROUP BY cutoff HAVING n_train > 0 AND n_test >= 30
-"""
-
 
 @pytest.fixture(scope="module")
 def folds(spark, awkward_dir):
@@ -36,7 +20,7 @@ def folds(spark, awkward_dir):
 
 
 def test_folds_have_the_planned_rows(awkward_dir, folds):
-    assert_same(folds.drop("mae"), run_sql(awkward_dir, CONSTANT_ERRORS))
+    assert_same(folds.drop("mae"), run_sql(awkward_dir, CONSTANT_ERRORS_BY_FOLD))
 
 
 def test_at_full_size_every_fold_halves_the_error_of_a_constant(spark, awkward_dir):
@@ -53,7 +37,7 @@ def test_a_fold_learns_up_to_its_cutoff_and_no_further(spark):
         "0D AS expected_points",
     )
     whole_step = Boosting(trees=1, learning_rate=1.0)
-    found = Backtest("label", "gameweek", features=["gameweek"]).run(rows, whole_step)
+    found = Backtest(rows, "label", "gameweek").run(whole_step, features=["gameweek"])
     # Trees can't extrapolate, so each fold predicts the label of its cutoff.
     assert rows_of(found, "cutoff", "model_mae") == [(8, 81 - 64), (9, 100 - 81), (10, 121 - 100)]
 
@@ -72,6 +56,10 @@ def test_the_report_gathers_the_three_errors(spark, awkward_dir, folds, tmp_path
         )
     )
     assert spark.read.parquet(str(tmp_path / "feature_importances.parquet")).count() == 27
+    (figures,) = report.collect()
+    for step in (fitting.holdout_mae, fitting.walk_forward_mae):
+        (alone,) = step(spark, awkward_dir, SMALL).collect()
+        assert alone[step.__name__] == pytest.approx(figures[step.__name__])
 
 
 def test_a_leak_free_fold_is_tested_on_the_following_gameweek(spark, awkward_dir):
@@ -94,6 +82,7 @@ def test_a_leak_free_fold_is_tested_on_the_following_gameweek(spark, awkward_dir
         evaluation.leak_free_backtest,
         evaluation.permutation_importance,
         evaluation.tune_points_model,
+        fitting.train_gbt,
     ],
 )
 def test_nothing_to_learn_from_gives_no_rows(spark, empty_dir, job):

@@ -10,18 +10,12 @@ from formcast.models.points import NothingToTrainOn, PointsModel
 from formcast.operators.features import FEATURES
 from formcast.operators.form import TARGET
 from formcast.operators.schedule import NoUpcomingFixtures
-from formcast.plans import (
-    baseline_sql,
-    common_sql,
-    features_sql,
-    forecast,
-    ingest_sql,
-    players_sql,
-    training,
-    upkeep_sql,
-)
+from formcast.plans import baseline_sql, features_sql, forecast, training
+from formcast.plans.forecast_sql import PLAYERS_FORECAST_FROM_RESPONSES
+from formcast.plans.steps.fitting import score_players
 from formcast.schemas import MATCH_KEY, PREDICTION
 from formcast.streaming.rescoring import stream_forecast_updates
+from formcast.streaming.rescoring_sql import LIVE_FEATURES
 from tests.awkward import awkward_tables
 from tests.support import append_rows, assert_same, response, rows_of, run_sql, write_tables
 
@@ -65,8 +59,11 @@ def test_the_forecast_ranks_the_scores_of_the_scoring_frame(spark, sample_dir, t
     frame = spark.createDataFrame(run_sql(sample_dir, features_sql.SCORING_FRAME))
     scores = PointsModel.load(spark, model_dir).predict(frame).select("player_id", PREDICTION)
     assert_same(ranked.select("player_id", PREDICTION), scores)
+    unranked = score_players(spark, sample_dir, model_dir=model_dir)
+    assert_same(unranked.select("player_id", PREDICTION), scores)
     details = ranked.drop("forecast_rank", PREDICTION)
-    assert_same(details, run_sql(sample_dir, baseline_sql.BASELINE_FORECAST).select(details.columns))
+    by_baseline = run_sql(sample_dir, baseline_sql.BASELINE_FORECAST)
+    assert_same(details, by_baseline.select(details.columns))
 
     rows = ranked.toPandas().sort_values([PREDICTION, "player_id"], ascending=[False, True])
     assert list(rows.forecast_rank) == list(range(1, len(rows) + 1))
@@ -106,14 +103,9 @@ def test_the_weekly_run_resumes_but_not_on_new_responses(spark, tmp_path, monkey
     assert not (output / "predictions.csv").exists()
 
     ranked, kept = run()
-    players = f"""
-        SELECT player_id, player_name, position, team_id, price AS now_cost
-        FROM ({ingest_sql.LOAD_PLAYERS}) SEMI JOIN (
-            SELECT player_id FROM ({ingest_sql.BUILD_HISTORY}) WHERE gameweek IS NOT NULL
-        ) USING (player_id)
-    """
+    players = run_sql(data_dir, PLAYERS_FORECAST_FROM_RESPONSES)
     assert kept == 3 and "Top 15" in caplog.text
-    assert_same(ranked.drop("forecast_rank", PREDICTION), run_sql(data_dir, players))
+    assert_same(ranked.drop("forecast_rank", PREDICTION), players)
 
     again, kept = run()
     assert kept == 4
@@ -133,20 +125,7 @@ def test_live_forecasts_resume_with_their_model_and_follow_the_merged_history(sp
     append_rows(data_dir, "match_feed", feed[1::2])
     found = stream_forecast_updates(spark, data_dir, output, settings=Boosting(trees=1))
 
-    merged = common_sql.form_of(f"({upkeep_sql.MERGE_FEED_INTO_HISTORY})")
-    latest = f"""
-        SELECT * FROM (
-            SELECT * EXCLUDE (was_home), {players_sql.season_rates("OVER season")},
-                   {players_sql.home_avg("OVER season")}
-            FROM ({merged}) WHERE player_id IN (SELECT player_id FROM match_feed)
-            WINDOW season AS (PARTITION BY player_id) QUALIFY next_gameweek IS NULL
-        ) JOIN (
-            SELECT player_id, was_home, opp_def_strength, opp_att_strength,
-                   is_gk, is_def, is_mid, is_fwd, premium_tag
-            FROM ({features_sql.SCORING_FRAME})
-        ) USING (player_id)
-    """
     model = PointsModel.load(spark, output / "forecast_updates" / "points_model")
-    expected = model.predict(spark.createDataFrame(run_sql(data_dir, latest)))
+    expected = model.predict(spark.createDataFrame(run_sql(data_dir, LIVE_FEATURES)))
     assert len(model.trees.values) == SMALL.trees
     assert_same(found, expected.select(found.columns))

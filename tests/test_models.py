@@ -11,6 +11,7 @@ from formcast.models.inspection import (
     explain_predictions,
     permutation_importances,
     split_importances,
+    tree_nodes,
 )
 from formcast.models.leagues import predict_by_league
 from formcast.models.points import NothingToTrainOn, PointsModel
@@ -20,7 +21,7 @@ from formcast.operators.features import FEATURES
 from formcast.operators.form import TARGET
 from formcast.operators.keyed import SLICE_ROWS_SETTING
 from formcast.plans import features_sql, training
-from formcast.plans.common_sql import PLAYING_ORDER
+from formcast.plans.training_sql import START_LABELS
 from formcast.schemas import MATCH_KEY, PREDICTION
 from tests.support import assert_same, configured, match, rows_of, run_sql, write_tables
 
@@ -64,6 +65,22 @@ def test_a_saved_model_predicts_the_same_with_missing_features_as_zero(
     assert rows_of(loaded.predict(holed), *columns) == rows_of(model.predict(planted), *columns)
 
 
+def test_walking_the_listed_nodes_gives_the_prediction(spark, planted):
+    # Six rows are too few for eight leaves, so some branches end early.
+    rows = planted.filter("player_id = 0 AND match_seq < 6")
+    model = PointsModel.fit(rows, SMALL)
+    nodes = {(node.tree, node.node): node for node in tree_nodes(spark, model).collect()}
+    assert len(nodes) < SMALL.trees * 15
+    for row in model.predict(rows).collect():
+        total = nodes[0, 0].base_points
+        for tree in range(SMALL.trees):
+            node = nodes[tree, 0]
+            while node.feature:
+                node = nodes[tree, 2 * node.node + 1 + (row[node.feature] > node.threshold)]
+            total += node.value
+        assert total == pytest.approx(row[PREDICTION])
+
+
 def test_splits_account_for_all_error_removed(spark, planted, model):
     train = model.predict(planted.filter("split = 'train'")).toPandas()
     removed = len(train) * (train[TARGET].var(ddof=0) - squared_error(train))
@@ -81,7 +98,8 @@ def test_only_scrambling_a_planted_feature_hurts(spark, planted, model):
     with configured(spark, {SLICE_ROWS_SETTING: "100"}):
         found = permutation_importances(model, test).toPandas().set_index("feature")
     scored = model.predict(test).toPandas()
-    np.testing.assert_allclose(found.holdout_mae, (scored[TARGET] - scored[PREDICTION]).abs().mean())
+    errors = (scored[TARGET] - scored[PREDICTION]).abs()
+    np.testing.assert_allclose(found.holdout_mae, errors.mean())
     np.testing.assert_allclose(found.permuted_mae, found.holdout_mae + found.mae_increase)
     # Two digits drawn at random lie 3.3 apart on average.
     assert found.permuted_mae["season_avg"] == pytest.approx(3 * 3.3, rel=0.1)
@@ -100,7 +118,11 @@ def test_contributions_add_up_to_the_prediction(planted, model):
 
 def test_contributions_recover_the_terms_of_a_sum(spark):
     rows = spark.range(4).selectExpr(
-        "id AS player_id", "0L AS match_seq", "id % 2 AS a", "id DIV 2 AS b", f"6 * a + b AS {TARGET}"
+        "id AS player_id",
+        "0L AS match_seq",
+        "id % 2 AS a",
+        "id DIV 2 AS b",
+        f"6 * a + b AS {TARGET}",
     )
     whole_step = replace(SMALL, trees=1, learning_rate=1.0)
     parts = explain_predictions(PointsModel.fit(rows, whole_step, ["a", "b"]), rows)
@@ -168,15 +190,7 @@ def test_intervals_hold_on_test_rows_and_beat_a_constant_one(spark, sample_dir):
 
 def test_start_chances_are_calibrated_and_sharp_on_later_gameweeks(spark, sample_dir):
     chances = training.start_probability(spark, sample_dir).toArrow()
-    labels = f"""
-        SELECT player_id, match_seq,
-            CASE WHEN lead(minutes) OVER played IS NULL THEN 'score'
-                 WHEN lead(gameweek) OVER played <= max(gameweek) OVER () - 4 THEN 'train'
-                 ELSE 'test' END AS split,
-            (lead(minutes) OVER played >= 60)::INT AS starts_next
-        FROM match_history WINDOW played AS ({PLAYING_ORDER})
-    """
-    assert_same(chances.drop_columns("start_chance"), run_sql(sample_dir, labels))
+    assert_same(chances.drop_columns("start_chance"), run_sql(sample_dir, START_LABELS))
     rows = chances.to_pandas()
     test = rows[rows.split == "test"]
     assert rows.start_chance.between(0, 1).all()

@@ -8,23 +8,14 @@ from formcast.operators.keyed import SLICE_ROWS_SETTING
 from formcast.operators.neighbours import CLOSE_ENOUGH, nearest_neighbours
 from formcast.operators.profiles import PROFILE
 from formcast.plans.players import player_archetypes, similar_players
+from formcast.plans.players_sql import UNSCALED_PROFILES
 from tests.support import configured, match, rows_of, run_sql, write_tables
 
 VALUES = list(PROFILE)
 
 
 def profiles_of(data_dir):
-    raw = run_sql(
-        data_dir,
-        """
-        SELECT player_id, last(position ORDER BY gameweek, match_seq) AS position,
-               count(*) FILTER (minutes > 0) AS played, avg(minutes) AS mean_minutes,
-               coalesce(sum(total_points), 0) / played AS season_points_per_appearance,
-               coalesce(sum(goals_scored), 0) / played AS season_goal_rate,
-               coalesce(sum(assists), 0) / played AS season_assist_rate
-        FROM match_history GROUP BY 1 HAVING played > 0
-        """,
-    ).to_pandas()
+    raw = run_sql(data_dir, UNSCALED_PROFILES).to_pandas()
     raw[VALUES] = (raw[VALUES] - raw[VALUES].mean()) / raw[VALUES].std(ddof=0)
     return raw.set_index("player_id")
 

@@ -34,7 +34,8 @@ def csv_rows(folder):
 
 
 def test_any_text_survives_csv(spark, tmp_path):
-    texts = [*NAMES, None, "\r", "\n", "\r\n", "\t", '""', '\\"', "\ufeffmark", "nul\0", "😀" * 9_000]
+    texts = [*NAMES, None, "\r", "\n", "\r\n", "\t", '""', '\\"', "\ufeffmark", "nul\0"]
+    texts.append("😀" * 9_000)
     rows = spark.createDataFrame(list(enumerate(texts)), KEYED)
     write_csv(rows, tmp_path / "texts")
     assert_same(read_csv(spark, str(tmp_path / "texts"), KEYED), rows)
@@ -122,7 +123,8 @@ def test_rejected_input_is_set_aside_whole(spark, awkward_dir, tmp_path):
     failures = audit.response_audit(spark, awkward_dir, tmp_path).filter("verdict != 'usable'")
     for name, count in failures.groupBy("source_table").sum("n_rows").collect():
         assert set_aside(name).count() == count
-        assert set_aside(name).drop("verdict").exceptAll(read_table(spark, awkward_dir, name)).isEmpty()
+        received = read_table(spark, awkward_dir, name)
+        assert set_aside(name).drop("verdict").exceptAll(received).isEmpty()
 
     lines = ingest.load_history_csv(spark, awkward_dir, tmp_path)
     place = ("file_id", "line_no")

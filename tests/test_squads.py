@@ -53,7 +53,9 @@ def test_no_affordable_squad_has_more_points(spark):
             assert_valid(squads[league], own, shape, budget)
 
 
-@pytest.mark.parametrize(("data", "leagues"), [("sample_dir", 10), ("awkward_dir", 1), ("empty_dir", 0)])
+@pytest.mark.parametrize(
+    ("data", "leagues"), [("sample_dir", 10), ("awkward_dir", 1), ("empty_dir", 0)]
+)
 def test_full_squads_keep_the_rules(spark, request, data, leagues):
     data_dir = request.getfixturevalue(data)
     offers = run_sql(data_dir, f"{MARKET} AND element_type <= 4 AND now_cost > 0").to_pylist()

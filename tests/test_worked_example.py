@@ -30,7 +30,13 @@ goals_scored,assists,clean_sheets
 '''
 PRICES = {1: 125, 2: 45, 3: 110, 4: 50}
 # In gameweek 7, the next, team 1 plays twice and team 4 not at all.
-FIXTURES = [(6, True, 9, 1), (None, False, 3, 4), (7, False, 1, 2), (7, False, 3, 1), (8, False, 4, 2)]
+FIXTURES = [
+    (6, True, 9, 1),
+    (None, False, 3, 4),
+    (7, False, 1, 2),
+    (7, False, 3, 1),
+    (8, False, 4, 2),
+]
 
 PER_MATCH = {
     "last_points": [None, 2, 9, 1, 12, 0, None, 0, None, None, 6],
@@ -90,7 +96,8 @@ def test_feature_of_every_match(features, name):
 
 
 def test_a_threshold_in_tenths_tags_only_dear_players(history, players):
-    tags = build_features(history, players, premium_threshold=110).select("player_id", "premium_tag")
+    features = build_features(history, players, premium_threshold=110)
+    tags = features.select("player_id", "premium_tag")
     assert rows_of(tags.distinct()) == [(1, 1), (2, 0), (3, 1), (5, 0)]
 
 
