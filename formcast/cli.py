@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from formcast.catalog import JOBS, Job
 from formcast.models.points import NothingToTrainOn
 from formcast.operators.schedule import NoUpcomingFixtures
-from formcast.session import build_session
+from formcast.session import build_session, size_shuffles
 from formcast.sources.tables import write_table
 
 _SHOWN_ROWS = 15
@@ -23,6 +23,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark, job = build_session(dict(options.conf)), JOBS[options.job]
+    size_shuffles(spark, options.data_dir)
     try:
         result = job(spark, options.data_dir, **job_arguments(job, options))
     except (FileNotFoundError, NoUpcomingFixtures, NothingToTrainOn) as error:

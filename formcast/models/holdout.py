@@ -20,7 +20,8 @@ from formcast.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-_STORED = (*MATCH_KEY, "team_id", "gameweek", "total_points", "expected_points", *FEATURES, TARGET)
+_CONTEXT = ("position", "team_id", "gameweek", "total_points", "expected_points")
+_STORED = (*MATCH_KEY, *_CONTEXT, *FEATURES, TARGET)
 
 
 @dataclass(frozen=True)

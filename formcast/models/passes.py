@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from formcast.models.blocks import Examples
 from formcast.models.vectors import tasks_for, to_columns
+from formcast.sources.folders import discard_checkpoint
 from formcast.sources.workspace import shared_folder
 
 # A block is this many Arrow batches: some 60,000 rows, so that a task needs little memory.
@@ -41,10 +42,12 @@ class ClusterRows:
     """
 
     def __init__(self, examples: DataFrame, sizes: Sequence[int]):
-        shared_folder(examples.sparkSession)
+        self._spark = examples.sparkSession
+        shared_folder(self._spark)
         packed = _laid_out(examples, sizes).mapInArrow(_pack, "model BIGINT, arrays BINARY").rdd
         self._cached = [packed.persist(StorageLevel.MEMORY_AND_DISK)]
         self._blocks = packed.map(lambda row: (row.model, Examples(*pickle.loads(row.arrays))))
+        self._checkpointed = []
         self._updates = 0
 
     def total(
@@ -74,15 +77,18 @@ class ClusterRows:
         self._cached.append(self._blocks)
         if self._updates % _UPDATES_PER_CHECKPOINT == 0:
             self._blocks.checkpoint()
+            self._checkpointed.append(self._blocks)
         self._updates += 1
 
     def close(self) -> None:
-        """Free the cache."""
+        """Free the cache, and remove the checkpoints that these rows have made."""
         self._release(keep=0)
 
     def _release(self, keep: int) -> None:
         while len(self._cached) > keep:
             self._cached.pop(0).unpersist()
+        while len(self._checkpointed) > keep:
+            discard_checkpoint(self._spark, self._checkpointed.pop(0))
 
 
 class TaskRows:

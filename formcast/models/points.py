@@ -112,6 +112,13 @@ def fit_models(
     return [model for group in groups for model in _fit_together(rows, group, features)]
 
 
+def predict_if_fitted(model: PointsModel | None, rows: DataFrame) -> DataFrame:
+    """``rows`` with the model's ``predicted_points``, or none of them without a model."""
+    if model is None:
+        return rows.limit(0).withColumn(PREDICTION, F.lit(None).cast("double"))
+    return model.predict(rows)
+
+
 def prediction_by(key: Column, models: Mapping[int, PointsModel]) -> Column:
     """Each row's prediction from the model of its ``key``, or null where the key has none.
 

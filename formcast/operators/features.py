@@ -16,7 +16,7 @@ from formcast.functions.match import (
 )
 from formcast.operators.form import FORM_REACH, TARGET, form_columns, latest_form
 from formcast.operators.keyed import lookup
-from formcast.operators.schedule import next_opponents
+from formcast.operators.schedule import HORIZON, coming_sides, for_coming_gameweeks, next_opponents
 from formcast.operators.season import SEASON_RATES, season_summary, with_season_rates
 from formcast.operators.strength import (
     TeamStrengths,
@@ -71,13 +71,13 @@ def with_player_features(matches: Timeline, to_date: bool = False) -> DataFrame:
 
 
 def latest_player_features(history: DataFrame) -> DataFrame:
-    """Each player's last row with those same columns. ``history`` is read twice.
+    """Each player's last row with those same columns and ``home_mean``. ``history`` is read twice.
 
     Only a player's last matches and their season sums are shuffled, not the whole history.
     """
     seasons = season_summary(history).select("player_id", *SEASON_RATES, "home_mean")
     latest = latest_form(history).join(seasons, "player_id")
-    return latest.withColumn("home_avg", home_avg(F.col("home_mean"))).drop("home_mean")
+    return latest.withColumn("home_avg", home_avg(F.col("home_mean")))
 
 
 def with_role(rows: DataFrame, players: DataFrame, premium_threshold: float) -> DataFrame:
@@ -98,7 +98,7 @@ def build_features(
     ``strengths`` if the teams have already been rated on this history. They are joined while the
     rows are still narrow; windows and prices then share one shuffle by player.
     """
-    rated = (strengths or TeamStrengths.of(history)).attach_to_history(history)
+    rated = (strengths or TeamStrengths.of(history)).attach_filled(history)
     timeline = Timeline.of_matches(rated, probe=history)
     return with_role(with_player_features(timeline), players, premium_threshold)
 
@@ -151,3 +151,22 @@ def next_match_features(
     tagged = with_role(latest, players, premium_threshold).withColumn("now_cost", price())
     pointed = with_next_fixture(tagged, fixtures, strengths or TeamStrengths.of(history))
     return zero_filled(fill_unknown_strengths(checkpoint(pointed)))
+
+
+def coming_match_features(
+    history: DataFrame,
+    players: DataFrame,
+    fixtures: DataFrame,
+    strengths: TeamStrengths,
+    horizon: int = HORIZON,
+) -> DataFrame:
+    """Each player's latest features, once for every fixture of their team in the next gameweeks.
+
+    ``home_avg`` follows the fixture's venue, and unknown strengths are filled as in training. A
+    ``gameweek`` without a fixture gives one row, whose ``opponent_team`` is null.
+    """
+    latest = with_role(latest_player_features(history), players, PREMIUM_PRICE)
+    weeks = for_coming_gameweeks(latest.drop("opponent_team", "was_home"), fixtures, horizon)
+    sides = strengths.attach_filled(coming_sides(fixtures, horizon))
+    matches = lookup(weeks, sides, ["team_id", "gameweek"])
+    return matches.withColumn("home_avg", home_avg(F.col("home_mean")))

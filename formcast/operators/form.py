@@ -22,7 +22,8 @@ FORM = (
     "assists_last3",
     "assists_last5",
 )
-# The furthest that any form column looks from its own row.
+# What the form columns are made of, and the furthest that any looks from its own row.
+FORM_MEASURES = ("total_points", "minutes", "goals_scored", "assists")
 FORM_REACH = 4
 # How much of its weight a value keeps with each later match.
 POINTS_DECAY = 1 / 2

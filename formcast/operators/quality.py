@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formcast.functions.match import MATCH_MINUTES, POSITIONS
-from formcast.operators.keyed import lookup
+from formcast.operators.keyed import lookup, without_keys
 from formcast.operators.schedule import distinct_sides
 from formcast.operators.timeline import Timeline
 from formcast.schemas import EXPORT_TYPES, HISTORY_COLUMNS, MATCH_KEY, MATCH_ORDER
@@ -14,13 +14,19 @@ from formcast.sources.workspace import checkpoint
 # A summary older than this is fetched again.
 FRESH_HOURS = 72
 
+# The measures that have limits, and the condition under which a value is within them.
+_POSSIBLE = {
+    "minutes": f"minutes BETWEEN 0 AND {MATCH_MINUTES}",
+    "goals_scored": "goals_scored >= 0",
+    "assists": "assists >= 0",
+}
 # Each rule, and the condition under which a history row breaks it.
 RULES = {
     "missing_value": " OR ".join(f"{name} IS NULL" for name in HISTORY_COLUMNS),
     "unknown_player": "is_listed IS NULL",
     "unknown_position": f"position NOT IN {tuple(POSITIONS)}",
     "own_opponent": "team_id = opponent_team",
-    "impossible_value": f"least(minutes, goals_scored, assists) < 0 OR minutes > {MATCH_MINUTES}",
+    "impossible_value": f"NOT ({' AND '.join(_POSSIBLE.values())})",
     "points_without_minutes": "minutes = 0 AND total_points != 0",
     "repeated_entry": "match_seq > first_equal_seq",
     "out_of_order": "gameweek < previous_gameweek",
@@ -69,6 +75,27 @@ def fixture_mismatches(history: DataFrame, fixtures: DataFrame) -> DataFrame:
     return lookup(misfits, likely, meeting).select(*columns, "likely_team_id")
 
 
+def repaired(history: DataFrame, fixtures: DataFrame) -> DataFrame:
+    """The history without repeated entries and impossible values, and with past teams restored.
+
+    Rows of a player's latest gameweek keep today's team, from which their next fixture is found.
+    """
+    latest = history.groupBy("player_id").agg(F.max("gameweek").alias("gameweek"))
+    past_teams = without_keys(fixture_mismatches(history, fixtures), latest)
+    return (
+        history.groupBy(*EXPORT_TYPES)
+        .agg(F.min("match_seq").alias("match_seq"))
+        .join(past_teams.select(*MATCH_KEY, "likely_team_id"), list(MATCH_KEY), "left")
+        .withColumns(
+            {
+                "team_id": F.coalesce("likely_team_id", "team_id"),
+                **{name: F.when(F.expr(test), F.col(name)) for name, test in _POSSIBLE.items()},
+            }
+        )
+        .select(*HISTORY_COLUMNS)
+    )
+
+
 def missing_matches(history: DataFrame, fixtures: DataFrame) -> DataFrame:
     """Gameweeks within a player's history that have fewer rows than their team had fixtures."""
     team_weeks = (

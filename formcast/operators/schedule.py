@@ -102,12 +102,22 @@ def irregular_gameweeks(teams: DataFrame, gameweeks: DataFrame, fixtures: DataFr
     )
 
 
-def _coming_sides(fixtures: DataFrame, history: DataFrame, horizon: int) -> DataFrame:
-    """Unfinished sides within the horizon, with the mean points scored against the opponent."""
+def coming_sides(fixtures: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """The sides of the unfinished fixtures in the next ``horizon`` gameweeks."""
     weeks_ahead = F.col("event").cast("bigint") - next_gameweek(fixtures)
+    return distinct_sides(upcoming(fixtures).filter(weeks_ahead < horizon))
+
+
+def for_coming_gameweeks(rows: DataFrame, fixtures: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """Each row once for every such ``gameweek``; not at all if the season is over."""
+    first = next_gameweek(fixtures)
+    return rows.withColumn("gameweek", F.explode(F.sequence(first, first + (horizon - 1))))
+
+
+def _rated_sides(fixtures: DataFrame, history: DataFrame, horizon: int) -> DataFrame:
+    """The coming sides, with the mean points scored against the opponent as ``difficulty``."""
     conceded = history.groupBy("opponent_team").agg(F.avg("total_points").alias("difficulty"))
-    coming = distinct_sides(upcoming(fixtures).filter(weeks_ahead < horizon))
-    return lookup(coming, conceded, "opponent_team")
+    return lookup(coming_sides(fixtures, horizon), conceded, "opponent_team")
 
 
 def run_difficulty(
@@ -115,7 +125,7 @@ def run_difficulty(
 ) -> DataFrame:
     """Per team: its coming fixtures and the mean points their opponents give away."""
     runs = (
-        _coming_sides(fixtures, history, horizon)
+        _rated_sides(fixtures, history, horizon)
         .groupBy("team_id")
         .agg(
             *_side_counts(),
@@ -139,17 +149,13 @@ def project_gameweeks(
     """
     average = history.agg(F.avg("total_points")).scalar()
     team_weeks = (
-        _coming_sides(fixtures, history, horizon)
+        _rated_sides(fixtures, history, horizon)
         .withColumn("factor", F.coalesce(F.try_divide("difficulty", average), F.lit(1.0)))
         .groupBy("team_id", "gameweek")
         .agg(F.count("*").alias("n_fixtures"), F.sum("factor").alias("factor"))
     )
-    first = next_gameweek(fixtures)
-    player_weeks = expected.dropna(subset=["expected_points"]).select(
-        "player_id",
-        "team_id",
-        "expected_points",
-        F.explode(F.sequence(first, first + (horizon - 1))).alias("gameweek"),
+    player_weeks = for_coming_gameweeks(
+        expected.dropna(subset=["expected_points"]), fixtures, horizon
     )
     return lookup(player_weeks, team_weeks, ["team_id", "gameweek"]).selectExpr(
         "player_id",

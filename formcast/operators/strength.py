@@ -85,12 +85,12 @@ class TeamStrengths:
         bare = rows.drop("fixture_difficulty", *OPPONENT_STRENGTHS)
         return lookup(bare, opponents, "opponent_team", table_rows=self._teams)
 
-    def attach_to_history(self, history: DataFrame) -> DataFrame:
-        """``attach`` and ``fill_unknown_strengths`` for the rows that the teams were rated on.
+    def attach_filled(self, rows: DataFrame) -> DataFrame:
+        """Like ``attach``, but unknown strengths take their mean over the rated history's rows.
 
         The totals know how often each team is met there, which saves a pass to find the means.
         """
-        return _filled(self.attach(history), self._means_over_history)
+        return _filled(self.attach(rows), self._means_over_history)
 
 
 def fill_unknown_strengths(rows: DataFrame) -> DataFrame:

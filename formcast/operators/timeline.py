@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from formcast.operators.keyed import configured_slice_rows, crowded_keys, lookup
 from formcast.operators.ranking import with_position
 from formcast.schemas import MATCH_ORDER
+from formcast.sources.workspace import checkpoint
 
 Combine = Callable[[Column | str], Column]
 
@@ -29,6 +30,7 @@ class Timeline:
     entity: str
     order: Sequence[str]
     slice_rows: int
+    n_oversized: int = 0
 
     @classmethod
     def of_matches(
@@ -60,14 +62,14 @@ class Timeline:
     ) -> Timeline:
         """Any rows with a known entity. They are read more than once, so they should be stored."""
         slice_rows = slice_rows or configured_slice_rows(rows.sparkSession)
-        crowded = crowded_keys(rows, entity, slice_rows)
+        crowded = checkpoint(crowded_keys(rows, entity, slice_rows))
         count = crowded.count()
         if not count:
             return cls(rows, None, entity, order, slice_rows)
         ordinary = lookup(rows, crowded, entity, "left_anti", count)
         oversized = lookup(rows, crowded, entity, "left_semi", count)
         numbered = with_position(oversized, [entity, *order], "_position", "_range")
-        return cls(ordinary, numbered, entity, order, slice_rows)
+        return cls(ordinary, numbered, entity, order, slice_rows, count)
 
     @property
     def rows(self) -> DataFrame:
@@ -127,4 +129,5 @@ class Timeline:
             return result
         rows = self.oversized.withColumn("_group", F.struct(self.entity, *alike))
         totals = rows.groupBy("_group").agg(*[a.alias(name) for name, a in aggregates.items()])
-        return replace(result, oversized=lookup(rows, totals, "_group").drop("_group"))
+        joined = lookup(rows, totals, "_group", table_rows=None if alike else self.n_oversized)
+        return replace(result, oversized=joined.drop("_group"))

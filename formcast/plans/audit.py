@@ -88,3 +88,16 @@ def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     finished more fixtures (``n_fixtures``) than they have rows (``n_rows``).
     """
     return quality.missing_matches(*read_tables(spark, data_dir, HISTORY, "fixtures"))
+
+
+def repair_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The history with those faults mended that need no guessing.
+
+    Of entries that repeat each other the first stays. Impossible minutes, goals and assists
+    become null. A past match that fits just one other team's fixture gets that team, so that a
+    transfer doesn't move goals between teams.
+
+    Writes the table ``match_history``, which the other jobs can read in place of the original.
+    """
+    history = quality.repaired(*read_tables(spark, data_dir, HISTORY, "fixtures"))
+    return write_table(history, output_folder(spark, output_dir), HISTORY)

@@ -97,3 +97,21 @@ HISTORY_GAPS = f"""
     FROM due LEFT JOIN match_history USING (player_id, gameweek)
     GROUP BY ALL HAVING n_rows < n_fixtures
 """
+
+REPAIR_HISTORY = f"""
+    SELECT match_history.* REPLACE (
+        CASE WHEN gameweek < max(gameweek) OVER (PARTITION BY player_id)
+             THEN coalesce(likely_team_id, team_id) ELSE team_id END AS team_id,
+        if(minutes < 0 OR minutes > 90, NULL, minutes) AS minutes,
+        if(goals_scored < 0, NULL, goals_scored) AS goals_scored,
+        if(assists < 0, NULL, assists) AS assists
+    )
+    FROM (
+        SELECT * FROM match_history QUALIFY row_number() OVER (
+            PARTITION BY player_id, player_name, position, team_id, gameweek, {common.MEASURES}
+            ORDER BY match_seq
+        ) = 1
+    ) AS match_history
+    LEFT JOIN (SELECT player_id, match_seq, likely_team_id FROM ({HISTORY_FIXTURE_MISMATCHES}))
+        USING (player_id, match_seq)
+"""

@@ -81,7 +81,7 @@ FORECAST_VS_ACTUALS = f"""
     SELECT player_id, gameweek, expected_points, total_points AS actual_points,
            round(abs(total_points - expected_points), 6) AS abs_error
     FROM (SELECT player_id, expected_points FROM ({common.LATEST_FORM}))
-    JOIN (SELECT player_id, max(match_seq) + 1 AS match_seq FROM match_history GROUP BY 1)
+    JOIN (SELECT player_id, max(match_seq::HUGEINT) + 1 AS match_seq FROM match_history GROUP BY 1)
         USING (player_id)
     JOIN ({common.CURRENT_MATCHES}) USING (player_id, match_seq)
     WHERE abs_error IS NOT NULL

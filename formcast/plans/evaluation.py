@@ -9,8 +9,14 @@ from pyspark.sql import functions as F
 from formcast.models.boosting import Boosting
 from formcast.models.holdout import Holdout
 from formcast.models.inspection import permutation_importances, split_importances
-from formcast.models.points import PointsModel, fit_models
-from formcast.models.validation import Backtest, search_settings
+from formcast.models.points import PointsModel, fit_models, predict_if_fitted
+from formcast.models.validation import (
+    BAND_POINTS,
+    Backtest,
+    calibration,
+    errors_by_position,
+    search_settings,
+)
 from formcast.operators.backtest import baseline_error, scorable
 from formcast.operators.features import FEATURES, build_past_only_features
 from formcast.operators.form import TARGET
@@ -140,5 +146,35 @@ def tune_points_model(
     return search_settings(read_holdout(spark, data_dir).rows, settings, tree_counts=sizes)
 
 
+def model_error_breakdown(
+    spark: SparkSession, data_dir: str, settings: Boosting = Boosting()
+) -> DataFrame:
+    """The model against the form baseline on the same test rows, by position and overall.
+
+    ``evaluation_report`` measures the two on different rows, so only this tells by how much the
+    model is better, and for whom. The total has the ``position_group`` ``all``.
+    """
+    return errors_by_position(_scored_test_rows(spark, data_dir, settings))
+
+
+def forecast_calibration(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Boosting = Boosting(),
+    band_points: float = BAND_POINTS,
+) -> DataFrame:
+    """Whether players who are forecast some number of points do score that many on average.
+
+    The test rows are grouped into bands of their prediction, from ``band_from`` up. The top bands
+    matter most, since picks come from there. ``standard_error`` is that of ``mean_actual``.
+    """
+    return calibration(_scored_test_rows(spark, data_dir, settings), band_points)
+
+
+def _scored_test_rows(spark: SparkSession, data_dir: str, settings: Boosting) -> DataFrame:
+    holdout = read_holdout(spark, data_dir)
+    return predict_if_fitted(holdout.fit_if_possible(settings), holdout.test)
+
+
 def _walk_forward(holdout: Holdout, label: str) -> Backtest:
     return Backtest(holdout.features, label, known_in="gameweek", usable=holdout.is_complete(label))

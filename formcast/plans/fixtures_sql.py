@@ -25,7 +25,7 @@ DOUBLE_AND_BLANK_GAMEWEEKS = f"""
 
 _COMING = f"{_DISTINCT_FIXTURES} WHERE finished IS NOT TRUE AND event <= ({NEXT_GAMEWEEK}) + 4"
 
-_COMING_SIDES = f"""
+COMING_SIDES = f"""
     SELECT * FROM ({common.sides_of(_COMING)})
     LEFT JOIN (SELECT opponent_team, avg(total_points) AS difficulty FROM match_history GROUP BY 1)
     USING (opponent_team)
@@ -34,7 +34,7 @@ _COMING_SIDES = f"""
 FIXTURE_RUN_DIFFICULTY = f"""
     SELECT team_id, league_id, count(was_home) AS n_fixtures, count(*) FILTER (was_home) AS n_home,
            count(difficulty) AS n_rated, avg(difficulty) AS mean_difficulty
-    FROM teams LEFT JOIN ({_COMING_SIDES}) USING (team_id) GROUP BY 1, 2
+    FROM teams LEFT JOIN ({COMING_SIDES}) USING (team_id) GROUP BY 1, 2
 """
 
 MULTI_GAMEWEEK_PROJECTION = f"""
@@ -47,6 +47,6 @@ MULTI_GAMEWEEK_PROJECTION = f"""
     SELECT player_id, gameweek, count(was_home) AS n_fixtures,
            sum(if(was_home IS NULL, 0, expected_points * coalesce(difficulty / average, 1)))
                AS projected_points
-    FROM weeks LEFT JOIN ({_COMING_SIDES}) USING (team_id, gameweek)
+    FROM weeks LEFT JOIN ({COMING_SIDES}) USING (team_id, gameweek)
     WHERE gameweek IS NOT NULL GROUP BY 1, 2
 """

@@ -10,8 +10,8 @@ from formcast.models.boosting import Boosting
 from formcast.models.holdout import Holdout
 from formcast.models.inspection import explain_predictions
 from formcast.models.points import PointsModel
-from formcast.operators.features import next_match_features
-from formcast.operators.schedule import require_next_gameweek
+from formcast.operators.features import coming_match_features, next_match_features
+from formcast.operators.schedule import HORIZON, require_next_gameweek
 from formcast.operators.strength import TeamStrengths
 from formcast.plans.ingest import load_fixtures, store_history, store_players
 from formcast.plans.reports import publish_ranking
@@ -62,6 +62,31 @@ def forecast_explanations(
     return explain_predictions(*model_and_frame(spark, data_dir, settings, model_dir))
 
 
+def multi_gameweek_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Boosting = Boosting(),
+    model_dir: str | None = None,
+    horizon: int = HORIZON,
+) -> DataFrame:
+    """The model's points for each player in each coming gameweek, fixture by fixture.
+
+    ``forecast_next_gameweek`` scores exactly one match per player. Here both matches of a double
+    gameweek count and a blank one gives 0, which is what a transfer should be planned on. Form is
+    taken to stay as it is today.
+    """
+    history, players, fixtures = read_tables(spark, data_dir, HISTORY, "players", "fixtures")
+    _announce_gameweek(fixtures)
+    model, strengths = _model_and_strengths(history, players, settings, model_dir)
+    matches = coming_match_features(history, players, fixtures, strengths, horizon)
+    points = F.when(F.isnotnull("opponent_team"), F.col(PREDICTION)).otherwise(0.0)
+    return (
+        model.predict(matches)
+        .groupBy("player_id", "gameweek")
+        .agg(F.count("opponent_team").alias("n_fixtures"), F.sum(points).alias(PREDICTION))
+    )
+
+
 def forecast_from_responses(
     spark: SparkSession,
     data_dir: str,
@@ -111,12 +136,17 @@ def model_and_frame(
     """The model in ``model_dir`` or else a new one, and each player's features for it to score."""
     history, players, fixtures = read_tables(spark, data_dir, HISTORY, "players", "fixtures")
     _announce_gameweek(fixtures)
+    model, strengths = _model_and_strengths(history, players, settings, model_dir)
+    return model, next_match_features(history, players, fixtures, strengths)
+
+
+def _model_and_strengths(
+    history: DataFrame, players: DataFrame, settings: Boosting, model_dir: str | None
+) -> tuple[PointsModel, TeamStrengths]:
     strengths = TeamStrengths.of(history)
     if model_dir:
-        model = PointsModel.load(spark, model_dir)
-    else:
-        model = _fit(Holdout.of(history, players, strengths), settings)
-    return model, next_match_features(history, players, fixtures, strengths)
+        return PointsModel.load(history.sparkSession, model_dir), strengths
+    return _fit(Holdout.of(history, players, strengths), settings), strengths
 
 
 def _announce_gameweek(fixtures: DataFrame) -> None:

@@ -34,7 +34,7 @@ BEST_REPLACEMENTS = f"""
     WITH rated AS (SELECT *, round(expected_points, 6) AS points FROM ({MARKET}))
     SELECT own.player_id, own.league_id, own.points AS expected_points,
            other.player_id AS replacement_id, other.points AS replacement_points,
-           own.now_cost - other.now_cost AS cost_saved
+           try(own.now_cost - other.now_cost) AS cost_saved
     FROM rated AS own LEFT JOIN rated AS other
       ON other.league_id = own.league_id AND other.position = own.position
      AND other.now_cost <= own.now_cost AND other.points > own.points

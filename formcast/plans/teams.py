@@ -24,7 +24,7 @@ def match_fixture_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
     unknown strength takes the mean over all matches, which ``was_missing`` marks.
     """
     history = read_history(spark, data_dir)
-    rated = strength.TeamStrengths.of(history).attach_to_history(history)
+    rated = strength.TeamStrengths.of(history).attach_filled(history)
     return rated.select(
         *MATCH_KEY,
         "opponent_team",

@@ -53,7 +53,7 @@ TEAM_ROLLING_FORM = """
            avg(value) FILTER (is_for) AS attack_last5,
            avg(value) FILTER (NOT is_for) AS conceded_last5
     FROM (SELECT DISTINCT team_id, gameweek FROM roles) AS weeks JOIN roles USING (team_id)
-    WHERE weeks.gameweek - roles.gameweek BETWEEN 0 AND 4
+    WHERE weeks.gameweek::BIGINT - roles.gameweek BETWEEN 0 AND 4
     GROUP BY 1, 2
 """
 

@@ -11,7 +11,7 @@ from formcast.models.holdout import Holdout
 from formcast.models.intervals import COVERAGE, with_intervals
 from formcast.models.leagues import TASK_ROWS, predict_by_league
 from formcast.models.linear import RIDGE_PENALTY, ridge_coefficients
-from formcast.models.points import PointsModel
+from formcast.models.points import PointsModel, predict_if_fitted
 from formcast.models.split import TEST, in_split
 from formcast.models.starts import start_chances
 from formcast.operators.features import is_complete
@@ -49,13 +49,10 @@ def train_points_model(
     """
     holdout = read_holdout(spark, data_dir)
     model = holdout.fit_if_possible(settings)
-    if model is None:
-        predicted = holdout.train.withColumn(PREDICTION, F.lit(None).cast("double"))
-    else:
+    if model:
         model.save(spark, child(output_folder(spark, output_dir), MODEL))
         holdout.report_error(model)
-        predicted = model.predict(holdout.rows)
-    return predicted.select(*MATCH_KEY, "split", TARGET, PREDICTION)
+    return predict_if_fitted(model, holdout.rows).select(*MATCH_KEY, "split", TARGET, PREDICTION)
 
 
 def score_with_saved_model(

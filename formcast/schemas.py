@@ -36,12 +36,13 @@ PREDICTION = "predicted_points"
 PREDICTION_COLUMNS = ("player_id", *PLAYER_DETAILS, "now_cost", PREDICTION)
 
 
-def _ddl(types: dict[str, str]) -> str:
+def ddl(types: dict[str, str]) -> str:
+    """The schema with these columns and types."""
     return ", ".join(f"{name} {kind}" for name, kind in types.items())
 
 
-HISTORY = f"{_ddl(EXPORT_TYPES)}, match_seq BIGINT"
-MATCH_STATE = f"gameweek INT, {_ddl(MEASURE_TYPES)}"
+HISTORY = f"{ddl(EXPORT_TYPES)}, match_seq BIGINT"
+MATCH_STATE = f"gameweek INT, {ddl(MEASURE_TYPES)}"
 PREDICTIONS = (
     "player_id BIGINT, player_name STRING, position INT, team_id BIGINT, "
     "now_cost DOUBLE, predicted_points DOUBLE"
@@ -57,7 +58,7 @@ _RESPONSE = "fetched_at TIMESTAMP_NTZ, http_status INT, body STRING"
 BOOTSTRAP_DOCUMENT = (
     f"STRUCT<elements ARRAY<STRUCT<{_PLAYER}>>, teams ARRAY<STRING>, events ARRAY<STRING>>"
 )
-SUMMARY_DOCUMENT = f"STRUCT<history ARRAY<STRUCT<round INT, {_ddl(MEASURE_TYPES)}>>>"
+SUMMARY_DOCUMENT = f"STRUCT<history ARRAY<STRUCT<round INT, {ddl(MEASURE_TYPES)}>>>"
 SCHEDULE_DOCUMENT = f"ARRAY<STRUCT<id BIGINT, {_FIXTURE}>>"
 
 # The response logs, and whom their requests ask about.

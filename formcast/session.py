@@ -7,6 +7,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from formcast.sources.folders import size_in_bytes
+
 # Fixed when the application starts.
 _APPLICATION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -25,6 +27,11 @@ _SQL_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+# Stored rows grow some tenfold once they are unpacked, so a partition gets this much of them.
+_STORED_BYTES_PER_PARTITION = 32 * 2**20
+# Beyond this many partitions, tracking the shuffle's blocks costs more than spilling does.
+_MOST_PARTITIONS = 200_000
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -36,3 +43,20 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         if name not in chosen and not given.contains(name):
             spark.conf.set(name, value)
     return spark
+
+
+def size_shuffles(spark: SparkSession, data_dir: str) -> None:
+    """Fit the number of shuffle partitions to a data folder, unless it was chosen at the start.
+
+    Adaptive execution merges partitions that are too small, but doesn't split those of a window
+    or an aggregate that are too large.
+    """
+    context = spark.sparkContext
+    if not context.getConf().contains(_PARTITIONS_SETTING):
+        count = shuffle_partitions(size_in_bytes(spark, data_dir), context.defaultParallelism)
+        spark.conf.set(_PARTITIONS_SETTING, count)
+
+
+def shuffle_partitions(stored_bytes: int, cores: int) -> int:
+    """Enough partitions to occupy all cores, and for each to fit in a task's memory."""
+    return max(2 * cores, min(stored_bytes // _STORED_BYTES_PER_PARTITION, _MOST_PARTITIONS))

@@ -19,6 +19,8 @@ _DIALECT = {
 }
 # Spark reads a quoted empty text as null unless some other text is declared to mean null.
 _UNUSED_TEXT = "\uffff<null>\uffff"
+# A file with line breaks in its values can't be split between readers, so files are kept short.
+_FILE_ROWS = 5_000_000
 
 
 def csv_path(folder: str, name: str) -> str:
@@ -29,7 +31,7 @@ def csv_path(folder: str, name: str) -> str:
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the folder ``path``. Sorted rows stay in order across files taken by name."""
     with publishing(rows.sparkSession, path) as staging:
-        rows.write.options(**_DIALECT, lineSep="\n").csv(staging)
+        rows.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_FILE_ROWS).csv(staging)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

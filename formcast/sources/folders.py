@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
+from pyspark import RDD
 from pyspark.sql import SparkSession
 
 STAGING, REPLACED = "_staging", "_replaced"
@@ -36,6 +37,21 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below ``folder``; 0 if it doesn't exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return 0
+    return file_system.getContentSummary(location).getLength()
+
+
+def discard_checkpoint(spark: SparkSession, rdd: RDD) -> None:
+    """Remove the files that checkpointing ``rdd`` has written, if it got that far."""
+    if written := rdd.getCheckpointFile():
+        file_system, location = _locate(spark, written)
+        file_system.delete(location, True)
+
+
 @contextmanager
 def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     """Lend a staging folder, which takes the place of ``path`` if the ``with`` block succeeds.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formcast.functions.clock import hour_start, whole_seconds_between
-from formcast.operators.form import latest_form
+from formcast.operators.form import FORM_MEASURES, latest_form
 from formcast.operators.keyed import top_per_group
 from formcast.operators.picks import TOP_PLAYERS, with_league
 from formcast.operators.strength import STRENGTHS, TEAM_TOTALS, TeamStrengths, team_totals
@@ -74,7 +74,7 @@ def stream_player_form(
     One row per player in the feed, from the current state of their matches in the feed alone.
     """
     job = StreamJob(spark, "player_form", data_dir, output_dir, pace)
-    matches = CurrentMatches(job)
+    matches = CurrentMatches(job, ["gameweek", *FORM_MEASURES])
     form = job.table(
         "form",
         """player_id BIGINT, n_matches BIGINT, gameweek INT, form_last3 DOUBLE, form_last5 DOUBLE,
@@ -100,7 +100,7 @@ def stream_team_strengths(
     matches that it leaves alone are not added up again.
     """
     job = StreamJob(spark, "team_strengths", data_dir, output_dir, pace)
-    matches = CurrentMatches(job)
+    matches = CurrentMatches(job, ["team_id", "opponent_team", "goals_scored", "total_points"])
     columns = [*[f"{n} BIGINT" for n in TEAM_TOTALS], *[f"{n} DOUBLE" for n in STRENGTHS]]
     strengths = job.table("strengths", ", ".join(["team_id BIGINT", *columns]), "team_id")
 
@@ -134,7 +134,7 @@ def stream_gameweek_leaders(
     """
     job = StreamJob(spark, "gameweek_leaders", data_dir, output_dir, pace)
     board = ["league_id", "gameweek"]
-    matches = CurrentMatches(job, "league_id BIGINT")
+    matches = CurrentMatches(job, ["gameweek", "total_points"], league_id="BIGINT")
     leaders = job.table(
         "leaders",
         """league_id BIGINT, gameweek INT, place INT,

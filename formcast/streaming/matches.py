@@ -1,10 +1,12 @@
 """The current state of every match in the live feed, for jobs that build on whole matches."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formcast.operators.merges import current_updates
-from formcast.schemas import MATCH_KEY, TABLES, UPDATE_ORDER
+from formcast.schemas import MATCH_KEY, UPDATE_ORDER, ddl
 from formcast.sources.workspace import checkpoint
 from formcast.streaming.runner import StreamJob
 
@@ -12,10 +14,15 @@ FEED = "match_feed"
 
 
 class CurrentMatches:
-    """A stored table with the update that holds for each match."""
+    """A stored table with the update that holds for each match.
+
+    It keeps only the named ``values`` of the feed, and any ``extra`` columns, given with their
+    types, that the job adds to the updates.
+    """
 
-    def __init__(self, job: StreamJob, *extra_columns: str):
-        self.table = job.table("matches", ", ".join([TABLES[FEED], *extra_columns]), *MATCH_KEY)
+    def __init__(self, job: StreamJob, values: Sequence[str], **extra: str):
+        types = dict(job.read(FEED).select(*MATCH_KEY, *UPDATE_ORDER, *values).dtypes)
+        self.table = job.table("matches", ddl({**types, **extra}), *MATCH_KEY)
 
     def apply(self, updates: DataFrame, batch: int) -> DataFrame:
         """Store a batch of updates, and return what it changes.

@@ -10,6 +10,7 @@ from formcast.operators.features import latest_player_features, next_match_featu
 from formcast.operators.keyed import with_keys
 from formcast.operators.merges import with_updates
 from formcast.operators.strength import OPPONENT_STRENGTHS
+from formcast.schemas import MATCH_VALUES
 from formcast.sources.folders import child, exists
 from formcast.sources.tables import HISTORY, read_tables, table_path, write_table
 from formcast.sources.workspace import checkpoint
@@ -41,7 +42,7 @@ def stream_forecast_updates(
         frame = next_match_features(history, players, fixtures)
         write_table(frame.select("player_id", *fixed), job.folder, _OUTLOOK)
     model, outlook = PointsModel.load(spark, model_dir), spark.read.parquet(outlook_dir)
-    matches = CurrentMatches(job)
+    matches = CurrentMatches(job, MATCH_VALUES)
     predictions = job.table(
         "predictions",
         "player_id BIGINT, match_seq BIGINT, form_last3 DOUBLE, predicted_points DOUBLE",

@@ -50,7 +50,8 @@ def stream_summary_ingest(
     fetch = F.struct(*FETCH_ORDER)
 
     def store(responses: DataFrame, batch: int) -> None:
-        known = fetches.read(before=batch).select("player_id", fetch.alias("known"))
+        earlier = fetches.read(before=batch, only=responses.select("player_id"))
+        known = earlier.select("player_id", fetch.alias("known"))
         with cached(with_verdicts(on_all_cores(responses), SUMMARIES)) as judged:
             rejected.upsert(unusable(judged).dropDuplicates(["fetch_id"]), batch)
             newer = checkpoint(

@@ -17,7 +17,7 @@ from formcast.sources.workspace import output_folder
 class Pace:
     """How a stream takes in files: at most so many per batch, and once or at an interval."""
 
-    files_per_batch: int | None = None
+    files_per_batch: int = 1_000
     every: str | None = None
 
 
@@ -35,8 +35,7 @@ class StreamJob:
     def read(self, name: str) -> DataFrame:
         """An input table as a stream with its declared schema. Every new file adds rows."""
         reader = self.spark.readStream.schema(TABLES[name])
-        if self.pace.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.pace.files_per_batch)
+        reader = reader.option("maxFilesPerTrigger", self.pace.files_per_batch)
         # A file stream takes a plain path for a folder; a pattern also matches a single file.
         return reader.parquet(child(self.data_dir, f"{{{name}.parquet}}"))
 

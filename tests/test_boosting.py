@@ -1,6 +1,7 @@
 """The distributed fit against row-by-row boosting, against MLlib, and under cluster trouble."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -15,6 +16,7 @@ from formcast.models.points import Fit, PointsModel, fit_models
 from formcast.models.trees import leaves_of
 from formcast.models.vectors import with_vector
 from formcast.schemas import PREDICTION
+from formcast.sources.workspace import CHECKPOINT_SETTING
 from tests.support import configured
 
 NAMES = ["a", "b", "c", "constant", "real"]
@@ -137,13 +139,14 @@ def test_models_that_share_their_passes_are_those_fitted_alone(spark, monkeypatc
 def test_a_fit_survives_losing_its_cache_and_leaves_none_behind(spark, monkeypatch):
     rows, settings = spark.createDataFrame(made_up_rows(300)), replace(SETTINGS, batch=1, depth=1)
     cache = spark.sparkContext._jsc.getPersistentRDDs
-    before = set(cache())
+    shared = Path(spark.conf.get(CHECKPOINT_SETTING))
+    before, files_before = set(cache()), set(shared.glob("*/rdd-*"))
     model = fit(rows, settings)
-    assert set(cache()) <= before
+    assert set(cache()) <= before and set(shared.glob("*/rdd-*")) <= files_before
     fit_leaves, calls = boosting._fit_leaves, iter(range(settings.trees))
 
     def lose_cache(*arguments):
-        if next(calls) in (2, 10):
+        if next(calls) in (0, 2, 6, 7, 10):
             for number in set(cache()) - before:
                 spark.sparkContext._jsc.sc().env().blockManager().master().removeRdd(number, True)
         return fit_leaves(*arguments)

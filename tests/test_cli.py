@@ -1,12 +1,16 @@
 """The command line."""
 
 import logging
+import re
+from pathlib import Path
 
 import pytest
 
 from formcast.catalog import JOBS
 from formcast.cli import build_parser, job_arguments, main
 from formcast.models.boosting import Boosting
+from formcast.session import shuffle_partitions
+from formcast.sources.folders import size_in_bytes
 from formcast.streaming.runner import Pace
 
 
@@ -40,3 +44,16 @@ def test_a_missing_table_ends_with_a_message(spark, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         main(["rolling_form", str(tmp_path)])
     assert "has no table match_history" in capsys.readouterr().err
+
+
+def test_shuffles_grow_with_the_data_folder(spark, tmp_path):
+    (tmp_path / "table").mkdir()
+    (tmp_path / "table" / "part").write_bytes(bytes(1_000))
+    assert size_in_bytes(spark, tmp_path) == 1_000 and size_in_bytes(spark, tmp_path / "no") == 0
+    sizes = (1_000, 2**40, 100 * 2**40)
+    assert [shuffle_partitions(size, cores=8) for size in sizes] == [16, 32_768, 200_000]
+
+
+def test_the_list_of_jobs_is_complete():
+    page = Path(__file__).parent.parent / "docs" / "jobs.md"
+    assert sorted(re.findall(r"^\| `(\w+)` \|", page.read_text(), re.MULTILINE)) == sorted(JOBS)

@@ -5,10 +5,13 @@ import pytest
 from formcast.models.boosting import Boosting
 from formcast.models.points import PointsModel
 from formcast.models.validation import Backtest
+from formcast.operators.form import TARGET
 from formcast.plans import evaluation, features_sql, training
+from formcast.plans.common_sql import FORM
 from formcast.plans.evaluation_sql import BASELINE_ERRORS_BY_FOLD, CONSTANT_ERRORS_BY_FOLD
 from formcast.plans.steps import fitting
 from formcast.plans.steps.scoring_sql import BASELINE_MAE
+from formcast.schemas import PREDICTION
 from tests.support import assert_same, rows_of, run_sql
 
 SMALL = Boosting(trees=3, learning_rate=0.5)
@@ -70,6 +73,30 @@ def test_a_leak_free_fold_is_tested_on_the_following_gameweek(spark, awkward_dir
     assert found.filter("model_rmse > 3").count() == expected.num_rows > 0
 
 
+def test_breakdowns_summarise_the_predicted_test_rows(spark, awkward_dir):
+    predicted = training.train_points_model(spark, awkward_dir, settings=SMALL).toPandas()
+    rows = predicted.query("split == 'test'").merge(run_sql(awkward_dir, FORM).to_pandas())
+    labels = rows.position.map({1: "GK", 2: "DEF", 3: "MID", 4: "FWD"}).fillna("other")
+
+    def errors(some):
+        missed = some[["expected_points", PREDICTION]].sub(some[TARGET], axis=0)
+        return len(some), *missed.abs().mean(), *missed.pow(2).mean() ** 0.5
+
+    assert rows_of(evaluation.model_error_breakdown(spark, awkward_dir, SMALL)) == [
+        pytest.approx((label, *errors(some)))
+        for label, some in sorted([("all", rows), *rows.groupby(labels)])
+    ]
+
+    def means(some):
+        spread = some[TARGET].std(ddof=0) / len(some) ** 0.5
+        return len(some), some[PREDICTION].mean(), some[TARGET].mean(), spread
+
+    assert sorted(rows_of(evaluation.forecast_calibration(spark, awkward_dir, SMALL))) == [
+        pytest.approx((band / 2, *means(some)))
+        for band, some in rows.groupby(rows[PREDICTION] // 0.5)
+    ]
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -82,6 +109,8 @@ def test_a_leak_free_fold_is_tested_on_the_following_gameweek(spark, awkward_dir
         evaluation.leak_free_backtest,
         evaluation.permutation_importance,
         evaluation.tune_points_model,
+        evaluation.model_error_breakdown,
+        evaluation.forecast_calibration,
         fitting.train_gbt,
     ],
 )

@@ -4,6 +4,7 @@ import logging
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from formcast.models.boosting import Boosting
 from formcast.models.points import NothingToTrainOn, PointsModel
@@ -11,7 +12,7 @@ from formcast.operators.features import FEATURES
 from formcast.operators.form import TARGET
 from formcast.operators.schedule import NoUpcomingFixtures
 from formcast.plans import baseline_sql, features_sql, forecast, training
-from formcast.plans.forecast_sql import PLAYERS_FORECAST_FROM_RESPONSES
+from formcast.plans.forecast_sql import COMING_MATCH_FEATURES, PLAYERS_FORECAST_FROM_RESPONSES
 from formcast.plans.steps.fitting import score_players
 from formcast.schemas import MATCH_KEY, PREDICTION
 from formcast.streaming.rescoring import stream_forecast_updates
@@ -76,6 +77,19 @@ def test_the_forecast_ranks_the_scores_of_the_scoring_frame(spark, sample_dir, t
     assert_same(added_up, scores)
 
 
+@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
+def test_a_gameweek_adds_up_the_forecasts_of_its_fixtures(spark, request, trained, data):
+    data_dir, (_, model_dir) = request.getfixturevalue(data), trained
+    found = forecast.multi_gameweek_forecast(spark, data_dir, model_dir=model_dir).checkpoint()
+    matches = spark.createDataFrame(run_sql(data_dir, COMING_MATCH_FEATURES))
+    weeks = PointsModel.load(spark, model_dir).predict(matches).groupBy("player_id", "gameweek")
+    played = weeks.agg(F.count("*").alias("n_fixtures"), F.sum(PREDICTION).alias(PREDICTION))
+    assert_same(found.filter("n_fixtures > 0"), played)
+    assert not played.filter("n_fixtures > 1").isEmpty()
+    assert set(rows_of(found.filter("n_fixtures = 0"), PREDICTION)) == {(0.0,)}
+    assert found.count() == 5 * run_sql(data_dir, features_sql.SCORING_FRAME).num_rows
+
+
 def test_a_forecast_needs_fixtures_and_something_to_learn_from(spark, empty_dir, tmp_path):
     for job in (forecast.forecast_next_gameweek, forecast.forecast_from_responses):
         with pytest.raises(NoUpcomingFixtures):

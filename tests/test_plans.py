@@ -5,7 +5,9 @@ import re
 import pytest
 
 from formcast.catalog import JOBS
+from formcast.operators.features import build_features
 from formcast.operators.keyed import BROADCAST_ROWS_SETTING
+from formcast.sources.tables import read_table
 from tests.support import configured, plan_of
 
 AS_IF_LARGE = {BROADCAST_ROWS_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -36,6 +38,20 @@ def test_the_feature_table_shuffles_the_history_twice_and_stays_in_the_jvm(plan)
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Python|Arrow", text)
 
 
+def test_tables_bucketed_by_player_need_no_shuffle_for_their_features(spark, tiny_dir):
+    for name, key in [("match_history", "player_id"), ("players", "id")]:
+        read_table(spark, tiny_dir, name).write.bucketBy(4, key).saveAsTable(name)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        features = build_features(spark.table("match_history"), spark.table("players"))
+        assert shuffle_keys(plan_of(features)) == []
+
+
+def test_latest_form_shuffles_only_the_last_matches_of_each_player(plan):
+    text = plan("latest_state")
+    assert shuffle_keys(text) == ["player_id"]
+    assert re.search(r"WindowGroupLimit .* 5, Partial", text)
+
+
 def test_scans_read_only_the_columns_and_rows_they_need(plan):
     text = plan("points_conceded_by_position")
     assert "struct<position:int,total_points:int,was_home:boolean,opponent_team:bigint>" in text
@@ -44,7 +60,7 @@ def test_scans_read_only_the_columns_and_rows_they_need(plan):
 
 @pytest.mark.parametrize("name", ["league_top_players", "value_picks", "top_pick_backtest"])
 def test_top_lists_are_cut_before_the_shuffle(plan, name):
-    assert re.search(r"WindowGroupLimit .* Partial", plan(name))
+    assert re.search(r"WindowGroupLimit \[league_id.* Partial", plan(name))
 
 
 def test_the_head_of_the_ranking_needs_no_full_sort(plan):
