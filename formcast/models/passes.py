@@ -1,5 +1,6 @@
 """Training rows as blocks in the executors' cache, and passes over them."""
 
+import gc
 import math
 import operator
 import pickle
@@ -56,6 +57,7 @@ class ClusterRows:
         """In one pass, apply each model's measure to all its blocks and combine the results."""
 
         def measure(blocks: Iterator[tuple]) -> Iterable[tuple]:
+            _spare_modules_from_collection()
             results = ((n, measures[n](block)) for n, block in blocks if n in measures)
             return _combined_by_model(results, combine)
 
@@ -129,6 +131,12 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"model": [model], "arrays": [pickle.dumps(arrays)]})
 
 
+def _spare_modules_from_collection() -> None:
+    """Workers collect garbage after every task. Walking pandas' objects can outlast a pass."""
+    if not gc.get_freeze_count():
+        gc.freeze()
+
+
 def _with_neighbourhood(task: int, totals: Iterator[tuple]) -> Iterator[tuple]:
     return ((task // _FAN_IN, total) for total in totals)
 

@@ -51,7 +51,7 @@ def merge_crawl_into_history(
     deleted match is reported with its old values, and leaves the stored table.
     """
     table = stored_history(spark, output_folder(spark, output_dir))
-    history = table.read_or_start(read_history(spark, data_dir))
+    history = table.read_or_start(lambda: read_history(spark, data_dir))
     summaries = checkpoint(latest_responses(read_usable(spark, data_dir, SUMMARIES), "player_id"))
     refetched = summaries.select("player_id")
     merged = checkpoint(merges.merge_summaries(with_keys(history, refetched), summaries))
@@ -66,10 +66,11 @@ def merge_feed_into_history(
     """Upsert live updates and late corrections, and return what happened to each match.
 
     The update made last replaces a match's gameweek and measures, nulls included, and is named in
-    ``update_id``. ``merge_action`` is ``inserted``, ``updated`` or ``unchanged``.
+    ``update_id``. ``merge_action`` is ``inserted``, ``updated`` or ``unchanged``. The history
+    doesn't remember update times, so the feed must hold all updates so far of the matches it names.
     """
     table = stored_history(spark, output_folder(spark, output_dir))
-    history = table.read_or_start(read_history(spark, data_dir))
+    history = table.read_or_start(lambda: read_history(spark, data_dir))
     updates = checkpoint(merges.current_updates(read_table(spark, data_dir, "match_feed")))
     updated = updates.select(*MATCH_KEY)
     merged = checkpoint(merges.merge_updates(with_keys(history, updated), updates))
@@ -85,7 +86,7 @@ def upsert_players(spark: SparkSession, data_dir: str, output_dir: str | None =
     ``updated``, ``unchanged``, or ``unlisted`` for a stored player who is kept as they were.
     """
     table = stored_players(spark, output_folder(spark, output_dir))
-    players = table.read_or_start(read_table(spark, data_dir, "players"))
+    players = table.read_or_start(lambda: read_table(spark, data_dir, "players"))
     listed = listed_players(read_usable(spark, data_dir, BOOTSTRAPS))
     merged = checkpoint(merges.merge_players(players, listed))
     table.upsert(merged.filter(has_action(INSERTED, UPDATED)))
@@ -103,7 +104,7 @@ def refresh_rolling_form(
     """
     table = stored_form(spark, output_folder(spark, output_dir))
     history, feed = read_tables(spark, data_dir, HISTORY, "match_feed")
-    stored = table.read_or_start(form_timeline(history).rows)
+    stored = table.read_or_start(lambda: form_timeline(history).rows)
     updates = checkpoint(merges.current_updates(feed))
     players = updates.select("player_id")
     matches = merges.with_updates(with_keys(history, players), updates)

@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -26,8 +26,8 @@ class StoredTable:
 
     A folder holds either the whole table or the rows of changed keys, and counts once Spark has
     committed it. A number that was written twice counts once, so a stream that uses its batch
-    number can replay a batch. Nothing is ever deleted: folders older than the newest whole one
-    can be expired by the storage's retention policy.
+    number can replay a batch. Nothing is ever deleted, so a DataFrame that was read from the
+    table stays valid whatever is written later.
     """
 
     def __init__(
@@ -45,10 +45,6 @@ class StoredTable:
         self.compact_every = compact_every
         self._no_rows = spark.range(0).selectExpr(f"inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>))")
 
-    def exists(self, before: int | None = None) -> bool:
-        """Whether anything has been stored, or had been before the given version."""
-        return bool(self._live_versions(before))
-
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or those from before a version.
 
@@ -72,10 +68,10 @@ class StoredTable:
             rows = with_keys(rows, only)
         return rows.select(self._no_rows.columns)
 
-    def read_or_start(self, first_rows: DataFrame) -> DataFrame:
-        """The current rows. If nothing is stored yet, ``first_rows`` are stored before."""
-        if not self.exists():
-            self.replace(first_rows)
+    def read_or_start(self, first_rows: Callable[[], DataFrame]) -> DataFrame:
+        """The current rows. If nothing is stored yet, what ``first_rows`` gives is stored first."""
+        if not self._live_versions():
+            self.replace(first_rows())
         return self.read()
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
@@ -92,16 +88,15 @@ class StoredTable:
         number = self._number(version)
         earlier = len(self._live_versions(number))
         rows = rows.select(self._no_rows.columns)
-        cleared = rows.limit(0) if clear is None else clear
-        markers = cleared.select(*self.key, F.lit(True).alias("_cleared"))
-        change = rows.unionByName(markers, allowMissingColumns=True)
-        if earlier == 0:
+        if not earlier:
             self._write(rows, _WHOLE, number)
-        elif earlier < self.compact_every:
-            self._write(change, _CHANGES, number)
-        else:
-            untouched = without_keys(self.read(number), change.select(self.key))
-            self._write(rows.unionByName(untouched), _WHOLE, number)
+            return
+        if clear is not None:
+            markers = clear.select(*self.key, F.lit(True).alias("_cleared"))
+            rows = rows.unionByName(markers, allowMissingColumns=True)
+        self._write(rows, _CHANGES, number)
+        if earlier >= self.compact_every:
+            self._write(self.read(), _WHOLE, number)
 
     def _number(self, version: int | None) -> int:
         newest = max((found.number for found in self._live_versions()), default=-1)
@@ -113,7 +108,10 @@ class StoredTable:
         rows.write.parquet(child(self.folder, f"{number:012d}-{kind}-{uuid.uuid4().hex}"))
 
     def _live_versions(self, before: int | None = None) -> list[_Version]:
-        """Committed versions, newest first, back to the newest whole one."""
+        """Committed versions, newest first, back to the newest whole one.
+
+        Of two with the same number, a whole one comes first by its name.
+        """
         versions = []
         for name in reversed(names_in(self.spark, self.folder)):
             found = _VERSION_FOLDER.fullmatch(name)

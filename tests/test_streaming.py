@@ -62,3 +62,13 @@ def test_a_finished_schedule_clears_its_league_and_an_older_one_changes_nothing(
     assert teams_after(response(1, 1, [fixture], hour=1)) == [(1,), (2,)]
     assert teams_after(response(2, 1, [{**fixture, "finished": True}], hour=3)) == []
     assert teams_after(response(3, 1, [fixture], hour=2)) == []
+
+
+def test_a_long_run_of_batches_is_compacted(spark, tmp_path):
+    feed, output = awkward_tables()["match_feed"], tmp_path / "output"
+    data_dir = write_tables(tmp_path / "data")
+    for first in range(17):
+        append_rows(data_dir, "match_feed", feed[first::17])
+    options = {"output_dir": output, "pace": Pace(files_per_batch=1)}
+    assert_matches_sql(spark, "stream_match_upserts", data_dir, **options)
+    assert len(list((output / "match_upserts" / "matches").glob("*-whole-*"))) == 2
