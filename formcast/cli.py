@@ -14,18 +14,38 @@ from formcast.session import build_session, size_shuffles
 from formcast.sources.tables import write_table
 
 _SHOWN_ROWS = 15
+# What the parameters that many jobs share are for. A job's description explains its others.
+_MEANINGS = {
+    "output_dir": "where to write; without it, a new folder under spark.checkpoint.dir",
+    "model_dir": "a saved model to use, instead of fitting one",
+    "trees": "trees in the model",
+    "depth": "levels of splits in a tree",
+    "learning_rate": "the share of what is left to explain that a tree takes on",
+    "subsample": "the share of the rows that a tree is fitted on, a multiple of 0.1",
+    "seed": "seed of the random draws",
+    "bins": "the most ranges that a feature's values are sorted into",
+    "batch": "trees that look for their splits together; without it, by the learning rate",
+    "files_per_batch": "the most input files in a batch",
+    "every": "keep running, with a batch at this interval, such as '5 minutes'",
+    "horizon": "gameweeks to look ahead, the next one included",
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """The ``formcast`` command."""
     parser = build_parser()
     options = parser.parse_args(arguments)
+    job = JOBS[options.job]
+    try:
+        keywords = job_arguments(job, options)
+    except ValueError as error:
+        parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    spark, job = build_session(dict(options.conf)), JOBS[options.job]
+    spark = build_session(dict(options.conf))
     size_shuffles(spark, options.data_dir)
     try:
-        result = job(spark, options.data_dir, **job_arguments(job, options))
+        result = job(spark, options.data_dir, **keywords)
     except (FileNotFoundError, NoUpcomingFixtures, NothingToTrainOn) as error:
         parser.exit(1, f"{options.job}: {error}\n")
     if options.save:
@@ -39,7 +59,12 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
         about = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        command = commands.add_parser(
+            name,
+            help=about.splitlines()[0],
+            description=about,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.add_argument("data_dir", help="folder of the input tables")
         command.add_argument("--save", metavar="DIR", help="store the result as a table in DIR")
         command.add_argument("--show", type=int, default=_SHOWN_ROWS, help="rows to print")
@@ -74,8 +99,9 @@ def _parameters(job: Job) -> list[inspect.Parameter]:
 
 def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default: object) -> None:
     value_type = next(iter(typing.get_args(kind)), kind)
-    flag, about = "--" + name.replace("_", "-"), None if default is None else f"default: {default}"
-    command.add_argument(flag, type=value_type, default=default, help=about)
+    about = _MEANINGS.get(name, "") + ("" if default is None else f" (default: {default})")
+    flag = "--" + name.replace("_", "-")
+    command.add_argument(flag, type=value_type, default=default, help=about.strip())
 
 
 def _setting(text: str) -> tuple[str, str]:

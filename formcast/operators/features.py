@@ -5,16 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formcast.functions.match import (
-    PREMIUM_PRICE,
-    baseline_points,
-    home_avg,
-    points_per_90,
-    position_flags,
-    premium_tag,
-    price,
-)
-from formcast.operators.form import FORM_REACH, TARGET, form_columns, latest_form
+from formcast.functions.match import PREMIUM_PRICE, home_avg, position_flags, premium_tag, price
+from formcast.operators.form import TARGET, form_timeline, latest_form, with_match_figures
 from formcast.operators.keyed import lookup
 from formcast.operators.schedule import HORIZON, coming_sides, for_coming_gameweeks, next_opponents
 from formcast.operators.season import SEASON_RATES, season_summary, with_season_rates
@@ -23,7 +15,6 @@ from formcast.operators.strength import (
     fill_unknown_strengths,
     strengths_before_gameweek,
 )
-from formcast.operators.timeline import Timeline
 from formcast.sources.workspace import checkpoint
 
 # The 27 model features, in the order of the design matrix.
@@ -58,32 +49,29 @@ FEATURES = (
 )
 
 
-def with_cost(rows: DataFrame, players: DataFrame) -> DataFrame:
-    """Add today's ``now_cost`` in tenths, null for a player who is not listed."""
-    return rows.join(players.selectExpr("id AS player_id", "now_cost"), "player_id", "left")
+def prices(players: DataFrame) -> DataFrame:
+    """Today's ``now_cost`` in tenths, by ``player_id``."""
+    return players.selectExpr("id AS player_id", "now_cost")
 
 
-def with_player_features(matches: Timeline, to_date: bool = False) -> DataFrame:
-    """Add all that follows from a player's own matches, in one shuffle: form, season, target."""
-    return with_season_rates(matches.nearby(form_columns, FORM_REACH), to_date).withColumns(
-        {"points_per_90": points_per_90(), "expected_points": baseline_points()}
-    )
+def with_cost(rows: DataFrame, players: DataFrame) -> DataFrame:
+    """Add that price, null for a player who is not listed."""
+    return rows.join(prices(players), "player_id", "left")
 
 
 def latest_player_features(history: DataFrame) -> DataFrame:
-    """Each player's last row with those same columns and ``home_mean``. ``history`` is read twice.
+    """Each player's last row, with all that follows from their own matches: form and season.
 
-    Only a player's last matches and their season sums are shuffled, not the whole history.
+    ``history`` is read twice, but only a player's last matches and season sums are shuffled.
     """
     seasons = season_summary(history).select("player_id", *SEASON_RATES, "home_mean")
     latest = latest_form(history).join(seasons, "player_id")
     return latest.withColumn("home_avg", home_avg(F.col("home_mean")))
 
 
-def with_role(rows: DataFrame, players: DataFrame, premium_threshold: float) -> DataFrame:
-    """Add the position flags, today's ``now_cost`` in tenths and the premium tag."""
-    flags = {**position_flags(), "premium_tag": premium_tag(premium_threshold)}
-    return with_cost(rows, players).withColumns(flags)
+def with_role(priced: DataFrame, premium_threshold: float = PREMIUM_PRICE) -> DataFrame:
+    """To rows with ``now_cost`` in tenths, add the position flags and the premium tag."""
+    return priced.withColumns({**position_flags(), "premium_tag": premium_tag(premium_threshold)})
 
 
 def build_features(
@@ -99,15 +87,15 @@ def build_features(
     rows are still narrow; windows and prices then share one shuffle by player.
     """
     rated = (strengths or TeamStrengths.of(history)).attach_filled(history)
-    timeline = Timeline.of_matches(rated, probe=history)
-    return with_role(with_player_features(timeline), players, premium_threshold)
+    timeline = form_timeline(rated, probe=history).joined(prices(players))
+    return with_role(with_match_figures(with_season_rates(timeline)), premium_threshold)
 
 
 def build_past_only_features(history: DataFrame) -> DataFrame:
     """The features as they could have been known after each match; today's price is left out."""
     rated = lookup(history, strengths_before_gameweek(history), ["opponent_team", "gameweek"])
-    timeline = Timeline.of_matches(rated, probe=history)
-    return with_player_features(timeline, to_date=True).withColumns(position_flags())
+    rows = with_season_rates(form_timeline(rated, probe=history), to_date=True)
+    return with_match_figures(rows).withColumns(position_flags())
 
 
 def is_complete(label: str = TARGET) -> Column:
@@ -147,8 +135,8 @@ def next_match_features(
     A player without one is presented as playing away against an average opponent. ``now_cost``
     is in whole units.
     """
-    latest = latest_player_features(history)
-    tagged = with_role(latest, players, premium_threshold).withColumn("now_cost", price())
+    latest = with_cost(latest_player_features(history), players)
+    tagged = with_role(latest, premium_threshold).withColumn("now_cost", price())
     pointed = with_next_fixture(tagged, fixtures, strengths or TeamStrengths.of(history))
     return zero_filled(fill_unknown_strengths(checkpoint(pointed)))
 
@@ -165,7 +153,7 @@ def coming_match_features(
     ``home_avg`` follows the fixture's venue, and unknown strengths are filled as in training. A
     ``gameweek`` without a fixture gives one row, whose ``opponent_team`` is null.
     """
-    latest = with_role(latest_player_features(history), players, PREMIUM_PRICE)
+    latest = with_role(with_cost(latest_player_features(history), players))
     weeks = for_coming_gameweeks(latest.drop("opponent_team", "was_home"), fixtures, horizon)
     sides = strengths.attach_filled(coming_sides(fixtures, horizon))
     matches = lookup(weeks, sides, ["team_id", "gameweek"])

@@ -57,14 +57,14 @@ def form_columns(window: WindowSpec) -> dict[str, Column]:
     }
 
 
-def form_timeline(history: DataFrame) -> Timeline:
+def form_timeline(history: DataFrame, probe: DataFrame | None = None) -> Timeline:
     """The history with its form columns, ready for more per-player windows in the same shuffle."""
-    return Timeline.of_matches(history).nearby(form_columns, FORM_REACH)
+    return Timeline.of_matches(history, probe=probe).nearby(form_columns, FORM_REACH)
 
 
 def with_form(history: DataFrame) -> DataFrame:
     """Add the form columns, the per-match flags and rate, and the baseline ``expected_points``."""
-    return _with_match_figures(form_timeline(history).rows)
+    return with_match_figures(form_timeline(history).rows)
 
 
 def latest_form(history: DataFrame) -> DataFrame:
@@ -76,10 +76,11 @@ def latest_form(history: DataFrame) -> DataFrame:
     recent = top_per_group(history, ["player_id"], newest_first, FORM_REACH + 1, "_age")
     played = Window.partitionBy("player_id").orderBy(*MATCH_ORDER)
     latest = recent.withColumns(form_columns(played)).filter("_age = 1").drop("_age")
-    return _with_match_figures(latest)
+    return with_match_figures(latest)
 
 
-def _with_match_figures(form: DataFrame) -> DataFrame:
+def with_match_figures(form: DataFrame) -> DataFrame:
+    """To rows with form columns, add the per-match flags and rate, and ``expected_points``."""
     return form.withColumns(
         {
             "start_flag": flag(started()),

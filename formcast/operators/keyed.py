@@ -46,6 +46,15 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(rows, keys.distinct(), keys.columns, "left_anti")
 
 
+def of_players(rows: DataFrame, players: DataFrame) -> DataFrame:
+    """The rows whose ``player_id`` occurs in ``players``, spread evenly over the tasks.
+
+    A later step by player would otherwise rely on the join's partitions. Spark could then not
+    split a hot one, and that step would get all rows of its player in one task.
+    """
+    return with_keys(rows, players.select("player_id")).hint("rebalance")
+
+
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row that comes last by ``order`` for each key. Each task sends on one row per key."""
     return top_per_group(rows, key, [F.desc(name) for name in order], 1, "_place").drop("_place")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formcast.operators.documents import match_entries
-from formcast.operators.keyed import last_per_key, lookup, with_keys, without_keys
+from formcast.operators.keyed import last_per_key, lookup, of_players, without_keys
 from formcast.schemas import (
     HISTORY_COLUMNS,
     MATCH_KEY,
@@ -97,7 +97,7 @@ def changed_matches(merged: DataFrame, history: DataFrame) -> DataFrame:
     New ones take name, position and team from their player's last row in the history, if any.
     """
     inserted = merged.filter(has_action(INSERTED)).drop(*PLAYER_DETAILS)
-    earlier = with_keys(history, inserted.select("player_id"))
+    earlier = of_players(history, inserted)
     details = last_per_key(earlier, ["player_id"], MATCH_ORDER).select("player_id", *PLAYER_DETAILS)
     changed = merged.filter(has_action(UPDATED)).unionByName(lookup(inserted, details, "player_id"))
     return changed.select(*HISTORY_COLUMNS)

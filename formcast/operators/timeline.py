@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from formcast.operators.keyed import configured_slice_rows, crowded_keys, lookup
+from formcast.operators.keyed import configured_slice_rows, crowded_keys, lookup, with_keys
 from formcast.operators.ranking import with_position
 from formcast.schemas import MATCH_ORDER
 from formcast.sources.workspace import checkpoint
@@ -23,7 +23,12 @@ Combine = Callable[[Column | str], Column]
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows ordered within each entity. Methods add columns; ``rows`` gives the result."""
+    """Rows ordered within each entity. Methods add columns; ``rows`` gives the result.
+
+    ``oversized`` has the rows of the ``n_oversized`` entities with more than ``slice_rows`` rows,
+    if there are any. They are sorted over many tasks, and know their ``_position`` in that order
+    and the ``_range`` of it that they lie in.
+    """
 
     ordinary: DataFrame
     oversized: DataFrame | None
@@ -78,6 +83,15 @@ class Timeline:
             return self.ordinary
         return self.ordinary.unionByName(self.oversized.drop("_position", "_range"))
 
+    def joined(self, table: DataFrame) -> Timeline:
+        """Add the columns of a table of numbers that has at most one row per entity."""
+        result = replace(self, ordinary=self.ordinary.join(table, self.entity, "left"))
+        if self.oversized is None:
+            return result
+        theirs = with_keys(table, self.oversized.select(self.entity))
+        joined = lookup(self.oversized, theirs, self.entity, table_rows=self.n_oversized)
+        return replace(result, oversized=joined)
+
     def nearby(self, columns: Callable[[WindowSpec], dict[str, Column]], reach: int) -> Timeline:
         """Add window columns that look at most ``reach`` rows back or ahead.
 

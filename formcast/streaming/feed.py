@@ -83,7 +83,7 @@ def stream_player_form(
     )
 
     def store(updates: DataFrame, batch: int) -> None:
-        played = matches.of_players(matches.apply(updates, batch))
+        played = checkpoint(matches.of_players(matches.apply(updates, batch)))
         counts = played.groupBy("player_id").agg(F.count("*").alias("n_matches"))
         form.upsert(latest_form(played).join(counts, "player_id"), batch)
 
@@ -145,7 +145,8 @@ def stream_gameweek_leaders(
     members = with_league(players.selectExpr("id AS player_id", "team AS team_id"), teams)
 
     def store(updates: DataFrame, batch: int) -> None:
-        changes = matches.apply(updates.join(members.drop("team_id"), "player_id"), batch)
+        in_leagues = updates.join(members.drop("team_id"), "player_id").hint("rebalance")
+        changes = matches.apply(in_leagues, batch)
         touched = changes.select(board).distinct()
         scores = (
             matches.table.read(only=touched)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formcast.operators.keyed import of_players
 from formcast.operators.merges import current_updates
 from formcast.schemas import MATCH_KEY, UPDATE_ORDER, ddl
 from formcast.sources.workspace import checkpoint
@@ -47,4 +48,4 @@ class CurrentMatches:
 
     def of_players(self, changes: DataFrame) -> DataFrame:
         """All current matches of the players who occur in ``changes``."""
-        return self.table.read(only=changes.select("player_id"))
+        return of_players(self.table.read(), changes)

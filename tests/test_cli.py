@@ -46,6 +46,12 @@ def test_a_missing_table_ends_with_a_message(spark, tmp_path, capsys):
     assert "has no table match_history" in capsys.readouterr().err
 
 
+def test_impossible_settings_end_with_a_message(capsys):
+    with pytest.raises(SystemExit, match="2"):
+        main(["train_points_model", "in", "--depth", "0"])
+    assert "depth must be" in capsys.readouterr().err
+
+
 def test_shuffles_grow_with_the_data_folder(spark, tmp_path):
     (tmp_path / "table").mkdir()
     (tmp_path / "table" / "part").write_bytes(bytes(1_000))

@@ -4,8 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from formcast.operators.calendar import MAX_GAMEWEEKS, calendar_of
+from formcast.operators.features import build_features
 from formcast.operators.form import with_form, with_weighted_form
-from formcast.operators.keyed import BROADCAST_ROWS_SETTING, SLICE_ROWS_SETTING, lookup
+from formcast.operators.keyed import (
+    BROADCAST_ROWS_SETTING,
+    SLICE_ROWS_SETTING,
+    last_per_key,
+    lookup,
+    of_players,
+)
 from tests.support import assert_matches_sql, configured, frame, match, plan_of, rows_of
 
 NOTHING_FITS = {
@@ -14,6 +21,12 @@ NOTHING_FITS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
+SMALL_PARTITIONS = {
+    "spark.sql.shuffle.partitions": "30",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+}
 
 
 @pytest.mark.parametrize(
@@ -48,6 +61,16 @@ def test_no_task_gets_all_rows_of_an_oversized_player(spark):
     assert sum(sizes) == 12_000 and max(sizes) < 4_000
 
 
+def test_joining_prices_does_not_gather_an_oversized_player_again(spark):
+    history = frame(spark, "match_history", [match(1, n, n % 38) for n in range(12_000)])
+    players = frame(spark, "players", [{"id": 1, "now_cost": 50}])
+    settings = {**NOTHING_FITS, SLICE_ROWS_SETTING: "200", BROADCAST_ROWS_SETTING: "1"}
+    with configured(spark, {**settings, "spark.sql.shuffle.partitions": "8"}):
+        features = build_features(history, players).withColumn("task", F.spark_partition_id())
+        sizes = features.toPandas().groupby("task").premium_tag.sum()
+    assert sum(sizes) == 12_000 and max(sizes) < 4_000
+
+
 def test_weights_fade_over_a_past_too_long_for_powers_of_two(spark):
     points = [None if 300 <= n < 1_600 or n % 7 == 0 else n % 11 - 2 for n in range(3_000)]
     history = frame(
@@ -66,16 +89,17 @@ def test_weights_fade_over_a_past_too_long_for_powers_of_two(spark):
 
 def test_a_lookup_in_a_large_aggregate_splits_the_hot_key(spark):
     facts = spark.range(0, 60_000, 1, 12).selectExpr("IF(id % 3 = 0, 0, id % 900) AS key", "id")
-    small_partitions = {
-        "spark.sql.shuffle.partitions": "30",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
-    }
-    with configured(spark, {**NOTHING_FITS, **small_partitions}):
+    with configured(spark, {**NOTHING_FITS, **SMALL_PARTITIONS}):
         assert "skew=true" in plan_of(lookup(facts, facts.groupBy("key").count(), "key"))
 
 
+def test_a_step_by_player_does_not_keep_the_join_before_it_from_being_split(spark):
+    rows = spark.range(0, 60_000, 1, 12).selectExpr("IF(id % 3 = 0, 0, id % 900) player_id", "id")
+    with configured(spark, {**NOTHING_FITS, **SMALL_PARTITIONS}):
+        plan = plan_of(last_per_key(of_players(rows, rows), ["player_id"], ["id"]))
+    assert "skew=true" in plan and "1, Partial" in plan
+
+
 def test_a_counted_table_is_broadcast_only_up_to_the_limit(spark):
     rows = spark.range(10)
     with configured(spark, {**NOTHING_FITS, BROADCAST_ROWS_SETTING: "10"}):
