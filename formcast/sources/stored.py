@@ -45,6 +45,10 @@ class StoredTable:
         self.compact_every = compact_every
         self._no_rows = spark.range(0).selectExpr(f"inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>))")
 
+    def exists(self) -> bool:
+        """Whether anything has been stored."""
+        return bool(self._live_versions())
+
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or those from before a version.
 
@@ -70,7 +74,7 @@ class StoredTable:
 
     def read_or_start(self, first_rows: Callable[[], DataFrame]) -> DataFrame:
         """The current rows. If nothing is stored yet, what ``first_rows`` gives is stored first."""
-        if not self._live_versions():
+        if not self.exists():
             self.replace(first_rows())
         return self.read()
 
