@@ -15,6 +15,8 @@ _APPLICATION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job generates more classes than the default of 100, which are costly to compile again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 # Used unless the cluster or the caller has chosen otherwise.
 _SQL_DEFAULTS = {
