@@ -1,6 +1,7 @@
 """A player's recent form. Windows count matches, not gameweeks, and include the current one."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -37,23 +38,32 @@ def last_rows(window: WindowSpec, count: int) -> WindowSpec:
     return window.rowsBetween(1 - count, Window.currentRow)
 
 
+def _rolling() -> dict[str, tuple[Callable[[Column], Column], Column, int]]:
+    """Each rolling column: its aggregate, of which value, and over how many matches."""
+    points, minutes, goals, assists = map(F.col, FORM_MEASURES)
+    return {
+        "form_last3": (F.avg, points, 3),
+        "form_last5": (F.avg, points, 5),
+        "minutes_last5": (F.avg, minutes, 5),
+        "starts_last5": (F.sum, flag(started()), 5),
+        "goals_last3": (F.sum, goals, 3),
+        "goals_last5": (F.sum, goals, 5),
+        "assists_last3": (F.sum, assists, 3),
+        "assists_last5": (F.sum, assists, 5),
+    }
+
+
 def form_columns(window: WindowSpec) -> dict[str, Column]:
-    """Previous points, rolling means and sums, the next match's points and ``is_latest``."""
-    last3, last5 = last_rows(window, 3), last_rows(window, 5)
-    points, goals, assists = F.avg("total_points"), F.sum("goals_scored"), F.sum("assists")
+    """Previous points, rolling means and sums, and the next match's points and gameweek."""
+    rolling = {
+        name: aggregate(value).over(last_rows(window, count))
+        for name, (aggregate, value, count) in _rolling().items()
+    }
     return {
         "last_points": F.lag("total_points").over(window),
-        "form_last3": points.over(last3),
-        "form_last5": points.over(last5),
-        "minutes_last5": F.avg("minutes").over(last5),
-        "starts_last5": F.sum(flag(started())).over(last5),
-        "goals_last3": goals.over(last3),
-        "goals_last5": goals.over(last5),
-        "assists_last3": assists.over(last3),
-        "assists_last5": assists.over(last5),
+        **rolling,
         TARGET: F.lead("total_points").over(window),
         "next_gameweek": F.lead("gameweek").over(window),
-        "is_latest": F.lead(F.lit(False), 1, True).over(window),
     }
 
 
@@ -68,15 +78,17 @@ def with_form(history: DataFrame) -> DataFrame:
 
 
 def latest_form(history: DataFrame) -> DataFrame:
-    """Each player's last row, however old, with the columns of ``with_form``.
+    """Each player's last row, however old, with its form, flags and ``expected_points``.
 
     Its form depends on five matches at most, so each task sends on only that many per player.
     """
     newest_first = [F.desc(name) for name in MATCH_ORDER]
     recent = top_per_group(history, ["player_id"], newest_first, FORM_REACH + 1, "_age")
-    played = Window.partitionBy("player_id").orderBy(*MATCH_ORDER)
-    latest = recent.withColumns(form_columns(played)).filter("_age = 1").drop("_age")
-    return with_match_figures(latest)
+    age, player = F.col("_age"), Window.partitionBy("player_id")
+    form = {"last_points": F.max(F.when(age == 2, F.col("total_points"))).over(player)}
+    for name, (aggregate, value, count) in _rolling().items():
+        form[name] = aggregate(F.when(age <= count, value)).over(player)
+    return with_match_figures(recent.withColumns(form).filter(age == 1).drop("_age"))
 
 
 def with_match_figures(form: DataFrame) -> DataFrame:

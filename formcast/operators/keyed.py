@@ -30,8 +30,7 @@ def lookup(
     them if both sides come straight from a shuffle, which an aggregate on the join key would
     not; rebalancing the table sees to that.
     """
-    limit = int(facts.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))
-    is_small = table_rows is not None and table_rows <= limit
+    is_small = table_rows is not None and table_rows <= _broadcast_rows(facts.sparkSession)
     keys = [on] if isinstance(on, str) else list(on)
     return facts.join(table.hint("broadcast" if is_small else "rebalance"), keys, how)
 
@@ -46,6 +45,18 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(rows, keys.distinct(), keys.columns, "left_anti")
 
 
+def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``with_keys`` if the keys are few enough to broadcast, and otherwise all of ``rows``.
+
+    Ahead of a join that would ignore the other rows anyway, this spares shuffling a large table
+    for the sake of a small change.
+    """
+    count = keys.count()
+    if count > _broadcast_rows(rows.sparkSession):
+        return rows
+    return lookup(rows, keys, keys.columns, "left_semi", count)
+
+
 def of_players(rows: DataFrame, players: DataFrame) -> DataFrame:
     """The rows whose ``player_id`` occurs in ``players``, spread evenly over the tasks.
 
@@ -88,3 +99,7 @@ def spread_groups(rows: DataFrame, key: str) -> GroupedData:
         2 * spark.sparkContext.defaultParallelism,
     )
     return rows.repartition(tasks, key).groupBy(key)
+
+
+def _broadcast_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS)))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formcast.operators.documents import match_entries
-from formcast.operators.keyed import last_per_key, lookup, of_players, without_keys
+from formcast.operators.keyed import last_per_key, lookup, without_keys
 from formcast.schemas import (
     HISTORY_COLUMNS,
     MATCH_KEY,
@@ -32,7 +32,7 @@ def merge(
     incoming: DataFrame,
     key: Sequence[str],
     values: Sequence[str],
-    if_absent: str = UNCHANGED,
+    if_absent: Column | str = UNCHANGED,
 ) -> DataFrame:
     """One row per key of either side, with the values after the merge and a ``merge_action``.
 
@@ -61,10 +61,16 @@ def merge_players(players: DataFrame, listed: DataFrame) -> DataFrame:
     return merge(players, incoming, ["id"], PLAYER_VALUES, if_absent="unlisted")
 
 
-def merge_summaries(refetched: DataFrame, summaries: DataFrame) -> DataFrame:
-    """Let one summary per player replace their matches. ``refetched`` has just these players."""
-    incoming = match_entries(summaries).select(*MATCH_KEY, *MATCH_VALUES)
-    return merge(refetched, incoming, MATCH_KEY, MATCH_VALUES, if_absent=DELETED)
+def merge_crawl(history: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Let one summary per player replace their matches. ``summaries`` is read twice."""
+    refetched = summaries.select("player_id", F.lit(True).alias("_refetched"))
+    return merge(
+        lookup(history, refetched, "player_id"),
+        match_entries(summaries).select(*MATCH_KEY, *MATCH_VALUES),
+        MATCH_KEY,
+        MATCH_VALUES,
+        if_absent=F.when(F.col("_refetched"), DELETED).otherwise(UNCHANGED),
+    ).drop("_refetched")
 
 
 def current_updates(feed: DataFrame) -> DataFrame:
@@ -78,12 +84,6 @@ def merge_updates(history: DataFrame, updates: DataFrame) -> DataFrame:
     return merge(history, incoming, MATCH_KEY, MATCH_VALUES)
 
 
-def with_untouched(merged: DataFrame, stored: DataFrame, touched: DataFrame) -> DataFrame:
-    """Complete a merge of the ``touched`` keys with all other stored rows, as unchanged."""
-    others = without_keys(stored, touched).withColumn("merge_action", F.lit(UNCHANGED))
-    return merged.unionByName(others, allowMissingColumns=True)
-
-
 def with_updates(history: DataFrame, updates: DataFrame) -> DataFrame:
     """Just the key and values of every match, once one update per match is applied."""
     columns = [*MATCH_KEY, *MATCH_VALUES]
@@ -91,16 +91,14 @@ def with_updates(history: DataFrame, updates: DataFrame) -> DataFrame:
     return kept.unionByName(updates.select(columns))
 
 
-def changed_matches(merged: DataFrame, history: DataFrame) -> DataFrame:
-    """The updated and inserted rows of a merge, in the history's shape.
+def as_history(merged: DataFrame, history: DataFrame) -> DataFrame:
+    """The merged rows that are not deleted, in the history's shape.
 
-    New ones take name, position and team from their player's last row in the history, if any.
+    New ones take name, position and team from their player's last row in ``history``, if any.
     """
-    inserted = merged.filter(has_action(INSERTED)).drop(*PLAYER_DETAILS)
-    earlier = of_players(history, inserted)
-    details = last_per_key(earlier, ["player_id"], MATCH_ORDER).select("player_id", *PLAYER_DETAILS)
-    changed = merged.filter(has_action(UPDATED)).unionByName(lookup(inserted, details, "player_id"))
-    return changed.select(*HISTORY_COLUMNS)
+    details = last_per_key(history, ["player_id"], MATCH_ORDER).select("player_id", *PLAYER_DETAILS)
+    new = lookup(merged.filter(has_action(INSERTED)).drop(*PLAYER_DETAILS), details, "player_id")
+    return merged.filter(has_action(UPDATED, UNCHANGED)).unionByName(new).select(*HISTORY_COLUMNS)
 
 
 def changed_rows(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:

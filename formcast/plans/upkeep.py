@@ -1,18 +1,19 @@
 """Keeping stored tables current without rebuilding them.
 
 Each job maintains a ``StoredTable`` in its output folder. The first run starts it from the input
-table, which is never changed; later runs continue from the stored copy. A run merges only the
-rows that the new information touches, and writes only those that change, so repeating it changes
-nothing. A run that stops leaves the table as it was.
+table, which is never changed; later runs continue from the stored copy. A run writes only the
+rows that change, so repeating it changes nothing. A run that stops leaves the table as it was.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from formcast import schemas
 from formcast.operators import merges
 from formcast.operators.documents import latest_responses, listed_players
 from formcast.operators.form import TARGET, form_timeline
-from formcast.operators.keyed import with_keys
+from formcast.operators.keyed import narrowed_to, with_keys
 from formcast.operators.merges import DELETED, INSERTED, UPDATED, has_action
 from formcast.schemas import MATCH_KEY
 from formcast.sources.folders import child
@@ -50,14 +51,9 @@ def merge_crawl_into_history(
     keep theirs. ``merge_action`` is ``inserted``, ``updated``, ``unchanged`` or ``deleted``. A
     deleted match is reported with its old values, and leaves the stored table.
     """
-    table = stored_history(spark, output_folder(spark, output_dir))
-    history = table.read_or_start(lambda: read_history(spark, data_dir))
-    summaries = checkpoint(latest_responses(read_usable(spark, data_dir, SUMMARIES), "player_id"))
-    refetched = summaries.select("player_id")
-    merged = checkpoint(merges.merge_summaries(with_keys(history, refetched), summaries))
-    table.upsert(merges.changed_matches(merged, history), clear=merged.filter(has_action(DELETED)))
-    report = merges.with_untouched(merged, history, refetched)
-    return report.select(*MATCH_KEY, "merge_action", *schemas.MATCH_VALUES)
+    summaries = latest_responses(read_usable(spark, data_dir, SUMMARIES), "player_id")
+    merged = _merge_into_history(checkpoint(summaries), merges.merge_crawl, data_dir, output_dir)
+    return merged.select(*MATCH_KEY, "merge_action", *schemas.MATCH_VALUES)
 
 
 def merge_feed_into_history(
@@ -69,14 +65,9 @@ def merge_feed_into_history(
     ``update_id``. ``merge_action`` is ``inserted``, ``updated`` or ``unchanged``. The history
     doesn't remember update times, so the feed must hold all updates so far of the matches it names.
     """
-    table = stored_history(spark, output_folder(spark, output_dir))
-    history = table.read_or_start(lambda: read_history(spark, data_dir))
-    updates = checkpoint(merges.current_updates(read_table(spark, data_dir, "match_feed")))
-    updated = updates.select(*MATCH_KEY)
-    merged = checkpoint(merges.merge_updates(with_keys(history, updated), updates))
-    table.upsert(merges.changed_matches(merged, history))
-    report = merges.with_untouched(merged, history, updated)
-    return report.select(*MATCH_KEY, "merge_action", "update_id", *schemas.MATCH_VALUES)
+    updates = merges.current_updates(read_table(spark, data_dir, "match_feed"))
+    merged = _merge_into_history(updates, merges.merge_updates, data_dir, output_dir)
+    return merged.select(*MATCH_KEY, "merge_action", "update_id", *schemas.MATCH_VALUES)
 
 
 def upsert_players(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -86,10 +77,10 @@ def upsert_players(spark: SparkSession, data_dir: str, output_dir: str | None =
     ``updated``, ``unchanged``, or ``unlisted`` for a stored player who is kept as they were.
     """
     table = stored_players(spark, output_folder(spark, output_dir))
-    players = table.read_or_start(lambda: read_table(spark, data_dir, "players"))
+    players = table.read() if table.exists() else read_table(spark, data_dir, "players")
     listed = listed_players(read_usable(spark, data_dir, BOOTSTRAPS))
     merged = checkpoint(merges.merge_players(players, listed))
-    table.upsert(merged.filter(has_action(INSERTED, UPDATED)))
+    table.upsert(merged.filter(has_action(INSERTED, UPDATED)) if table.exists() else merged)
     return merged.select("id", "merge_action", *schemas.PLAYER_VALUES)
 
 
@@ -104,11 +95,37 @@ def refresh_rolling_form(
     """
     table = stored_form(spark, output_folder(spark, output_dir))
     history, feed = read_tables(spark, data_dir, HISTORY, "match_feed")
-    stored = table.read_or_start(lambda: form_timeline(history).rows)
-    updates = checkpoint(merges.current_updates(feed))
+    if not table.exists():
+        table.replace(form_timeline(history).rows)
+    stored, updates = table.read(), checkpoint(merges.current_updates(feed))
     players = updates.select("player_id")
     matches = merges.with_updates(with_keys(history, players), updates)
     form = form_timeline(matches).rows.select(stored.columns)
-    changed = checkpoint(merges.changed_rows(with_keys(stored, players), form, MATCH_KEY))
+    changed = checkpoint(merges.changed_rows(narrowed_to(stored, players), form, MATCH_KEY))
     table.upsert(changed)
     return changed
+
+
+def _merge_into_history(
+    incoming: DataFrame,
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+    data_dir: str,
+    output_dir: str | None,
+) -> DataFrame:
+    """Store what ``merge`` makes of the history and ``incoming``, and return all of its rows.
+
+    The first run has to write the whole history. Later ones need only the incoming players, and
+    the rest of their result is not computed unless it is used.
+    """
+    spark = incoming.sparkSession
+    table = stored_history(spark, output_folder(spark, output_dir))
+    if not table.exists():
+        history = read_history(spark, data_dir)
+        merged = checkpoint(merge(history, incoming))
+        table.replace(merges.as_history(merged, history))
+        return merged
+    history = table.read()
+    touched = narrowed_to(history, incoming.select("player_id"))
+    changes = checkpoint(merge(touched, incoming).filter(has_action(INSERTED, UPDATED, DELETED)))
+    table.upsert(merges.as_history(changes, touched), clear=changes.filter(has_action(DELETED)))
+    return merge(history, incoming)

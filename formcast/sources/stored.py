@@ -2,14 +2,14 @@
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from formcast.operators.keyed import with_keys, without_keys
+from formcast.operators.keyed import without_keys
 from formcast.sources.folders import child, is_committed, names_in
 
 _WHOLE, _CHANGES = "whole", "changes"
@@ -49,11 +49,11 @@ class StoredTable:
         """Whether anything has been stored."""
         return bool(self._live_versions())
 
-    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+    def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those from before a version.
 
-        ``only`` holds values of some columns, and drops all other rows. Only the changes are
-        sorted by version, so the bulk of the table is merely scanned while they are small.
+        Only the changes are sorted by version, so while they are small the bulk of the table is
+        merely scanned.
         """
         versions = self._live_versions(before)
         if not versions:
@@ -68,16 +68,8 @@ class StoredTable:
             age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
             newest = changed.withColumn("_age", age).filter("_age = 1 AND _cleared IS NULL")
             rows = without_keys(rows, changed.select(self.key)).unionByName(newest.drop("_age"))
-        if only is not None:
-            rows = with_keys(rows, only)
         return rows.select(self._no_rows.columns)
 
-    def read_or_start(self, first_rows: Callable[[], DataFrame]) -> DataFrame:
-        """The current rows. If nothing is stored yet, what ``first_rows`` gives is stored first."""
-        if not self.exists():
-            self.replace(first_rows())
-        return self.read()
-
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
         self._write(rows.select(self._no_rows.columns), _WHOLE, self._number(version))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from formcast.functions.clock import hour_start, whole_seconds_between
 from formcast.operators.form import FORM_MEASURES, latest_form
-from formcast.operators.keyed import top_per_group
+from formcast.operators.keyed import narrowed_to, top_per_group
 from formcast.operators.picks import TOP_PLAYERS, with_league
 from formcast.operators.strength import STRENGTHS, TEAM_TOTALS, TeamStrengths, team_totals
 from formcast.schemas import MATCH_KEY, MATCH_VALUES, UPDATE_ORDER
@@ -134,7 +134,7 @@ def stream_gameweek_leaders(
     """
     job = StreamJob(spark, "gameweek_leaders", data_dir, output_dir, pace)
     board = ["league_id", "gameweek"]
-    matches = CurrentMatches(job, ["gameweek", "total_points"], league_id="BIGINT")
+    matches = CurrentMatches(job, ["gameweek", "total_points"])
     leaders = job.table(
         "leaders",
         """league_id BIGINT, gameweek INT, place INT,
@@ -145,17 +145,17 @@ def stream_gameweek_leaders(
     members = with_league(players.selectExpr("id AS player_id", "team AS team_id"), teams)
 
     def store(updates: DataFrame, batch: int) -> None:
-        in_leagues = updates.join(members.drop("team_id"), "player_id").hint("rebalance")
-        changes = matches.apply(in_leagues, batch)
-        touched = changes.select(board).distinct()
-        scores = (
-            matches.table.read(only=touched)
-            .groupBy(*board, "player_id")
+        changed = matches.apply(updates, batch).select("player_id", "gameweek").distinct()
+        touched = checkpoint(changed.join(members, "player_id").select(board).distinct())
+        weeks = (
+            narrowed_to(matches.table.read(), touched.select("gameweek").distinct())
+            .groupBy("player_id", "gameweek")
             .agg(
                 F.coalesce(F.sum("total_points"), F.lit(0)).alias("gameweek_points"),
                 F.count("*").alias("n_matches"),
             )
         )
+        scores = narrowed_to(weeks.join(members, "player_id"), touched)
         top = top_per_group(scores, board, [F.desc("gameweek_points"), "player_id"], count, "place")
         leaders.upsert(top, batch, clear=touched)
 

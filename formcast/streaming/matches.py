@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formcast.operators.keyed import of_players
+from formcast.operators.keyed import narrowed_to, of_players
 from formcast.operators.merges import current_updates
 from formcast.schemas import MATCH_KEY, UPDATE_ORDER, ddl
 from formcast.sources.workspace import checkpoint
@@ -15,15 +15,11 @@ FEED = "match_feed"
 
 
 class CurrentMatches:
-    """A stored table with the update that holds for each match.
+    """A stored table with the named ``values`` of the update that holds for each match."""
 
-    It keeps only the named ``values`` of the feed, and any ``extra`` columns, given with their
-    types, that the job adds to the updates.
-    """
-
-    def __init__(self, job: StreamJob, values: Sequence[str], **extra: str):
-        types = dict(job.read(FEED).select(*MATCH_KEY, *UPDATE_ORDER, *values).dtypes)
-        self.table = job.table("matches", ddl({**types, **extra}), *MATCH_KEY)
+    def __init__(self, job: StreamJob, values: Sequence[str]):
+        kept = job.read(FEED).select(*MATCH_KEY, *UPDATE_ORDER, *values)
+        self.table = job.table("matches", ddl(dict(kept.dtypes)), *MATCH_KEY)
 
     def apply(self, updates: DataFrame, batch: int) -> DataFrame:
         """Store a batch of updates, and return what it changes.
@@ -31,7 +27,7 @@ class CurrentMatches:
         An update that takes effect has ``sign`` 1, and the one it replaces -1. Copies and updates
         that arrive after a newer one give no row.
         """
-        stored = self.table.read(before=batch, only=updates.select(*MATCH_KEY))
+        stored = narrowed_to(self.table.read(before=batch), updates.select(*MATCH_KEY))
         values = F.struct(*[name for name in stored.columns if name not in MATCH_KEY])
         new, old = (F.struct(*[f"{side}.{c}" for c in UPDATE_ORDER]) for side in ("new", "old"))
         changes = checkpoint(

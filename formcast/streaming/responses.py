@@ -10,6 +10,7 @@ from formcast.operators.documents import (
     match_entries,
     sightings,
 )
+from formcast.operators.keyed import narrowed_to
 from formcast.operators.schedule import next_opponents_by_league
 from formcast.schemas import FETCH_ORDER
 from formcast.sources.responses import (
@@ -50,10 +51,10 @@ def stream_summary_ingest(
     fetch = F.struct(*FETCH_ORDER)
 
     def store(responses: DataFrame, batch: int) -> None:
-        earlier = fetches.read(before=batch, only=responses.select("player_id"))
-        known = earlier.select("player_id", fetch.alias("known"))
         with cached(with_verdicts(on_all_cores(responses), SUMMARIES)) as judged:
             rejected.upsert(unusable(judged).dropDuplicates(["fetch_id"]), batch)
+            earlier = narrowed_to(fetches.read(before=batch), judged.select("player_id"))
+            known = earlier.select("player_id", fetch.alias("known"))
             newer = checkpoint(
                 latest_responses(usable(judged), "player_id")
                 .join(known, "player_id", "left")

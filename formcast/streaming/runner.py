@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from formcast.schemas import TABLES
+from formcast.schemas import TABLES, ddl
 from formcast.sources.folders import child
 from formcast.sources.stored import StoredTable
 from formcast.sources.workspace import output_folder
@@ -63,8 +63,7 @@ class StreamJob:
 
     def keep(self, aggregate: DataFrame, name: str, *key: str) -> DataFrame:
         """Run a streaming aggregate into a table of its current rows, and return those."""
-        schema = ", ".join(f"{column} {kind}" for column, kind in aggregate.dtypes)
-        table = self.table(name, schema, *key)
+        table = self.table(name, ddl(dict(aggregate.dtypes)), *key)
         self.run(aggregate, table.upsert)
         return table.read()
 

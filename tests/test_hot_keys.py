@@ -45,6 +45,7 @@ SMALL_PARTITIONS = {
         "top_pick_backtest",
         "forecast_vs_actuals",
         "stream_player_form",
+        "stream_gameweek_leaders",
     ],
 )
 def test_sliced_players_get_the_same_results(spark, awkward_dir, name):

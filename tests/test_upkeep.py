@@ -2,11 +2,14 @@
 
 import pytest
 
+from formcast.operators.keyed import BROADCAST_ROWS_SETTING
 from formcast.plans import common_sql, upkeep, upkeep_sql
 from formcast.schemas import MATCH_KEY, MATCH_VALUES, PLAYER_DETAILS
+from tests.awkward import awkward_tables
 from tests.support import (
     append_rows,
     assert_same,
+    configured,
     match,
     response,
     rows_of,
@@ -26,6 +29,21 @@ def test_merging_into_the_history_twice(spark, awkward_dir, tmp_path, job):
     assert_same(table.read(), once)
 
 
+@pytest.mark.parametrize("broadcast_rows", [-1, 1_000])
+def test_merging_a_growing_feed_ends_as_merging_it_at_once(spark, tmp_path, broadcast_rows):
+    tables, output = awkward_tables(), tmp_path / "output"
+    feed = tables.pop("match_feed")
+    data_dir = write_tables(tmp_path / "data", **tables, match_feed=feed[::2])
+    upkeep.merge_feed_into_history(spark, data_dir, output)
+    append_rows(data_dir, "match_feed", feed[1::2])
+    with configured(spark, {BROADCAST_ROWS_SETTING: broadcast_rows}):
+        report = upkeep.merge_feed_into_history(spark, data_dir, output)
+    expected = run_sql(data_dir, upkeep_sql.MERGE_FEED_INTO_HISTORY)
+    columns = [*MATCH_KEY, *MATCH_VALUES]
+    for found in (report, upkeep.stored_history(spark, output).read()):
+        assert_same(found.select(columns), expected.select(columns))
+
+
 def test_a_later_crawl_shortens_and_extends_the_stored_history(spark, tmp_path):
     details = {"player_name": "Ada", "position": 3, "team_id": 4}
     history = [match(1, 0, **details), match(2, 0), match(2, 1), match(3, 0)]
