@@ -76,7 +76,8 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in the column ``name``.
 
-    Spark applies the limit in every task before the shuffle, so no group arrives whole.
+    Spark applies the limit in every task before the shuffle, so no group arrives whole. It does
+    so for a ``count`` up to ``spark.sql.optimizer.windowGroupLimitThreshold``, 1,000 by default.
     """
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn(name, place).filter(F.col(name) <= count)

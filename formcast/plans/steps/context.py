@@ -30,7 +30,7 @@ def attach_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 def premium_tag(
     spark: SparkSession, data_dir: str, threshold: float = match.PREMIUM_PRICE
 ) -> DataFrame:
-    """Each match with 1 where that price reaches the threshold."""
+    """Each match with 1 where its player's price in tenths reaches the threshold."""
     return attach_cost(spark, data_dir).withColumn("premium_tag", match.premium_tag(threshold))
 
 
@@ -52,7 +52,7 @@ def points_conceded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def defence_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those points as a share of the worst team's, so that higher means weaker."""
+    """Each team's points conceded as a share of the worst team's, so that higher means weaker."""
     return _teams(spark, data_dir).filter("n_rows_against > 0").select("team_id", "defence_index")
 
 
@@ -72,12 +72,12 @@ def upcoming_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_gameweek(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The earliest gameweek among them; null once the season is over."""
+    """The earliest gameweek with an unfinished fixture; null once the season is over."""
     return upcoming_fixtures(spark, data_dir).agg(F.min("event").alias("next_gameweek"))
 
 
 def next_gameweek_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fixtures that are still to be played in that gameweek."""
+    """The fixtures that are still to be played in the next gameweek."""
     return schedule.next_fixtures(read_table(spark, data_dir, "fixtures"))
 
 

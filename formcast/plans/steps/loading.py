@@ -41,7 +41,7 @@ def match_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each of those matches described in one line."""
+    """Each match in the players' latest summaries, described in one line."""
     latest = documents.latest_responses(read_usable(spark, data_dir, SUMMARIES), "player_id")
     lines = F.posexplode(F.transform("document.history", text.match_summary))
     return latest.select("player_id", lines).selectExpr(

@@ -32,7 +32,7 @@ def complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_vector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those rows as the model is given them: one array of features, and the label."""
+    """The complete rows as the model is given them: one array of features, and the label."""
     return complete_cases(spark, data_dir).select(
         *MATCH_KEY, feature_array().alias("features"), F.col(TARGET).cast("double").alias("label")
     )
@@ -55,7 +55,7 @@ def absolute_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def baseline_mae(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean of those errors."""
+    """One row: the baseline's mean absolute error on the next match."""
     return baseline_error(with_form(read_history(spark, data_dir)))
 
 
@@ -70,7 +70,7 @@ def rank_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_players(spark: SparkSession, data_dir: str, count: int = TOP_PLAYERS) -> DataFrame:
-    """The head of that ranking, found without sorting the rest."""
+    """The head of the ranking by the baseline, found without sorting the rest."""
     order = ranking_order(comparable(PREDICTION))
     top = prediction_columns(spark, data_dir).orderBy(order).limit(count)
     rank = F.row_number().over(Window.orderBy(order)).cast("bigint")

@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 STAGING, REPLACED = "_staging", "_replaced"
 _SUCCESS_MARKER = "_SUCCESS"
+# Write options that ask for this marker, which a cluster may have switched off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 def child(folder: str, *names: str) -> str:
@@ -25,7 +27,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_committed(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to ``folder`` has finished."""
+    """Whether a write to ``folder`` with the ``MARK_SUCCESS`` options has finished."""
     return exists(spark, child(folder, _SUCCESS_MARKER))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formcast.operators.keyed import without_keys
-from formcast.sources.folders import child, is_committed, names_in
+from formcast.sources.folders import MARK_SUCCESS, child, is_committed, names_in
 
 _WHOLE, _CHANGES = "whole", "changes"
 _VERSION_FOLDER = re.compile(rf"(\d+)-({_WHOLE}|{_CHANGES})-\w+")
@@ -101,7 +101,8 @@ class StoredTable:
         return newest + 1 if version is None else version
 
     def _write(self, rows: DataFrame, kind: str, number: int) -> None:
-        rows.write.parquet(child(self.folder, f"{number:012d}-{kind}-{uuid.uuid4().hex}"))
+        path = child(self.folder, f"{number:012d}-{kind}-{uuid.uuid4().hex}")
+        rows.write.options(**MARK_SUCCESS).parquet(path)
 
     def _live_versions(self, before: int | None = None) -> list[_Version]:
         """Committed versions, newest first, back to the newest whole one.

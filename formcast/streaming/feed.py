@@ -130,7 +130,8 @@ def stream_gameweek_leaders(
     """The top points scorers of each league and gameweek.
 
     A board that a batch touches is ranked anew from all its matches, since a correction can bring
-    back a player who had dropped off it.
+    back a player who had dropped off it. A player's league is that of their team when the job
+    starts, and players without one are left out.
     """
     job = StreamJob(spark, "gameweek_leaders", data_dir, output_dir, pace)
     board = ["league_id", "gameweek"]
@@ -142,7 +143,8 @@ def stream_gameweek_leaders(
         *board,
     )
     players, teams = read_tables(spark, data_dir, "players", "teams")
-    members = with_league(players.selectExpr("id AS player_id", "team AS team_id"), teams)
+    listed = players.selectExpr("id AS player_id", "team AS team_id")
+    members = checkpoint(with_league(listed, teams).drop("team_id"))
 
     def store(updates: DataFrame, batch: int) -> None:
         changed = matches.apply(updates, batch).select("player_id", "gameweek").distinct()

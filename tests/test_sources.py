@@ -176,6 +176,13 @@ def test_a_stored_table_ignores_replays_and_unfinished_versions(spark, tmp_path)
         table.upsert(table.read(), 0)
 
 
+def test_a_stored_table_marks_its_versions_on_a_cluster_that_would_not(spark, tmp_path):
+    table = StoredTable(spark, tmp_path, KEYED, ["key"])
+    with configured(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        table.upsert(spark.createDataFrame([(1, "kept")], KEYED))
+    assert rows_of(table.read()) == [(1, "kept")]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     assert new_folder(spark, "table").startswith(spark.conf.get(CHECKPOINT_SETTING))
 
