@@ -26,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and from the root, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a write to ``folder`` with the ``MARK_SUCCESS`` options has finished."""
     return exists(spark, child(folder, _SUCCESS_MARKER))
@@ -54,6 +60,18 @@ def discard_checkpoint(spark: SparkSession, rdd: RDD) -> None:
         file_system.delete(location, True)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator[str]:
+    """Make a new folder in ``parent``, and remove that folder when the ``with`` block ends."""
+    folder = child(parent, f"{purpose}-{uuid.uuid4().hex}")
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 @contextmanager
 def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     """Lend a staging folder, which takes the place of ``path`` if the ``with`` block succeeds.

@@ -3,14 +3,14 @@
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from formcast.sources.folders import child
+from formcast.sources.folders import child, temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -37,6 +37,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return child(shared_folder(spark), "formcast", f"{purpose}-{uuid.uuid4().hex}")
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """A new folder in the shared one that lasts as long as a ``with`` block."""
+    return temporary_folder(spark, child(shared_folder(spark), "formcast"), purpose)
+
+
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """Where a job writes: the folder it was given, or else a new one."""
     return str(output_dir) if output_dir else new_folder(spark, "output")
