@@ -26,12 +26,16 @@ _FURNITURE_ROLES = frozenset(
     """alert alertdialog banner complementary contentinfo dialog menu menubar navigation
     search""".split()
 )
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent
-    cookie cookies copyright footer header masthead menu modal nav navbar navigation newsletter
-    notice pagination popup promo related replies reply share sharing sidebar social sponsor
-    sponsored subscribe widget""".split()
+_ADVERT_WORDS = frozenset("ad ads advert advertisement adverts promo sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS.union(
+    """banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright footer header
+    masthead menu modal nav navbar navigation newsletter notice pagination popup related replies
+    reply share sharing sidebar social subscribe widget""".split()
 )
+# Elements and words by which a page marks its content. A header there is the article's own.
+_CONTENT_WORDS = frozenset("article content entry main post story".split())
+# Class names that tell what an element has or is about, and not what it is.
+_DESCRIPTION = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 # A start tag ends the open elements of the first kind, unless one of the second kind is nearer.
 _IMPLIED_ENDS = {
     "li": (("li",), ("ul", "ol", "menu")),
@@ -99,14 +103,15 @@ class _Builder(HTMLParser):
         if tag in _IMPLIED_ENDS:
             self._end_nearest(*_IMPLIED_ENDS[tag])
         outer, given = self._stack[-1], {name: value or "" for name, value in attrs}
-        is_furniture = _is_furniture(tag, given)
-        is_unshown = outer.is_unshown or tag in _UNSHOWN or _is_hidden(given)
+        marks = self._furniture_marks(tag, given)
+        is_advert = tag not in _BLOCKS and not marks.isdisjoint(_ADVERT_WORDS)
+        is_unshown = outer.is_unshown or tag in _UNSHOWN or _is_hidden(given) or is_advert
         is_link = tag == "a" and "href" in given
         block = outer.block
         # A custom element is taken for a block only if it is marked as furniture.
-        if not is_unshown and (tag in _BLOCKS or (is_furniture and "-" in tag)):
+        if not is_unshown and (tag in _BLOCKS or (marks and "-" in tag)):
             self.end_text()
-            self.nodes.append(Node(tag, block, given.get("class", ""), is_furniture))
+            self.nodes.append(Node(tag, block, given.get("class", ""), bool(marks)))
             block = len(self.nodes) - 1
         self._links += is_link and not is_unshown
         self._depths[tag].append(len(self._stack))
@@ -143,6 +148,17 @@ class _Builder(HTMLParser):
             self.nodes[self._stack[-1].block].links += self._links
         self._pieces, self._link_chars, self._links = [], 0, 0
 
+    def _furniture_marks(self, tag, given):
+        marks, words = _FURNITURE_TAGS & {tag}, set()
+        if given:
+            # The id of a heading is made of its own words, so it says nothing about its role.
+            names = f"{given.get('class', '')} {'' if tag in HEADINGS else given.get('id', '')}"
+            words = set(map(str.lower, _NAME_WORD.findall(_DESCRIPTION.sub("", names))))
+            marks |= _FURNITURE_WORDS & words | _FURNITURE_ROLES & {given.get("role", "").lower()}
+        if "header" in marks and (words & _CONTENT_WORDS or self._nearest(_CONTENT_WORDS)):
+            return marks - {"header"}
+        return marks
+
     def _nearest(self, tags):
         return max((self._depths[tag][-1] for tag in tags if self._depths.get(tag)), default=0)
 
@@ -156,13 +172,5 @@ class _Builder(HTMLParser):
             self._depths[self._stack.pop().tag].pop()
 
 
-def _is_furniture(tag: str, given: dict[str, str]) -> bool:
-    if tag in _FURNITURE_TAGS or given.get("role", "").lower() in _FURNITURE_ROLES:
-        return True
-    # The id of a heading is made of its own words, so it says nothing about its role.
-    names = given.get("class", "") + " " + ("" if tag in HEADINGS else given.get("id", ""))
-    return not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(names)))
-
-
 def _is_hidden(given: dict[str, str]) -> bool:
     return "hidden" in given or ("style" in given and bool(_HIDING_STYLE.search(given["style"])))

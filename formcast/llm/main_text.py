@@ -97,16 +97,20 @@ class _Page:
     def _furniture(self) -> list[bool]:
         """Which nodes lie in furniture.
 
-        Some pages wrap everything in a form, or in a class such as ``with-sidebar``. A mark is
-        ignored on what holds the ``main`` element, or a headline and most of the text.
+        Some pages wrap everything in a form, or in a class such as ``sidebar-layout``. A mark is
+        ignored on what holds the ``main`` element, or a headline and most of the text. An article
+        within one that has the headline is a reply to it.
         """
         mains = self._totals([node.tag == "main" for node in self.nodes])
         headlines = self._totals([node.tag == "h1" for node in self.nodes])
-        flags = [False]
+        flags, in_story = [False], [False]
         for at, node in enumerate(self.nodes[1:], 1):
+            is_article = node.tag == "article"
+            in_story.append(in_story[node.parent] or (is_article and headlines[at] > 0))
+            is_marked = node.is_furniture or (is_article and in_story[at] and not headlines[at])
             may_wrap = node.tag not in ("aside", "footer", "header", "nav")
             has_most = may_wrap and headlines[at] and 2 * self.chars[at] > self.chars[0]
-            flags.append(flags[node.parent] or (node.is_furniture and not (mains[at] or has_most)))
+            flags.append(flags[node.parent] or (is_marked and not (mains[at] or has_most)))
         return flags
 
     def _whole_region(self, densest: int) -> int:
