@@ -91,18 +91,25 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a stored table, which is counted and broadcast if it is small.
 
-    Otherwise both sides are shuffled. Where a key can be hot in ``rows``, name a column that varies
-    within it as ``spread``: the key is then dealt over all partitions, and its rows of ``table``
-    follow it. ``extra_bytes`` is what an average row of ``table`` holds in strings and arrays.
+    Otherwise both sides are shuffled. Where a key can be hot in ``rows``, give ``spread`` for a
+    ``salted_join``. ``extra_bytes`` is what an average row of ``table`` has in strings and arrays.
     """
     spark, keys = rows.sparkSession, [on] if isinstance(on, str) else list(on)
     row_bytes = _ROW_OVERHEAD_BYTES + 8 * len(table.columns) + extra_bytes
     if (table.count() if table_rows is None else table_rows) * row_bytes <= broadcast_bytes(spark):
         return rows.join(F.broadcast(table), keys, how)
-    if spread is None:
-        return rows.join(table, keys, how)
-    salt = spare_name(rows, "salt")
-    salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread), F.lit(partition_count(spark))))
+    return salted_join(rows, table, keys, spread, how) if spread else rows.join(table, keys, how)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], spread: str, how: str = "inner"
+) -> DataFrame:
+    """A join that deals each key of ``rows`` over all partitions by the column ``spread``.
+
+    A row of ``table`` goes only to the partitions that its key reaches. ``rows`` is read twice.
+    """
+    salt, n_salts = spare_name(rows, "salt"), partition_count(rows.sparkSession)
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread), F.lit(n_salts)))
     dealt = salted.select(*keys, salt).distinct().join(table, keys)
     return salted.join(dealt, [*keys, salt], how).drop(salt)
 
