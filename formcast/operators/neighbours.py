@@ -1,23 +1,27 @@
 """Each player's nearest neighbours by season profile, without comparing all pairs.
 
-Players are first sorted along a Z-order curve, which keeps most near points near. Those next to
-a player on the curve give a radius within which their true neighbours must lie. Each player then
-searches that radius on a grid whose cells are about as wide as the radius.
+Players are first sorted along Z-order curves, which keep most near points near. A curve jumps at
+the borders of its cells, so there are several, shifted against each other. Those next to a player
+on any curve give a radius within which their true neighbours must lie.
 
-The work grows in line with the players however they cluster. Players in a crowded region get a
-small radius and so a fine grid, which leaves only a few to search any one cell.
+Short runs along one curve are then enclosed in boxes, runs of boxes in larger boxes, and so on.
+Each player descends through the boxes that their radius reaches. Every box holds the same few
+others however the players cluster, and every player is filed in just one.
 """
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from formcast.operators.keyed import top_per_group
+from formcast.operators.keyed import lookup, top_per_group
 from formcast.operators.profiles import PROFILE, distance
+from formcast.operators.ranking import with_position
 from formcast.operators.timeline import Timeline
 from formcast.sources.workspace import checkpoint
 
 NEIGHBOURS = 5
-# The curve has this many bits per axis, for steps of 2 ** _FINEST_LEVEL standard deviations.
+_CURVES = 3
+_BOX_SIZE = 6
+# A curve has this many bits per axis, for steps of 2 ** _FINEST_LEVEL standard deviations.
 _BITS = 15
 _FINEST_LEVEL = -9
 # Neighbours within the diagonal of one such step are as good as equal, and end the search.
@@ -29,16 +33,20 @@ def nearest_neighbours(profiles: DataFrame, count: int = NEIGHBOURS) -> DataFram
 
     The result is exact, except that neighbours which are all ``CLOSE_ENOUGH`` are not bettered.
     """
+    found = candidate_pairs(profiles, count).filter("distance <= radius").drop("radius")
+    return top_per_group(found, ["player_id"], ["distance", "neighbour_id"], count, "neighbour_no")
+
+
+def candidate_pairs(profiles: DataFrame, count: int = NEIGHBOURS) -> DataFrame:
+    """The pairs whose ``distance`` the search measures, with the player's ``radius``."""
     scouted = checkpoint(_with_curve_neighbours(profiles.dropna(subset=["position"]), count))
     is_settled = F.col("radius") <= CLOSE_ENOUGH
-    settled = scouted.filter(is_settled).select("point.player_id", F.inline("nearest"))
-    found = _within_radius(scouted.filter(~is_settled), scouted.filter("NOT is_spare"))
-    closest = ["distance", "neighbour_id"]
-    return top_per_group(settled.unionByName(found), ["player_id"], closest, count, "neighbour_no")
+    settled = scouted.filter(is_settled).select("point.player_id", "radius", F.inline("nearest"))
+    return settled.unionByName(_in_reach(scouted.filter(~is_settled), scouted.filter("!is_spare")))
 
 
 def _with_curve_neighbours(profiles: DataFrame, count: int) -> DataFrame:
-    """Each ``point`` with the ``nearest`` of those around it on the curve, and their ``radius``."""
+    """Each ``point`` with the ``nearest`` of those around it on any curve, and their ``radius``."""
     reach = 2 * count
 
     def around(window: WindowSpec) -> dict[str, Column]:
@@ -49,50 +57,61 @@ def _with_curve_neighbours(profiles: DataFrame, count: int) -> DataFrame:
             "is_spare": profile.eqNullSafe(F.lag(profile, count + 1).over(window)),
         }
 
-    points = profiles.withColumns({"point": F.struct("player_id", *PROFILE), "code": _z_code()})
-    curve = Timeline.of_rows(points, ["code", *PROFILE, "player_id"], entity="position")
-    return curve.nearby(around, reach).rows.selectExpr(
-        "position",
-        "point",
-        "is_spare",
-        f"""slice(sort_array(transform(
-            filter(around, other -> other.player_id != point.player_id),
-            other -> ({distance("point", "other")} AS distance, other.player_id AS neighbour_id)
-        )), 1, {count}) AS nearest""",
-        "array_max(nearest.distance) AS radius",
+    shift = F.explode(F.sequence(F.lit(0), F.lit(_CURVES - 1))).alias("shift")
+    points = profiles.select("*", F.struct("player_id", *PROFILE).alias("point"), shift)
+    points = points.withColumns(
+        {"curve": F.expr(f"BIGINT(position) * {_CURVES} + shift"), "code": _z_code("shift")}
+    )
+    curves = Timeline.of_rows(points, ["code", *PROFILE, "player_id"], entity="curve")
+    on_one_curve = f"""slice(sort_array(transform(
+        filter(around, other -> other.player_id != point.player_id),
+        other -> ({distance("point", "other")} AS distance, other.player_id AS neighbour_id)
+    )), 1, {count})"""
+    on_all = F.sort_array(F.array_distinct(F.flatten(F.collect_list(F.expr(on_one_curve)))))
+    return (
+        curves.nearby(around, reach)
+        .rows.groupBy("position", "point")
+        .agg(F.slice(on_all, 1, count).alias("nearest"), F.max("is_spare").alias("is_spare"))
+        .withColumn("radius", F.array_max("nearest.distance"))
     )
 
 
-def _z_code() -> Column:
-    """The bits of the profile's grid coordinates, interleaved."""
+def _z_code(shift: str = "0") -> Column:
+    """The bits of the point's grid coordinates on one of the curves, interleaved."""
     middle = 1 << (_BITS - 1)
-    steps = [
-        f"greatest(0, least({2 * middle - 1}, floor({name} * {2**-_FINEST_LEVEL}) + {middle}))"
-        for name in PROFILE
-    ]
+    moved = (f"floor((point.{n} + {shift} / {_CURVES}) * {2**-_FINEST_LEVEL})" for n in PROFILE)
+    steps = [f"greatest(0, least({2 * middle - 1}, {step} + {middle}))" for step in moved]
     # Reading binary digits as hexadecimal ones spreads the bits four apart.
     spread = [f"BIGINT(conv(bin({step}), 16, 10))" for step in steps]
     return F.expr(" + ".join(f"shiftleft({bits}, {axis})" for axis, bits in enumerate(spread)))
 
 
-def _within_radius(seekers: DataFrame, points: DataFrame) -> DataFrame:
-    """All other points within each seeker's radius, with their distance."""
-    seekers = seekers.selectExpr(
-        "position", "point AS seeker", "radius", "pow(2, ceil(log2(radius))) AS width"
+def _in_reach(seekers: DataFrame, points: DataFrame) -> DataFrame:
+    """Each seeker with the other points in all the smallest boxes that their radius reaches."""
+    outer_box = f"place DIV {_BOX_SIZE} AS box"
+    order = ["position", _z_code(), "point.player_id"]
+    filed = with_position(points.select("position", "point"), order, "place").selectExpr(
+        "position", "point", outer_box
     )
-    # Widths are powers of two, so there are only a few.
-    widths = seekers.agg(F.collect_set("width")).scalar()
-    filed = points.select("position", "point", F.explode(widths).alias("width"))
-    cells = [f"cell_{name}" for name in PROFILE]
-    for name, cell in zip(PROFILE, cells):
-        # The margin keeps rounding from losing a point that lies exactly on the radius.
-        low, high = (f"floor((seeker.{name} {sign} radius * 1.000001) / width)" for sign in "-+")
-        seekers = seekers.withColumn(cell, F.expr(f"explode(sequence({low}, {high}))"))
-        filed = filed.withColumn(cell, F.expr(f"floor(point.{name} / width)"))
-    # Both sides are many times the size Spark takes them for, so neither may be broadcast.
+    ends = [(end, name) for name in PROFILE for end in ("min", "max")]
+    boxes = filed.selectExpr("position", "box", *(f"point.{n} AS {end}_{n}" for end, n in ends))
+    n_points, levels = filed.count(), []
+    while _BOX_SIZE ** (len(levels) + 1) <= n_points:
+        bounds = (F.expr(f"{end}({end}_{name}) AS {end}_{name}") for end, name in ends)
+        enclosed = boxes.groupBy("position", F.col("box").alias("place")).agg(*bounds)
+        boxes = checkpoint(enclosed.selectExpr("*", outer_box))
+        levels.append(boxes)
+
+    gaps = (f"pow(greatest(min_{n} - seeker.{n}, seeker.{n} - max_{n}, 0), 2)" for n in PROFILE)
+    # The margin keeps rounding from losing a point that lies exactly on the radius.
+    is_reached = f"sqrt({' + '.join(gaps)}) <= radius * 1.000001"
+    seekers = seekers.selectExpr("position", "point AS seeker", "radius", "0L AS box")
+    for boxes in reversed(levels):
+        inner = lookup(seekers, boxes, ["position", "box"], "inner", boxes.count()).where(is_reached)
+        seekers = inner.selectExpr("position", "seeker", "radius", "place AS box")
     return (
-        seekers.join(filed.hint("merge"), ["position", "width", *cells])
+        lookup(seekers, filed, ["position", "box"], "inner", n_points)
+        .filter("seeker.player_id != point.player_id")
         .withColumn("distance", F.expr(distance("seeker", "point")))
-        .filter("distance <= radius AND seeker.player_id != point.player_id")
-        .selectExpr("seeker.player_id", "distance", "point.player_id AS neighbour_id")
+        .selectExpr("seeker.player_id", "radius", "distance", "point.player_id AS neighbour_id")
     )

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from formcast.operators.keyed import SLICE_ROWS_SETTING
-from formcast.operators.neighbours import CLOSE_ENOUGH, nearest_neighbours
+from formcast.operators.neighbours import CLOSE_ENOUGH, candidate_pairs, nearest_neighbours
 from formcast.operators.profiles import PROFILE
 from formcast.plans.players import player_archetypes, similar_players
 from formcast.plans.players_sql import UNSCALED_PROFILES
@@ -60,6 +60,15 @@ def test_neighbours_among_copies_outliers_and_lonely_positions(spark):
         assert_true_neighbours(found, profiles)
 
 
+def test_ten_times_the_players_are_each_compared_with_hardly_more(spark):
+    def pairs_per_player(count):
+        points = np.random.default_rng(0).standard_t(3, (count, 4)) * [1, 1, 0.01, 0]
+        profiles = pd.DataFrame(points, columns=VALUES).assign(position=1, player_id=range(count))
+        return candidate_pairs(spark.createDataFrame(profiles)).count() / count
+
+    assert pairs_per_player(20_000) < 1.3 * pairs_per_player(2_000) < 100
+
+
 def test_archetypes_are_a_settled_and_tight_grouping(spark, sample_dir, tmp_path):
     found = player_archetypes(spark, sample_dir, tmp_path).toPandas().set_index("player_id")
     profiles = profiles_of(sample_dir)
