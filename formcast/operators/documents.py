@@ -89,7 +89,12 @@ def assemble_history(players: DataFrame, summaries: DataFrame) -> DataFrame:
 
 
 def sightings(bootstraps: DataFrame) -> DataFrame:
-    """Each player's team, position and price once per response: from their last element in it.
+    """Each player's team, position and price once per response: from their last element in it."""
+    return sighting_lists(bootstraps).select(*FETCH_ORDER, F.inline("sightings")).drop("list_seq")
+
+
+def sighting_lists(bootstraps: DataFrame) -> DataFrame:
+    """The same as one list of ``sightings`` per response.
 
     Sorting a list by id puts the elements of a player side by side, so this needs no shuffle.
     """
@@ -105,11 +110,11 @@ def sightings(bootstraps: DataFrame) -> DataFrame:
     )
     return by_id.selectExpr(
         *FETCH_ORDER,
-        """inline(filter(entries, (entry, place) ->
+        """filter(entries, (entry, place) ->
             entry.player_id IS NOT NULL
             AND entry.player_id IS DISTINCT FROM get(entries, place + 1).player_id
-        ))""",
-    ).drop("list_seq")
+        ) AS sightings""",
+    )
 
 
 def snapshot_sizes(bootstraps: DataFrame) -> DataFrame:

@@ -9,6 +9,17 @@ from formcast.sources.workspace import checkpoint
 
 # monotonically_increasing_id keeps the partition above these bits and the row number in them.
 _ROW_BITS = 33
+# Spark gives part numbers five digits, so the names of more files than this sort out of order.
+MOST_RANGES = 100_000
+
+
+def in_order(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort ``rows`` into few enough ranges that their files, taken by name, keep the order."""
+    conf = rows.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    if max(int(initial or 0), int(conf.get("spark.sql.shuffle.partitions"))) <= MOST_RANGES:
+        return rows.orderBy(*order)
+    return rows.repartitionByRange(MOST_RANGES, *order).sortWithinPartitions(*order)
 
 
 def with_position(
@@ -20,7 +31,7 @@ def with_position(
     sizes of the ranges before it. Only those sizes, one per partition, are collected.
     ``range_name`` adds the number of the row's range.
     """
-    ordered = checkpoint(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    ordered = checkpoint(in_order(rows, order).withColumn("_id", F.monotonically_increasing_id()))
     range_no = F.shiftright("_id", _ROW_BITS).cast("int")
     sizes = dict(ordered.groupBy(range_no).count().collect())
     starts = [1]

@@ -6,12 +6,20 @@ from pyspark.sql import functions as F
 from formcast import schemas
 from formcast.functions import text
 from formcast.operators import documents
+from formcast.operators.keyed import lookup
 from formcast.operators.ranking import with_position
 from formcast.schemas import MATCH_KEY, MATCH_ORDER, MATCH_VALUES
 from formcast.sources.csv_files import csv_path, read_history_csv, write_csv
-from formcast.sources.responses import BOOTSTRAPS, SCHEDULES, SUMMARIES, ResponseLog, read_usable
+from formcast.sources.responses import (
+    BOOTSTRAPS,
+    SCHEDULES,
+    SUMMARIES,
+    ResponseLog,
+    read_usable,
+    read_usable_about,
+)
 from formcast.sources.tables import HISTORY, read_history, read_table
-from formcast.sources.workspace import output_folder
+from formcast.sources.workspace import checkpoint, output_folder
 
 
 def scan_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,9 +61,10 @@ def first_matches(
     spark: SparkSession, data_dir: str, count: int = documents.SHOWN_MATCHES
 ) -> DataFrame:
     """The first matches of the player whom each league lists first."""
-    leagues = documents.snapshot_sizes(read_usable(spark, data_dir, BOOTSTRAPS))
-    opening = match_rows(spark, data_dir).filter(F.col("match_seq") < count)
-    return leagues.join(opening, "player_id").select("league_id", *MATCH_KEY, *MATCH_VALUES)
+    leagues = checkpoint(documents.snapshot_sizes(read_usable(spark, data_dir, BOOTSTRAPS)))
+    matches = documents.current_matches(read_usable_about(leagues, data_dir, SUMMARIES))
+    opening = lookup(leagues, matches.filter(F.col("match_seq") < count), "player_id", "inner")
+    return opening.select("league_id", *MATCH_KEY, *MATCH_VALUES)
 
 
 def player_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

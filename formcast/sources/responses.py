@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from formcast import schemas
 from formcast.functions.json_text import is_well_formed, parse_strictly
+from formcast.operators.keyed import lookup
 from formcast.sources.folders import child
 from formcast.sources.tables import read_table, write_table
 from formcast.sources.workspace import cached, on_all_cores
@@ -88,6 +89,13 @@ def read_usable(spark: SparkSession, data_dir: str, log: ResponseLog) -> DataFra
     return parse_usable(on_all_cores(read_table(spark, data_dir, log.table)), log)
 
 
+def read_usable_about(subjects: DataFrame, data_dir: str, log: ResponseLog) -> DataFrame:
+    """The usable responses about the stored ``subjects``. No other response is parsed."""
+    responses, wanted = read_table(subjects.sparkSession, data_dir, log.table), [log.subject]
+    theirs = lookup(responses, subjects.select(wanted), wanted, "left_semi", subjects.count())
+    return parse_usable(theirs, log)
+
+
 def quarantine(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     """Set rejected input aside, as a table under ``quarantine`` in the output folder."""
     return write_table(rows, child(output_dir, QUARANTINE), name)
