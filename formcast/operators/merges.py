@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formcast.operators.documents import match_entries
+from formcast.operators.documents import match_entries, player_details
 from formcast.operators.keyed import last_per_key, lookup, without_keys
 from formcast.schemas import (
     HISTORY_COLUMNS,
@@ -96,11 +96,27 @@ def as_history(merged: DataFrame, history: DataFrame) -> DataFrame:
 
     New ones take name, position and team from their player's last row in ``history``, if any.
     """
-    details = last_per_key(history, ["player_id"], MATCH_ORDER).select("player_id", *PLAYER_DETAILS)
+    details = _last_details(history)
     new = lookup(merged.filter(has_action(INSERTED)).drop(*PLAYER_DETAILS), details, "player_id")
     return merged.filter(has_action(UPDATED, UNCHANGED)).unionByName(new).select(*HISTORY_COLUMNS)
 
 
+def restamped(history: DataFrame, players: DataFrame, original: DataFrame) -> DataFrame:
+    """The history rows whose name, position or team is out of date, with the current ones.
+
+    Those are the player table's, nulls included, or else those of the last row in ``original``.
+    """
+    listed = player_details(players).select("player_id", *PLAYER_DETAILS)
+    details = listed.union(without_keys(_last_details(original), listed.select("player_id")))
+    stamp = F.struct(*PLAYER_DETAILS)
+    rows = lookup(history.withColumn("_old", stamp).drop(*PLAYER_DETAILS), details, "player_id")
+    return rows.filter(stamp != F.col("_old")).select(*HISTORY_COLUMNS)
+
+
+def _last_details(history: DataFrame) -> DataFrame:
+    return last_per_key(history, ["player_id"], MATCH_ORDER).select("player_id", *PLAYER_DETAILS)
+
+
 def changed_rows(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows of a table of numbers that are new (``is_new``) or differ from before."""
     values = [name for name in after.columns if name not in key]

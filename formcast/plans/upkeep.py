@@ -3,6 +3,9 @@
 Each job maintains a ``StoredTable`` in its output folder. The first run starts it from the input
 table, which is never changed; later runs continue from the stored copy. A run writes only the
 rows that change, so repeating it changes nothing. A run that stops leaves the table as it was.
+
+Other jobs read the merged history and players from that folder like any other table. If a load
+writes one of them there anew, the next merge starts again from that.
 """
 
 from collections.abc import Callable
@@ -13,13 +16,21 @@ from formcast import schemas
 from formcast.operators import merges
 from formcast.operators.documents import latest_responses, listed_players
 from formcast.operators.form import TARGET, form_timeline
-from formcast.operators.keyed import narrowed_to, with_keys
+from formcast.operators.keyed import narrowed_to, with_keys, without_keys
 from formcast.operators.merges import DELETED, INSERTED, UPDATED, has_action
 from formcast.schemas import MATCH_KEY
 from formcast.sources.folders import child
 from formcast.sources.responses import BOOTSTRAPS, SUMMARIES, read_usable
 from formcast.sources.stored import StoredTable
-from formcast.sources.tables import HISTORY, read_history, read_table, read_tables
+from formcast.sources.tables import (
+    HISTORY,
+    MERGED,
+    current_form,
+    merged_table,
+    read_form,
+    read_table,
+    read_tables,
+)
 from formcast.sources.workspace import checkpoint, output_folder
 
 _FORM_MEANS = ("form_last3", "form_last5", "minutes_last5")
@@ -27,12 +38,12 @@ _FORM_MEANS = ("form_last3", "form_last5", "minutes_last5")
 
 def stored_history(spark: SparkSession, output_dir: str) -> StoredTable:
     """The history that crawls and the feed are merged into."""
-    return StoredTable(spark, child(output_dir, HISTORY), schemas.HISTORY, MATCH_KEY)
+    return merged_table(spark, output_dir, HISTORY)
 
 
 def stored_players(spark: SparkSession, output_dir: str) -> StoredTable:
     """The player table that player lists are merged into."""
-    return StoredTable(spark, child(output_dir, "players"), schemas.TABLES["players"], ["id"])
+    return merged_table(spark, output_dir, "players")
 
 
 def stored_form(spark: SparkSession, output_dir: str) -> StoredTable:
@@ -65,7 +76,7 @@ def merge_feed_into_history(
     ``update_id``. ``merge_action`` is ``inserted``, ``updated`` or ``unchanged``. The history
     doesn't remember update times, so the feed must hold all updates so far of the matches it names.
     """
-    updates = merges.current_updates(read_table(spark, data_dir, "match_feed"))
+    updates = checkpoint(merges.current_updates(read_table(spark, data_dir, "match_feed")))
     merged = _merge_into_history(updates, merges.merge_updates, data_dir, output_dir)
     return merged.select(*MATCH_KEY, "merge_action", "update_id", *schemas.MATCH_VALUES)
 
@@ -76,14 +87,29 @@ def upsert_players(spark: SparkSession, data_dir: str, output_dir: str | None =
     One row per player, with the values after the merge. ``merge_action`` is ``inserted``,
     ``updated``, ``unchanged``, or ``unlisted`` for a stored player who is kept as they were.
     """
-    table = stored_players(spark, output_folder(spark, output_dir))
-    players = table.read() if table.exists() else read_table(spark, data_dir, "players")
+    output_dir = output_folder(spark, output_dir)
+    table, start = stored_players(spark, output_dir), _start(spark, data_dir, output_dir, "players")
     listed = listed_players(read_usable(spark, data_dir, BOOTSTRAPS))
-    merged = checkpoint(merges.merge_players(players, listed))
-    table.upsert(merged.filter(has_action(INSERTED, UPDATED)) if table.exists() else merged)
+    merged = checkpoint(merges.merge_players(table.read() if start is None else start, listed))
+    if start is None:
+        table.upsert(merged.filter(has_action(INSERTED, UPDATED)))
+    else:
+        table.replace(merged)
     return merged.select("id", "merge_action", *schemas.PLAYER_VALUES)
 
 
+def merge_all(spark: SparkSession, data_dir: str, output_dir: str) -> None:
+    """Merge player lists, crawl and feed, and stamp the history with the players' details.
+
+    A player whom the player table lacks keeps those of their last row in the input history.
+    """
+    original = read_table(spark, data_dir, HISTORY)
+    for merge in (upsert_players, merge_crawl_into_history, merge_feed_into_history):
+        merge(spark, data_dir, output_dir)
+    table, players = stored_history(spark, output_dir), stored_players(spark, output_dir).read()
+    table.upsert(merges.restamped(table.read(), players, original))
+
+
 def refresh_rolling_form(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -91,17 +117,24 @@ def refresh_rolling_form(
 
     Those are new matches (``is_new``), corrected ones, and their neighbours whose rolling means
     or next points move with them. Form depends on a player's own matches only, so just the
-    players in the feed are recomputed. The table ends up equal to a full rebuild.
+    players in the feed are recomputed. The job remembers the updates that it has applied, so a
+    feed need hold only new ones. The table ends up equal to a full rebuild.
     """
-    table = stored_form(spark, output_folder(spark, output_dir))
+    output_dir = output_folder(spark, output_dir)
+    table = stored_form(spark, output_dir)
     history, feed = read_tables(spark, data_dir, HISTORY, "match_feed")
     if not table.exists():
         table.replace(form_timeline(history).rows)
-    stored, updates = table.read(), checkpoint(merges.current_updates(feed))
-    players = updates.select("player_id")
-    matches = merges.with_updates(with_keys(history, players), updates)
-    form = form_timeline(matches).rows.select(stored.columns)
-    changed = checkpoint(merges.changed_rows(narrowed_to(stored, players), form, MATCH_KEY))
+    players = checkpoint(feed.select("player_id").distinct())
+    folder = child(output_dir, "form_updates")
+    applied = StoredTable(spark, folder, schemas.TABLES["match_feed"], MATCH_KEY)
+    earlier = with_keys(applied.read(near=players), players)
+    updates = checkpoint(merges.current_updates(earlier.unionByName(feed)))
+    applied.upsert(without_keys(updates, earlier.select(*MATCH_KEY, *schemas.UPDATE_ORDER)))
+
+    stored = narrowed_to(table.read(near=players), players)
+    form = form_timeline(merges.with_updates(with_keys(history, players), updates)).rows
+    changed = checkpoint(merges.changed_rows(stored, form.select(stored.columns), MATCH_KEY))
     table.upsert(changed)
     return changed
 
@@ -114,18 +147,26 @@ def _merge_into_history(
 ) -> DataFrame:
     """Store what ``merge`` makes of the history and ``incoming``, and return all of its rows.
 
-    The first run has to write the whole history. Later ones need only the incoming players, and
-    the rest of their result is not computed unless it is used.
+    Only the incoming players are merged. The first run writes their changes together with the rest
+    of the history, and later ones the changes alone. The full result is computed only if used.
     """
     spark = incoming.sparkSession
-    table = stored_history(spark, output_folder(spark, output_dir))
-    if not table.exists():
-        history = read_history(spark, data_dir)
-        merged = checkpoint(merge(history, incoming))
-        table.replace(merges.as_history(merged, history))
-        return merged
-    history = table.read()
-    touched = narrowed_to(history, incoming.select("player_id"))
+    output_dir = output_folder(spark, output_dir)
+    table, start = stored_history(spark, output_dir), _start(spark, data_dir, output_dir, HISTORY)
+    history, nearby = (table.read(), table.read(near=incoming)) if start is None else (start, start)
+    touched = narrowed_to(nearby, incoming.select("player_id"))
     changes = checkpoint(merge(touched, incoming).filter(has_action(INSERTED, UPDATED, DELETED)))
-    table.upsert(merges.as_history(changes, touched), clear=changes.filter(has_action(DELETED)))
+    new_rows = merges.as_history(changes, touched)
+    if start is None:
+        table.upsert(new_rows, clear=changes.filter(has_action(DELETED)))
+    else:
+        table.replace(without_keys(history, changes.select(*MATCH_KEY)).unionByName(new_rows))
     return merge(history, incoming)
+
+
+def _start(spark: SparkSession, data_dir: str, output_dir: str, name: str) -> DataFrame | None:
+    """The rows that a merged table has to start from, or None if it can continue."""
+    form = current_form(spark, output_dir, name)
+    if form is None:
+        return read_form(spark, data_dir, name, current_form(spark, data_dir, name))
+    return None if form == MERGED else read_form(spark, output_dir, name, form)

@@ -10,6 +10,7 @@ from pyspark import RDD
 from pyspark.sql import SparkSession
 
 STAGING, REPLACED = "_staging", "_replaced"
+_PUBLISHED_MARKER = "_PUBLISHED"
 _SUCCESS_MARKER = "_SUCCESS"
 # Write options that ask for this marker, which a cluster may have switched off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -26,6 +27,22 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, and not a folder, at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
+def written_at(spark: SparkSession, path: str) -> int:
+    """When a file, or the newest file below a folder, was written, in milliseconds."""
+    file_system, location = _locate(spark, path)
+    times = (
+        entry.getModificationTime() if entry.isFile() else written_at(spark, entry.getPath())
+        for entry in file_system.listStatus(location)
+    )
+    return max(times, default=0)
+
+
 def full_path(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and from the root, so that it means the same on every machine."""
     file_system, location = _locate(spark, path)
@@ -37,6 +54,11 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return exists(spark, child(folder, _SUCCESS_MARKER))
 
 
+def is_published(spark: SparkSession, path: str) -> bool:
+    """Whether ``publishing`` has brought all of a result to ``path``."""
+    return exists(spark, child(path, _PUBLISHED_MARKER))
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names directly in ``folder``, sorted; none if it doesn't exist."""
     file_system, location = _locate(spark, folder)
@@ -76,16 +98,26 @@ def temporary_folder(spark: SparkSession, parent: str, purpose: str) -> Iterator
 def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     """Lend a staging folder, which takes the place of ``path`` if the ``with`` block succeeds.
 
-    A run that stops midway leaves the earlier result as it was. A replaced result is kept in
-    ``_replaced`` beside it, so a mistaken path destroys nothing.
+    The result that it replaces is kept in ``_replaced`` beside it, so a mistaken path destroys
+    nothing, and is put back if the new one can't be moved in. On an object store a move is a copy
+    that a killed process leaves half done, so only ``is_published`` says that a result is whole.
     """
     parent, name = posixpath.split(str(path).rstrip("/"))
     edition = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    staging = child(parent, STAGING, edition)
+    staging, replaced = child(parent, STAGING, edition), child(parent, REPLACED, edition)
     yield staging
     if exists(spark, path):
-        _move(spark, path, child(parent, REPLACED, edition))
-    _move(spark, staging, path)
+        _move(spark, path, replaced)
+    try:
+        _move(spark, staging, path)
+    except BaseException:
+        if exists(spark, path):
+            _move(spark, path, f"{staging}-unfinished")
+        if exists(spark, replaced):
+            _move(spark, replaced, path)
+        raise
+    file_system, marker = _locate(spark, child(path, _PUBLISHED_MARKER))
+    file_system.create(marker).close()
 
 
 def _locate(spark: SparkSession, path: str):

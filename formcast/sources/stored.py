@@ -6,14 +6,18 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formcast.operators.keyed import without_keys
-from formcast.sources.folders import MARK_SUCCESS, child, is_committed, names_in
+from formcast.sources.folders import MARK_SUCCESS, child, is_committed, names_in, size_in_bytes
 
-_WHOLE, _CHANGES = "whole", "changes"
-_VERSION_FOLDER = re.compile(rf"(\d+)-({_WHOLE}|{_CHANGES})-\w+")
+_WHOLE, _GATHERED, _CHANGES = "whole", "gathered", "changes"
+_VERSION_FOLDER = re.compile(rf"(\d+)-({_WHOLE}|{_GATHERED}|{_CHANGES})-\w+")
+# Stored tables depend on this number.
+_BUCKETS = 16
+# The table is rewritten once its changes have this share of its size.
+_REWRITE_SHARE = 0.25
 
 
 class _Version(NamedTuple):
@@ -28,6 +32,9 @@ class StoredTable:
     committed it. A number that was written twice counts once, so a stream that uses its batch
     number can replay a batch. Nothing is ever deleted, so a DataFrame that was read from the
     table stays valid whatever is written later.
+
+    The whole table is partitioned by a hash of the first key column and sorted by key, so a reader
+    who wants a few keys skips most folders, and most of the files in the others.
     """
 
     def __init__(
@@ -49,25 +56,26 @@ class StoredTable:
         """Whether anything has been stored."""
         return bool(self._live_versions())
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def newest_path(self) -> str | None:
+        """The folder of the last update, if anything has been stored."""
+        return next((version.path for version in self._live_versions()), None)
+
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
         """The current rows, or those from before a version.
 
-        Only the changes are sorted by version, so while they are small the bulk of the table is
-        merely scanned.
+        With ``near``, only the buckets and the range of the first key column in it are read, which
+        leaves at least the rows with those keys. Only the changes are sorted by version, so while
+        they are small the bulk of the table is merely scanned.
         """
         versions = self._live_versions(before)
         if not versions:
             return self._no_rows.limit(0)
-        reader = self.spark.read.schema(f"{self.schema}, _cleared BOOLEAN")
-        *changes, rows = (
-            reader.parquet(version.path).withColumn("_version", F.lit(version.number))
-            for version in versions
-        )
+        is_wanted = F.lit(True) if near is None else self._is_near(near)
+        *changes, rows = (self._scan(version).filter(is_wanted) for version in versions)
         if changes:
             changed = reduce(DataFrame.unionByName, changes)
-            age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
-            newest = changed.withColumn("_age", age).filter("_age = 1 AND _cleared IS NULL")
-            rows = without_keys(rows, changed.select(self.key)).unionByName(newest.drop("_age"))
+            newest = self._newest(changed).filter("_cleared IS NULL")
+            rows = without_keys(rows, changed.select(self.key)).unionByName(newest)
         return rows.select(self._no_rows.columns)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
@@ -79,7 +87,8 @@ class StoredTable:
     ) -> None:
         """Let ``rows`` replace the stored rows that have their keys, or a key in ``clear``.
 
-        Only the change is written, until enough changes have piled up to rewrite the table.
+        Only the change is written. When many have piled up they are gathered into one, and only
+        when they are large is the table rewritten.
         """
         number = self._number(version)
         earlier = len(self._live_versions(number))
@@ -92,7 +101,35 @@ class StoredTable:
             rows = rows.unionByName(markers, allowMissingColumns=True)
         self._write(rows, _CHANGES, number)
         if earlier >= self.compact_every:
+            self._compact(number)
+
+    def _compact(self, number: int) -> None:
+        versions = self._live_versions()
+        *change_sizes, whole_size = (size_in_bytes(self.spark, path) for _, path in versions)
+        if sum(change_sizes) >= _REWRITE_SHARE * whole_size:
             self._write(self.read(), _WHOLE, number)
+        else:
+            changed = reduce(DataFrame.unionByName, map(self._scan, versions[:-1]))
+            self._write(self._newest(changed).drop("_version"), _GATHERED, number)
+
+    def _scan(self, version: _Version) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, _cleared BOOLEAN, _bucket INT")
+        return reader.parquet(version.path).withColumn("_version", F.lit(version.number))
+
+    def _newest(self, changed: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
+        return changed.withColumn("_age", age).filter("_age = 1").drop("_age")
+
+    def _bucket(self) -> Column:
+        leading = F.col(self.key[0]).cast(self._no_rows.schema[self.key[0]].dataType)
+        return F.pmod(F.xxhash64(leading), F.lit(_BUCKETS)).cast("int")
+
+    def _is_near(self, keys: DataFrame) -> Column:
+        leading, bucket = F.col(self.key[0]), F.col("_bucket")
+        spread = keys.agg(F.collect_set(self._bucket()), F.min(leading), F.max(leading))
+        buckets, least, greatest = spread.first()
+        # Versions from before there were buckets have none.
+        return (bucket.isin(buckets) | bucket.isNull()) & leading.between(least, greatest)
 
     def _number(self, version: int | None) -> int:
         newest = max((found.number for found in self._live_versions()), default=-1)
@@ -102,21 +139,28 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, kind: str, number: int) -> None:
         path = child(self.folder, f"{number:012d}-{kind}-{uuid.uuid4().hex}")
-        rows.write.options(**MARK_SUCCESS).parquet(path)
+        rows, folders = rows.withColumn("_bucket", self._bucket()), []
+        if kind != _CHANGES:
+            rows, folders = rows.hint("rebalance", "_bucket"), ["_bucket"]
+        writer = rows.sortWithinPartitions("_bucket", *self.key).write.partitionBy(*folders)
+        writer.options(**MARK_SUCCESS).parquet(path)
 
     def _live_versions(self, before: int | None = None) -> list[_Version]:
         """Committed versions, newest first, back to the newest whole one.
 
-        Of two with the same number, a whole one comes first by its name.
+        Gathered changes stand for all changes before them. Of two versions with the same number,
+        the compacted one comes first by its name.
         """
-        versions = []
+        versions, kinds = [], (_WHOLE, _GATHERED, _CHANGES)
         for name in reversed(names_in(self.spark, self.folder)):
             found = _VERSION_FOLDER.fullmatch(name)
             if not found or (before is not None and int(found[1]) >= before):
                 continue
-            if is_committed(self.spark, child(self.folder, name)):
+            if found[2] in kinds and is_committed(self.spark, child(self.folder, name)):
                 before = int(found[1])
                 versions.append(_Version(before, child(self.folder, name)))
                 if found[2] == _WHOLE:
                     break
+                if found[2] == _GATHERED:
+                    kinds = (_WHOLE,)
         return versions

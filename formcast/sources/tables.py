@@ -1,39 +1,80 @@
-"""The tables of a data folder. The table ``name`` is the file or folder ``<name>.parquet``.
+"""The tables of a data folder. The table ``name`` is usually the file or folder ``<name>.parquet``.
 
-Where that is missing, the history may be given as ``match_history.csv``, and a response log as
-saved documents in ``<name>.json`` or ``<name>.jsonl``.
+The history may also be ``match_history.csv``, and a response log saved documents in ``<name>.json``
+or ``<name>.jsonl``. The history and the players may be the stored table ``<name>`` that merges
+maintain. Where a folder has several forms of a table, the one written last is the table.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from formcast.schemas import RESPONSE_SUBJECTS, TABLES
-from formcast.sources.csv_files import csv_path, read_history_csv
-from formcast.sources.folders import child, exists, publishing
+from formcast.schemas import MATCH_KEY, RESPONSE_SUBJECTS, TABLES
+from formcast.sources.csv_files import read_history_csv
+from formcast.sources.folders import child, exists, publishing, written_at
 from formcast.sources.json_files import read_json_files, read_json_lines
+from formcast.sources.stored import StoredTable
+
+log = logging.getLogger(__name__)
 
 HISTORY = "match_history"
+MERGED, PARQUET = "merged", "parquet"
 _JSON_READERS = {"json": read_json_files, "jsonl": read_json_lines}
+_MERGE_KEYS = {HISTORY: MATCH_KEY, "players": ("id",)}
 
 
-def table_path(folder: str, name: str) -> str:
+def table_path(folder: str, name: str, form: str = PARQUET) -> str:
     """Where the table ``name`` lies in ``folder``."""
-    return child(folder, f"{name}.parquet")
+    return child(folder, name if form == MERGED else f"{name}.{form}")
+
+
+def merged_table(spark: SparkSession, folder: str, name: str) -> StoredTable:
+    """The form of the history or of the players that updates are merged into."""
+    return StoredTable(spark, table_path(folder, name, MERGED), TABLES[name], _MERGE_KEYS[name])
+
+
+def current_form(spark: SparkSession, folder: str, name: str) -> str | None:
+    """The form in which the table was written last; None if ``folder`` doesn't have it."""
+    others = ["csv"] if name == HISTORY else _JSON_READERS if name in RESPONSE_SUBJECTS else []
+    paths = {form: table_path(folder, name, form) for form in (PARQUET, *others)}
+    found = {form: path for form, path in paths.items() if exists(spark, path)}
+    if name in _MERGE_KEYS and (newest := merged_table(spark, folder, name).newest_path()):
+        found = {MERGED: newest, **found}
+    if len(found) < 2:
+        return next(iter(found), None)
+    form = max(found, key=lambda form: written_at(spark, found[form]))
+    log.info("%s has %s as %s; the %s form is the newest", folder, name, " and ".join(found), form)
+    return form
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table, read with its declared schema."""
-    path = table_path(data_dir, name)
-    if exists(spark, path):
-        return spark.read.schema(TABLES[name]).parquet(path)
-    if name == HISTORY and exists(spark, csv_path(data_dir, name)):
-        # A match without a gameweek has no place in its player's timeline.
-        return read_history_csv(spark, csv_path(data_dir, name)).dropna(subset=["gameweek"])
-    if name in RESPONSE_SUBJECTS:
-        for suffix, read in _JSON_READERS.items():
-            documents = child(data_dir, f"{name}.{suffix}")
-            if exists(spark, documents):
-                return read(spark, documents, RESPONSE_SUBJECTS[name])
-    raise FileNotFoundError(f"{data_dir} has no table {name}.")
+    """An input table with its declared columns, in whichever form is current."""
+    form = current_form(spark, data_dir, name)
+    rows = read_form(spark, data_dir, name, form)
+    if name == HISTORY and form != PARQUET:
+        # A crawl can bring a match without a gameweek, which has no place in its player's timeline.
+        return rows.dropna(subset=["gameweek"])
+    return rows
+
+
+def read_form(spark: SparkSession, data_dir: str, name: str, form: str | None) -> DataFrame:
+    """All rows of one form of a table."""
+    if form is None:
+        raise FileNotFoundError(f"{data_dir} has no table {name}.")
+    path = table_path(data_dir, name, form)
+    if form == MERGED:
+        return merged_table(spark, data_dir, name).read()
+    if form == PARQUET:
+        return with_declared_columns(spark.read.schema(TABLES[name]).parquet(path), name)
+    if name == HISTORY:
+        return read_history_csv(spark, path)
+    return _JSON_READERS[form](spark, path, RESPONSE_SUBJECTS[name])
+
+
+def with_declared_columns(rows: DataFrame, name: str) -> DataFrame:
+    """Undo what partition folders do to a table's columns, which is to move some and add others."""
+    return rows.select(StructType.fromDDL(TABLES[name]).names)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -55,6 +55,12 @@ def match(player_id, match_seq, gameweek=None, **values):
     return {"player_id": player_id, "match_seq": match_seq, "gameweek": gameweek, **values}
 
 
+def update(update_id, player_id, match_seq, hour=0, **values):
+    """A row of the live feed."""
+    times = dict.fromkeys(["updated_at", "received_at"], START + timedelta(hours=hour))
+    return match(player_id, match_seq, update_id=update_id, **times, **values)
+
+
 def response(fetch_id, subject, body, hour=0, status=200):
     """A row of any response log. A body that is not yet text is written as JSON."""
     return {

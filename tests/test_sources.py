@@ -3,6 +3,7 @@
 import csv
 import json
 import os
+import re
 from datetime import UTC
 from types import SimpleNamespace
 
@@ -11,6 +12,7 @@ import pytest
 from formcast import schemas
 from formcast.plans import audit, ingest
 from formcast.plans.baseline import baseline_forecast
+from formcast.sources import folders
 from formcast.sources.csv_files import read_csv, read_history_csv, write_csv
 from formcast.sources.folders import REPLACED
 from formcast.sources.responses import BOOTSTRAPS, with_verdicts
@@ -18,7 +20,16 @@ from formcast.sources.stored import StoredTable
 from formcast.sources.tables import read_table, write_table
 from formcast.sources.workspace import CHECKPOINT_SETTING, new_folder, shared_folder
 from tests.awkward import NAMES
-from tests.support import START, assert_same, configured, frame, response, rows_of
+from tests.support import (
+    START,
+    assert_matches_sql,
+    assert_same,
+    configured,
+    frame,
+    plan_of,
+    response,
+    rows_of,
+)
 
 KEYED = "key INT, value STRING"
 
@@ -146,6 +157,54 @@ def test_a_failed_write_leaves_the_earlier_result_and_a_replaced_one_is_kept(spa
     assert spark.read.parquet(str(replaced)).count() == 3
 
 
+def test_a_result_that_cannot_be_moved_in_puts_the_earlier_one_back(spark, tmp_path, monkeypatch):
+    path, move = tmp_path / "numbers.parquet", folders._move
+    write_table(spark.range(3), tmp_path, "numbers")
+
+    def copy_a_part_and_fail(spark, source, target):
+        if folders.STAGING not in source:
+            return move(spark, source, target)
+        spark.range(1).write.parquet(target)
+        raise OSError("stopped")
+
+    monkeypatch.setattr(folders, "_move", copy_a_part_and_fail)
+    with pytest.raises(OSError, match="stopped"):
+        write_table(spark.range(9), tmp_path, "numbers")
+    assert spark.read.parquet(str(path)).count() == 3 and folders.is_published(spark, path)
+
+
+def test_an_ordered_export_limits_its_ranges(spark, tiny_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("formcast.operators.ranking.MOST_RANGES", 5)
+    many = {"spark.sql.shuffle.partitions": 40, "spark.sql.adaptive.enabled": False}
+    with configured(spark, many):
+        assert_matches_sql(spark, "export_history_csv", tiny_dir, output_dir=tmp_path)
+    assert len(list(tmp_path.glob("match_history.csv/*.csv"))) == 5
+
+
+def test_reading_near_one_key_scans_one_bucket(spark, tmp_path):
+    table = StoredTable(spark, tmp_path, KEYED, ["key"])
+    table.replace(spark.range(1_000).selectExpr("INT(id) AS key", "'old' AS value"))
+    table.upsert(spark.createDataFrame([(7, "new"), (8, "new")], KEYED))
+    with configured(spark, {"spark.sql.maxMetadataStringLength": 1_000}):
+        for key, value in [(7, "new"), (9, "old")]:
+            near = table.read(near=spark.range(key, key + 1).toDF("key"))
+            assert rows_of(near) == [(key, value)]
+        plan = plan_of(near)
+    assert re.search(r"PartitionFilters: \[\(\(_bucket#\d+ = \d+\)", plan)
+    assert "GreaterThanOrEqual(key,9), LessThanOrEqual(key,9)" in plan
+
+
+def test_many_small_changes_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = StoredTable(spark, tmp_path, KEYED, ["key"], compact_every=2)
+    table.replace(spark.range(5_000).selectExpr("INT(id) AS key", "md5(STRING(id)) AS value"))
+    for key in range(5):
+        gone = spark.createDataFrame([(key + 1,), (key + 100,)], "key INT")
+        table.upsert(spark.createDataFrame([(key, "new")], KEYED), clear=gone)
+    assert len(list(tmp_path.glob("*-whole-*"))) == 1
+    assert rows_of(table.read().filter("key <= 5")) == [(key, "new") for key in range(5)]
+    assert [table.read(before).count() for before in (3, None)] == [4_997, 4_994]
+
+
 def test_a_stored_table_replaces_whole_keys_through_compactions(spark, tmp_path):
     table = StoredTable(spark, tmp_path, KEYED, ["key"], compact_every=3)
     assert table.read().isEmpty() and not table.exists()

@@ -5,15 +5,19 @@ import pytest
 from formcast.operators.keyed import BROADCAST_ROWS_SETTING
 from formcast.plans import common_sql, upkeep, upkeep_sql
 from formcast.schemas import MATCH_KEY, MATCH_VALUES, PLAYER_DETAILS
+from formcast.sources.csv_files import csv_path, write_csv
+from formcast.sources.tables import HISTORY, read_history
 from tests.awkward import awkward_tables
 from tests.support import (
     append_rows,
     assert_same,
     configured,
+    frame,
     match,
     response,
     rows_of,
     run_sql,
+    update,
     write_tables,
 )
 
@@ -73,3 +77,48 @@ def test_refreshed_form_equals_a_full_rebuild(spark, awkward_dir, tmp_path):
     stored = upkeep.stored_form(spark, tmp_path).read()
     rebuilt = run_sql(awkward_dir, common_sql.form_of(f"({upkeep_sql.MERGE_FEED_INTO_HISTORY})"))
     assert_same(stored, rebuilt.select(stored.columns))
+
+
+def test_form_keeps_earlier_corrections_when_feeds_hold_only_new_updates(spark, tmp_path):
+    history = [match(1, seq, total_points=1) for seq in range(3)]
+    feeds = [
+        [update(1, 1, 0, hour=5, total_points=10)],
+        [update(2, 1, 2, hour=6, total_points=4), update(3, 1, 0, hour=4, total_points=77)],
+    ]
+    for number, feed in enumerate(feeds):
+        data_dir = write_tables(tmp_path / str(number), match_history=history, match_feed=feed)
+        changed = upkeep.refresh_rolling_form(spark, data_dir, tmp_path / "output")
+    stored = upkeep.stored_form(spark, tmp_path / "output").read()
+    assert rows_of(stored, "match_seq", "form_last3") == [(0, 10), (1, 5.5), (2, 5)]
+    assert rows_of(changed, "match_seq", "target_next_points") == [(1, 4), (2, None)]
+
+
+def test_jobs_and_merges_go_on_from_the_history_that_was_written_last(spark, tmp_path):
+    store = write_tables(tmp_path, match_history=[match(1, 0)], match_feed=[update(1, 2, 0)])
+
+    def players_after(step):
+        step()
+        return [player for (player,) in rows_of(read_history(spark, store), "player_id")]
+
+    def merge():
+        upkeep.merge_feed_into_history(spark, store, store)
+
+    def reload():
+        write_csv(frame(spark, HISTORY, [match(3, 0)]), csv_path(store, HISTORY))
+
+    assert [players_after(step) for step in (merge, reload, merge)] == [[1, 2], [3], [2, 3]]
+
+
+def test_the_first_merge_writes_the_history_once(spark, tmp_path, monkeypatch):
+    history, checkpointed = [match(player, 0) for player in range(500)], []
+    store = write_tables(tmp_path, match_history=history, match_feed=[update(1, 2, 1)])
+    checkpoint = upkeep.checkpoint
+
+    def counted(rows):
+        checkpointed.append(rows.count())
+        return checkpoint(rows)
+
+    monkeypatch.setattr(upkeep, "checkpoint", counted)
+    upkeep.merge_feed_into_history(spark, store, store)
+    assert max(checkpointed) == 1 and len(list((tmp_path / HISTORY).iterdir())) == 1
+    assert read_history(spark, store).count() == 501
