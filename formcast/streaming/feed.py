@@ -149,8 +149,9 @@ def stream_gameweek_leaders(
     def store(updates: DataFrame, batch: int) -> None:
         changed = matches.apply(updates, batch).select("player_id", "gameweek").distinct()
         touched = checkpoint(changed.join(members, "player_id").select(board).distinct())
+        rivals = narrowed_to(members, touched.select("league_id").distinct())
         weeks = (
-            narrowed_to(matches.table.read(), touched.select("gameweek").distinct())
+            narrowed_to(matches.table.read(near=rivals), touched.select("gameweek").distinct())
             .groupBy("player_id", "gameweek")
             .agg(
                 F.coalesce(F.sum("total_points"), F.lit(0)).alias("gameweek_points"),

@@ -27,7 +27,7 @@ class CurrentMatches:
         An update that takes effect has ``sign`` 1, and the one it replaces -1. Copies and updates
         that arrive after a newer one give no row.
         """
-        stored = narrowed_to(self.table.read(before=batch), updates.select(*MATCH_KEY))
+        stored = narrowed_to(self.table.read(batch, near=updates), updates.select(*MATCH_KEY))
         values = F.struct(*[name for name in stored.columns if name not in MATCH_KEY])
         new, old = (F.struct(*[f"{side}.{c}" for c in UPDATE_ORDER]) for side in ("new", "old"))
         changes = checkpoint(
@@ -44,4 +44,4 @@ class CurrentMatches:
 
     def of_players(self, changes: DataFrame) -> DataFrame:
         """All current matches of the players who occur in ``changes``."""
-        return of_players(self.table.read(), changes)
+        return of_players(self.table.read(near=changes), changes)

@@ -8,7 +8,7 @@ from formcast.operators.documents import (
     fixture_entries,
     latest_responses,
     match_entries,
-    sightings,
+    sighting_lists,
 )
 from formcast.operators.keyed import narrowed_to
 from formcast.operators.schedule import next_opponents_by_league
@@ -53,7 +53,7 @@ def stream_summary_ingest(
     def store(responses: DataFrame, batch: int) -> None:
         with cached(with_verdicts(on_all_cores(responses), SUMMARIES)) as judged:
             rejected.upsert(unusable(judged).dropDuplicates(["fetch_id"]), batch)
-            earlier = narrowed_to(fetches.read(before=batch), judged.select("player_id"))
+            earlier = narrowed_to(fetches.read(batch, near=judged), judged.select("player_id"))
             known = earlier.select("player_id", fetch.alias("known"))
             newer = checkpoint(
                 latest_responses(usable(judged), "player_id")
@@ -102,10 +102,12 @@ def stream_player_prices(
     ``cost_change`` is the latest minus the first.
     """
     job = StreamJob(spark, "player_prices", data_dir, output_dir, pace)
-    bootstraps = parse_usable(without_copies(job.read(BOOTSTRAPS.table), "fetch_id"), BOOTSTRAPS)
+    # Copies are dropped once a response has shrunk to a few numbers per player.
+    lists = sighting_lists(parse_usable(job.read(BOOTSTRAPS.table), BOOTSTRAPS))
     fetch = F.struct(*FETCH_ORDER)
     prices = (
-        sightings(bootstraps)
+        without_copies(lists, "fetch_id")
+        .select(*FETCH_ORDER, F.inline("sightings"))
         .dropna(subset=["now_cost"])
         .groupBy("player_id")
         .agg(

@@ -8,8 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from formcast.schemas import TABLES, ddl
-from formcast.sources.folders import child
+from formcast.sources.folders import child, is_file
 from formcast.sources.stored import StoredTable
+from formcast.sources.tables import PARQUET, current_form, table_path, with_declared_columns
 from formcast.sources.workspace import output_folder
 
 
@@ -33,11 +34,21 @@ class StreamJob:
         self.pace = pace
 
     def read(self, name: str) -> DataFrame:
-        """An input table as a stream with its declared schema. Every new file adds rows."""
+        """A Parquet table as a stream with its declared columns. Every new file adds rows.
+
+        The table may be a file, a folder of files or a folder of partitions. Raises if it is
+        missing, or if it is current in another form.
+        """
+        path, form = table_path(self.data_dir, name), current_form(self.spark, self.data_dir, name)
+        if form != PARQUET:
+            instead = f", and a stream can't follow {name}.{form}" if form else ""
+            raise FileNotFoundError(f"{self.data_dir} has no current {name}.parquet{instead}.")
+        if is_file(self.spark, path):
+            # A file stream takes any plain path for a folder, but a pattern may match a file.
+            path = child(self.data_dir, f"{{{name}.parquet}}")
         reader = self.spark.readStream.schema(TABLES[name])
-        reader = reader.option("maxFilesPerTrigger", self.pace.files_per_batch)
-        # A file stream takes a plain path for a folder; a pattern also matches a single file.
-        return reader.parquet(child(self.data_dir, f"{{{name}.parquet}}"))
+        stream = reader.option("maxFilesPerTrigger", self.pace.files_per_batch).parquet(path)
+        return with_declared_columns(stream, name)
 
     def table(self, name: str, schema: str, *key: str) -> StoredTable:
         """A table that this job keeps."""

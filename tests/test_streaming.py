@@ -2,13 +2,25 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from formcast.catalog import JOBS
-from formcast.streaming.runner import Pace, StreamJob
+from formcast.streaming.runner import Pace, StreamJob, without_copies
 from tests.awkward import awkward_tables
-from tests.support import append_rows, assert_matches_sql, response, rows_of, write_tables
+from tests.support import (
+    append_rows,
+    arrow_table,
+    assert_matches_sql,
+    assert_same,
+    frame,
+    response,
+    rows_of,
+    run_sql,
+    sql_of,
+    write_tables,
+)
 
 INPUTS = {
     "stream_match_upserts": "match_feed",
@@ -72,3 +84,35 @@ def test_a_long_run_of_batches_is_compacted(spark, tmp_path):
     options = {"output_dir": output, "pace": Pace(files_per_batch=1)}
     assert_matches_sql(spark, "stream_match_upserts", data_dir, **options)
     assert len(list((output / "match_upserts" / "matches").glob("*-whole-*"))) == 2
+
+
+@pytest.mark.parametrize("name", ["stream_match_upserts", "stream_player_form"])
+@pytest.mark.parametrize("folders", [None, [], ["day"], ["gameweek"]], ids=str)
+def test_a_feed_may_be_a_file_a_folder_or_partitioned(spark, awkward_dir, tmp_path, name, folders):
+    rows, path = awkward_tables()["match_feed"], str(tmp_path / "match_feed.parquet")
+    if folders is None:
+        pq.write_table(arrow_table("match_feed", rows), path)
+    else:
+        feed = frame(spark, "match_feed", rows).selectExpr("*", "DATE(received_at) AS day")
+        feed.coalesce(1).write.partitionBy(*folders).parquet(path)
+    assert_same(JOBS[name](spark, str(tmp_path)), run_sql(awkward_dir, sql_of(name)))
+
+
+def test_a_stream_refuses_a_table_that_is_missing_or_not_parquet(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no current match_feed.parquet"):
+        JOBS["stream_match_upserts"](spark, str(tmp_path))
+    (tmp_path / "summary_docs.jsonl").write_text('{"player_id": 1, "history": []}\n')
+    with pytest.raises(FileNotFoundError, match="can't follow summary_docs.jsonl"):
+        JOBS["stream_summary_ingest"](spark, str(tmp_path))
+
+
+def test_no_response_body_passes_through_python_for_prices(spark, awkward_dir, monkeypatch):
+    passed = []
+
+    def watched(stream, identifier):
+        passed.append(stream.schema.simpleString())
+        return without_copies(stream, identifier)
+
+    monkeypatch.setattr("formcast.streaming.responses.without_copies", watched)
+    assert_matches_sql(spark, "stream_player_prices", awkward_dir)
+    assert passed and "string" not in passed[0]
