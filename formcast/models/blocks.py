@@ -1,146 +1,112 @@
-"""What a task measures on one block of training rows.
+"""What a task measures on one block of training rows, for all models that are being fitted.
 
-Every result has a size that doesn't depend on the number of rows, and adds up across blocks.
+The rows are held once. A model adds only which of them it learns from, and their residuals. Every
+result has a size that doesn't depend on the number of rows, and adds up across blocks.
 """
 
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 
 from formcast.models.trees import leaves_of
 
-# Rows are dealt at random into this many groups, and each tree is fitted on some of the groups.
-GROUPS = 10
 # Values that agree in this many leading bits share a bin, which bounds how many are counted.
 _SIGNIFICANT_BITS = 11
-# A large odd number: multiplying by it turns each row's draw into its next one.
-_NEXT_DRAW = np.uint64(0x9E3779B97F4A7C15)
 
-
-class Examples(NamedTuple):
-    """Training rows: one array per feature, the labels, and a hash of each row's key."""
-
-    columns: np.ndarray
-    labels: np.ndarray
-    draws: np.ndarray
-
-
-class Census(NamedTuple):
-    """The number of rows, their summed labels, and each feature's values with their counts."""
-
-    rows: int
-    label_sum: float
-    value_counts: list[tuple[np.ndarray, np.ndarray]]
-
-
-class Block(NamedTuple):
-    """The same rows while a fit runs: a byte per feature, and what is left to explain."""
-
-    bins: np.ndarray
-    residuals: np.ndarray
-    draws: np.ndarray
-
-
-class Shapes(NamedTuple):
-    """Trees that are being grown: the groups each is fitted on, and its splits so far."""
-
-    bags: np.ndarray
-    features: np.ndarray
-    cuts: np.ndarray
-
-
-def take_census(examples: Examples) -> Census:
-    """What a fit has to know before it can choose bins. Values are rounded first."""
-    fractions, exponents = np.frexp(examples.columns)
+# These travel with every pass, and plain tuples are the cheapest thing to send.
+# One array per feature, a hash of each row's key, and each model's rows with their residuals. A
+# block begins with values and labels, and has bin numbers in place of values while a fit runs.
+Block = tuple[np.ndarray, np.ndarray, dict[int, tuple[np.ndarray, np.ndarray]]]
+# The number of rows, their summed labels, and each feature's values with their counts.
+Census = tuple[int, float, list[tuple[np.ndarray, np.ndarray]]]
+# The feature and last left bin of each split, and then the value of each leaf.
+BinnedTree = tuple[list[int], list[int], list[float]]
+# A tree's multiplier and ceiling for drawing rows, its splits so far, and the nodes to measure.
+Question = tuple[int, int, list[int], list[int], list[int]]
+
+
+def new_block(columns: np.ndarray, draws: np.ndarray, labels: Mapping[int, np.ndarray]) -> Block:
+    """A block of rows. Each model learns from those for which its label isn't NaN."""
+    members = {model: np.flatnonzero(~np.isnan(own)) for model, own in labels.items()}
+    models = {
+        model: (rows.astype(np.min_scalar_type(len(draws))), labels[model][rows])
+        for model, rows in members.items()
+        if len(rows)
+    }
+    return columns, draws.view(np.uint64), models
+
+
+def take_census(block: Block) -> dict[int, Census]:
+    """What each model has to know before it can choose bins. Values are rounded first."""
+    columns, _, models = block
+    fractions, exponents = np.frexp(columns)
     steps = np.round(np.ldexp(fractions, _SIGNIFICANT_BITS))
     rounded = np.ldexp(steps, exponents - _SIGNIFICANT_BITS)
-    value_counts = [np.unique(column, return_counts=True) for column in rounded]
-    return Census(len(examples.labels), examples.labels.sum(), value_counts)
+    return {
+        model: (len(rows), labels.sum(), [np.unique(c[rows], return_counts=True) for c in rounded])
+        for model, (rows, labels) in models.items()
+    }
 
 
 def merge_censuses(left: Census, right: Census) -> Census:
     """The census of two sets of rows together."""
+    sizes, label_sums, of_features = zip(left, right)
     value_counts = []
-    for of_feature in zip(left.value_counts, right.value_counts):
+    for of_feature in zip(*of_features):
         values, counts = map(np.concatenate, zip(*of_feature))
         distinct, place = np.unique(values, return_inverse=True)
         value_counts.append((distinct, np.bincount(place, counts)))
-    return Census(left.rows + right.rows, left.label_sum + right.label_sum, value_counts)
-
-
-def to_block(examples: Examples, edges: list[np.ndarray], base: float) -> Block:
-    """Replace each value by the number of its bin; ``edges`` are the bins' upper ends."""
-    bins = [np.searchsorted(ends, column) for ends, column in zip(edges, examples.columns)]
-    return Block(np.array(bins, np.uint8), examples.labels - base, examples.draws.view(np.uint64))
-
-
-def histograms(block: Block, shapes: Shapes, nodes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Rows and summed residuals per bin, in each tree's bag, for some of its current leaves.
-
-    The result is indexed by tree, place in ``nodes``, rows or residuals, and bin. The bins of all
-    features lie end to end, from ``starts``. Trees often share a node, so each distinct one is
-    measured once for every group.
-    """
-    n_features, n_bins = len(block.bins), starts[-1]
-    cell_type = np.min_scalar_type(GROUPS * n_bins)
-    cells = block.bins + starts[:-1, None].astype(cell_type)
-    cells = np.ascontiguousarray((cells + (groups_of(block) * n_bins).astype(cell_type)).T)
-    # As one complex number, a row's count and its residual are added in a single sweep.
-    tallies = 1 + 1j * block.residuals
-    measured, result = {}, np.empty((*nodes.shape, 2, n_bins))
-    for tree, leaves in enumerate(_leaves(block, shapes)):
-        for place, node in enumerate(nodes[tree].tolist()):
-            inside = leaves == node
-            key = np.packbits(inside).tobytes()
-            if key not in measured:
-                rows, sums = np.flatnonzero(inside), np.zeros(GROUPS * n_bins, complex)
-                np.add.at(sums, cells.take(rows, axis=0).ravel(), tallies[rows].repeat(n_features))
-                measured[key] = sums.view(float).reshape(GROUPS, -1)
-            result[tree, place] = (shapes.bags[tree] @ measured[key]).reshape(-1, 2).T
-    return result
-
-
-def leaf_totals(block: Block, shapes: Shapes) -> np.ndarray:
-    """What the leaf values of a batch follow from, indexed by tree and leaf.
-
-    For the rows of the tree's bag in that leaf, the first entry is their summed residuals. The
-    others count how many of them lie in each leaf of the trees up to this one.
+    return sum(sizes), sum(label_sums), value_counts
+
+
+def binned(block: Block, edges: Sequence[np.ndarray], bases: Mapping[int, float]) -> Block:
+    """Replace each value by the number of its bin, and each label by its first residual."""
+    columns, draws, models = block
+    bins = [np.searchsorted(ends, column) for ends, column in zip(edges, columns)]
+    residuals = {model: (rows, labels - bases[model]) for model, (rows, labels) in models.items()}
+    return np.array(bins, np.min_scalar_type(max(map(len, edges)))), draws, residuals
+
+
+def advanced(block: Block, trees: Mapping[int, Sequence[BinnedTree]]) -> Block:
+    """Take each model's finished trees off its residuals. Models that aren't named go."""
+    bins, draws, models = block
+    remaining = {}
+    for model in models.keys() & trees.keys():
+        rows, residuals = models[model]
+        for features, cuts, values in trees[model]:
+            residuals = residuals - np.take(values, leaves_of(bins, features, cuts).take(rows))
+        remaining[model] = rows, residuals
+    return bins, draws, remaining
+
+
+def histograms(
+    block: Block,
+    trees: Mapping[int, Sequence[BinnedTree]],
+    questions: Mapping[int, Question],
+    starts: Sequence[int],
+    first_bins: Mapping[int, np.ndarray],
+) -> dict[int, np.ndarray]:
+    """For each model and node asked about: the drawn rows and their residuals after ``trees``.
+
+    Both are summed per bin as one complex number, which takes a single sweep. The shared bins of
+    all features lie end to end, from ``starts``, and each of a model's own begins at one of them.
     """
-    trees, width = len(shapes.bags), shapes.features.shape[1] + 1
-    leaves, groups = np.array(_leaves(block, shapes)), groups_of(block).astype(np.uint8)
-    in_leaf = _bit_sets(leaves[:, None] == np.arange(width, dtype=np.uint8)[:, None])
-    in_group = _bit_sets(groups == np.arange(GROUPS, dtype=np.uint8)[:, None])
-    first_cell = groups.astype(np.intp) * width
-    result = np.zeros((trees, width, 1 + trees * width))
-    for tree, bag in enumerate(shapes.bags):
-        by_group = np.bincount(first_cell + leaves[tree], block.residuals, GROUPS * width)
-        result[tree, :, 0] = bag @ by_group.reshape(GROUPS, width)
-        bagged = in_leaf[tree] & np.bitwise_or.reduce(in_group[bag > 0])
-        shared = np.bitwise_count(bagged[:, None] & np.concatenate(in_leaf[: tree + 1]))
-        result[tree, :, 1 : 1 + (tree + 1) * width] = shared.sum(axis=2, dtype=np.uint32)
+    bins, draws, models = advanced(block, trees)
+    result = {}
+    for model, (rows, residuals) in models.items():
+        multiplier, ceiling, features, cuts, nodes = questions[model]
+        is_drawn = is_in_draw(draws, multiplier, ceiling).take(rows)
+        leaves = leaves_of(bins, features, cuts).take(rows)
+        sums = np.zeros((len(nodes), starts[-1]), complex)
+        for node, of_node in zip(nodes, sums):
+            inside = np.flatnonzero(is_drawn & (leaves == node))
+            own, tallies = rows[inside].astype(np.intp), 1 + 1j * residuals[inside]
+            for start, column in zip(starts, bins):
+                np.add.at(of_node[start:], column.take(own), tallies)
+        result[model] = np.add.reduceat(sums, first_bins[model], axis=1)
     return result
 
 
-def advance(block: Block, shapes: Shapes, leaf_values: np.ndarray) -> Block:
-    """Take finished trees off the residuals, and deal the rows into new groups."""
-    residuals = block.residuals.copy()
-    for values, leaves in zip(leaf_values, _leaves(block, shapes)):
-        residuals -= values.take(leaves)
-    return Block(block.bins, residuals, block.draws * _NEXT_DRAW)
-
-
-def groups_of(block: Block) -> np.ndarray:
-    """The group that each row is in for the current batch of trees."""
-    return (block.draws >> 32).astype(np.intp) * GROUPS >> 32
-
-
-def _leaves(block: Block, shapes: Shapes) -> list[np.ndarray]:
-    return [leaves_of(block.bins, *tree) for tree in zip(shapes.features, shapes.cuts)]
-
-
-def _bit_sets(flags: np.ndarray) -> np.ndarray:
-    """Flags along the last axis, packed 64 to a word."""
-    packed = np.packbits(flags, axis=-1)
-    words = np.zeros((*packed.shape[:-1], (packed.shape[-1] + 7) // 8), np.uint64)
-    words.view(np.uint8)[..., : packed.shape[-1]] = packed
-    return words
+def is_in_draw(draws: np.ndarray, multiplier: int, ceiling: int) -> np.ndarray:
+    """Whether each row is among those that one tree is fitted on."""
+    return draws * np.uint64(multiplier) <= np.uint64(ceiling)

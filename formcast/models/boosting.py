@@ -1,16 +1,13 @@
 """Stochastic gradient boosting under squared error (Friedman, 2002), from sums over all rows.
 
-The rows stay where they are. Each pass over them returns histograms or leaf totals, whose size
-doesn't depend on the number of rows, and splits and leaf values are chosen from those.
-
-Growing one tree after the other would take 900 passes for the points model. At a low learning
-rate a tree barely changes the residuals, so a batch of trees looks for its splits in the same
-passes, each on its own share of the rows. Their leaf values are then set one tree after the other,
-exactly: the rows that two leaves share tell how much the first changes the second's residuals.
+The rows stay where they are. Each pass over them returns histograms, whose size doesn't depend on
+the number of rows, and one level of a tree is split on those. The histograms of the last level also
+give the leaf values. Every tree is fitted on the residuals that all earlier trees have left, and on
+a draw of the rows that is its own.
 """
 
 import operator
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any, Protocol
@@ -18,23 +15,22 @@ from typing import Any, Protocol
 import numpy as np
 
 from formcast.models import blocks
-from formcast.models.blocks import GROUPS, Census, Shapes
+from formcast.models.blocks import BinnedTree, Block, Question
 from formcast.models.trees import Trees
 
-# By default, the learning rates of a batch of trees add up to about this.
-_BATCH_RATE = 0.75
 # Leaf values are multiples of this. Sums of residuals then come out the same in any order, and so
 # does the model on any partitioning.
 _RESOLUTION = 2.0**-24
+# Storing residuals costs more than taking a few trees off the stored ones in every pass.
+_PASSES_PER_UPDATE = 24
 
 
 @dataclass(frozen=True)
 class Boosting:
     """Settings of a boosted model. The defaults are the points model's.
 
-    ``subsample`` is the share of the rows that each tree is fitted on, and ``bins`` the most
-    ranges that a feature's values are sorted into. ``batch`` is how many trees look for their
-    splits together; 1 is the textbook algorithm.
+    ``subsample`` is the chance of a row to be among those that a tree is fitted on, and ``bins``
+    the most ranges that a feature's values are sorted into.
     """
 
     trees: int = 300
@@ -43,120 +39,123 @@ class Boosting:
     subsample: float = 0.8
     seed: int = 42
     bins: int = 128
-    batch: int | None = None
 
     def __post_init__(self):
-        if min(self.trees, self.learning_rate, self.batch or 1) <= 0:
-            raise ValueError("trees, learning_rate and batch must be positive.")
+        if min(self.trees, self.learning_rate) <= 0:
+            raise ValueError("trees and learning_rate must be positive.")
         if not (1 <= self.depth <= 8 and 2 <= self.bins <= 255):
             raise ValueError("depth must be from 1 to 8, and bins from 2 to 255.")
-        if round(self.subsample * GROUPS, 9) not in range(1, GROUPS + 1):
-            raise ValueError(f"subsample must be a multiple of {1 / GROUPS}, up to 1.")
+        if not 0 < self.subsample <= 1:
+            raise ValueError("subsample must be above 0, and 1 at most.")
 
 
 class Rows(Protocol):
     """The training rows of some numbered models, in any number of blocks, wherever those are."""
 
     def total(
-        self, measures: Mapping[int, Callable], combine: Callable = operator.add
+        self, measure: Callable[[Block], dict[int, Any]], combine: Callable = operator.add
     ) -> dict[int, Any]:
-        """In one pass, apply each model's measure to all its blocks and combine the results."""
+        """In one pass, measure all blocks and combine their results for each model."""
 
-    def update(self, changes: Mapping[int, Callable]) -> None:
-        """Replace each model's blocks by their changed form. Those of other models may go."""
+    def update(self, change: Callable[[Block], Block]) -> None:
+        """Replace each block by its changed form."""
 
 
 def boost(rows: Rows, settings: Mapping[int, Boosting]) -> dict[int, Trees]:
-    """Fit several models in step, so that all of them take no more passes than one.
+    """Fit several models in step, so that all of them take no more passes than the largest.
 
-    Every model must have rows, and its blocks begin as ``Examples``.
+    A model without rows is left out. Each has the bins that it would have alone; the rows are
+    binned once, by the edges of all models together.
     """
-    censuses = rows.total(dict.fromkeys(settings, blocks.take_census), blocks.merge_censuses)
-    ensembles = {n: _Ensemble(settings[n], census) for n, census in censuses.items()}
-    while active := {n: ensemble for n, ensemble in ensembles.items() if ensemble.batches}:
-        rows.update({n: ensemble.begin_batch() for n, ensemble in active.items()})
-        while growing := {n: ensemble for n, ensemble in active.items() if ensemble.is_growing}:
-            measured = rows.total({n: ensemble.level_measure() for n, ensemble in growing.items()})
-            for n, ensemble in growing.items():
-                ensemble.split_level(measured[n])
-        measured = rows.total({n: ensemble.leaf_measure() for n, ensemble in active.items()})
-        for n, ensemble in active.items():
-            ensemble.end_batch(measured[n])
-    return {n: ensemble.trees() for n, ensemble in ensembles.items()}
+    censuses = rows.total(blocks.take_census, blocks.merge_censuses)
+    bases = {n: float(_rounded(label_sum / size)) for n, (size, label_sum, _) in censuses.items()}
+    edges = {
+        n: [_bin_edges(*of_feature, settings[n].bins) for of_feature in value_counts]
+        for n, (_, _, value_counts) in censuses.items()
+    }
+    shared = [np.unique(np.concatenate(of_feature)) for of_feature in zip(*edges.values())]
+    starts = np.cumsum([0, *map(len, shared)]).tolist()
+    ensembles = {n: _Ensemble(settings[n], edges[n], shared) for n in censuses}
+    first_bins = {n: ensemble.first_bins(starts) for n, ensemble in ensembles.items()}
+
+    rows.update(partial(blocks.binned, edges=shared, bases=bases))
+    stored, passes = dict.fromkeys(ensembles, 0), 0
+    while growing := {n: ensemble for n, ensemble in ensembles.items() if ensemble.is_growing}:
+        recent = {n: ensemble.binned_trees[stored[n] :] for n, ensemble in growing.items()}
+        if passes and passes % _PASSES_PER_UPDATE == 0:
+            rows.update(partial(blocks.advanced, trees=recent))
+            stored = {n: len(ensemble.binned_trees) for n, ensemble in growing.items()}
+            recent = dict.fromkeys(growing, ())
+        questions = {n: ensemble.question() for n, ensemble in growing.items()}
+        layout = {"starts": starts, "first_bins": first_bins}
+        sums = rows.total(partial(blocks.histograms, trees=recent, questions=questions, **layout))
+        for n, ensemble in growing.items():
+            ensemble.split_level(sums[n])
+        passes += 1
+    return {n: ensemble.trees(bases[n]) for n, ensemble in ensembles.items()}
+
+
+def tree_draws(settings: Boosting) -> list[tuple[int, int]]:
+    """For each tree, the odd multiplier and the ceiling that pick its rows by their hashes."""
+    halves = np.random.default_rng(settings.seed).integers(2**63, size=settings.trees)
+    ceiling = max(int(settings.subsample * 2**64) - 1, 0)
+    return [(2 * half + 1, ceiling) for half in halves.tolist()]
 
 
 class _Ensemble:
-    """One model between two passes: its finished trees, and the batch that is being grown.
+    """One model between two passes: its finished trees, and the one that is being grown.
 
     A ``slot`` is a place among the bins of all features, and stands for the split after that bin.
     """
 
-    def __init__(self, settings: Boosting, census: Census):
-        self.settings = settings
-        edges = [_bin_edges(*of_feature, settings.bins) for of_feature in census.value_counts]
-        self._starts = np.cumsum([0, *map(len, edges)])
-        self._feature_of_slot = np.repeat(np.arange(len(edges)), np.diff(self._starts))
+    def __init__(self, settings: Boosting, edges: list[np.ndarray], shared: list[np.ndarray]):
+        self._settings, self._draws = settings, tree_draws(settings)
+        self._feature_of_slot = np.repeat(np.arange(len(edges)), list(map(len, edges)))
         self._threshold_of_slot = np.concatenate(edges)
-        self._base = float(_rounded(census.label_sum / census.rows))
-        self._change = partial(blocks.to_block, edges=edges, base=self._base)
+        self._cut_of_slot = np.concatenate(list(map(np.searchsorted, shared, edges)))
+        self.binned_trees: list[BinnedTree] = []
         self._finished = []
-        self._bags = self._slots = self._wanted = self._sums = None
-        self.batches = _draw_bags(settings)
+        self._slots, self._wanted, self._sums = [], [0], None
 
     @property
     def is_growing(self) -> bool:
-        return self._slots.shape[1] < 2**self.settings.depth - 1
+        return len(self._finished) < self._settings.trees
 
-    def begin_batch(self) -> Callable:
-        """Start the next trees at their roots. Returns what brings a block up to date for them."""
-        self._bags = self.batches.pop(0)
-        self._slots = np.empty((len(self._bags), 0), int)
-        self._wanted, self._sums = np.zeros((len(self._bags), 1), int), None
-        return self._change
+    def first_bins(self, starts: Sequence[int]) -> np.ndarray:
+        """The shared bin with which each of this model's begins."""
+        ends = np.take(starts, self._feature_of_slot) + self._cut_of_slot + 1
+        return np.append(0, ends[:-1]).astype(np.min_scalar_type(ends[-1]))
 
-    def level_measure(self) -> Callable:
+    def question(self) -> Question:
         """Only the smaller child of a node is measured. Its sibling is the rest of the parent."""
-        shapes = self._shapes()
-        return partial(blocks.histograms, shapes=shapes, nodes=self._wanted, starts=self._starts)
+        return *self._draws[len(self._finished)], *self._splits(), self._wanted
 
     def split_level(self, measured: np.ndarray) -> None:
-        if self._sums is None:
-            self._sums = measured
-        else:
-            is_left = (self._wanted % 2 == 0)[..., None, None]
+        if self._slots:
+            is_left = np.remainder(self._wanted, 2)[:, None] == 0
             left = np.where(is_left, measured, self._sums - measured)
-            children = np.stack([left, self._sums - left], axis=2)
-            self._sums = children.reshape(len(self._bags), -1, *measured.shape[2:])
-        best, right_is_smaller = _best_splits(self._sums, self._feature_of_slot)
-        self._slots = np.hstack([self._slots, best])
-        self._wanted = 2 * np.arange(best.shape[1]) + right_is_smaller
-
-    def leaf_measure(self) -> Callable:
-        return partial(blocks.leaf_totals, shapes=self._shapes())
-
-    def end_batch(self, totals: np.ndarray) -> None:
-        shapes, rate = self._shapes(), self.settings.learning_rate
-        sizes, leaf_values = _fit_leaves(totals, rate)
-        values, gains = _describe_nodes(sizes, leaf_values, rate)
-        thresholds = self._threshold_of_slot[self._slots]
-        self._finished.append((shapes.features, thresholds, values, gains))
-        self._change = partial(blocks.advance, shapes=shapes, leaf_values=leaf_values)
-
-    def trees(self) -> Trees:
-        return Trees(self._base, *map(np.concatenate, zip(*self._finished)))
-
-    def _shapes(self) -> Shapes:
-        features = self._feature_of_slot[self._slots]
-        return Shapes(self._bags, features, (self._slots - self._starts[features]).astype(np.uint8))
-
-
-def _draw_bags(settings: Boosting) -> list[np.ndarray]:
-    """For each batch, one row per tree with 1 for the groups that it is fitted on."""
-    random = np.random.default_rng(settings.seed)
-    chosen = np.arange(GROUPS) < round(settings.subsample * GROUPS)
-    bags = np.array([random.permutation(chosen) for _ in range(settings.trees)], float)
-    size = settings.batch or max(1, round(_BATCH_RATE / settings.learning_rate))
-    return [bags[first : first + size] for first in range(0, settings.trees, size)]
+            measured = np.stack([left, self._sums - left], axis=1).reshape(2 * len(left), -1)
+        best, sides = _best_splits(measured, self._feature_of_slot)
+        right_is_smaller = sides[:, 1].real < sides[:, 0].real
+        self._slots, self._sums = self._slots + best.tolist(), measured
+        self._wanted = (2 * np.arange(len(best)) + right_is_smaller).tolist()
+        if sides.size == 2**self._settings.depth:
+            self._end_tree(sides.ravel())
+
+    def trees(self, base: float) -> Trees:
+        slots, sizes, leaf_values = map(np.array, zip(*self._finished))
+        values, gains = _describe_nodes(sizes, leaf_values, self._settings.learning_rate)
+        features, thresholds = self._feature_of_slot[slots], self._threshold_of_slot[slots]
+        return Trees(base, features, thresholds, values, gains)
+
+    def _end_tree(self, leaves: np.ndarray) -> None:
+        values = _rounded(self._settings.learning_rate * leaves.imag / np.maximum(leaves.real, 1))
+        self._finished.append((self._slots, leaves.real, values))
+        self.binned_trees.append((*self._splits(), values.tolist()))
+        self._slots, self._wanted = [], [0]
+
+    def _splits(self) -> tuple[list[int], list[int]]:
+        return self._feature_of_slot[self._slots].tolist(), self._cut_of_slot[self._slots].tolist()
 
 
 def _bin_edges(values: np.ndarray, counts: np.ndarray, bins: int) -> np.ndarray:
@@ -169,29 +168,19 @@ def _bin_edges(values: np.ndarray, counts: np.ndarray, bins: int) -> np.ndarray:
 
 
 def _best_splits(sums: np.ndarray, feature_of_slot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per node: the slot whose split gains most, and whether fewer rows go right.
+    """Per node: the slot whose split gains most, and the sums that go left and right.
 
     A node with nothing to gain gets the last slot, which sends every row left.
     """
-    total = sums[..., feature_of_slot == 0].sum(axis=-1, keepdims=True)
+    total = sums[:, feature_of_slot == 0].sum(axis=1, keepdims=True)
     # Each earlier feature has added the node's total to the running sum once.
-    left = sums.cumsum(axis=-1) - total * feature_of_slot
-    (n_left, r_left), (n_right, r_right) = np.moveaxis(left, 2, 0), np.moveaxis(total - left, 2, 0)
-    pairs = n_left * n_right
-    gain = np.where(pairs > 0, (r_left * n_right - r_right * n_left) ** 2, 0) / np.maximum(pairs, 1)
-    best = np.where(gain.any(axis=-1), gain.argmax(axis=-1), len(feature_of_slot) - 1)
-    return best, np.take_along_axis(n_right < n_left, best[..., None], -1)[..., 0]
-
-
-def _fit_leaves(totals: np.ndarray, learning_rate: float) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and value of each leaf, from the residuals that the trees before have left."""
-    sizes, values = np.zeros((2, *totals.shape[:2]))
-    for tree, leaves in enumerate(totals):
-        residuals, shared = leaves[:, 0], leaves[:, 1:]
-        sizes[tree] = shared.diagonal(tree * len(leaves))
-        remaining = residuals - shared @ values.ravel()
-        values[tree] = _rounded(learning_rate * remaining / np.maximum(sizes[tree], 1))
-    return sizes, values
+    left = sums.cumsum(axis=1) - total * feature_of_slot
+    right = total - left
+    pairs, contrast = left.real * right.real, left.imag * right.real - right.imag * left.real
+    gain = np.where(pairs > 0, contrast**2, 0) / np.maximum(pairs, 1)
+    best = np.where(gain.any(axis=1), gain.argmax(axis=1), len(feature_of_slot) - 1)
+    nodes = np.arange(len(sums))
+    return best, np.stack([left[nodes, best], right[nodes, best]], axis=1)
 
 
 def _describe_nodes(

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from formcast.functions.metrics import mae
 from formcast.models.boosting import Boosting
 from formcast.models.points import Fit, PointsModel, fit_models
+from formcast.models.preparation import Preparation
 from formcast.models.split import TEST, TRAIN, in_split, with_split
 from formcast.operators.features import FEATURES, build_features
 from formcast.operators.form import TARGET
@@ -32,16 +34,22 @@ class Holdout:
     """
 
     features: DataFrame
+    preparation: Preparation = Preparation()
 
     @classmethod
     def of(
-        cls, history: DataFrame, players: DataFrame, strengths: TeamStrengths | None = None
+        cls,
+        history: DataFrame,
+        players: DataFrame,
+        strengths: TeamStrengths | None = None,
+        preparation: Preparation = Preparation(),
     ) -> Holdout:
         """Build and store the features of a history, reusing its team ``strengths`` if given."""
         n_filled = F.expr(" + ".join(f"INT({name} IS NULL)" for name in FEATURES))
-        features = build_features(history, players, strengths)
-        stored = with_split(features.select(*_STORED, n_filled.alias("n_filled")))
-        return cls(materialize(stored))
+        features = build_features(history, players, strengths, preparation.premium_threshold)
+        stored = features.select(*_STORED, n_filled.alias("n_filled"))
+        stored = with_split(stored, preparation.test_share, preparation.split_seed)
+        return cls(materialize(stored), preparation)
 
     @staticmethod
     def is_complete(label: str = TARGET) -> Column:
@@ -55,12 +63,12 @@ class Holdout:
 
     @property
     def train(self) -> DataFrame:
-        """Three quarters of the complete rows."""
+        """The complete rows to learn from, by default three quarters."""
         return self.rows.filter(in_split(TRAIN))
 
     @property
     def test(self) -> DataFrame:
-        """The other quarter."""
+        """The other complete rows."""
         return self.rows.filter(in_split(TEST))
 
     def wanted_fit(self, settings: Boosting = Boosting()) -> Fit:
@@ -69,13 +77,18 @@ class Holdout:
 
     def fit(self, settings: Boosting = Boosting()) -> PointsModel:
         """The points model of the train rows. Raises ``NothingToTrainOn`` without any."""
-        return PointsModel.fit(self.train, settings)
+        return replace(PointsModel.fit(self.train, settings), preparation=self.preparation)
 
     def fit_if_possible(self, settings: Boosting = Boosting()) -> PointsModel | None:
         """The points model of the train rows, if there are any."""
-        (model,) = fit_models(self.features, [self.wanted_fit(settings)])
+        (model,) = self.fit_together([self.wanted_fit(settings)])
         return model
 
+    def fit_together(self, fits: Sequence[Fit]) -> list[PointsModel | None]:
+        """One model per fit on ``features``, or None for a fit without rows."""
+        models = fit_models(self.features, fits)
+        return [model and replace(model, preparation=self.preparation) for model in models]
+
     def report_error(self, model: PointsModel) -> float | None:
         """Log and return the model's mean absolute error on the test rows."""
         error = model.predict(self.test).agg(mae(TARGET, PREDICTION)).first()[0]

@@ -4,18 +4,16 @@ import gc
 import math
 import operator
 import pickle
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import partial
-from itertools import accumulate, batched
+from collections.abc import Callable, Iterator
+from itertools import batched
 from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from formcast.models.blocks import Examples
+from formcast.models.blocks import Block, new_block
 from formcast.models.vectors import tasks_for, to_columns
 from formcast.sources.folders import discard_checkpoint
 from formcast.sources.workspace import shared_folder
@@ -27,55 +25,51 @@ _FAN_IN = 32
 _UPDATES_PER_CHECKPOINT = 7
 
 
-def to_examples(rows: pa.Table) -> Examples:
-    """Within a task: the columns ``values``, ``label`` and ``draw`` as arrays."""
-    return Examples(to_columns(rows["values"]), rows["label"].to_numpy(), rows["draw"].to_numpy())
+def to_block(rows: pa.Table) -> Block:
+    """Within a task: the columns ``values``, ``draw`` and ``labels`` as a block."""
+    labels = pc.list_flatten(rows["labels"]).to_numpy().reshape(len(rows), -1)
+    return new_block(to_columns(rows["values"]), rows["draw"].to_numpy(), dict(enumerate(labels.T)))
 
 
 class ClusterRows:
-    """The rows of some numbered models, spread evenly over the cluster.
+    """``count`` training rows, shuffled once to spread them evenly over the cluster.
 
-    ``examples`` has the columns ``model``, ``values``, ``label`` and ``draw``, and ``sizes`` says
-    how many of its rows each model has.
+    ``examples`` has the columns ``values``, ``draw`` and ``labels``: a label for each model, which
+    is null if that model doesn't learn from the row.
 
-    The blocks are an RDD because a fit makes some eighty passes, and planning each as a query
+    The blocks are an RDD because a fit makes hundreds of passes, and planning each as a query
     would cost more than many of them take. Lost blocks are recomputed from the last checkpoint.
     """
 
-    def __init__(self, examples: DataFrame, sizes: Sequence[int]):
+    def __init__(self, examples: DataFrame, count: int):
         self._spark = examples.sparkSession
         shared_folder(self._spark)
-        packed = _laid_out(examples, sizes).mapInArrow(_pack, "model BIGINT, arrays BINARY").rdd
+        spread = examples.repartition(tasks_for(self._spark, count), "draw")
+        packed = spread.mapInArrow(_pack, "block BINARY").rdd
         self._cached = [packed.persist(StorageLevel.MEMORY_AND_DISK)]
-        self._blocks = packed.map(lambda row: (row.model, Examples(*pickle.loads(row.arrays))))
+        self._blocks = packed.map(lambda row: pickle.loads(row.block))
         self._checkpointed = []
         self._updates = 0
+        self._depth = max(math.ceil(math.log(packed.getNumPartitions(), _FAN_IN)), 1)
 
     def total(
-        self, measures: Mapping[int, Callable], combine: Callable = operator.add
+        self, measure: Callable[[Block], dict[int, Any]], combine: Callable = operator.add
     ) -> dict[int, Any]:
-        """In one pass, apply each model's measure to all its blocks and combine the results."""
+        """In one pass, measure all blocks and combine their results for each model."""
 
-        def measure(blocks: Iterator[tuple]) -> Iterable[tuple]:
+        def measured(block: Block) -> dict[int, Any]:
             _spare_modules_from_collection()
-            results = ((n, measures[n](block)) for n, block in blocks if n in measures)
-            return _combined_by_model(results, combine)
+            return measure(block)
 
-        totals = self._blocks.mapPartitions(measure)
-        while (tasks := totals.getNumPartitions()) > _FAN_IN:
-            gathered = totals.mapPartitionsWithIndex(_with_neighbourhood)
-            gathered = gathered.partitionBy(math.ceil(tasks / _FAN_IN), int).values()
-            totals = gathered.mapPartitions(partial(_combined_by_model, combine=combine))
-        return dict(_combined_by_model(totals.collect(), combine))
+        def combined(left: dict[int, Any], right: dict[int, Any]) -> dict[int, Any]:
+            return left | right | {n: combine(left[n], right[n]) for n in left.keys() & right}
 
-    def update(self, changes: Mapping[int, Callable]) -> None:
-        """Replace each model's blocks by their changed form, in the course of the next pass."""
-
-        def change(blocks: Iterator[tuple]) -> Iterator[tuple]:
-            return ((n, changes[n](block)) for n, block in blocks if n in changes)
+        return self._blocks.map(measured).treeReduce(combined, self._depth)
 
+    def update(self, change: Callable[[Block], Block]) -> None:
+        """Replace each block by its changed form, in the course of the next pass."""
         self._release(keep=1)
-        self._blocks = self._blocks.mapPartitions(change).persist(StorageLevel.MEMORY_AND_DISK)
+        self._blocks = self._blocks.map(change).persist(StorageLevel.MEMORY_AND_DISK)
         self._cached.append(self._blocks)
         if self._updates % _UPDATES_PER_CHECKPOINT == 0:
             self._blocks.checkpoint()
@@ -94,55 +88,28 @@ class ClusterRows:
 
 
 class TaskRows:
-    """The rows of models that are small enough for the task that fits them: one block each."""
+    """Rows that are few enough for the task that fits on them: one block."""
 
-    def __init__(self, examples: Mapping[int, Examples]):
-        self.blocks = dict(examples)
+    def __init__(self, block: Block):
+        self._block = block
 
     def total(
-        self, measures: Mapping[int, Callable], combine: Callable = operator.add
+        self, measure: Callable[[Block], dict[int, Any]], combine: Callable = operator.add
     ) -> dict[int, Any]:
-        """Apply each model's measure to its block."""
-        return {n: measure(self.blocks[n]) for n, measure in measures.items()}
-
-    def update(self, changes: Mapping[int, Callable]) -> None:
-        """Replace each model's block by its changed form."""
-        self.blocks = {n: change(self.blocks[n]) for n, change in changes.items()}
-
+        """Measure the block."""
+        return measure(self._block)
 
-def _laid_out(examples: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """Line the rows up model by model, in random order within each, and cut the line evenly.
-
-    A task then holds rows of as few models as possible, which keeps its results small.
-    """
-    total = sum(sizes)
-    tasks = tasks_for(examples.sparkSession, total)
-    widths = [tasks * size / total for size in sizes]
-    start, width = (F.get(F.lit(of), "model") for of in ([0.0, *accumulate(widths)], widths))
-    share = F.pmod(F.hash("draw"), 2**30) / 2**30
-    return examples.repartitionById(tasks, F.floor(start + width * share).cast("int"))
+    def update(self, change: Callable[[Block], Block]) -> None:
+        """Replace the block by its changed form."""
+        self._block = change(self._block)
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for some in batched(batches, _BLOCK_BATCHES):
-        rows = pa.Table.from_batches(some)
-        for model in pc.unique(rows["model"]).to_pylist():
-            arrays = tuple(to_examples(rows.filter(pc.equal(rows["model"], model))))
-            yield pa.record_batch({"model": [model], "arrays": [pickle.dumps(arrays)]})
+        yield pa.record_batch({"block": [pickle.dumps(to_block(pa.Table.from_batches(some)))]})
 
 
 def _spare_modules_from_collection() -> None:
     """Workers collect garbage after every task. Walking pandas' objects can outlast a pass."""
     if not gc.get_freeze_count():
         gc.freeze()
-
-
-def _with_neighbourhood(task: int, totals: Iterator[tuple]) -> Iterator[tuple]:
-    return ((task // _FAN_IN, total) for total in totals)
-
-
-def _combined_by_model(results: Iterable[tuple], combine: Callable) -> Iterable[tuple]:
-    totals = {}
-    for model, result in results:
-        totals[model] = combine(totals[model], result) if model in totals else result
-    return totals.items()

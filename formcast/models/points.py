@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping, Sequence
 from contextlib import closing
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
+from functools import reduce
 from itertools import batched
 
 import numpy as np
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 
 from formcast.models.boosting import Boosting, boost
 from formcast.models.passes import ClusterRows
+from formcast.models.preparation import Preparation
 from formcast.models.trees import Trees
 from formcast.models.vectors import feature_array, to_columns
 from formcast.operators.features import FEATURES
@@ -22,9 +25,10 @@ from formcast.schemas import MATCH_KEY, PREDICTION
 from formcast.sources.folders import publishing
 from formcast.sources.workspace import small_table
 
-# The most models that share their passes. Each has a copy of its rows in the cache meanwhile.
+# The most models that share their passes. Each has its residuals in the cache meanwhile.
 FITS_TOGETHER = 16
-_SAVED = """feature_order ARRAY<STRING>, base DOUBLE, features ARRAY<ARRAY<INT>>,
+_SAVED = """feature_order ARRAY<STRING>, premium_threshold DOUBLE, test_share DOUBLE,
+    split_seed BIGINT, base DOUBLE, features ARRAY<ARRAY<INT>>,
     thresholds ARRAY<ARRAY<FLOAT>>, values ARRAY<ARRAY<DOUBLE>>, gains ARRAY<ARRAY<DOUBLE>>"""
 
 
@@ -40,20 +44,27 @@ class Fit:
     settings: Boosting = Boosting()
     label: str = TARGET
 
-    def example_columns(self) -> list[Column]:
-        """A row's ``label``, and the ``draw`` that decides which trees are fitted on it."""
-        return [
-            F.col(self.label).cast("double").alias("label"),
-            F.xxhash64(F.lit(self.settings.seed), *MATCH_KEY).alias("draw"),
-        ]
+
+def example_columns(fits: Sequence[Fit], features: Sequence[str] = FEATURES) -> list[Column]:
+    """A row's feature ``values``, its ``labels`` for the fits that use it, and its ``draw``.
+
+    The draw, a hash of the row's key, decides which trees are fitted on it.
+    """
+    labels = (F.when(fit.where, F.col(fit.label).cast("double")) for fit in fits)
+    return [
+        feature_array(features).cast("array<float>").alias("values"),
+        F.array(*labels).alias("labels"),
+        F.xxhash64(*MATCH_KEY).alias("draw"),
+    ]
 
 
 @dataclass(frozen=True)
 class PointsModel:
-    """Fitted trees, and the order in which they expect their features."""
+    """Fitted trees, the order in which they expect their features, and how those were prepared."""
 
     trees: Trees
     features: Sequence[str]
+    preparation: Preparation = Preparation()
 
     @staticmethod
     def fit(
@@ -86,18 +97,21 @@ class PointsModel:
         return rows.withColumn(PREDICTION, self.prediction())
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the trees and the feature order as one row of Parquet."""
+        """Store the trees, the feature order and the preparation as one row of Parquet."""
         base, *arrays = self.trees
-        row = (list(self.features), base, *[array.tolist() for array in arrays])
+        lists = [array.tolist() for array in arrays]
+        row = (list(self.features), *astuple(self.preparation), base, *lists)
         with publishing(spark, path) as staging:
             small_table(spark, [row], _SAVED).write.parquet(staging)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> PointsModel:
-        """A model that ``save`` has stored."""
-        features, base, *arrays = spark.read.schema(_SAVED).parquet(str(path)).first()
-        types = (int, np.float32, float, float)
-        return cls(Trees(base, *map(np.array, arrays, types)), tuple(features))
+        """A model that ``save`` has stored. One without a preparation has the default."""
+        row = spark.read.schema(_SAVED).parquet(str(path)).first()
+        arrays = row.features, row.thresholds, row["values"], row.gains
+        trees = Trees(row.base, *map(np.array, arrays, (int, np.float32, float, float)))
+        chosen = {name: row[name] for name in vars(Preparation()) if row[name] is not None}
+        return cls(trees, tuple(row.feature_order), Preparation(**chosen))
 
 
 def fit_models(
@@ -105,7 +119,7 @@ def fit_models(
 ) -> list[PointsModel | None]:
     """One model per fit, or None for a fit without rows. ``rows`` should be stored.
 
-    The fits share their passes over the cluster, but nothing else: each model is exactly the one
+    The fits share one copy of the rows and their passes over it, yet each model is exactly the one
     that fitting it alone would give.
     """
     groups = batched(fits, FITS_TOGETHER)
@@ -142,19 +156,10 @@ def prediction_by(key: Column, models: Mapping[int, PointsModel]) -> Column:
 def _fit_together(
     rows: DataFrame, fits: Sequence[Fit], features: Sequence[str]
 ) -> list[PointsModel | None]:
-    sizes = rows.agg(*[F.count_if(fit.where) for fit in fits]).first()
-    settings = {number: fit.settings for number, fit in enumerate(fits) if sizes[number]}
-    if not settings:
+    used = rows.filter(reduce(operator.or_, (fit.where & F.isnotnull(fit.label) for fit in fits)))
+    if not (count := used.count()):
         return [None] * len(fits)
-    uses = [
-        F.struct(F.when(fit.where, number).alias("model"), *fit.example_columns())
-        for number, fit in enumerate(fits)
-    ]
-    examples = (
-        rows.withColumn("values", feature_array(features).cast("array<float>"))
-        .select("values", F.inline(F.array(*uses)))
-        .dropna(subset=["model"])
-    )
-    with closing(ClusterRows(examples, sizes)) as blocks:
-        trees = boost(blocks, settings)
-    return [PointsModel(trees[n], tuple(features)) if sizes[n] else None for n in range(len(fits))]
+    with closing(ClusterRows(used.select(example_columns(fits, features)), count)) as blocks:
+        trees = boost(blocks, {number: fit.settings for number, fit in enumerate(fits)})
+    models = {number: PointsModel(own, tuple(features)) for number, own in trees.items()}
+    return [models.get(number) for number in range(len(fits))]

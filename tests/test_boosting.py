@@ -10,8 +10,8 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from formcast.models import blocks, boosting
-from formcast.models.boosting import Boosting, boost
-from formcast.models.passes import TaskRows
+from formcast.models.boosting import Boosting, boost, tree_draws
+from formcast.models.passes import ClusterRows, TaskRows
 from formcast.models.points import Fit, PointsModel, fit_models
 from formcast.models.trees import leaves_of
 from formcast.models.vectors import with_vector
@@ -20,7 +20,7 @@ from formcast.sources.workspace import CHECKPOINT_SETTING
 from tests.support import configured
 
 NAMES = ["a", "b", "c", "constant", "real"]
-SETTINGS = Boosting(trees=12, learning_rate=0.2, batch=4)
+SETTINGS = Boosting(trees=12, learning_rate=0.2)
 
 
 def made_up_rows(count):
@@ -39,21 +39,6 @@ def assert_identical(left, right):
         np.testing.assert_array_equal(one, other)
 
 
-class WatchedRows(TaskRows):
-    """The rows of one model, which note the rows that each tree is fitted on."""
-
-    def __init__(self, rows):
-        draws = np.random.default_rng(0).integers(-(2**63), 2**63, len(rows))
-        super().__init__({0: blocks.Examples(rows[NAMES].to_numpy().T, rows.y.to_numpy(), draws)})
-        self.bags = []
-
-    def total(self, measures, combine=None):
-        if getattr(measures[0], "func", None) is blocks.leaf_totals:
-            groups = blocks.groups_of(self.blocks[0])
-            self.bags += list(measures[0].keywords["shapes"].bags[:, groups] > 0)
-        return super().total(measures)
-
-
 def least_error_fit(values, residuals, depth):
     """Each row's leaf mean in the tree that tries every split of every node."""
 
@@ -69,8 +54,8 @@ def least_error_fit(values, residuals, depth):
     return fitted
 
 
-def test_batches_of_one_are_textbook_boosting(spark):
-    rows, settings = made_up_rows(110), Boosting(4, learning_rate=0.3, subsample=1.0, batch=1)
+def test_the_fit_is_textbook_boosting(spark):
+    rows, settings = made_up_rows(110), Boosting(4, learning_rate=0.3, subsample=1.0)
     values, labels = rows[NAMES].to_numpy(), rows.y.to_numpy()
     expected = np.full(len(rows), labels.mean())
     for _ in range(settings.trees):
@@ -79,22 +64,23 @@ def test_batches_of_one_are_textbook_boosting(spark):
     np.testing.assert_allclose(model.trees.predict(values.T), expected, atol=1e-6)
 
 
-def test_a_batch_shares_residuals_for_its_splits_but_not_for_its_leaves():
-    rows = made_up_rows(250)
-    watched, values = WatchedRows(rows), rows[NAMES].to_numpy()
-    trees = boost(watched, {0: replace(SETTINGS, bins=255)})[0]
-    assert np.mean(watched.bags) == pytest.approx(0.8, abs=0.02)
-    assert len({bag.tobytes() for bag in watched.bags}) > 9
-    for number, bag in enumerate(watched.bags):
-        leaves = leaves_of(values.T, trees.features[number], trees.thresholds[number])[bag]
-        at_start, current = (
-            (rows.y - trees.first(count).predict(values.T))[bag]
-            for count in (number - number % SETTINGS.batch, number)
-        )
-        best = least_error_fit(values[bag], at_start.to_numpy(), SETTINGS.depth)
-        assert at_start.groupby(leaves).transform("mean").var(ddof=0) == pytest.approx(best.var())
-        steps = SETTINGS.learning_rate * current.groupby(leaves).transform("mean")
-        np.testing.assert_allclose(trees.values[number, 7 + leaves], steps, atol=1e-6)
+def test_by_default_every_tree_is_the_best_for_the_current_residuals_of_its_own_draw():
+    rows, settings = made_up_rows(110).round({"real": 1}), Boosting()
+    values, draws = rows[NAMES].to_numpy(), np.random.default_rng(0).integers(-(2**63), 2**63, 110)
+    block = blocks.new_block(values.T, draws, {0: rows.y.to_numpy()})
+    trees = boost(TaskRows(block), {0: settings})[0]
+    bags = [blocks.is_in_draw(draws.view(np.uint64), *draw) for draw in tree_draws(settings)]
+    assert np.mean(bags) == pytest.approx(0.8, abs=0.01)
+    assert len({bag.tobytes() for bag in bags}) == len(trees.values) == 300
+    residuals = rows.y - trees.base
+    for bag, features, thresholds, node_values in zip(bags, *trees[1:4]):
+        leaves, current = leaves_of(values.T, features, thresholds), residuals[bag]
+        means = current.groupby(leaves[bag]).transform("mean")
+        best = least_error_fit(values[bag], current.to_numpy(), settings.depth)
+        assert means.var(ddof=0) == pytest.approx(best.var())
+        steps = node_values[7 + leaves]
+        np.testing.assert_allclose(steps[bag], settings.learning_rate * means, atol=1e-6)
+        residuals -= steps
 
 
 def test_held_out_error_is_no_worse_than_mllibs(spark):
@@ -136,27 +122,42 @@ def test_models_that_share_their_passes_are_those_fitted_alone(spark, monkeypatc
             assert_identical(model, fit(rows.filter(wanted.where), wanted.settings, wanted.label))
 
 
+def test_more_models_shuffle_no_more_rows(spark, monkeypatch):
+    rows, shuffled = spark.createDataFrame(made_up_rows(900)), []
+
+    def counted(examples, count):
+        shuffled.append(examples.count())
+        return ClusterRows(examples, count)
+
+    monkeypatch.setattr("formcast.models.points.ClusterRows", counted)
+    for ends in ([800], range(100, 801, 100)):
+        fits = [Fit(F.col("player_id") < end, replace(SETTINGS, trees=1), "y") for end in ends]
+        assert all(fit_models(rows, fits, NAMES))
+    assert shuffled == [800, 800]
+
+
 def test_a_fit_survives_losing_its_cache_and_leaves_none_behind(spark, monkeypatch):
-    rows, settings = spark.createDataFrame(made_up_rows(300)), replace(SETTINGS, batch=1, depth=1)
+    rows, settings = spark.createDataFrame(made_up_rows(300)), replace(SETTINGS, depth=1)
+    monkeypatch.setattr(boosting, "_PASSES_PER_UPDATE", 1)
     cache = spark.sparkContext._jsc.getPersistentRDDs
     shared = Path(spark.conf.get(CHECKPOINT_SETTING))
     before, files_before = set(cache()), set(shared.glob("*/rdd-*"))
     model = fit(rows, settings)
     assert set(cache()) <= before and set(shared.glob("*/rdd-*")) <= files_before
-    fit_leaves, calls = boosting._fit_leaves, iter(range(settings.trees))
+    best_splits, calls = boosting._best_splits, iter(range(settings.trees))
 
     def lose_cache(*arguments):
         if next(calls) in (0, 2, 6, 7, 10):
             for number in set(cache()) - before:
                 spark.sparkContext._jsc.sc().env().blockManager().master().removeRdd(number, True)
-        return fit_leaves(*arguments)
+        return best_splits(*arguments)
 
-    monkeypatch.setattr(boosting, "_fit_leaves", lose_cache)
+    monkeypatch.setattr(boosting, "_best_splits", lose_cache)
     assert_identical(fit(rows, settings), model)
 
 
 @pytest.mark.parametrize(
-    "setting", [{"subsample": 0.75}, {"depth": 0}, {"trees": 0}, {"bins": 256}]
+    "setting", [{"subsample": 1.5}, {"depth": 0}, {"trees": 0}, {"bins": 256}]
 )
 def test_settings_that_cannot_be_honoured_are_refused(setting):
     with pytest.raises(ValueError):
