@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -16,6 +17,7 @@ from formcast.plans import (
     ingest,
     picks,
     players,
+    promotion,
     teams,
     training,
     upkeep,
@@ -28,7 +30,7 @@ Job = Callable[..., DataFrame]
 _MODULES = (
     *(ingest, audit, upkeep, changes),
     *(players, teams, fixtures, features, baseline, picks),
-    *(training, evaluation, forecast),
+    *(training, evaluation, forecast, promotion),
     *(feed, responses, rescoring),
     *(loading, form, context, fitting, scoring),
 )
@@ -40,10 +42,15 @@ def _is_job(function: Callable) -> bool:
     return required == ["spark", "data_dir"] and signature.return_annotation is DataFrame
 
 
-JOBS: dict[str, Job] = {
-    name: member
-    for module in _MODULES
-    for name, member in vars(module).items()
-    if inspect.isfunction(member) and member.__module__ == module.__name__
-    if not name.startswith("_") and _is_job(member)
-}
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions of these modules that take a session and a data folder."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__
+        if not name.startswith("_") and _is_job(member)
+    }
+
+
+JOBS = jobs_in(*_MODULES)

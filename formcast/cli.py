@@ -5,7 +5,7 @@ import dataclasses
 import inspect
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from formcast.catalog import JOBS, Job
 from formcast.models.points import NothingToTrainOn
@@ -21,21 +21,23 @@ _MEANINGS = {
     "trees": "trees in the model",
     "depth": "levels of splits in a tree",
     "learning_rate": "the share of what is left to explain that a tree takes on",
-    "subsample": "the share of the rows that a tree is fitted on, a multiple of 0.1",
+    "subsample": "the share of the rows that a tree is fitted on",
     "seed": "seed of the random draws",
     "bins": "the most ranges that a feature's values are sorted into",
-    "batch": "trees that look for their splits together; without it, by the learning rate",
+    "premium_threshold": "the price in tenths from which a player is tagged as premium",
+    "test_share": "the share of the complete rows that is held out",
+    "split_seed": "seed of the choice of those rows",
     "files_per_batch": "the most input files in a batch",
     "every": "keep running, with a batch at this interval, such as '5 minutes'",
     "horizon": "gameweeks to look ahead, the next one included",
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """The ``formcast`` command."""
-    parser = build_parser()
+    parser = build_parser(jobs)
     options = parser.parse_args(arguments)
-    job = JOBS[options.job]
+    job = jobs[options.job]
     try:
         keywords = job_arguments(job, options)
     except ValueError as error:
@@ -53,15 +55,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result.show(options.show)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of its parameters."""
     parser = argparse.ArgumentParser(prog="formcast", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             name,
-            help=about.splitlines()[0],
+            help=about.splitlines()[0].replace("%", "%%"),
             description=about,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )

@@ -147,13 +147,14 @@ def coming_match_features(
     fixtures: DataFrame,
     strengths: TeamStrengths,
     horizon: int = HORIZON,
+    premium_threshold: float = PREMIUM_PRICE,
 ) -> DataFrame:
     """Each player's latest features, once for every fixture of their team in the next gameweeks.
 
     ``home_avg`` follows the fixture's venue, and unknown strengths are filled as in training. A
     ``gameweek`` without a fixture gives one row, whose ``opponent_team`` is null.
     """
-    latest = with_role(with_cost(latest_player_features(history), players))
+    latest = with_role(with_cost(latest_player_features(history), players), premium_threshold)
     weeks = for_coming_gameweeks(latest.drop("opponent_team", "was_home"), fixtures, horizon)
     sides = strengths.attach_filled(coming_sides(fixtures, horizon))
     matches = lookup(weeks, sides, ["team_id", "gameweek"])

@@ -6,10 +6,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formcast.functions.match import PREMIUM_PRICE
+from formcast.functions.metrics import mae, rmse
 from formcast.models.boosting import Boosting
 from formcast.models.holdout import Holdout
 from formcast.models.inspection import permutation_importances, split_importances
-from formcast.models.points import PointsModel, fit_models, predict_if_fitted
+from formcast.models.points import PointsModel, predict_if_fitted
+from formcast.models.preparation import Preparation
 from formcast.models.validation import (
     BAND_POINTS,
     Backtest,
@@ -18,13 +21,15 @@ from formcast.models.validation import (
     search_settings,
 )
 from formcast.operators.backtest import baseline_error, scorable
+from formcast.operators.csv_lines import archived_season
 from formcast.operators.features import FEATURES, build_past_only_features
 from formcast.operators.form import TARGET
+from formcast.plans.ingest import load_history_csv
 from formcast.plans.reports import log_table
 from formcast.plans.training import MODEL, read_holdout
-from formcast.schemas import MATCH_KEY
+from formcast.schemas import MATCH_KEY, PREDICTION
 from formcast.sources.folders import child
-from formcast.sources.tables import read_history, write_table
+from formcast.sources.tables import HISTORY, read_history, read_tables, write_table
 from formcast.sources.workspace import materialize, output_folder, small_table
 
 log = logging.getLogger(__name__)
@@ -44,7 +49,7 @@ def evaluate(holdout: Holdout, settings: Boosting = Boosting()) -> Evaluation:
     """Measure the baseline, the holdout model and the backtest. All models are fitted together."""
     features, backtest = holdout.features, _walk_forward(holdout, "total_points")
     fits = [holdout.wanted_fit(settings), *backtest.fits(settings)]
-    model, *fold_models = fit_models(features, fits)
+    model, *fold_models = holdout.fit_together(fits)
     folds = backtest.errors(fold_models)
     n_folds, walk_forward_mae = folds.agg(F.count("*"), F.avg("model_mae")).first()
     figures = {
@@ -61,6 +66,7 @@ def evaluation_report(
     data_dir: str,
     output_dir: str | None = None,
     settings: Boosting = Boosting(),
+    preparation: Preparation = Preparation(),
 ) -> DataFrame:
     """One row that compares the form baseline, the model on a holdout and the backtest.
 
@@ -71,7 +77,7 @@ def evaluation_report(
     Saves the model as ``points_model``, and writes and logs its ``feature_importances``. Call
     ``evaluate`` to get the model and the feature table as objects.
     """
-    report, model, _ = evaluate(read_holdout(spark, data_dir), settings)
+    report, model, _ = evaluate(read_holdout(spark, data_dir, preparation), settings)
     output_dir = output_folder(spark, output_dir)
     if model:
         model.save(spark, child(output_dir, MODEL))
@@ -81,7 +87,11 @@ def evaluation_report(
 
 
 def walk_forward_validation(
-    spark: SparkSession, data_dir: str, settings: Boosting = Boosting(), label: str = "total_points"
+    spark: SparkSession,
+    data_dir: str,
+    settings: Boosting = Boosting(),
+    label: str = "total_points",
+    preparation: Preparation = Preparation(),
 ) -> DataFrame:
     """Refit the model gameweek by gameweek, and measure its error on the following one.
 
@@ -89,7 +99,7 @@ def walk_forward_validation(
     mean. The default label is a row's own points, which its features nearly give away, so these
     errors say little about forecasts. ``leak_free_backtest`` measures those.
     """
-    folds = _walk_forward(read_holdout(spark, data_dir), label).run(settings)
+    folds = _walk_forward(read_holdout(spark, data_dir, preparation), label).run(settings)
     log_table(log, "Mean error of the folds", folds.agg(F.avg("model_mae").alias("mae")), 1)
     return folds.selectExpr("cutoff", "n_train", "n_test", "constant_mae", "model_mae AS mae")
 
@@ -111,22 +121,67 @@ def leak_free_backtest(
     return backtest.run(settings, PAST_ONLY_FEATURES).drop("constant_mae")
 
 
+def cross_season_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Boosting = Boosting(),
+    premium_threshold: float = PREMIUM_PRICE,
+) -> DataFrame:
+    """How a model of another season's CSV exports does on each gameweek of the stored season.
+
+    It learns from all complete rows of the valid lines in ``history_files``, and from none of the
+    stored history. Its errors stand beside those of the form baseline and of the archive's mean
+    points. The result is empty if the archive has no complete row.
+
+    Saves the model as ``points_model``. Invalid lines go to quarantine.
+    """
+    output_dir, preparation = output_folder(spark, output_dir), Preparation(premium_threshold, 0)
+    history, players = read_tables(spark, data_dir, HISTORY, "players")
+    archived = archived_season(load_history_csv(spark, data_dir, output_dir))
+    earlier = Holdout.of(archived, players, preparation=preparation)
+    n_train, train_mean = earlier.rows.agg(F.count("*"), F.avg(TARGET)).first()
+    if model := earlier.fit_if_possible(settings):
+        model.save(spark, child(output_dir, MODEL))
+    scored = predict_if_fitted(model, Holdout.of(history, players, preparation=preparation).rows)
+    return (
+        scored.withColumn("constant", F.lit(train_mean).cast("double"))
+        .groupBy("gameweek")
+        .agg(
+            F.lit(n_train).cast("bigint").alias("n_train"),
+            F.count("*").alias("n_test"),
+            rmse(TARGET, "constant").alias("constant_rmse"),
+            mae(TARGET, "expected_points").alias("baseline_mae"),
+            rmse(TARGET, "expected_points").alias("baseline_rmse"),
+            mae(TARGET, PREDICTION).alias("model_mae"),
+            rmse(TARGET, PREDICTION).alias("model_rmse"),
+        )
+    )
+
+
 def feature_importances(
-    spark: SparkSession, data_dir: str, settings: Boosting = Boosting()
+    spark: SparkSession,
+    data_dir: str,
+    settings: Boosting = Boosting(),
+    preparation: Preparation = Preparation(),
 ) -> DataFrame:
     """The features ranked by their share of the squared error that the points model removes."""
-    return split_importances(spark, read_holdout(spark, data_dir).fit_if_possible(settings))
+    holdout = read_holdout(spark, data_dir, preparation)
+    return split_importances(spark, holdout.fit_if_possible(settings))
 
 
 def permutation_importance(
-    spark: SparkSession, data_dir: str, settings: Boosting = Boosting()
+    spark: SparkSession,
+    data_dir: str,
+    settings: Boosting = Boosting(),
+    preparation: Preparation = Preparation(),
 ) -> DataFrame:
     """How much the model's holdout error grows when each feature is scrambled.
 
     One row per feature. Its values are shuffled among the test rows, and nothing is refitted.
     ``mae_increase`` is 0 for a feature that the model ignores, and may be negative by chance.
     """
-    holdout = read_holdout(spark, data_dir)
+    holdout = read_holdout(spark, data_dir, preparation)
     model = holdout.fit_if_possible(settings)
     if model is None:
         errors = "holdout_mae DOUBLE, permuted_mae DOUBLE, mae_increase DOUBLE"
@@ -135,7 +190,10 @@ def permutation_importance(
 
 
 def tune_points_model(
-    spark: SparkSession, data_dir: str, settings: Boosting = Boosting()
+    spark: SparkSession,
+    data_dir: str,
+    settings: Boosting = Boosting(),
+    preparation: Preparation = Preparation(),
 ) -> DataFrame:
     """The points model's errors for several tree depths and ensemble sizes, on one holdout.
 
@@ -143,18 +201,23 @@ def tune_points_model(
     marks the lowest ``test_mae``.
     """
     sizes = [settings.trees * thirds // 3 for thirds in (1, 2, 3)]
-    return search_settings(read_holdout(spark, data_dir).rows, settings, tree_counts=sizes)
+    holdout = read_holdout(spark, data_dir, preparation)
+    return search_settings(holdout.rows, settings, tree_counts=sizes)
 
 
 def model_error_breakdown(
-    spark: SparkSession, data_dir: str, settings: Boosting = Boosting()
+    spark: SparkSession,
+    data_dir: str,
+    settings: Boosting = Boosting(),
+    preparation: Preparation = Preparation(),
 ) -> DataFrame:
     """The model against the form baseline on the same test rows, by position and overall.
 
     ``evaluation_report`` measures the two on different rows, so only this tells by how much the
     model is better, and for whom. The total has the ``position_group`` ``all``.
     """
-    return errors_by_position(_scored_test_rows(spark, data_dir, settings))
+    holdout = read_holdout(spark, data_dir, preparation)
+    return errors_by_position(_scored_test_rows(holdout, settings))
 
 
 def forecast_calibration(
@@ -162,17 +225,18 @@ def forecast_calibration(
     data_dir: str,
     settings: Boosting = Boosting(),
     band_points: float = BAND_POINTS,
+    preparation: Preparation = Preparation(),
 ) -> DataFrame:
     """Whether players who are forecast some number of points do score that many on average.
 
     The test rows are grouped into bands of their prediction, from ``band_from`` up. The top bands
     matter most, since picks come from there. ``standard_error`` is that of ``mean_actual``.
     """
-    return calibration(_scored_test_rows(spark, data_dir, settings), band_points)
+    holdout = read_holdout(spark, data_dir, preparation)
+    return calibration(_scored_test_rows(holdout, settings), band_points)
 
 
-def _scored_test_rows(spark: SparkSession, data_dir: str, settings: Boosting) -> DataFrame:
-    holdout = read_holdout(spark, data_dir)
+def _scored_test_rows(holdout: Holdout, settings: Boosting) -> DataFrame:
     return predict_if_fitted(holdout.fit_if_possible(settings), holdout.test)
 
 

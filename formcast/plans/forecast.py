@@ -10,16 +10,18 @@ from formcast.models.boosting import Boosting
 from formcast.models.holdout import Holdout
 from formcast.models.inspection import explain_predictions
 from formcast.models.points import PointsModel
+from formcast.models.preparation import Preparation
 from formcast.operators.features import coming_match_features, next_match_features
-from formcast.operators.schedule import HORIZON, require_next_gameweek
+from formcast.operators.schedule import HORIZON
 from formcast.operators.strength import TeamStrengths
 from formcast.plans.ingest import load_fixtures, store_history, store_players
-from formcast.plans.reports import publish_ranking
+from formcast.plans.reports import announce_gameweek, publish_ranking
 from formcast.plans.training import MODEL
+from formcast.plans.upkeep import merge_all
 from formcast.schemas import PREDICTION, RESPONSE_SUBJECTS
-from formcast.sources.folders import child, exists
+from formcast.sources.folders import child, is_published
 from formcast.sources.tables import HISTORY, read_table, read_tables, table_path, write_table
-from formcast.sources.workspace import output_folder
+from formcast.sources.workspace import materialize, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +34,7 @@ def forecast_next_gameweek(
     output_dir: str | None = None,
     settings: Boosting = Boosting(),
     model_dir: str | None = None,
+    preparation: Preparation = Preparation(),
 ) -> DataFrame:
     """Train the model, point every player at their next fixture, then score and rank them.
 
@@ -39,11 +42,12 @@ def forecast_next_gameweek(
     listed. ``forecast_rank`` counts from 1 by ``predicted_points``, with ties by id. Name, position
     and team are those of the player's last match, and ``now_cost`` is in whole units.
 
-    With ``model_dir`` a saved model is used instead. Writes ``predictions.csv`` in rank order, and
-    logs the gameweek, the holdout error and the top players. Raises ``NoUpcomingFixtures`` when
-    the season is over, and ``NothingToTrainOn`` before it has properly begun.
+    With ``model_dir`` a saved model is used instead, on features prepared as they were for it.
+    Writes ``predictions.csv`` in rank order, and logs the gameweek, the holdout error and the top
+    players. Raises ``NoUpcomingFixtures`` when the season is over, and ``NothingToTrainOn`` before
+    it has properly begun.
     """
-    model, frame = model_and_frame(spark, data_dir, settings, model_dir)
+    model, frame = model_and_frame(spark, data_dir, settings, model_dir, preparation)
     output_dir = output_folder(spark, output_dir)
     return publish_ranking(model.predict(frame), F.col(PREDICTION), output_dir)
 
@@ -53,13 +57,14 @@ def forecast_explanations(
     data_dir: str,
     settings: Boosting = Boosting(),
     model_dir: str | None = None,
+    preparation: Preparation = Preparation(),
 ) -> DataFrame:
     """Each player's forecast, broken down into one contribution per feature.
 
     One row per player and ``feature``, with the ``feature_value`` that the model was given.
     ``base_points`` plus a player's 27 contributions gives their ``predicted_points``.
     """
-    return explain_predictions(*model_and_frame(spark, data_dir, settings, model_dir))
+    return explain_predictions(*model_and_frame(spark, data_dir, settings, model_dir, preparation))
 
 
 def multi_gameweek_forecast(
@@ -68,6 +73,7 @@ def multi_gameweek_forecast(
     settings: Boosting = Boosting(),
     model_dir: str | None = None,
     horizon: int = HORIZON,
+    preparation: Preparation = Preparation(),
 ) -> DataFrame:
     """The model's points for each player in each coming gameweek, fixture by fixture.
 
@@ -76,9 +82,10 @@ def multi_gameweek_forecast(
     taken to stay as it is today.
     """
     history, players, fixtures = read_tables(spark, data_dir, HISTORY, "players", "fixtures")
-    _announce_gameweek(fixtures)
-    model, strengths = _model_and_strengths(history, players, settings, model_dir)
-    matches = coming_match_features(history, players, fixtures, strengths, horizon)
+    announce_gameweek(fixtures)
+    model, strengths = _model_and_strengths(history, players, settings, model_dir, preparation)
+    threshold = model.preparation.premium_threshold
+    matches = coming_match_features(history, players, fixtures, strengths, horizon, threshold)
     points = F.when(F.isnotnull("opponent_team"), F.col(PREDICTION)).otherwise(0.0)
     return (
         model.predict(matches)
@@ -92,6 +99,7 @@ def forecast_from_responses(
     data_dir: str,
     output_dir: str | None = None,
     settings: Boosting = Boosting(),
+    preparation: Preparation = Preparation(),
 ) -> DataFrame:
     """The whole week in one run: from raw responses through the history to published predictions.
 
@@ -100,16 +108,12 @@ def forecast_from_responses(
     rerun on the same responses and settings continues after the last of them.
     """
     output_dir = output_folder(spark, output_dir)
-    stages = child(output_dir, STAGES, _fingerprint(spark, data_dir, settings))
+    stages = child(output_dir, STAGES, _fingerprint(spark, data_dir, settings, preparation))
 
     if not _is_finished(spark, table_path(stages, "fixtures")):
         load_fixtures(spark, data_dir, stages)
-    fixtures = (
-        spark.read.parquet(table_path(stages, "fixtures"))
-        .dropna(subset=["team_h", "team_a"])
-        .withColumn("fixture_seq", F.struct("league_id", "fixture_seq"))
-    )
-    _announce_gameweek(fixtures)
+    fixtures = _in_list_order(spark.read.parquet(table_path(stages, "fixtures")))
+    announce_gameweek(fixtures)
 
     if not _is_finished(spark, table_path(stages, "players")):
         store_players(spark, data_dir, stages)
@@ -123,34 +127,86 @@ def forecast_from_responses(
 
     strengths, model_dir = TeamStrengths.of(history), child(stages, MODEL)
     if not _is_finished(spark, model_dir):
-        _fit(Holdout.of(history, players, strengths), settings).save(spark, model_dir)
+        _fit(Holdout.of(history, players, strengths, preparation), settings).save(spark, model_dir)
     model = PointsModel.load(spark, model_dir)
 
     frame = next_match_features(history, players, fixtures, strengths)
     return publish_ranking(model.predict(frame), F.col(PREDICTION), output_dir)
 
 
+def forecast_after_merge(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Boosting = Boosting(),
+    preparation: Preparation = Preparation(),
+) -> DataFrame:
+    """Merge new player lists, crawl and feed into the stored tables, and forecast from those.
+
+    The feed wins over the crawl, and listed players' matches take their current name, position and
+    team. The merged tables stay in the output folder, where any job can read them, and a rerun on
+    the same input leaves their rows as they are. Fixtures come from the latest schedules.
+
+    Returns, writes and raises as ``forecast_next_gameweek`` does. To show what the merge did, each
+    player also has their ``n_matches``, next opponent, form and season points.
+    """
+    output_dir = output_folder(spark, output_dir)
+    fixtures = _in_list_order(load_fixtures(spark, data_dir, output_dir))
+    announce_gameweek(fixtures)
+    merge_all(spark, data_dir, output_dir)
+
+    history, players = map(materialize, read_tables(spark, output_dir, HISTORY, "players"))
+    model, frame = _model_and_frame(history, players, fixtures, settings, None, preparation)
+    ranked = publish_ranking(model.predict(frame), F.col(PREDICTION), output_dir)
+    counts = history.groupBy("player_id").agg(F.count("*").alias("n_matches"))
+    inputs = frame.select("player_id", "opponent_team", "form_last3", "season_points_total")
+    shown = counts.join(inputs, "player_id")
+    return ranked.join(shown, "player_id").select(*ranked.columns, *shown.columns[1:])
+
+
 def model_and_frame(
-    spark: SparkSession, data_dir: str, settings: Boosting, model_dir: str | None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Boosting,
+    model_dir: str | None,
+    preparation: Preparation,
 ) -> tuple[PointsModel, DataFrame]:
     """The model in ``model_dir`` or else a new one, and each player's features for it to score."""
     history, players, fixtures = read_tables(spark, data_dir, HISTORY, "players", "fixtures")
-    _announce_gameweek(fixtures)
-    model, strengths = _model_and_strengths(history, players, settings, model_dir)
-    return model, next_match_features(history, players, fixtures, strengths)
+    announce_gameweek(fixtures)
+    return _model_and_frame(history, players, fixtures, settings, model_dir, preparation)
+
+
+def _model_and_frame(
+    history: DataFrame,
+    players: DataFrame,
+    fixtures: DataFrame,
+    settings: Boosting,
+    model_dir: str | None,
+    preparation: Preparation,
+) -> tuple[PointsModel, DataFrame]:
+    model, strengths = _model_and_strengths(history, players, settings, model_dir, preparation)
+    threshold = model.preparation.premium_threshold
+    return model, next_match_features(history, players, fixtures, strengths, threshold)
 
 
 def _model_and_strengths(
-    history: DataFrame, players: DataFrame, settings: Boosting, model_dir: str | None
+    history: DataFrame,
+    players: DataFrame,
+    settings: Boosting,
+    model_dir: str | None,
+    preparation: Preparation,
 ) -> tuple[PointsModel, TeamStrengths]:
     strengths = TeamStrengths.of(history)
     if model_dir:
         return PointsModel.load(history.sparkSession, model_dir), strengths
-    return _fit(Holdout.of(history, players, strengths), settings), strengths
+    return _fit(Holdout.of(history, players, strengths, preparation), settings), strengths
 
 
-def _announce_gameweek(fixtures: DataFrame) -> None:
-    log.info("Forecasting gameweek %d", require_next_gameweek(fixtures))
+def _in_list_order(loaded: DataFrame) -> DataFrame:
+    """The loaded fixtures that have both teams, with the leagues' lists laid end to end."""
+    order = F.struct("league_id", "fixture_seq")
+    return loaded.dropna(subset=["team_h", "team_a"]).withColumn("fixture_seq", order)
 
 
 def _fit(holdout: Holdout, settings: Boosting) -> PointsModel:
@@ -160,13 +216,13 @@ def _fit(holdout: Holdout, settings: Boosting) -> PointsModel:
 
 
 def _is_finished(spark: SparkSession, stage: str) -> bool:
-    """Whether an earlier run has left this stage. A stage appears at its path only when whole."""
-    if found := exists(spark, stage):
+    """Whether an earlier run has left all of this stage."""
+    if found := is_published(spark, stage):
         log.info("Keeping %s from an earlier run", stage)
     return found
 
 
-def _fingerprint(spark: SparkSession, data_dir: str, settings: Boosting) -> str:
+def _fingerprint(spark: SparkSession, data_dir: str, *settings: Boosting | Preparation) -> str:
     """A name that changes with the settings and with any new response. No body is read."""
     contents = [
         read_table(spark, data_dir, name)

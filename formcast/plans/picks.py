@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from formcast.operators import picks
+from formcast.operators.outlook import SEASONS, standings, with_chances
 from formcast.operators.squads import BUDGET, best_squads
 from formcast.schemas import PLAYER_DETAILS
 from formcast.sources.tables import HISTORY, read_tables
@@ -67,5 +68,19 @@ def price_band_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return picks.returns_by_price_band(*read_tables(spark, data_dir, HISTORY, "players"))
 
 
+def season_outlook(
+    spark: SparkSession, data_dir: str, seasons: int = SEASONS, seed: int = 0
+) -> DataFrame:
+    """Each player's chances of finishing first, and in the top 15, of their league.
+
+    The rest of the season is played ``seasons`` times. For each fixture that their team has left, a
+    player scores the points of one of their own matches so far, drawn at random; ties go to the
+    lower id. ``expected_total`` is exact. A player needs known points and a team in a league.
+    """
+    players = checkpoint(standings(*read_tables(spark, data_dir, HISTORY, "fixtures", "teams")))
+    standing = "player_id", "league_id", "points_so_far", "n_remaining", "expected_total"
+    return with_chances(players, seasons, seed).select(*standing, "win_chance", "top15_chance")
+
+
 def _market(spark: SparkSession, data_dir: str) -> DataFrame:
     return picks.market(*read_tables(spark, data_dir, HISTORY, "players", "teams"))

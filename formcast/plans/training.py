@@ -12,6 +12,7 @@ from formcast.models.intervals import COVERAGE, with_intervals
 from formcast.models.leagues import TASK_ROWS, predict_by_league
 from formcast.models.linear import RIDGE_PENALTY, ridge_coefficients
 from formcast.models.points import PointsModel, predict_if_fitted
+from formcast.models.preparation import Preparation
 from formcast.models.split import TEST, in_split
 from formcast.models.starts import start_chances
 from formcast.operators.features import is_complete
@@ -30,9 +31,11 @@ MODEL = "points_model"
 _LOGGED_LEAGUES = 20
 
 
-def read_holdout(spark: SparkSession, data_dir: str) -> Holdout:
+def read_holdout(
+    spark: SparkSession, data_dir: str, preparation: Preparation = Preparation()
+) -> Holdout:
     """The stored features and split of a data folder's history."""
-    return Holdout.of(*read_tables(spark, data_dir, HISTORY, "players"))
+    return Holdout.of(*read_tables(spark, data_dir, HISTORY, "players"), preparation=preparation)
 
 
 def train_points_model(
@@ -40,6 +43,7 @@ def train_points_model(
     data_dir: str,
     output_dir: str | None = None,
     settings: Boosting = Boosting(),
+    preparation: Preparation = Preparation(),
 ) -> DataFrame:
     """Fit the next-match points model on the train rows, and predict all complete rows.
 
@@ -47,7 +51,7 @@ def train_points_model(
     are no train rows. Saves the model as ``points_model``, for ``PointsModel.load``, and logs its
     test error.
     """
-    holdout = read_holdout(spark, data_dir)
+    holdout = read_holdout(spark, data_dir, preparation)
     model = holdout.fit_if_possible(settings)
     if model:
         model.save(spark, child(output_folder(spark, output_dir), MODEL))
@@ -61,12 +65,17 @@ def score_with_saved_model(
     output_dir: str | None = None,
     settings: Boosting = Boosting(),
     model_dir: str | None = None,
+    preparation: Preparation = Preparation(),
 ) -> DataFrame:
     """A prediction for every history row from a saved model, with missing features as 0.
 
-    Without ``model_dir`` a model is fitted and saved first. Writes the table ``backfill``.
+    Without ``model_dir`` a model is fitted and saved first. With it, features are prepared as they
+    were for that model. Writes the table ``backfill``.
     """
-    output_dir, holdout = output_folder(spark, output_dir), read_holdout(spark, data_dir)
+    output_dir = output_folder(spark, output_dir)
+    if model_dir is not None:
+        preparation = PointsModel.load(spark, model_dir).preparation
+    holdout = read_holdout(spark, data_dir, preparation)
     if model_dir is None:
         model_dir = child(output_dir, MODEL)
         holdout.fit(settings).save(spark, model_dir)
@@ -81,6 +90,7 @@ def league_models(
     output_dir: str | None = None,
     settings: Boosting = Boosting(),
     task_rows: int = TASK_ROWS,
+    preparation: Preparation = Preparation(),
 ) -> DataFrame:
     """Every complete row, predicted by a points model of its own league.
 
@@ -89,7 +99,8 @@ def league_models(
 
     Writes each league's test error as the table ``league_errors``, and logs the largest.
     """
-    rows = with_league(read_holdout(spark, data_dir).rows, read_table(spark, data_dir, "teams"))
+    holdout = read_holdout(spark, data_dir, preparation)
+    rows = with_league(holdout.rows, read_table(spark, data_dir, "teams"))
     predicted = predict_by_league(rows, settings, task_rows)
     errors = (
         predicted.filter(in_split(TEST))
@@ -112,13 +123,18 @@ def linear_points_model(
     return ridge_coefficients(feature_table(spark, data_dir).filter(is_complete()), penalty)
 
 
-def forecast_intervals(spark: SparkSession, data_dir: str, coverage: float = COVERAGE) -> DataFrame:
+def forecast_intervals(
+    spark: SparkSession,
+    data_dir: str,
+    coverage: float = COVERAGE,
+    preparation: Preparation = Preparation(),
+) -> DataFrame:
     """A floor and a ceiling for each next match's points that hold four times out of five.
 
     One row per complete row. ``low_points`` and ``high_points`` are learned from the train rows, so
     the test rows show how well they hold.
     """
-    return with_intervals(read_holdout(spark, data_dir).rows, coverage).select(
+    return with_intervals(read_holdout(spark, data_dir, preparation).rows, coverage).select(
         *MATCH_KEY, "split", TARGET, "low_points", "high_points"
     )
 

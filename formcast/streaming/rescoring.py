@@ -6,12 +6,13 @@ from formcast.functions.match import position_flags
 from formcast.models.boosting import Boosting
 from formcast.models.holdout import Holdout
 from formcast.models.points import PointsModel
+from formcast.models.preparation import Preparation
 from formcast.operators.features import latest_player_features, next_match_features
 from formcast.operators.keyed import with_keys
 from formcast.operators.merges import with_updates
 from formcast.operators.strength import OPPONENT_STRENGTHS
-from formcast.schemas import MATCH_VALUES
-from formcast.sources.folders import child, exists
+from formcast.schemas import MATCH_KEY, MATCH_STATE, MATCH_VALUES
+from formcast.sources.folders import child, is_published
 from formcast.sources.tables import HISTORY, read_tables, table_path, write_table
 from formcast.sources.workspace import checkpoint
 from formcast.streaming.matches import FEED, CurrentMatches
@@ -26,22 +27,29 @@ def stream_forecast_updates(
     output_dir: str | None = None,
     pace: Pace = Pace(),
     settings: Boosting = Boosting(),
+    preparation: Preparation = Preparation(),
 ) -> DataFrame:
     """Rescore the players whose results change, without retraining.
 
     The model and each player's outlook (next opponent, venue, position and price tag) come from
-    the stored tables. Both are saved before the first batch, and a restart goes on with them.
+    the stored tables. Both are saved before the first batch, with the history laid out by player,
+    and a restart goes on with them.
     """
     job = StreamJob(spark, "forecast_updates", data_dir, output_dir, pace)
     history, players, fixtures = read_tables(spark, data_dir, HISTORY, "players", "fixtures")
     model_dir, outlook_dir = child(job.folder, "points_model"), table_path(job.folder, _OUTLOOK)
-    if not exists(spark, model_dir):
-        Holdout.of(history, players).fit(settings).save(spark, model_dir)
-    if not exists(spark, outlook_dir):
+    if not is_published(spark, model_dir):
+        Holdout.of(history, players, preparation=preparation).fit(settings).save(spark, model_dir)
+    model = PointsModel.load(spark, model_dir)
+    if not is_published(spark, outlook_dir):
         fixed = ("was_home", *OPPONENT_STRENGTHS, *position_flags(), "premium_tag")
-        frame = next_match_features(history, players, fixtures)
+        threshold = model.preparation.premium_threshold
+        frame = next_match_features(history, players, fixtures, premium_threshold=threshold)
         write_table(frame.select("player_id", *fixed), job.folder, _OUTLOOK)
-    model, outlook = PointsModel.load(spark, model_dir), spark.read.parquet(outlook_dir)
+    played = job.table("history", f"player_id BIGINT, match_seq BIGINT, {MATCH_STATE}", *MATCH_KEY)
+    if not played.exists():
+        played.replace(history)
+    outlook = spark.read.parquet(outlook_dir)
     matches = CurrentMatches(job, MATCH_VALUES)
     predictions = job.table(
         "predictions",
@@ -51,7 +59,7 @@ def stream_forecast_updates(
 
     def store(updates: DataFrame, batch: int) -> None:
         changes = matches.apply(updates, batch)
-        stored = with_keys(history, changes.select("player_id"))
+        stored = with_keys(played.read(near=changes), changes.select("player_id"))
         merged = checkpoint(with_updates(stored, matches.of_players(changes)))
         latest = latest_player_features(merged)
         predictions.upsert(model.predict(latest.drop("was_home").join(outlook, "player_id")), batch)

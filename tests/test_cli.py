@@ -9,9 +9,12 @@ import pytest
 from formcast.catalog import JOBS
 from formcast.cli import build_parser, job_arguments, main
 from formcast.models.boosting import Boosting
+from formcast.models.preparation import Preparation
 from formcast.session import shuffle_partitions
 from formcast.sources.folders import size_in_bytes
 from formcast.streaming.runner import Pace
+from tests.awkward import awkward_tables
+from tests.support import rows_of, update, write_tables
 
 
 @pytest.fixture(autouse=True)
@@ -22,11 +25,12 @@ def quiet_afterwards():
 
 def test_options_become_a_jobs_arguments():
     command = "stream_forecast_updates in --output-dir out --learning-rate 0.1 --files-per-batch 2"
-    options = build_parser().parse_args(command.split())
+    options = build_parser().parse_args([*command.split(), "--premium-threshold", "110"])
     assert job_arguments(JOBS[options.job], options) == {
         "output_dir": "out",
         "pace": Pace(files_per_batch=2),
         "settings": Boosting(learning_rate=0.1),
+        "preparation": Preparation(premium_threshold=110),
     }
 
 
@@ -40,6 +44,15 @@ def test_the_output_of_the_loading_jobs_feeds_the_forecast(spark, tiny_dir, tmp_
     assert not spark.read.parquet(f"{store}/forecast_next_gameweek.parquet").isEmpty()
 
 
+def test_a_forecast_after_a_merge_uses_the_merged_rows(spark, tmp_path):
+    newcomer = update(1, 7_777, 0, total_points=9)
+    store = write_tables(tmp_path, **awkward_tables() | {"match_feed": [newcomer]})
+    main(["merge_feed_into_history", store, "--output-dir", store])
+    main(["forecast_next_gameweek", store, "--save", store, "--trees", "2"])
+    forecast = spark.read.parquet(f"{store}/forecast_next_gameweek.parquet")
+    assert (7_777,) in rows_of(forecast, "player_id")
+
+
 def test_a_missing_table_ends_with_a_message(spark, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         main(["rolling_form", str(tmp_path)])

@@ -1,5 +1,7 @@
 """Backtests and the evaluation report."""
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from formcast.models.boosting import Boosting
@@ -12,7 +14,8 @@ from formcast.plans.evaluation_sql import BASELINE_ERRORS_BY_FOLD, CONSTANT_ERRO
 from formcast.plans.steps import fitting
 from formcast.plans.steps.scoring_sql import BASELINE_MAE
 from formcast.schemas import PREDICTION
-from tests.support import assert_same, rows_of, run_sql
+from formcast.sources.tables import HISTORY
+from tests.support import assert_same, match, rows_of, run_sql, write_tables
 
 SMALL = Boosting(trees=3, learning_rate=0.5)
 
@@ -97,6 +100,62 @@ def test_breakdowns_summarise_the_predicted_test_rows(spark, awkward_dir):
     ]
 
 
+def test_importances_and_tuning_describe_the_holdout_model(spark, tiny_dir):
+    settings = Boosting(trees=9, learning_rate=0.3)
+    predicted = training.train_points_model(spark, tiny_dir, settings=settings).toPandas()
+    missed = (predicted[PREDICTION] - predicted[TARGET]).abs().groupby(predicted.split).mean()
+
+    shares = evaluation.feature_importances(spark, tiny_dir, settings).toPandas()
+    shares = shares.sort_values("importance_rank").set_index("feature").importance
+    assert shares.sum() == pytest.approx(1) and shares.is_monotonic_decreasing
+    assert len(shares) == 27 and shares.index[0] in ("season_avg", "season_points_total")
+
+    scrambled = evaluation.permutation_importance(spark, tiny_dir, settings).toPandas()
+    increases = scrambled.set_index("feature").mae_increase
+    assert list(scrambled.holdout_mae) == pytest.approx([missed["test"]] * 27)
+    assert increases.idxmax() == shares.index[0] and not increases[shares == 0].any()
+
+    trials = evaluation.tune_points_model(spark, tiny_dir, settings).toPandas()
+    trials = trials.set_index(["max_depth", "n_trees"])
+    assert trials.test_mae[3, 9] == pytest.approx(missed["test"])
+    assert list(trials.index[trials.is_best]) == [trials.test_mae.idxmin()]
+    assert all((np.diff(trials.train_rmse.unstack(), axis=axis) < 0).all() for axis in (0, 1))
+
+
+@pytest.mark.parametrize("task_rows", [10, 100_000])
+def test_the_model_of_the_only_league_is_the_overall_one(spark, tiny_dir, tmp_path, task_rows):
+    tables = {name: pq.read_table(f"{tiny_dir}/{name}.parquet") for name in (HISTORY, "players")}
+    history = [row for row in tables[HISTORY].to_pylist() if row["team_id"] is not None]
+    teams = [{"team_id": team, "league_id": 5} for team in {row["team_id"] for row in history}]
+    data_dir = write_tables(
+        tmp_path, match_history=history, teams=teams, players=tables["players"].to_pylist()
+    )
+    overall = training.train_points_model(spark, data_dir, settings=SMALL)
+    by_league = training.league_models(spark, data_dir, tmp_path, SMALL, task_rows)
+    assert_same(by_league.drop("league_id"), overall)
+    (reported,) = spark.read.parquet(str(tmp_path / "league_errors.parquet")).collect()
+    assert reported[1:] == pytest.approx(fitting.holdout_mae(spark, data_dir, SMALL).first()[:])
+
+
+def test_a_cross_season_model_learns_from_the_archive_alone(spark, tmp_path):
+    def line(player, gameweek, points):
+        return f"{player},A,3,1,{gameweek},{points},90,True,1,0,0,0\n"
+
+    season = [line(player, week, 6) for player in (1, 2) for week in (1, 2, 3)]
+    # The second file repeats the first, and adds a second match in the last gameweek.
+    extra = [line(1, 3, "6.0").replace(",90,", ",45,"), line(1, "", 50), line(1, 4, "??")]
+    files = [{"file_id": n, "content": "".join(season + extra * n)} for n in (0, 1)]
+    values = {"team_id": 1, "opponent_team": 1, "was_home": True, "goals_scored": 0, "assists": 0}
+    scores = enumerate([2, 4, 9, 1])
+    history = [match(1, seq, total_points=points, minutes=45, **values) for seq, points in scores]
+    data_dir = write_tables(tmp_path, history_files=files, match_history=history)
+    assert rows_of(evaluation.cross_season_backtest(spark, data_dir, tmp_path, SMALL)) == [
+        (2, 3, 1, 3.0, 7.5, 7.5, 3.0, 3.0),
+        (3, 3, 1, 5.0, 1.5, 1.5, 5.0, 5.0),
+    ]
+    assert PointsModel.load(spark, tmp_path / training.MODEL).trees.base == 6
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -107,6 +166,7 @@ def test_breakdowns_summarise_the_predicted_test_rows(spark, awkward_dir):
         training.start_probability,
         evaluation.walk_forward_validation,
         evaluation.leak_free_backtest,
+        evaluation.cross_season_backtest,
         evaluation.permutation_importance,
         evaluation.tune_points_model,
         evaluation.model_error_breakdown,

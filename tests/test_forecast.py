@@ -8,17 +8,28 @@ from pyspark.sql import functions as F
 
 from formcast.models.boosting import Boosting
 from formcast.models.points import NothingToTrainOn, PointsModel
+from formcast.models.preparation import Preparation
 from formcast.operators.features import FEATURES
 from formcast.operators.form import TARGET
 from formcast.operators.schedule import NoUpcomingFixtures
-from formcast.plans import baseline_sql, features_sql, forecast, training
+from formcast.plans import baseline_sql, features_sql, forecast, promotion, training
 from formcast.plans.forecast_sql import COMING_MATCH_FEATURES, PLAYERS_FORECAST_FROM_RESPONSES
 from formcast.plans.steps.fitting import score_players
-from formcast.schemas import MATCH_KEY, PREDICTION
+from formcast.schemas import MATCH_KEY, PREDICTION, PREDICTIONS
+from formcast.sources.tables import read_table
 from formcast.streaming.rescoring import stream_forecast_updates
 from formcast.streaming.rescoring_sql import LIVE_FEATURES
 from tests.awkward import awkward_tables
-from tests.support import append_rows, assert_same, response, rows_of, run_sql, write_tables
+from tests.support import (
+    append_rows,
+    assert_same,
+    match,
+    response,
+    rows_of,
+    run_sql,
+    update,
+    write_tables,
+)
 
 SMALL = Boosting(trees=3, learning_rate=0.5)
 
@@ -125,6 +136,14 @@ def test_the_weekly_run_resumes_but_not_on_new_responses(spark, tmp_path, monkey
     assert kept == 4
     assert_same(again, ranked)
 
+    # What a move leaves on an object store if it stops halfway.
+    (stage,) = output.glob("stages/*/match_history.parquet")
+    for missing in (stage / "_PUBLISHED", *stage.glob("part-00000*")):
+        missing.unlink()
+    redone, kept = run()
+    assert kept == 3
+    assert_same(redone, ranked)
+
     leader = ranked.first().player_id
     append_rows(data_dir, "summary_docs", [response(-1, leader, {"history": []}, hour=2_000)])
     fresh, kept = run()
@@ -143,3 +162,77 @@ def test_live_forecasts_resume_with_their_model_and_follow_the_merged_history(sp
     expected = model.predict(spark.createDataFrame(run_sql(data_dir, LIVE_FEATURES)))
     assert len(model.trees.values) == SMALL.trees
     assert_same(found, expected.select(found.columns))
+
+
+def priced_season(folder, **more):
+    """Forty players who differ only in their price, until the dear ones excel in the last match."""
+    values = {"minutes": 90, "was_home": True, "goals_scored": 0, "assists": 0, "opponent_team": 2}
+    history = [
+        match(n, seq, total_points=points, team_id=1 + n // 20, player_name="Old", **values)
+        for n in range(40)
+        for seq, points in enumerate([0, *[2] * 6, 8] if n % 2 else [8, *[2] * 6, 0])
+    ]
+    # Only the match before the last is complete, and by then the first has left all windows.
+    history = [row if row["match_seq"] == 6 else row | {"assists": None} for row in history]
+    players = [{"id": n, "team": 1 + n // 20, "now_cost": 50 + 60 * (n % 2)} for n in range(40)]
+    return write_tables(
+        folder,
+        match_history=history,
+        players=players[1:],
+        fixtures=[{"fixture_seq": 0, "event": 9, "team_h": 1, "team_a": 2}],
+        **more,
+    )
+
+
+def test_a_model_is_saved_with_its_preparation_and_scored_by_it(spark, tmp_path):
+    data_dir, chosen = priced_season(tmp_path / "data"), Preparation(110, 0.5, split_seed=1)
+    fitted = training.train_points_model(spark, data_dir, tmp_path, SMALL, chosen)
+    model_dir = str(tmp_path / training.MODEL)
+    assert PointsModel.load(spark, model_dir).preparation == chosen
+    assert 15 <= fitted.filter("split = 'test'").count() <= 25
+    for job in (score_players, forecast.multi_gameweek_forecast, training.score_with_saved_model):
+        scored = job(spark, data_dir, model_dir=model_dir).filter(f"{PREDICTION} > 4")
+        assert set(rows_of(scored, "player_id")) == {(n,) for n in range(1, 40, 2)}
+
+
+@pytest.mark.parametrize(("challenger", "winner"), [(110, 110), (20, 11)])
+def test_the_better_version_is_promoted_and_a_tie_is_not(spark, tmp_path, challenger, winner):
+    data_dir = priced_season(tmp_path / "data")
+    found = promotion.promote_points_model(spark, data_dir, tmp_path, SMALL, challenger)
+    assert set(rows_of(found, "premium_threshold", "n_premium_rows", "is_promoted")) == {
+        (11, 39, winner == 11),
+        (challenger, 20 if challenger == 110 else 39, winner != 11),
+    }
+    assert found.count() == 80 and len(list(tmp_path.glob("model_versions/premium-*"))) == 2
+    promoted = found.filter("is_promoted").select("player_id", PREDICTION)
+    published = spark.read.csv(str(tmp_path / "predictions.csv"), PREDICTIONS, header=True)
+    rescored = score_players(spark, data_dir, model_dir=str(tmp_path / training.MODEL))
+    for same in (published, rescored):
+        assert_same(same.select(promoted.columns), promoted)
+    with pytest.raises(NothingToTrainOn, match="test rows"):
+        promotion.promote_points_model(spark, data_dir, tmp_path, SMALL, test_share=0)
+
+
+def test_a_forecast_after_merging_follows_lists_then_crawl_then_feed(spark, tmp_path):
+    crawled = [{"round": 1, "total_points": 5}, {"round": 2, "total_points": 1}, {"minutes": 9}]
+    listed = {"id": 1, "first_name": "Ada", "team": 2, "element_type": 4, "now_cost": 75}
+    data_dir = priced_season(
+        tmp_path / "data",
+        bootstrap_docs=[response(1, 1, {"elements": [listed]})],
+        summary_docs=[response(1, 1, {"history": crawled}), response(2, 2, {"history": []})],
+        match_feed=[update(1, 1, 1, total_points=7), update(2, 0, 8), update(3, 99, 0)],
+        fixture_docs=[response(1, 1, [{"event": 9, "team_h": 2, "team_a": 5}])],
+    )
+    store, stored = tmp_path / "store", []
+    for _ in range(2):
+        found = forecast.forecast_after_merge(spark, data_dir, store, SMALL)
+        stored.append([rows_of(read_table(spark, store, t)) for t in ("match_history", "players")])
+        shown = found.filter("player_id IN (0, 1, 2, 3, 99)").drop("forecast_rank", PREDICTION)
+        assert rows_of(shown) == [
+            (0, "Old", None, 1, None, 9, None, 1.0, 20.0),
+            (1, "Ada", 4, 2, 7.5, 2, 5, 6.0, 12.0),
+            (3, None, None, 1, 11.0, 8, None, 4.0, 20.0),
+            (99, None, None, None, None, 1, None, 0.0, 0.0),
+        ]
+        assert rows_of(found, "forecast_rank") == [(rank,) for rank in range(1, 41)]
+    assert stored[0] == stored[1]
