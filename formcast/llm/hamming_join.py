@@ -7,13 +7,15 @@ on its whole sets or connected through other links, without the pairs of a bucke
    cut into tiles of bounded size, and each tile is compared within itself and with the head of
    the family. This takes linear work and connects the bulk of any group of copies.
 2. The buckets that still hold several components are searched in blocks for signatures within the
-   radius, and the tiles of such pairs are compared. The members of a bucket's largest component
-   don't meet each other again.
+   radius. The nodes that have such a partner are compared, tile against tile, so a text moves once
+   per tile and not once per partner. The members of a bucket's largest component don't meet again.
 
 A *node* is the number of a row that stands for all rows with the same shingle set.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +25,16 @@ from pyspark.sql import functions as F
 
 from formcast.llm.arrays import BLOCK_BYTES, offsets_of, run_starts, spans, sums_of
 from formcast.llm.components import connected_components
-from formcast.llm.rows import Store, lookup, partition_count
+from formcast.llm.rows import Store, lookup, partition_count, salted_join
 from formcast.llm.signatures import Similarity, distances
 from formcast.operators.keyed import spread_groups
 
 # A tile has about this much text, and fewer nodes than this.
 _TILE_BYTES, _TILE_NODES = 2 * 2**20, 128
-_BLOCK_NODES = 256
+# A bucket with more members than a crowd is cut into blocks of about this size at most.
+_CROWD, _BLOCK_NODES = 16, 256
+_MEMBER = ["node", "root", "tile", "signature"]
+_ROOT, _TILE = _MEMBER.index("root"), _MEMBER.index("tile")
 
 
 def similar_components(
@@ -47,13 +52,12 @@ def similar_components(
     roots = connected_components(_confirmed_links(cells, texts, similarity), store)
 
     members = store(_unsettled_members(followers, roots, store))
+    crowded = store(_crowded_buckets(members))
+    members = lookup(members, crowded, "bucket", spread="node")
     suspects = store(_suspects(members, nodes, families, store))
-    tile_pairs = _close_tiles(_blocks(members, suspects, store), similarity)
-    cells = store(
-        tile_pairs.select(F.xxhash64("tiles").alias("cell"), F.explode("tiles").alias("tile"))
-        .join(suspects, "tile")
-        .select("cell", "node", "root")
-    )
+    cells = _close_nodes(_blocks(members, suspects), similarity)
+    cells = lookup(cells, roots, "node", spread="cell")
+    cells = store(cells.withColumn("root", F.coalesce("root", "node")))
     return connected_components(roots.union(_confirmed_links(cells, texts, similarity)), store)
 
 
@@ -95,9 +99,7 @@ def _families(followers: DataFrame, nodes: DataFrame, similarity: Similarity) ->
 
     leaders = nodes.select(F.col("node").alias("leader"), F.col("signature").alias("led_by"))
     return (
-        followers.select("node", "leader")
-        .distinct()
-        .join(leaders, "leader")
+        salted_join(followers.select("node", "leader").distinct(), leaders, ["leader"], "node")
         .join(nodes, "node")
         .withColumn("distance", distance("signature", "led_by"))
         .groupBy("node", "n_bytes")
@@ -131,52 +133,53 @@ def _unsettled_members(followers: DataFrame, roots: DataFrame, store: Store) ->
     return unsettled.select("bucket", F.inline(ends)).distinct()
 
 
-def _suspects(members: DataFrame, nodes: DataFrame, families: DataFrame, store: Store) -> DataFrame:
-    """The nodes of unsettled buckets in new tiles: by component if it is large, else by family."""
-    suspects = store(
-        members.select("node", "root")
-        .distinct()
-        .join(nodes, "node")
-        .join(families.select("node", "family"), "node", "left")
-    )
-    large = store(suspects.groupBy("root").count().filter(F.col("count") >= _TILE_NODES // 4))
-    group = F.when(F.col("count").isNull(), F.coalesce("family", "node")).otherwise(
-        -1 - F.col("root")
+def _crowded_buckets(members: DataFrame) -> DataFrame:
+    """The largest component of each crowded bucket, and the blocks that it and the rest need."""
+    size, largest = F.sum("count"), F.max("count")
+    return (
+        members.groupBy("bucket", "root")
+        .count()
+        .groupBy("bucket")
+        .agg(
+            size.alias("size"),
+            largest.alias("main_size"),
+            F.max_by("root", "count").alias("main_root"),
+            F.ceil(largest / _BLOCK_NODES).alias("n_main"),
+            F.ceil((size - largest) / _BLOCK_NODES).alias("n_other"),
+        )
+        .filter(F.col("size") > _CROWD)
     )
-    tiled = _tiled(lookup(suspects, large, "root", spread="node"), group, store)
-    return tiled.select("node", "root", "tile", "signature")
 
 
-def _blocks(members: DataFrame, suspects: DataFrame, store: Store) -> DataFrame:
+def _suspects(members: DataFrame, nodes: DataFrame, families: DataFrame, store: Store) -> DataFrame:
+    """The nodes of unsettled buckets in new tiles.
+
+    A component that leads crowded buckets has tiles of its own, and so have the nodes around it.
+    """
+    anchored = members.groupBy("node", "root").agg(F.max_by("main_root", "main_size").alias("hub"))
+    suspects = anchored.join(nodes, "node").join(families.select("node", "family"), "node", "left")
+    around_hub = F.xxhash64("hub", F.col("root") == F.col("hub"))
+    group = F.when(F.isnull("hub"), F.coalesce("family", "node")).otherwise(around_hub)
+    return _tiled(store(suspects), group, store).select("node", "tile", "signature")
+
+
+def _blocks(members: DataFrame, suspects: DataFrame) -> DataFrame:
     """The members of each bucket in pairs of blocks, as ``left`` and ``right``.
 
     Most buckets are one block, which meets itself. In a crowded one, the largest component has
     blocks of its own, numbered after the others, and they meet only those others.
     """
-    parts = members.groupBy("bucket", "root").count()
-    rest = F.sum("count") - F.max("count")
-    crowded = store(
-        parts.groupBy("bucket")
-        .agg(
-            F.sum("count").alias("size"),
-            F.max_by("root", "count").alias("main_root"),
-            F.ceil(F.max("count") / _BLOCK_NODES).alias("n_main"),
-            F.ceil(rest / _BLOCK_NODES).alias("n_other"),
-        )
-        .filter(F.col("size") > _BLOCK_NODES)
-    )
     n_main, n_other, own, draw = (*map(F.col, ("n_main", "n_other", "own")), F.xxhash64("node"))
     is_main = F.col("root").eqNullSafe(F.col("main_root"))
     block = F.when(is_main, n_other + F.pmod(draw, n_main)).otherwise(F.pmod(draw, n_other))
     n_met = F.when(is_main, n_other).otherwise(n_other + n_main)
     dealt = (
-        lookup(members, crowded, "bucket", spread="node")
-        .fillna({"n_main": 0, "n_other": 1})
-        .join(suspects.drop("root"), "node")
+        members.fillna({"n_main": 0, "n_other": 1})
+        .join(suspects, "node")
         .withColumn("own", block)
         .withColumn("met", F.explode(F.sequence(F.lit(0), n_met - 1)))
     )
-    member = F.struct("root", "tile", "signature")
+    member = F.struct(*_MEMBER)
     meeting = "bucket", F.least(own, "met"), F.greatest(own, "met")
     return (
         dealt.repartition(partition_count(members.sparkSession), *meeting)
@@ -189,27 +192,36 @@ def _blocks(members: DataFrame, suspects: DataFrame, store: Store) -> DataFrame:
     )
 
 
-def _close_tiles(blocks: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``tiles``, one or two, that have nodes within the radius but in different components."""
+def _close_nodes(blocks: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each ``cell`` of two tiles, the nodes that are within the radius of another component."""
 
-    def sides(lists: pa.ListArray) -> Iterator[tuple[np.ndarray, ...]]:
-        roots, tiles, signatures = lists.flatten().flatten()
-        columns = roots.to_numpy(), tiles.to_numpy(), similarity.unpacked(signatures)
+    def sides(lists: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        *numbers, signatures = lists.flatten().flatten()
         cuts = offsets_of(lists.value_lengths().to_numpy())[1:-1]
+        columns = np.column_stack(numbers), similarity.unpacked(signatures)
         return zip(*(np.split(column, cuts) for column in columns))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = set()
-            for left, right in zip(sides(batch["left"]), sides(batch["right"])):
-                (roots, other_roots), (tiles, other_tiles), (own, others) = zip(left, right)
-                one, other = np.nonzero(roots[:, None] != other_roots)
+            cells = defaultdict(set)
+            for (left, own), (right, others) in zip(sides(batch["left"]), sides(batch["right"])):
+                one, other = np.nonzero(left[:, [_ROOT]] != right[:, _ROOT])
                 is_close = distances(own[one], others[other]) <= similarity.radius
-                pairs = zip(tiles[one[is_close]].tolist(), other_tiles[other[is_close]].tolist())
-                found.update(map(frozenset, set(pairs)))
-            yield pa.record_batch({"tiles": pa.array(map(sorted, found), pa.list_(pa.int64()))})
+                if not is_close.any():
+                    continue
+                for ends, partners in permutations((left[one[is_close]], right[other[is_close]])):
+                    met = set(zip(*ends.T.tolist(), partners[:, _TILE].tolist()))
+                    for node, _, *tiles in met:
+                        cells[min(tiles), max(tiles)].add(node)
+            lists = [pa.array(map(list, c), pa.list_(pa.int64())) for c in (cells, cells.values())]
+            yield pa.record_batch(lists, ["tiles", "nodes"])
 
-    return blocks.mapInArrow(search, "tiles ARRAY<LONG>").distinct()
+    return (
+        blocks.mapInArrow(search, "tiles ARRAY<LONG>, nodes ARRAY<LONG>")
+        .groupBy(F.xxhash64("tiles").alias("cell"))
+        .agg(F.array_distinct(F.flatten(F.collect_list("nodes"))).alias("nodes"))
+        .select("cell", F.explode("nodes").alias("node"))
+    )
 
 
 def _confirmed_links(cells: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
