@@ -20,6 +20,8 @@ from formcast.llm.words import text_or_empty
 
 _PROSE_TAGS = HEADINGS | {"p", "blockquote", "pre", "td", "th"}
 _LINK_LIST_SHARE = 0.7
+# An article with no more text than this is a teaser.
+_STORY_CHARS = 250
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -63,6 +65,7 @@ class _Page:
         self.nodes = nodes
         self.ends = [at + size for at, size in enumerate(self._totals([1] * len(nodes)))]
         self.chars = self._totals([len(node.text) for node in nodes])
+        self.headlines = self._totals([node.tag == "h1" for node in nodes])
         self.is_furniture = self._furniture()
         own_tags = [node.links + bool(node.tag) for node in nodes]
         marked = list(zip(nodes, own_tags, self.is_furniture))
@@ -77,7 +80,7 @@ class _Page:
 
     def content(self) -> list[str]:
         """The texts of the densest region, of regions like it, and of their headings."""
-        densest = max(range(len(self.nodes)), key=self.density_sum.__getitem__)
+        densest = max(self._candidates(), key=self.density_sum.__getitem__)
         threshold = min(self.density[at] for at in self._path(densest))
         main = self._whole_region(densest)
         regions = {main, *self._continuations(main, threshold)}
@@ -101,8 +104,7 @@ class _Page:
         ignored on what holds the ``main`` element, or a headline and most of the text. An article
         within one that has the headline is a reply to it.
         """
-        mains = self._totals([node.tag == "main" for node in self.nodes])
-        headlines = self._totals([node.tag == "h1" for node in self.nodes])
+        mains, headlines = self._totals([node.tag == "main" for node in self.nodes]), self.headlines
         flags, in_story = [False], [False]
         for at, node in enumerate(self.nodes[1:], 1):
             is_article = node.tag == "article"
@@ -113,6 +115,15 @@ class _Page:
             flags.append(flags[node.parent] or (is_marked and not (mains[at] or has_most)))
         return flags
 
+    def _candidates(self) -> range:
+        """All nodes, or those of the page's story: its one article with a headline and prose."""
+        stories = [
+            range(at, self.ends[at])
+            for at, node in enumerate(self.nodes)
+            if node.tag == "article" and self.headlines[at] and self._prose(at) > _STORY_CHARS
+        ]
+        return stories[0] if len(stories) == 1 else range(len(self.nodes))
+
     def _whole_region(self, densest: int) -> int:
         """The article around the densest node or making up most of it; else its container."""
         path = self._path(densest)

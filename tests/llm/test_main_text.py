@@ -40,6 +40,7 @@ LAYOUTS = {
     "furniture inside": f"""{LINKS}<article>{STORY}<div class="cookie-notice">{NOTE}</div>
         <form><p>{NOTE}</p><textarea><p></textarea></form><div>{LINKS}</div><p hidden>{NOTE}</p>
         <script>document.write("<p>{NOTE}</p>")</script><style>p {{}}</style><!-- {NOTE} -->""",
+    "unmarked replies": f"{LINKS}<article>{STORY}</article><div>{REPLIES}{REPLIES}</div>",
     "replies inside": f"""<article class="post has-comments tag-social">{STORY}
         <span class=advert>{NOTE}</span>{REPLIES.replace("div>", "article>")}</article>""",
     "wrapped in a form": f'<form><div class="sidebar-left">{LINKS}<div>{STORY}</div></div></form>',
