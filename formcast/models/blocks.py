@@ -73,8 +73,9 @@ def advanced(block: Block, trees: Mapping[int, Sequence[BinnedTree]]) -> Block:
     remaining = {}
     for model in models.keys() & trees.keys():
         rows, residuals = models[model]
-        for features, cuts, values in trees[model]:
-            residuals = residuals - np.take(values, leaves_of(bins, features, cuts).take(rows))
+        if trees[model]:
+            steps = sum(np.take(values, leaves_of(bins, *tree)) for *tree, values in trees[model])
+            residuals = residuals - steps.take(rows)
         remaining[model] = rows, residuals
     return bins, draws, remaining
 
@@ -95,14 +96,13 @@ def histograms(
     result = {}
     for model, (rows, residuals) in models.items():
         multiplier, ceiling, features, cuts, nodes = questions[model]
-        is_drawn = is_in_draw(draws, multiplier, ceiling).take(rows)
-        leaves = leaves_of(bins, features, cuts).take(rows)
+        is_drawn, leaves = is_in_draw(draws, multiplier, ceiling), leaves_of(bins, features, cuts)
         sums = np.zeros((len(nodes), starts[-1]), complex)
         for node, of_node in zip(nodes, sums):
-            inside = np.flatnonzero(is_drawn & (leaves == node))
-            own, tallies = rows[inside].astype(np.intp), 1 + 1j * residuals[inside]
-            for start, column in zip(starts, bins):
-                np.add.at(of_node[start:], column.take(own), tallies)
+            inside = np.flatnonzero((is_drawn & (leaves == node)).take(rows))
+            tallies = 1 + 1j * residuals[inside]
+            for start, column in zip(starts, bins.take(rows[inside], axis=1)):
+                np.add.at(of_node[start:], column.astype(np.intp), tallies)
         result[model] = np.add.reduceat(sums, first_bins[model], axis=1)
     return result
 

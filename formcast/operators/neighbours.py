@@ -107,8 +107,8 @@ def _in_reach(seekers: DataFrame, points: DataFrame) -> DataFrame:
     is_reached = f"sqrt({' + '.join(gaps)}) <= radius * 1.000001"
     seekers = seekers.selectExpr("position", "point AS seeker", "radius", "0L AS box")
     for boxes in reversed(levels):
-        inner = lookup(seekers, boxes, ["position", "box"], "inner", boxes.count()).where(is_reached)
-        seekers = inner.selectExpr("position", "seeker", "radius", "place AS box")
+        near = lookup(seekers, boxes, ["position", "box"], "inner", boxes.count()).where(is_reached)
+        seekers = near.selectExpr("position", "seeker", "radius", "place AS box")
     return (
         lookup(seekers, filed, ["position", "box"], "inner", n_points)
         .filter("seeker.player_id != point.player_id")
