@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from formcast.llm.contamination import flag_contamination
 from formcast.llm.curriculum import Curriculum
 from formcast.llm.jobs import MIX, SHARDS, read, rotating_schedule
-from formcast.llm.near_duplicates import group_near_duplicates
+from formcast.llm.near_duplicates import without_near_duplicates
 from formcast.llm.quality import screen
 from formcast.llm.sharding import assign_shards
 from formcast.sources.workspace import materialize
@@ -31,7 +31,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     It is the one with the least id, and the first of repeated rows. Texts without words all stay.
     """
-    return _same_columns(docs, lambda rows: group_near_duplicates(rows).filter("kept"))
+    return without_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ are never shuffled.
 import math
 import random
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,7 +86,8 @@ def flag_contamination(
             )
         )
     id_bytes = findings.agg(F.avg(8 * F.size("item_ids") + F.length(F.to_json("item_ids"))))
-    return numbered.attach(findings, extra_bytes=int(id_bytes.first()[0] or 0)).withColumns(
+    join = partial(lookup, extra_bytes=int(id_bytes.first()[0] or 0))
+    return numbered.attach(findings, join=join).withColumns(
         {
             "contaminated": F.col("containment").isNotNull(),
             "containment": F.coalesce("containment", F.lit(0.0)),

@@ -46,7 +46,7 @@ class Curriculum:
     """
 
     def __init__(self, docs: DataFrame, schedule: DataFrame, mix: Mix = Mix()):
-        self._docs, self._epochs = Numbered(docs), math.ceil(mix.max_epochs)
+        self._docs = Numbered(docs)
         stand_in = F.when(F.col("doc_id").isNull(), F.col(self._docs.number))
         self._sizes = materialize(
             self._docs.select(
@@ -72,7 +72,7 @@ class Curriculum:
             .withColumn("taken", F.col("size") * F.size("positions"))
             .select("row", "size", "source_size", "target", "taken", "positions")
         )
-        return self._docs.attach(materialize(shares), extra_bytes=16 + 8 * self._epochs)
+        return self._docs.attach(shares)
 
     def ordered(self) -> DataFrame:
         """A row for each copy that is taken, with its ``epoch``, range-sorted by ``position``."""

@@ -29,8 +29,26 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     first is kept. A null id is chosen only where the group has no other.
     """
     numbered = Numbered(docs)
+    return numbered.attach(_findings(numbered, similarity)).withColumns(
+        {
+            "n_shingles": F.coalesce("n_shingles", F.lit(0)),
+            "component_id": F.coalesce("component_id", F.col("doc_id").cast("long")),
+            "kept": F.coalesce("kept", F.lit(True)),
+        }
+    )
+
+
+def without_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The rows that ``group_near_duplicates`` keeps, as they are."""
+    numbered = Numbered(docs)
+    dropped = _findings(numbered, similarity).filter("NOT kept").select("row")
+    return numbered.attach(dropped, "left_anti", lookup)
+
+
+def _findings(numbered: Numbered, similarity: Similarity) -> DataFrame:
+    """The stored verdict on each row that has a word."""
     rows = numbered.select(doc_id=F.col("doc_id").cast("long"), text=text_or_empty("text"))
-    with scratch_tables(docs.sparkSession) as store:
+    with scratch_tables(numbered.spark) as store:
         sketches = store(_sketches(rows, similarity))
         copies = store(_copies(sketches, store))
         nodes = sketches.select("row", "signature", "n_bytes")
@@ -42,14 +60,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
         grouped = grouped.withColumn("node", F.coalesce("node", "row"))
         grouped = lookup(grouped, roots, "node", spread="row")
         grouped = grouped.withColumn("root", F.coalesce("root", "node"))
-        findings = materialize(_verdicts(grouped, store))
-    return numbered.attach(findings).withColumns(
-        {
-            "n_shingles": F.coalesce("n_shingles", F.lit(0)),
-            "component_id": F.coalesce("component_id", F.col("doc_id").cast("long")),
-            "kept": F.coalesce("kept", F.lit(True)),
-        }
-    )
+        return materialize(_verdicts(grouped, store))
 
 
 def _sketches(rows: DataFrame, similarity: Similarity) -> DataFrame:

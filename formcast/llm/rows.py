@@ -51,11 +51,16 @@ class Numbered:
         named = (column.alias(name) for name, column in columns.items())
         return self.rows.select(F.col(self.number).alias("row"), *named)
 
-    def attach(self, findings: DataFrame, how: str = "left", extra_bytes: int = 0) -> DataFrame:
-        """The table joined to stored findings by ``row``. Few findings move no text."""
+    def attach(
+        self, findings: DataFrame, how: str = "left", join: Callable = DataFrame.join
+    ) -> DataFrame:
+        """The table joined to findings by ``row``.
+
+        For stored findings about only some rows, ``lookup`` as the ``join`` may spare moving texts.
+        """
         rows = self.rows.drop(*(name for name in findings.columns if name != "row"))
         findings = findings.withColumnRenamed("row", self.number)
-        return lookup(rows, findings, self.number, how, extra_bytes=extra_bytes).drop(self.number)
+        return join(rows, findings, self.number, how).drop(self.number)
 
 
 def _whole_files(table: DataFrame) -> list[Row] | None:
