@@ -5,7 +5,8 @@ the labels and the benchmark. All but the last return the columns that they were
 values, whatever those columns are called. An empty table gives an empty table.
 """
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +15,9 @@ from formcast.llm.curriculum import Curriculum
 from formcast.llm.jobs import MIX, SHARDS, read, rotating_schedule
 from formcast.llm.near_duplicates import without_near_duplicates
 from formcast.llm.quality import screen
-from formcast.llm.sharding import assign_shards
+from formcast.llm.rows import scratch_tables
+from formcast.llm.sharding import assign_shards, write_shards
+from formcast.session import build_session, size_shuffles
 from formcast.sources.workspace import materialize
 
 _READ_BY_OPERATORS = ("doc_id", "text", "lang", "source")
@@ -70,9 +73,21 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written to the shared folder and reread."""
     docs = read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, (_, last_stage) = STAGES
+    with scratch_tables(spark) as store:
+        for _, stage in earlier:
+            docs = store(stage(spark, docs, sf_dir))
+        return materialize(last_stage(spark, docs, sf_dir))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and publish its shards."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("shard_dir", help="where to write a Parquet folder for each shard")
+    options, spark = parser.parse_args(arguments), build_session()
+    size_shuffles(spark, options.data_dir)
+    write_shards(run(spark, options.data_dir), options.shard_dir)
 
 
 def _same_columns(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -82,3 +97,7 @@ def _same_columns(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) ->
         for place, name in enumerate(docs.columns)
     ]
     return choose(docs.toDF(*carried)).select(carried).toDF(*docs.columns)
+
+
+if __name__ == "__main__":
+    main()

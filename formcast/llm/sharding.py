@@ -73,7 +73,10 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Publish a Parquet folder ``shard=<n>`` per shard, whose files are in slot order by name."""
+    """Publish a Parquet folder ``shard=<n>`` per shard, with each file in slot order.
+
+    For rows straight from ``assign_shards``, the files continue each other by their part numbers.
+    """
     with publishing(sharded.sparkSession, folder) as staging:
         sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(staging)
 
