@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 import xxhash
 
 # Arrays take some thirty times the size of their text, so tasks work on this much text at a time.
-BLOCK_BYTES = 4 * 2**20
+BLOCK_BYTES = 2 * 2**20
 # The multipliers of the SplitMix64 generator, and its increment.
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
