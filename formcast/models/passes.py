@@ -23,6 +23,10 @@ _BLOCK_BATCHES = 6
 # The results of more tasks than this are added up on the executors first.
 _FAN_IN = 32
 _UPDATES_PER_CHECKPOINT = 7
+# With fewer rows of one model, starting a task costs more than its share of a pass.
+_FEWEST_TASK_ROWS = 50_000
+# Any other level would have Spark decompress every block in every pass.
+_STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
 
 
 def to_block(rows: pa.Table) -> Block:
@@ -41,16 +45,16 @@ class ClusterRows:
     would cost more than many of them take. Lost blocks are recomputed from the last checkpoint.
     """
 
-    def __init__(self, examples: DataFrame, count: int):
+    def __init__(self, examples: DataFrame, count: int, n_models: int):
         self._spark = examples.sparkSession
         shared_folder(self._spark)
-        spread = examples.repartition(tasks_for(self._spark, count), "draw")
-        packed = spread.mapInArrow(_pack, "block BINARY").rdd
-        self._cached = [packed.persist(StorageLevel.MEMORY_AND_DISK)]
+        tasks = tasks_for(self._spark, count, _FEWEST_TASK_ROWS // n_models)
+        packed = examples.repartition(tasks, "draw").mapInArrow(_pack, "block BINARY").rdd
+        self._cached = [packed.persist(_STORAGE)]
         self._blocks = packed.map(lambda row: pickle.loads(row.block))
         self._checkpointed = []
         self._updates = 0
-        self._depth = max(math.ceil(math.log(packed.getNumPartitions(), _FAN_IN)), 1)
+        self._depth = max(math.ceil(math.log(tasks, _FAN_IN)), 1)
 
     def total(
         self, measure: Callable[[Block], dict[int, Any]], combine: Callable = operator.add
@@ -69,7 +73,7 @@ class ClusterRows:
     def update(self, change: Callable[[Block], Block]) -> None:
         """Replace each block by its changed form, in the course of the next pass."""
         self._release(keep=1)
-        self._blocks = self._blocks.map(change).persist(StorageLevel.MEMORY_AND_DISK)
+        self._blocks = self._blocks.map(change).persist(_STORAGE)
         self._cached.append(self._blocks)
         if self._updates % _UPDATES_PER_CHECKPOINT == 0:
             self._blocks.checkpoint()

@@ -159,7 +159,8 @@ def _fit_together(
     used = rows.filter(reduce(operator.or_, (fit.where & F.isnotnull(fit.label) for fit in fits)))
     if not (count := used.count()):
         return [None] * len(fits)
-    with closing(ClusterRows(used.select(example_columns(fits, features)), count)) as blocks:
+    examples = used.select(example_columns(fits, features))
+    with closing(ClusterRows(examples, count, len(fits))) as blocks:
         trees = boost(blocks, {number: fit.settings for number, fit in enumerate(fits)})
     models = {number: PointsModel(own, tuple(features)) for number, own in trees.items()}
     return [models.get(number) for number in range(len(fits))]

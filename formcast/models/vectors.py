@@ -38,11 +38,11 @@ def with_vector(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFram
     return rows.withColumn("features", array_to_vector(feature_array(features)))
 
 
-def tasks_for(spark: SparkSession, count: int) -> int:
+def tasks_for(spark: SparkSession, count: int, fewest_rows: int = _FEWEST_TASK_ROWS) -> int:
     """How many tasks share ``count`` training rows. Beyond the cores, they come in full waves."""
     cores = max(2, spark.sparkContext.defaultParallelism)
     waves = math.ceil(count / (cores * _MOST_TASK_ROWS))
-    return cores * waves if waves > 1 else min(cores, count // _FEWEST_TASK_ROWS + 2)
+    return cores * waves if waves > 1 else min(cores, count // fewest_rows + 2)
 
 
 def spread_for_fit(rows: DataFrame, count: int) -> DataFrame:

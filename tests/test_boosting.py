@@ -125,9 +125,9 @@ def test_models_that_share_their_passes_are_those_fitted_alone(spark, monkeypatc
 def test_more_models_shuffle_no_more_rows(spark, monkeypatch):
     rows, shuffled = spark.createDataFrame(made_up_rows(900)), []
 
-    def counted(examples, count):
+    def counted(examples, *sizes):
         shuffled.append(examples.count())
-        return ClusterRows(examples, count)
+        return ClusterRows(examples, *sizes)
 
     monkeypatch.setattr("formcast.models.points.ClusterRows", counted)
     for ends in ([800], range(100, 801, 100)):
