@@ -1,14 +1,17 @@
 """What tasks share when they work on a batch of texts as flat numpy arrays."""
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import SparkSession
 
 # Arrays take some thirty times the size of their text, so tasks work on this much text at a time.
 BLOCK_BYTES = 2 * 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # The multipliers of the SplitMix64 generator, and its increment.
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
@@ -79,3 +82,17 @@ def text_spans(texts: pa.Array) -> Iterator[slice]:
 def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The batches in pieces with about ``BLOCK_BYTES`` in the column ``text``."""
     return (batch[span] for batch in batches for span in text_spans(batch["text"]))
+
+
+@contextmanager
+def block_sized_batches(spark: SparkSession) -> Iterator[None]:
+    """Have Spark hand tasks about a block at a time, for the length of a ``with`` block.
+
+    A batch is held several times over outside the heap, and by default it may have 64 MB.
+    """
+    before = spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, BLOCK_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_SETTING, before)

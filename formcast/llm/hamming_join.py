@@ -29,7 +29,9 @@ from formcast.llm.rows import Store, lookup, partition_count, salted_join
 from formcast.llm.signatures import Similarity, distances
 from formcast.operators.keyed import spread_groups
 
-# A tile has about this much text, and fewer nodes than this.
+# The keys of this many nodes are sorted together.
+_SLICE_NODES = 2_500
+# A tile has up to about this much text, and this many nodes.
 _TILE_BYTES, _TILE_NODES = 2 * 2**20, 128
 # A bucket with more members than a crowd is cut into blocks of about this size at most.
 _CROWD, _BLOCK_NODES = 16, 256
@@ -64,12 +66,12 @@ def similar_components(
 def _followers(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """``bucket``, ``node`` and an earlier member, its ``leader``, for all but a bucket's first.
 
-    Within a batch, the members of a bucket follow their first. Only that one goes on to meet those
-    of other batches, so a crowded bucket never gathers in one task.
+    Within a slice, the members of a bucket follow their first. Only that one goes on to meet those
+    of other slices, so a crowded bucket never gathers in one task.
     """
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _in_slices(batches):
             keys = similarity.keys(similarity.unpacked(batch["signature"]))
             order = np.argsort(keys, axis=None)
             buckets, members = keys.ravel()[order], batch["node"].to_numpy()[order // keys.shape[1]]
@@ -90,6 +92,11 @@ def _followers(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     return entries.withColumn("leader", leader).filter("node != leader")
 
 
+def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch.slice(at, _SLICE_NODES) for at in range(0, len(batch), _SLICE_NODES))
+
+
 def _families(followers: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """``node``, ``n_bytes`` and ``family``: the nearest of its leaders within the radius."""
 

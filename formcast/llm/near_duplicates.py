@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formcast.llm.arrays import text_blocks
+from formcast.llm.arrays import block_sized_batches, text_blocks
 from formcast.llm.hamming_join import similar_components
 from formcast.llm.rows import Numbered, Store, lookup, scratch_tables
 from formcast.llm.signatures import Similarity
@@ -48,7 +48,7 @@ def without_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity
 def _findings(numbered: Numbered, similarity: Similarity) -> DataFrame:
     """The stored verdict on each row that has a word."""
     rows = numbered.select(doc_id=F.col("doc_id").cast("long"), text=text_or_empty("text"))
-    with scratch_tables(numbered.spark) as store:
+    with scratch_tables(numbered.spark) as store, block_sized_batches(numbered.spark):
         sketches = store(_sketches(rows, similarity))
         copies = store(_copies(sketches, store))
         nodes = sketches.select("row", "signature", "n_bytes")
