@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from formcast.llm.arrays import block_sized_batches, text_blocks
 from formcast.llm.hamming_join import similar_components
-from formcast.llm.rows import Numbered, Store, lookup, scratch_tables
+from formcast.llm.rows import Numbered, Store, in_fewer_files, lookup, scratch_tables
 from formcast.llm.signatures import Similarity
 from formcast.llm.words import text_or_empty
 from formcast.sources.workspace import materialize, on_all_cores
@@ -50,6 +50,7 @@ def _findings(numbered: Numbered, similarity: Similarity) -> DataFrame:
     rows = numbered.select(doc_id=F.col("doc_id").cast("long"), text=text_or_empty("text"))
     with scratch_tables(numbered.spark) as store, block_sized_batches(numbered.spark):
         sketches = store(_sketches(rows, similarity))
+        store = in_fewer_files(store)
         copies = store(_copies(sketches, store))
         nodes = sketches.select("row", "signature", "n_bytes")
         nodes = lookup(nodes, copies, "row", "left_anti").withColumnRenamed("row", "node")

@@ -14,6 +14,7 @@ from formcast.sources.workspace import materialize, scratch_folder, small_table
 BROADCAST_BYTES_SETTING = "spark.formcast.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 32 * 2**20
 _ROW_OVERHEAD_BYTES = 32
+_PARTITIONS_PER_FILE = 16
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -143,6 +144,17 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
         yield store
 
 
+def in_fewer_files(store: Store) -> Store:
+    """``store`` for narrow rows, of which a partition sized for texts would make a tiny file."""
+
+    def compacted(rows: DataFrame) -> DataFrame:
+        spark = rows.sparkSession
+        n_files = partition_count(spark) // _PARTITIONS_PER_FILE
+        return store(rows.repartition(max(n_files, spark.sparkContext.defaultParallelism)))
+
+    return compacted
+
+
 def spare_name(table: DataFrame, stem: str) -> str:
     """A column name that ``table`` doesn't use."""
     taken, name = {column.lower() for column in table.columns}, f"_{stem}"
