@@ -8,7 +8,7 @@ punctuated, and different values never do. No table of values is built, so nothi
 
 import re
 import string
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from datetime import date
 
 import pyarrow as pa
@@ -22,6 +22,7 @@ from formcast.llm.feistel import Permutation
 from formcast.llm.rows import with_fields
 
 _LEAST_KEY_BYTES = 16
+_LEAST_IBAN_GROUPS = 4
 _MONTHS = """January February March April May June July August September October November
     December""".split()
 _MONTH = "|".join(_MONTHS)
@@ -35,12 +36,12 @@ _ALPHABET_OF = {char: alphabet for alphabet in _ALPHABETS for char in alphabet}
 # How each kind of value is written. A number is no part of a longer word or dotted number.
 _EMAIL = r"(?<![\w.%+-])[\w.%+-]{1,64}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,63}"
 _NUMBERS = {
-    "iban": r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){3,7}(?: \d{1,3})?)",
+    "iban": r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){3,7}(?: [A-Z\d]{1,3})?)",
     "card": r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}",
     "ssn": r"\d{3}-\d\d-\d{4}",
     "ipv4": r"\d{1,3}(?:\.\d{1,3}){3}",
     "phone": (
-        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}"
+        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[ .-]\d{3}[.-])\d{4}"
         r"|\+[1-9]\d{0,2}(?:[ -]?\(\d{1,4}\))?(?:[ -]?\d){6,11}"
     ),
     "date": (
@@ -63,8 +64,11 @@ def pseudonymise(docs: DataFrame, key: bytes, reverse: bool = False) -> DataFram
     letters and digits before the @ of an email address. What fails its check is left alone. Spans
     count code points from 0 and exclude their end.
 
-    Whoever has ``key`` can restore the values with ``reverse``. A null text stays null and an empty
-    one empty, with no spans. Rows are rewritten one by one and in full.
+    Whoever has ``key`` can restore the values with ``reverse``. A card or IBAN that adjoins further
+    groups of digits may by chance pass its check together with those; restore it from its span.
+
+    A null text stays null and an empty one empty, with no spans. Rows are rewritten one by one and
+    in full.
     """
     if len(key) < _LEAST_KEY_BYTES:
         raise ValueError(f"The key must have at least {_LEAST_KEY_BYTES} bytes.")
@@ -93,15 +97,37 @@ def corpus_key(docs: DataFrame) -> bytes:
 def rewrite(text: str, permutation: Permutation) -> tuple[str, list[tuple[str, int, int]]]:
     """One text with its values replaced, and the kind, start and end of each replacement."""
     pieces, spans, read, written = [], [], 0, 0
-    for found in _CANDIDATE.finditer(text):
-        if pseudonym := _FORMATS[found.lastgroup](found.group(), permutation):
-            start = written + found.start() - read
-            pieces += text[read : found.start()], pseudonym
-            read, written = found.end(), start + len(pseudonym)
-            spans.append((found.lastgroup, start, written))
+    for kind, found_at, value, pseudonym in _valid_values(text, permutation):
+        start = written + found_at - read
+        pieces += text[read:found_at], pseudonym
+        read, written = found_at + len(value), start + len(pseudonym)
+        spans.append((kind, start, written))
     return "".join([*pieces, text[read:]]), spans
 
 
+def _valid_values(text: str, permutation: Permutation) -> Iterator[tuple[str, int, str, str]]:
+    """The kind, start, text and pseudonym of each value.
+
+    The search goes on inside a candidate that fails, as with a year and the card number after it.
+    """
+    at = 0
+    while found := _CANDIDATE.search(text, at):
+        kind, at = found.lastgroup, found.start() + 1
+        for value in _readings(kind, found.group()):
+            if pseudonym := _FORMATS[kind](value, permutation):
+                yield kind, found.start(), value, pseudonym
+                at = found.start() + len(value)
+                break
+
+
+def _readings(kind: str, candidate: str) -> Iterator[str]:
+    """IBANs differ in length, so the last groups of a candidate may be what follows one."""
+    yield candidate
+    while kind == "iban" and candidate.count(" ") >= _LEAST_IBAN_GROUPS:
+        candidate = candidate.rpartition(" ")[0]
+        yield candidate
+
+
 def _card(value: str, permutation: Permutation) -> str | None:
     """The first digit, which names the industry, stays."""
     digits = _symbols(value)

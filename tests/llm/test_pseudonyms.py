@@ -99,6 +99,23 @@ def test_adjacent_values_are_told_apart():
             assert [end - start for _, start, end in spans] == [len(first), len(second)]
 
 
+@pytest.mark.parametrize(
+    ("before", "value", "after"),
+    [
+        ("since 2024 ", "4111 1111 1111 1111", ""),
+        ("order 0007-", "4111-1111-1111-1111", " 123"),
+        ("", "BE68 5390 0754 7034", " 2024"),
+        ("", "BE68 5390 0754 7034", " SEPA 250 EUR"),
+        ("", "MT84 MALT 0110 0001 2345 MTLC AST0 01S", "."),
+        ("call ", "(202) 555 0143", " 2 times"),
+    ],
+)
+def test_groups_beside_a_value_do_not_hide_it(before, value, after):
+    rewritten, [(_, start, end)] = rewrite(before + value + after, FORWARD)
+    assert rewritten == before + pseudonym(value) + after and value not in rewritten
+    assert pseudonym(rewritten[start:end], BACKWARD) == value
+
+
 def test_what_fails_its_check_is_left_alone():
     text = """4111111111111112 GB83WEST12345698765432 666-12-3456 256.1.1.1 1.2.3.4.5 01.2.3.4
         2023-02-29 13/13/2001 1066-10-14 x4111111111111111 version 3.12 @home 1,000,000 +12"""
