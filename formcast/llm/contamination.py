@@ -8,19 +8,21 @@ partition needs (as in Zhu et al., "LSH Ensemble", 2016). Documents are signed o
 partition looks at as much of the signature as it needs. Every candidate is then verified on the
 shingles themselves, over the whole document.
 
-Everything here is a Spark SQL expression. Signatures are probed where the documents are read and
-are never shuffled.
+Everything here is a Spark SQL expression. The items are broadcast in blocks of measured size, so
+signatures are probed where the documents are read. They are shuffled only to meet a block that is
+too large for that.
 """
 
 import math
 import random
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formcast.llm.rows import Numbered, Store, broadcast_bytes, lookup, scratch_tables
+from formcast.llm.rows import Numbered, Store, broadcast_bytes, lookup, salted_join, scratch_tables
 from formcast.llm.words import let, spelled, text_or_empty, windows, words_of
 from formcast.sources.workspace import materialize
 
@@ -28,6 +30,10 @@ _PASSAGE = 16
 _TOKEN = r"[\p{L}\p{M}\p{N}]+"
 _SIZE_CLASSES = 31
 _ENTRY_BYTES = 48
+# Items are dealt to blocks by hash, so a block needs room to come out above the average.
+_BLOCK_FILL = 0.8
+
+_Join = Callable[[DataFrame, DataFrame, str], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -78,7 +84,8 @@ def flag_contamination(
     texts = numbered.select(text=text_or_empty("text"))
     with scratch_tables(docs.sparkSession) as store:
         blocks = _blocks(store(_signed_items(benchmark, search)))
-        matches = reduce(DataFrame.union, (_search(texts, part, search, store) for part in blocks))
+        searches = (_search(texts, items, join, search, store) for items, join in blocks)
+        matches = reduce(DataFrame.union, searches)
         findings = materialize(
             matches.groupBy("row").agg(
                 F.max("containment").alias("containment"),
@@ -120,37 +127,48 @@ def _signed_items(benchmark: DataFrame, search: Containment) -> DataFrame:
     )
 
 
-def _blocks(items: DataFrame) -> list[DataFrame]:
-    """The items in as many parts as it takes for each to be small enough to broadcast."""
+def _blocks(items: DataFrame) -> list[tuple[DataFrame, _Join]]:
+    """The items in parts meant to fit in a broadcast, each with the join that its size allows."""
+    limit = broadcast_bytes(items.sparkSession)
     entries = F.size("shingles") + F.size("signature")
     size = _ENTRY_BYTES * entries.cast("long") + F.octet_length(spelled(F.col("shingles")))
     total, n_items = items.agg(F.sum(size), F.count("*")).first()
-    count = min(math.ceil((total or 0) / max(broadcast_bytes(items.sparkSession), 1)), n_items) or 1
+    if (total or 0) <= limit:
+        return [(items, _broadcast_join)]
+    count = min(math.ceil(total / max(_BLOCK_FILL * limit, 1)), n_items)
     block = F.pmod(F.xxhash64("item"), F.lit(count))
-    return [items.filter(block == number) for number in range(count)]
+    return [
+        (items.filter(block == number), _broadcast_join if n_bytes <= limit else _shuffled_join)
+        for number, n_bytes in items.groupBy(block).agg(F.sum(size)).collect()
+    ]
+
+
+def _broadcast_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    return rows.join(F.broadcast(table), key)
+
 
+def _shuffled_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    return salted_join(rows, table, [key], spread="row")
 
-def _search(texts: DataFrame, items: DataFrame, search: Containment, store: Store) -> DataFrame:
+
+def _search(
+    texts: DataFrame, items: DataFrame, join: _Join, search: Containment, store: Store
+) -> DataFrame:
     """The rows that contain any of ``items``, with the exact containment."""
-    candidates = store(_candidates(texts, items, search))
+    candidates = store(_candidates(texts, items, join, search))
     suspects = lookup(texts, candidates.select("row"), "row", "left_semi")
     wanted = items.select("item", F.explode("shingles").alias("shingle"))
-    shared = (
-        suspects.select("row", F.explode(_shingles(search)).alias("shingle"))
-        .join(F.broadcast(wanted), "shingle")
-        .groupBy("row", "item")
-        .count()
-    )
+    present = suspects.select("row", F.explode(_shingles(search)).alias("shingle"))
+    shared = join(present, wanted, "shingle").groupBy("row", "item").count()
     sizes = items.select("item", "item_id", F.size("shingles").alias("size"))
     return (
-        candidates.join(shared, ["row", "item"])
-        .join(F.broadcast(sizes), "item")
+        join(candidates.join(shared, ["row", "item"]), sizes, "item")
         .select("row", "item_id", (F.col("count") / F.col("size")).alias("containment"))
         .filter(F.col("containment") >= search.threshold)
     )
 
 
-def _candidates(texts: DataFrame, items: DataFrame, search: Containment) -> DataFrame:
+def _candidates(texts: DataFrame, items: DataFrame, join: _Join, search: Containment) -> DataFrame:
     """The rows and items for which a passage and the item agree in some minimum."""
     longest = items.agg(F.max(F.size("signature"))).first()[0] or 0
     index = items.select("item", F.explode("signature").alias("minimum"))
@@ -158,15 +176,13 @@ def _candidates(texts: DataFrame, items: DataFrame, search: Containment) -> Data
     # Written out, the minimum is compiled together with the join; a lambda would be interpreted.
     passage = (F.get("hashes", F.col("start") + step) for step in range(_PASSAGE))
     minimum = F.least(*(_rehash(shingle_hash, F.col("salt")) for shingle_hash in passage))
-    return (
+    minima = (
         texts.select("row", _shingle_hashes(search).alias("hashes"))
         .withColumn("start", F.explode(starts))
         .withColumn("salt", F.explode(search.salts(longest)))
         .select("row", minimum.alias("minimum"))
-        .join(F.broadcast(index), "minimum")
-        .select("row", "item")
-        .distinct()
     )
+    return join(minima, index, "minimum").select("row", "item").distinct()
 
 
 def _shingles(search: Containment) -> Column:

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from formcast.llm import jobs
 from formcast.llm.contamination import Containment, flag_contamination
@@ -76,6 +77,22 @@ def test_the_job_equals_brute_force(spark, sample_dir):
     assert "Python" not in plan_of(flagged)
 
 
+def test_an_item_beyond_the_broadcast_limit_is_found_without_a_broadcast(spark, monkeypatch):
+    broadcast, sent_rows = F.broadcast, []
+
+    def counted(table):
+        sent_rows.append(table.count())
+        return broadcast(table)
+
+    monkeypatch.setattr(F, "broadcast", counted)
+    item = prose("huge", 3_000)
+    docs = documents(spark, [doc(1, f"{prose(1, 50)} {item}"), doc(2, prose(2, 50))])
+    with configured(spark, {BROADCAST_BYTES_SETTING: 10_000}):
+        found = records(flag_contamination(docs, benchmark_of(spark, [(7, item)])))
+    assert {row["doc_id"]: row["item_ids"] for row in found} == {1: [7], 2: []}
+    assert max(sent_rows) < 100
+
+
 def test_larger_items_need_shorter_signatures():
     counts = [Containment().hash_count(size_class) for size_class in range(12)]
     assert counts == sorted(counts, reverse=True) and counts[3] == 49 and counts[-1] == 14
