@@ -25,7 +25,9 @@ _LEAST_KEY_BYTES = 16
 _LEAST_IBAN_GROUPS = 4
 _MONTHS = """January February March April May June July August September October November
     December""".split()
-_MONTH = "|".join(_MONTHS)
+_MONTH_NUMBERS = {name[:end]: at for end in (None, 3) for at, name in enumerate(_MONTHS, 1)}
+_MONTH, _DAY = "|".join(_MONTH_NUMBERS), r"\d\d?(?:st|nd|rd|th)?"
+_ORDINAL_ENDINGS = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 # The area, group and serial numbers that US social security numbers can have.
 _SSN_PARTS = [area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000)
@@ -45,8 +47,9 @@ _NUMBERS = {
         r"|\+[1-9]\d{0,2}(?:[ -]?\(\d{1,4}\))?(?:[ -]?\d){6,11}"
     ),
     "date": (
-        r"\d{4}[-/]\d\d[-/]\d\d|\d\d?/\d\d?/\d{4}|\d\d?\.\d\d?\.\d{4}"
-        rf"|(?:{_MONTH}) [1-9]\d?, \d{{4}}|[1-9]\d? (?:{_MONTH}) \d{{4}}"
+        r"\d{4}[-/]\d\d[-/]\d\d|\d\d?/\d\d?/\d{4}|\d\d?-\d\d?-\d{4}|\d\d?\.\d\d?\.\d{4}"
+        rf"|(?:{_MONTH})\.? {_DAY},? \d{{4}}|{_DAY} (?:{_MONTH})[.,]? \d{{4}}"
+        rf"|\d\d?-(?:{_MONTH})-\d{{4}}"
     ),
 }
 _ANY_NUMBER = "|".join(f"(?P<{kind}>{pattern})" for kind, pattern in _NUMBERS.items())
@@ -177,16 +180,18 @@ def _email(value: str, permutation: Permutation) -> str | None:
 
 
 def _date(value: str, permutation: Permutation) -> str | None:
-    """Slashes put the month first unless that is impossible; dots put the day first."""
+    """In figures, slashes and dashes put the month first unless that is impossible; dots don't."""
     parts = re.findall(r"\w+", value)
-    is_swapped = "/" in value and 12 < int(parts[0]) <= 31
+    in_figures = all(map(str.isdigit, parts))
+    month_may_lead = in_figures and "." not in value
+    is_swapped = month_may_lead and 12 < int(parts[0]) <= 31
     if len(parts[0]) == 4 and parts[0].isdigit():
         roles = "year", "month", "day"
-    elif parts[0] in _MONTHS or ("/" in value and not is_swapped):
+    elif parts[0] in _MONTH_NUMBERS or (month_may_lead and not is_swapped):
         roles = "month", "day", "year"
     else:
         roles = "day", "month", "year"
-    numbers = (_MONTHS.index(part) + 1 if part in _MONTHS else int(part) for part in parts)
+    numbers = (_MONTH_NUMBERS.get(part) or int(part.rstrip(string.ascii_letters)) for part in parts)
     try:
         day = date(**dict(zip(roles, numbers)))
     except ValueError:
@@ -198,14 +203,21 @@ def _date(value: str, permutation: Permutation) -> str | None:
         # The pseudonym of a swapped date must not be readable with the month first either.
         if day.day > 12 or not is_swapped:
             break
-    width = 1 if " " in value or min(map(len, parts)) == 1 else 2
-    written = (
-        _MONTHS[day.month - 1] if part in _MONTHS else f"{getattr(day, role):0{width}}"
-        for role, part in zip(roles, parts)
-    )
+    has_zero = any(part.startswith("0") for part in parts)
+    width = 2 if has_zero or (" " not in value and min(map(len, parts)) > 1) else 1
+    written = (_written_like(part, getattr(day, role), width) for role, part in zip(roles, parts))
     return re.sub(r"\w+", lambda _: next(written), value)
 
 
+def _written_like(part: str, number: int, width: int) -> str:
+    """A day, month or year in the notation of ``part``."""
+    if part in _MONTH_NUMBERS:
+        return _MONTHS[number - 1][: None if part in _MONTHS else 3]
+    if part.isdigit():
+        return f"{number:0{width}}"
+    return f"{number}{_ORDINAL_ENDINGS.get(number, 'th')}"
+
+
 _FORMATS = {
     "email": _email,
     "iban": _iban,

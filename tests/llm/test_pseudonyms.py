@@ -38,6 +38,8 @@ VALUES = {
     "03/04/1999": "date",
     "25/12/1999": "date",
     "31.01.2001": "date",
+    "12-03-1999": "date",
+    "25-12-1999": "date",
     "Ann.Other_77@mail.example.com": "email",
 }
 
@@ -86,12 +88,23 @@ def test_pseudonyms_are_valid_and_linked_across_notations():
         "04.03.1999": "%d.%m.%Y",
         "March 4, 1999": "%B %d, %Y",
         "4 March 1999": "%d %B %Y",
+        "04 March 1999": "%d %B %Y",
+        "Mar. 4 1999": "%b. %d %Y",
+        "4 Mar 1999": "%d %b %Y",
+        "04-Mar-1999": "%d-%b-%Y",
+        "03-04-1999": "%m-%d-%Y",
         "1999-03-04T10:30": "%Y-%m-%dT10:30",
     }
     days = {datetime.strptime(pseudonym(day), form).date() for day, form in notations.items()}
     assert days == {date.fromisoformat(pseudonym("1999-03-04"))}
 
 
+def test_an_ordinal_day_gets_the_ending_of_its_pseudonym():
+    ordinals = "1st 2nd 3rd 4th 11th 12th 13th 21st 22nd 23rd 30th 31st".split()
+    for value in (f"March {ordinal}, 1999" for ordinal in ordinals):
+        assert pseudonym(value) != value and pseudonym(pseudonym(value), BACKWARD) == value
+
+
 def test_adjacent_values_are_told_apart():
     for first in VALUES:
         for second in VALUES:
@@ -126,7 +139,7 @@ def test_odd_rows_round_trip(spark):
     rows = odd_documents() + [doc(n, f"{prose(n, 30_000)} {' and '.join(VALUES)}") for n in (1, 2)]
     docs = with_clashing_columns(documents(spark, rows))
     hidden = pseudonymise(docs, KEY)
-    assert [row["n_replaced"] for row in records(hidden)] == [0] * (len(rows) - 2) + [15, 15]
+    assert [row["n_replaced"] for row in records(hidden)] == [0] * (len(rows) - 2) + [17, 17]
     restored = pseudonymise(hidden, KEY, reverse=True)
     assert [row["text"] for row in records(restored)] == [row["text"] for row in rows]
     assert_extras_survive(hidden, {"spans"})
