@@ -26,16 +26,20 @@ _FURNITURE_ROLES = frozenset(
     """alert alertdialog banner complementary contentinfo dialog menu menubar navigation
     search""".split()
 )
-_ADVERT_WORDS = frozenset("ad ads advert advertisement adverts promo sponsor sponsored".split())
+_ADVERT_WORDS = frozenset(
+    "ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split()
+)
 _FURNITURE_WORDS = _ADVERT_WORDS.union(
-    """banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright footer header
-    masthead menu modal nav navbar navigation newsletter notice pagination popup related replies
-    reply share sharing sidebar social subscribe widget""".split()
+    """banner breadcrumb breadcrumbs comment commentlist comments consent cookie cookies copyright
+    disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice pagination
+    popup related replies reply share sharing sidebar social subscribe widget""".split()
 )
 # Elements and words by which a page marks its content. A header there is the article's own.
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 # Class names that tell what an element has or is about, and not what it is.
-_DESCRIPTION = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
+_DESCRIPTION = re.compile(
+    r"(?<!\S)(?:(?:category|has|no|tag|with)[-_]\S*|comments-(?:open|closed))"
+)
 # A start tag ends the open elements of the first kind, unless one of the second kind is nearer.
 _IMPLIED_ENDS = {
     "li": (("li",), ("ul", "ol", "menu")),
@@ -61,6 +65,11 @@ class Node:
     link_chars: int = 0
     links: int = 0
 
+    @property
+    def kind(self) -> tuple[str, str]:
+        """What elements that play the same part have in common."""
+        return self.tag, self.classes
+
 
 def parse(html: str) -> list[Node]:
     """The nodes in page order, from the body on. ``parent`` is a place in this list."""
@@ -111,7 +120,8 @@ class _Builder(HTMLParser):
         # A custom element is taken for a block only if it is marked as furniture.
         if not is_unshown and (tag in _BLOCKS or (marks and "-" in tag)):
             self.end_text()
-            self.nodes.append(Node(tag, block, given.get("class", ""), bool(marks)))
+            name = "main" if given.get("role") == "main" and tag != "article" else tag
+            self.nodes.append(Node(name, block, given.get("class", ""), bool(marks)))
             block = len(self.nodes) - 1
         self._links += is_link and not is_unshown
         self._depths[tag].append(len(self._stack))
@@ -154,6 +164,9 @@ class _Builder(HTMLParser):
             # The id of a heading is made of its own words, so it says nothing about its role.
             names = f"{given.get('class', '')} {'' if tag in HEADINGS else given.get('id', '')}"
             words = set(map(str.lower, _NAME_WORD.findall(_DESCRIPTION.sub("", names))))
+            words.update(given.get(name, "").lower() for name in ("aria-label", "itemprop"))
+            if given.get("aria-hidden") == "true":
+                marks |= {"hidden"}
             marks |= _FURNITURE_WORDS & words | _FURNITURE_ROLES & {given.get("role", "").lower()}
         if "header" in marks and (words & _CONTENT_WORDS or self._nearest(_CONTENT_WORDS)):
             return marks - {"header"}

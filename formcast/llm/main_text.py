@@ -5,21 +5,30 @@ so, and a *density sum*: the densities of its children added up. The node with t
 the content. The least density on the path from the body to that node is the threshold by which
 further parts of the content are found, and lists of links within it are left out.
 
-What a page itself marks as navigation, advert, comment and the like counts as link text and is
-never returned, since prose alone can't tell a reader's comment from the article.
+What a page's outline shows to be navigation, advert, comment and the like counts as link text and
+is never returned, since prose alone can't tell a reader's comment from the article.
 """
 
 import math
+import re
+from bisect import bisect_left
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formcast.llm.html_tree import HEADINGS, Node, parse
+from formcast.llm.page_outline import Outline
 from formcast.llm.words import text_or_empty
 
 _PROSE_TAGS = HEADINGS | {"p", "blockquote", "pre", "td", "th"}
-_LINK_LIST_SHARE = 0.7
+_TEXT_PARTS = _PROSE_TAGS - {"td"} | {"li", "ul", "ol", "dl", "dd", "figure", "figcaption"}
+# The share of characters in links from which text is a list of links, and below which it is plain.
+_LINK_LIST_SHARE, _PASSAGE_LINK_SHARE = 0.7, 0.15
+_MENU_LINKS = 3
+# What stands between the links of a menu that is written on one line.
+_SEPARATOR = re.compile(" [|·•»›>/] ")
 # An article with no more text than this is a teaser.
 _STORY_CHARS = 250
 
@@ -58,33 +67,31 @@ def composite_density(
     return chars / tags * math.log(chars / link_chars * tags / link_tags, base)
 
 
-class _Page:
-    """A page's nodes with their densities. A node's subtree is ``range(node, ends[node])``."""
+class _Page(Outline):
+    """A page's nodes with their densities."""
 
     def __init__(self, nodes: list[Node]):
-        self.nodes = nodes
-        self.ends = [at + size for at, size in enumerate(self._totals([1] * len(nodes)))]
-        self.chars = self._totals([len(node.text) for node in nodes])
-        self.headlines = self._totals([node.tag == "h1" for node in nodes])
-        self.is_furniture = self._furniture()
+        super().__init__(nodes)
         own_tags = [node.links + bool(node.tag) for node in nodes]
         marked = list(zip(nodes, own_tags, self.is_furniture))
-        self.link_chars = self._totals([len(n.text) if f else n.link_chars for n, _, f in marked])
-        link_tags = self._totals([tags if f else n.links for n, tags, f in marked])
+        self.link_chars = self.totals([len(n.text) if f else n.link_chars for n, _, f in marked])
+        link_tags = self.totals([tags if f else n.links for n, tags, f in marked])
         share = self.link_chars[0] / max(self.chars[0], 1)
-        counts = zip(self.chars, self._totals(own_tags), self.link_chars, link_tags)
+        counts = zip(self.chars, self.totals(own_tags), self.link_chars, link_tags)
         self.density = [composite_density(*of_node, share) for of_node in counts]
         self.density_sum = [0.0] * len(nodes)
         for at in range(1, len(nodes)):
             self.density_sum[nodes[at].parent] += self.density[at]
 
     def content(self) -> list[str]:
-        """The texts of the densest region, of regions like it, and of their headings."""
-        densest = max(self._candidates(), key=self.density_sum.__getitem__)
-        threshold = min(self.density[at] for at in self._path(densest))
+        """The texts of the densest region, of regions like it, and of what their headline heads."""
+        scope = self._scope()
+        densest = max(range(scope, self.ends[scope]), key=self.density_sum.__getitem__)
+        threshold = min(self.density[at] for at in self.path(densest))
         main = self._whole_region(densest)
         regions = {main, *self._continuations(main, threshold)}
-        regions.update(self._headline(min(regions)))
+        if headline := self._headline(min(regions)):
+            regions.update([headline], self._passages(headline, min(regions)))
         texts, at, end = [], 0, 0
         while at < len(self.nodes):
             if at in regions:
@@ -97,40 +104,29 @@ class _Page:
             at += 1
         return texts
 
-    def _furniture(self) -> list[bool]:
-        """Which nodes lie in furniture.
+    def _scope(self) -> int:
+        """Where the content lies: the one story, or else the one ``main`` element, or the body.
 
-        Some pages wrap everything in a form, or in a class such as ``sidebar-layout``. A mark is
-        ignored on what holds the ``main`` element, or a headline and most of the text. An article
-        within one that has the headline is a reply to it.
+        A story is an article with an ``h1`` and prose. A short one must have the only such
+        headline, without a link, or it is taken for a teaser.
         """
-        mains, headlines = self._totals([node.tag == "main" for node in self.nodes]), self.headlines
-        flags, in_story = [False], [False]
-        for at, node in enumerate(self.nodes[1:], 1):
-            is_article = node.tag == "article"
-            in_story.append(in_story[node.parent] or (is_article and headlines[at] > 0))
-            is_marked = node.is_furniture or (is_article and in_story[at] and not headlines[at])
-            may_wrap = node.tag not in ("aside", "footer", "header", "nav")
-            has_most = may_wrap and headlines[at] and 2 * self.chars[at] > self.chars[0]
-            flags.append(flags[node.parent] or (is_marked and not (mains[at] or has_most)))
-        return flags
-
-    def _candidates(self) -> range:
-        """All nodes, or those of the page's story: its one article with a headline and prose."""
-        stories = [
-            range(at, self.ends[at])
-            for at, node in enumerate(self.nodes)
-            if node.tag == "article" and self.headlines[at] and self._prose(at) > _STORY_CHARS
-        ]
-        return stories[0] if len(stories) == 1 else range(len(self.nodes))
+        titles = [at for at in self.headlines if self.nodes[at].tag == "h1"]
+        is_sole = len(titles) == 1 and not self.link_chars[titles[0]]
+        least = self.chars[titles[0]] if is_sole else _STORY_CHARS
+        stories, mains = [], []
+        for at, node in enumerate(self.nodes):
+            if node.tag == "main" and self._prose(at):
+                mains.append(at)
+            elif node.tag == "article" and self._prose(at) > least:
+                stories += [at] * (bisect_left(titles, at) < bisect_left(titles, self.ends[at]))
+        return next((found[0] for found in (stories, mains) if len(found) == 1), 0)
 
     def _whole_region(self, densest: int) -> int:
         """The article around the densest node or making up most of it; else its container."""
-        path = self._path(densest)
+        path = self.path(densest)
         if articles := [at for at in path if self.nodes[at].tag == "article"]:
             return articles[-1]
-        parts = _PROSE_TAGS - {"td"} | {"li", "ul", "ol", "dl", "dd", "figure", "figcaption"}
-        region = next(at for at in path if self.nodes[at].tag not in parts)
+        region = next(at for at in path if self.nodes[at].tag not in _TEXT_PARTS)
         for at in range(region, self.ends[region]):
             if self.nodes[at].tag == "article" and 2 * self._prose(at) > self._prose(region):
                 return at
@@ -138,44 +134,68 @@ class _Page:
 
     def _continuations(self, main: int, threshold: float) -> list[int]:
         """Nodes of the main region's kind that the body reaches without crossing the threshold."""
-        kind = self.nodes[main].tag, self.nodes[main].classes
+        tag, classes = kind = self.nodes[main].kind
         # Without a class to go by, only a region of comparable weight is taken for the same kind.
-        least_sum = 0 if kind[1] or kind[0] == "section" else self.density_sum[main] / 2
+        least_sum = 0 if classes or tag == "section" else self.density_sum[main] / 2
         found, at = [], 0
         while at < len(self.nodes):
-            node = self.nodes[at]
             if self.density[at] < threshold:
                 at = self.ends[at]
-            elif at < main < self.ends[at] or (node.tag, node.classes) != kind:
+            elif at < main < self.ends[at] or self.nodes[at].kind != kind:
                 at += 1
             else:
                 found += [at] * (self.density_sum[at] >= least_sum)
                 at = self.ends[at]
         return found
 
-    def _headline(self, first: int) -> list[int]:
-        """The last ``h1`` before the content, if the content has none and it is no link."""
-        before = [at for at in range(self.ends[first]) if self.nodes[at].tag == "h1"]
-        return [at for at in before[-1:] if at < first and not self.link_chars[at]]
+    def _headline(self, first: int) -> int | None:
+        """The last headline before the content, if the content has none and it is no link.
+
+        One with a menu after it names the site or that menu, unless it is an ``h1`` and the content
+        opens without a heading. An ``h2`` heads only what shares its container.
+        """
+        last = max((at for at in self.headlines if at < self.ends[first]), default=first)
+        if last >= first or self.link_chars[last]:
+            return None
+        heads_menu = self._has_menu(last, first)
+        if self.nodes[last].tag == "h2":
+            return None if heads_menu or self.ends[self.nodes[last].parent] <= first else last
+        opening = (self.nodes[n.parent].tag for n in self.nodes[first : self.ends[first]] if n.text)
+        return None if heads_menu and next(opening, None) in HEADINGS else last
+
+    def _passages(self, headline: int, first: int) -> Iterator[int]:
+        """Leads and short sections: plain passages in the container of headline and content.
+
+        Where that container is the whole body, what follows the content may be anything.
+        """
+        above = self.path(headline)[1:]
+        container = next(at for at in above if self.nodes[at].tag not in ("header", "hgroup"))
+        if self.ends[container] <= first or self._has_menu(container, first):
+            return
+        at = self.ends[headline]
+        while at < (self.ends[container] if container else first):
+            if at < first < self.ends[at]:
+                at += 1
+                continue
+            tags = {self.nodes[part].tag for part in self.children(at) if self._prose(part)}
+            is_plain = self.nodes[at].tag in _TEXT_PARTS or tags <= _TEXT_PARTS
+            if is_plain and self.link_chars[at] < _PASSAGE_LINK_SHARE * self.chars[at]:
+                yield at
+            at = self.ends[at]
+
+    def _has_menu(self, start: int, end: int) -> bool:
+        """Whether these nodes have several links that aren't part of any sentence."""
+        bare = (n for n in self.nodes[start:end] if n.link_chars >= _LINK_LIST_SHARE * len(n.text))
+        return sum(node.links for node in bare) >= _MENU_LINKS
 
     def _is_link_list(self, at: int, threshold: float) -> bool:
         node = self.nodes[at]
+        is_link_row = node.links >= _MENU_LINKS and self._prose(at) < len(" | ") * node.links
+        if is_link_row and _SEPARATOR.search(node.text):
+            return True
         is_prose = (node.tag or self.nodes[node.parent].tag) in _PROSE_TAGS
         has_links = self.link_chars[at] >= _LINK_LIST_SHARE * self.chars[at]
         return not is_prose and has_links and self.density[at] < max(threshold, 1e-9)
 
     def _prose(self, at: int) -> int:
         return self.chars[at] - self.link_chars[at]
-
-    def _path(self, at: int) -> list[int]:
-        path = [at]
-        while path[-1]:
-            path.append(self.nodes[path[-1]].parent)
-        return path
-
-    def _totals(self, own: list[int]) -> list[int]:
-        """Each node's value plus those of all nodes below it."""
-        totals = list(own)
-        for at in range(len(own) - 1, 0, -1):
-            totals[self.nodes[at].parent] += totals[at]
-        return totals

@@ -23,6 +23,9 @@ STORY, ARTICLE = f"<h1>{TITLE}</h1>{BODY}", " ".join([TITLE, *PARAGRAPHS])
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 3)}</a>' for n in range(9)) + "</ul>"
 NOTE = prose("note", 18)
 REPLIES = "".join(f"<div><b>{prose(n, 1)}</b><p>{prose(-n, 90)}</p></div>" for n in range(1, 7))
+SIGNED_REPLIES = REPLIES.replace("<b>", '<a href="/user">').replace("</b>", "</a>")
+LESSER_STORY = f"<h2>{TITLE}</h2>{BODY}"
+FIRST, SECOND, THIRD, FOURTH = (f"<p>{text}</p>" for text in PARAGRAPHS)
 LAYOUTS = {
     "semantic": f"""<header><h1><a href="/">Site</a></h1>{LINKS}</header><main><article>{STORY}
         </article><section id="comments">{REPLIES}</section></main><aside>{NOTE}</aside>
@@ -46,6 +49,23 @@ LAYOUTS = {
     "wrapped in a form": f'<form><div class="sidebar-left">{LINKS}<div>{STORY}</div></div></form>',
     "line breaks": f"<div>{LINKS}</div><div>{'<br><br>'.join([TITLE, *PARAGRAPHS])}</div>",
     "capitals": f"<BODY><NAV>{NOTE}</NAV><DIV><H1>{TITLE}</H2><P>{'<P>'.join(PARAGRAPHS)}",
+    "h2 in a form": f"<form><div>{LINKS}</div><div>{LESSER_STORY}</div></form>",
+    "h2 in a marked wrapper": f"""<div class="layout-sidebar"><div>{LESSER_STORY}</div>
+        <div class="sidebar"><h2>About</h2>{NOTE}</div></div>""",
+    "h2 apart": f"{LINKS}<div><h2>{TITLE}</h2><div class=text>{BODY}</div></div>",
+    "h2 and replies inside": f"""<article class="post comments-open">{LESSER_STORY}
+        {REPLIES.replace("div>", "article>")}</article>""",
+    "site name as h1": f"<div><h1>Site</h1>{LINKS}</div><div class=k1>{LESSER_STORY}</div>",
+    "h2 of the replies": f"""<div><h3>{TITLE}</h3>{BODY}</div>
+        <div id=comments><div><h2>Replies</h2></div>{REPLIES}</div>""",
+    "signed replies": f"{LINKS}<div class=k1>{STORY}</div><div>{SIGNED_REPLIES * 4}</div>",
+    "parts of different kinds": f"""{LINKS}<div><h1>{TITLE}</h1>{FIRST}<div class=k1>{SECOND}</div>
+        <div class=k2>{THIRD}{FOURTH}</div><div><p>{NOTE}</p>{LINKS}</div></div><p>{NOTE}""",
+    "main by role": f"<div role=main>{LESSER_STORY}</div><div class=k1>{f'<p>{NOTE}' * 40}</div>",
+    "marks other than classes": f"""<article>{STORY}<div aria-hidden=true>{NOTE}</div>
+        <div aria-label="Advertisement">{NOTE}</div><div itemprop=comment>{NOTE}</div>
+        <ins class=adsbygoogle>{NOTE}</ins><div id=disqus_thread>{NOTE}</div></article>""",
+    "menu on one line": f"<article>{STORY}<p>{' | '.join(['<a href=x>Share</a>'] * 3)}</article>",
 }
 
 
@@ -70,6 +90,22 @@ def test_text_is_decoded_and_spaced(page, text):
     assert main_text(page) == text
 
 
+def test_a_short_story_outweighs_long_replies():
+    story = f"<h1>{TITLE}</h1><p>{NOTE}</p>"
+    for wrapped in (f"<article>{story}</article>", f"<main>{story}</main>"):
+        assert main_text(f"{LINKS}{wrapped}<div>{REPLIES}</div>") == f"{TITLE} {NOTE}"
+
+
+def test_short_passages_stay_beside_a_very_long_one():
+    long = prose("long", 2_000)
+    page = f"{LINKS}<div><h1>{TITLE}</h1>{SECOND}<div><p>{long}</div><div>{THIRD}</div></div>"
+    assert main_text(page) == " ".join([TITLE, PARAGRAPHS[1], long, PARAGRAPHS[2]])
+
+
+def test_a_page_of_furniture_has_no_text():
+    assert main_text(f"{LINKS}<div class=sidebar><h2>About</h2>{BODY}</div>") == ""
+
+
 def test_the_density_is_the_published_formula():
     base = math.log(200 / 170 * 30 + 0.25 * 200 + math.e)
     expected = 200 / 4 * math.log(200 / 30 * 4 / 2) / math.log(base)
