@@ -11,6 +11,7 @@ from formcast.llm.html_tree import HEADINGS, Node
 
 # Elements that never wrap the content.
 _LANDMARKS = frozenset("aside footer header nav".split())
+_POST_TAGS = frozenset("article div li section".split())
 # A text of up to this many characters is a label or a signature, and no paragraph.
 _LINE_CHARS = 80
 
@@ -99,20 +100,22 @@ class Outline:
     def _unmarked_posts(self) -> set[int]:
         """Comments known by their form: siblings built alike, which each open with a linked name.
 
-        They are looked for only after the block that holds the headline and a paragraph.
+        They are looked for only after the story: the article that holds the headline, or else the
+        block that holds it and a paragraph. The rows of a table are data, whatever their form.
         """
         if not self.headlines:
             return set()
         nodes, headline = self.nodes, self.headlines[-1]
         enough = self.chars[headline] + _LINE_CHARS
-        story = next((at for at in self.path(headline) if self.chars[at] > enough), 0)
+        holders = [at for at in self.path(headline) if self.chars[at] > enough] or [0]
+        story = next((at for at in holders if nodes[at].tag == "article"), holders[0])
         alike, signature = defaultdict(list), None
         for at in reversed(range(self.ends[story], len(nodes))):
             node = nodes[at]
             if node.text:
                 is_line = len(node.text) <= _LINE_CHARS and nodes[node.parent].tag not in HEADINGS
                 signature = node.text if is_line and node.links else None
-            elif signature and self.chars[at] > len(signature) and not self.is_furniture[at]:
+            elif signature and self.chars[at] > len(signature) and node.tag in _POST_TAGS:
                 parts = tuple(kind for kind, _ in groupby(nodes[c].kind for c in self.children(at)))
                 alike[node.parent, node.kind, parts].append(at)
         return {at for posts in alike.values() if len(posts) > 1 for at in posts}

@@ -102,6 +102,14 @@ def test_short_passages_stay_beside_a_very_long_one():
     assert main_text(page) == " ".join([TITLE, PARAGRAPHS[1], long, PARAGRAPHS[2]])
 
 
+@pytest.mark.parametrize("outer", ["article", "div"])
+@pytest.mark.parametrize("top", ["header", "div"])
+def test_table_rows_that_open_with_a_link_are_no_comments(outer, top):
+    table = "<table>" + "<tr><td><a href=x>name</a><td>a long value" * 3 + "</table>"
+    page = f"<{outer}><{top}><h1>{TITLE}</h1><p>{NOTE}</{top}><div>{BODY}{table}</div></{outer}>"
+    assert main_text(page).endswith(" ".join([*PARAGRAPHS, *["name a long value"] * 3]))
+
+
 def test_a_page_of_furniture_has_no_text():
     assert main_text(f"{LINKS}<div class=sidebar><h2>About</h2>{BODY}</div>") == ""
 
