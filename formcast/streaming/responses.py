@@ -23,7 +23,7 @@ from formcast.sources.responses import (
     usable,
     with_verdicts,
 )
-from formcast.sources.workspace import cached, checkpoint, on_all_cores
+from formcast.sources.workspace import checkpoint, on_all_cores, staged
 from formcast.streaming.runner import Pace, StreamJob, without_copies
 
 
@@ -51,7 +51,7 @@ def stream_summary_ingest(
     fetch = F.struct(*FETCH_ORDER)
 
     def store(responses: DataFrame, batch: int) -> None:
-        with cached(with_verdicts(on_all_cores(responses), SUMMARIES)) as judged:
+        with staged(with_verdicts(on_all_cores(responses), SUMMARIES)) as judged:
             rejected.upsert(unusable(judged).dropDuplicates(["fetch_id"]), batch)
             earlier = narrowed_to(fetches.read(batch, near=judged), judged.select("player_id"))
             known = earlier.select("player_id", fetch.alias("known"))

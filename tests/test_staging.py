@@ -4,6 +4,8 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 from formcast.sources.responses import SUMMARIES, screened
+from formcast.sources.stored import StoredTable
+from formcast.streaming.responses import stream_summary_ingest
 from tests.support import plan_of, response, rows_of, write_tables
 
 
@@ -19,3 +21,20 @@ def test_screened_responses_are_read_from_short_files_that_are_then_removed(
         rounds = usable.selectExpr("player_id", "document.history[0].round AS gameweek")
         assert rows_of(rounds) == [(n, n) for n in range(20)]
     assert not any(file.exists() for file in files)
+
+
+def test_a_batch_of_summaries_is_read_from_files_that_are_then_removed(
+    spark, tmp_path, monkeypatch
+):
+    upsert, files = StoredTable.upsert, []
+
+    def watched(table, rows, *version, **clear):
+        if "verdict" in rows.columns:
+            files.extend(Path(urlparse(name).path) for name in rows.inputFiles())
+        upsert(table, rows, *version, **clear)
+
+    monkeypatch.setattr(StoredTable, "upsert", watched)
+    summaries = [response(1, 7, {"history": [{"round": 3}]}), response(2, 7, None, status=503)]
+    matches = stream_summary_ingest(spark, write_tables(tmp_path, summary_docs=summaries))
+    assert files and not any(file.exists() for file in files)
+    assert rows_of(matches, "player_id", "match_seq", "gameweek") == [(7, 0, 3)]
