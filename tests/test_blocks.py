@@ -84,3 +84,21 @@ def test_a_pass_over_packed_rows_takes_few_waves_of_bounded_tasks(spark):
     cores = spark.sparkContext.defaultParallelism
     assert tasks_for(spark, cores * 9_000_000, packed=True) == 2 * cores
     assert tasks_for(spark, cores * 9_000_000) == 9 * cores
+
+
+def test_the_folds_of_a_backtest_pick_the_rows_of_a_shared_node_once(monkeypatch):
+    columns, draws, points = made_up_block(900)
+    folds = {n: np.where(columns[6] <= n, points, np.nan) for n in range(6)}
+    packing, edges = Packing.of(VALUE_COUNTS, 900), list(map(np.arange, VALUE_COUNTS))
+    block = blocks.new_block(columns, draws, folds)
+    block = blocks.binned(block, edges, dict.fromkeys(folds, 0), packing)
+    draw, picks, flatnonzero = tree_draws(Boosting())[0], [], np.flatnonzero
+    # The trees differ, but not on the way to the node that is asked about.
+    questions = {n: (*draw, [21, 1, 14], [700, 0, 10 * n], [1]) for n in folds}
+    trees, slots = dict.fromkeys(folds, ()), dict.fromkeys(folds, np.arange(packing.starts[-1]))
+    alone = [blocks.histograms(block, trees, {n: questions[n]}, packing, slots)[n] for n in folds]
+
+    monkeypatch.setattr(np, "flatnonzero", lambda mask: picks.append(1) or flatnonzero(mask))
+    together = blocks.histograms(block, trees, questions, packing, slots)
+    assert len(picks) == 1
+    np.testing.assert_array_equal([together[n] for n in folds], alone)
