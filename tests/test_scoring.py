@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 from formcast.models.points import PointsModel
-from formcast.models.trees import Trees
+from formcast.models.trees import Trees, leaves_of
 from formcast.models.vectors import to_columns
 from formcast.schemas import PREDICTION
 
@@ -27,3 +27,17 @@ def test_features_reach_the_trees_in_the_precision_that_those_compare(spark, mon
     found = [row[PREDICTION] for row in PointsModel(trees, ["x"]).predict(rows).collect()]
     doubles = pa.array([[value or 0.0] for value in values])
     assert found == trees.predict(to_columns(doubles)).tolist()
+
+
+def test_all_sizes_of_an_ensemble_are_scored_in_one_walk(monkeypatch):
+    trees, columns = made_up_stumps(9), np.linspace(0, 1, 40)[None]
+    counts, walks = [6, 0, 9, 3, 3], []
+    expected = [trees.first(count).predict(columns) for count in counts]
+
+    def counted(*arguments):
+        walks.append(1)
+        return leaves_of(*arguments)
+
+    monkeypatch.setattr("formcast.models.trees.leaves_of", counted)
+    np.testing.assert_array_equal(trees.predict_after(columns, counts), expected)
+    assert len(walks) == 9
