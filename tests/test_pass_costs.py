@@ -81,3 +81,13 @@ def test_a_long_fit_from_sparks_cache_gives_the_same_model(spark, monkeypatch):
     model = fit(rows, settings)
     monkeypatch.setattr(ClusterRows, "_total_of_files", lambda *_: None)
     assert_identical(fit(rows, settings), model)
+
+
+def test_trees_of_different_depths_begin_together_in_no_more_passes(monkeypatch):
+    block, settings = labelled_block(300, 3), {n: Boosting(6, depth=n + 2) for n in range(3)}
+    alone = [boost(TaskRows(labelled_block(300)), {0: own})[0] for own in settings.values()]
+    measured, updates = (calls_of(monkeypatch, blocks, name) for name in ("histograms", "advanced"))
+    together = boost(TaskRows(block), settings)
+    assert (len(measured), len(updates)) == (24, 5)
+    assert not any(trees[n] for _, trees, questions, *_ in measured for n in questions)
+    np.testing.assert_equal([together[n] for n in settings], alone)
