@@ -1,8 +1,13 @@
 """What a pass of a fit is spared: copying rows, walking old trees, and waiting for its input."""
 
+import gc
+import operator
+import pickle
 import tracemalloc
+from functools import partial
 
 import numpy as np
+from pyspark import cloudpickle
 
 from formcast.models import blocks, passes
 from formcast.models.block_files import BlockFiles
@@ -83,6 +88,36 @@ def test_a_long_fit_from_sparks_cache_gives_the_same_model(spark, monkeypatch):
     assert_identical(fit(rows, settings), model)
 
 
+def test_a_task_measures_its_blocks_before_it_waits_for_its_input(tmp_path, monkeypatch):
+    monkeypatch.setenv("SPARK_LOCAL_DIRS", str(tmp_path))
+    monkeypatch.setattr(gc, "freeze", lambda: None)
+    places, events = [pickle.dumps(BlockFiles([(0, 0, {0: n})])) for n in (5, 6)], []
+
+    def measure(block):
+        events.append("measured")
+        return block[2]
+
+    rows, combined = map(events.append, ["read"]), partial(passes._combined, operator.add)
+    assert passes._measure_files(places, 0, [], measure, combined, 1, rows) == [{0: 6}]
+    assert events == ["measured", "read"]
+
+
+def test_a_fit_pickles_its_code_once(spark, monkeypatch):
+    pickled = calls_of(monkeypatch, cloudpickle.Pickler, "reducer_override")
+    fit(spark.createDataFrame(made_up_rows(300)), Boosting(trees=3))
+    assert sum(part is blocks.histograms for _, part in pickled) == 1
+
+
+def test_a_worker_freezes_its_modules_once_and_never_walks_them_again(monkeypatch):
+    freezes, walks = (calls_of(monkeypatch, gc, name) for name in ("freeze", "get_freeze_count"))
+    try:
+        for _ in range(3):
+            passes._prepare_worker()
+    finally:
+        gc.unfreeze()
+    assert (len(freezes), len(walks)) == (1, 0)
+
+
 def test_trees_of_different_depths_begin_together_in_no_more_passes(monkeypatch):
     block, settings = labelled_block(300, 3), {n: Boosting(6, depth=n + 2) for n in range(3)}
     alone = [boost(TaskRows(labelled_block(300)), {0: own})[0] for own in settings.values()]
