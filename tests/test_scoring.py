@@ -1,5 +1,7 @@
 """Scoring sends and walks no more than it has to, for the same predictions."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 
@@ -41,3 +43,14 @@ def test_all_sizes_of_an_ensemble_are_scored_in_one_walk(monkeypatch):
     monkeypatch.setattr("formcast.models.trees.leaves_of", counted)
     np.testing.assert_array_equal(trees.predict_after(columns, counts), expected)
     assert len(walks) == 9
+
+
+def test_a_tree_is_explained_by_its_own_features_alone():
+    trees, columns = made_up_stumps(9), np.random.default_rng(1).random((27, 5_000))
+    tracemalloc.start()
+    credit = trees.contributions(columns)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 1.5 * credit.nbytes and not credit[:, 1:].any()
+    start = trees.base + trees.values[:, 0].sum()
+    np.testing.assert_allclose(start + credit[:, 0], trees.predict(columns))
