@@ -1,5 +1,7 @@
 """A forecast that follows live results, from a model that stays as it was fitted."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 
 from formcast.functions.match import position_flags
@@ -10,7 +12,7 @@ from formcast.models.preparation import Preparation
 from formcast.operators.features import latest_player_features, next_match_features
 from formcast.operators.keyed import with_keys
 from formcast.operators.merges import with_updates
-from formcast.operators.strength import OPPONENT_STRENGTHS
+from formcast.operators.strength import OPPONENT_STRENGTHS, TeamStrengths
 from formcast.schemas import MATCH_KEY, MATCH_STATE, MATCH_VALUES
 from formcast.sources.folders import child, is_published
 from formcast.sources.tables import HISTORY, read_tables, table_path, write_table
@@ -38,13 +40,14 @@ def stream_forecast_updates(
     job = StreamJob(spark, "forecast_updates", data_dir, output_dir, pace)
     history, players, fixtures = read_tables(spark, data_dir, HISTORY, "players", "fixtures")
     model_dir, outlook_dir = child(job.folder, "points_model"), table_path(job.folder, _OUTLOOK)
+    strengths = cache(lambda: TeamStrengths.of(history))
     if not is_published(spark, model_dir):
-        Holdout.of(history, players, preparation=preparation).fit(settings).save(spark, model_dir)
+        Holdout.of(history, players, strengths(), preparation).fit(settings).save(spark, model_dir)
     model = PointsModel.load(spark, model_dir)
     if not is_published(spark, outlook_dir):
         fixed = ("was_home", *OPPONENT_STRENGTHS, *position_flags(), "premium_tag")
         threshold = model.preparation.premium_threshold
-        frame = next_match_features(history, players, fixtures, premium_threshold=threshold)
+        frame = next_match_features(history, players, fixtures, strengths(), threshold)
         write_table(frame.select("player_id", *fixed), job.folder, _OUTLOOK)
     played = job.table("history", f"player_id BIGINT, match_seq BIGINT, {MATCH_STATE}", *MATCH_KEY)
     if not played.exists():

@@ -2,11 +2,14 @@
 
 import hashlib
 
+from formcast.models.boosting import Boosting
 from formcast.models.holdout import Holdout
 from formcast.models.preparation import Preparation
 from formcast.models.split import TEST, in_split, with_split
 from formcast.operators.features import FEATURES, build_features
+from formcast.operators.strength import TeamStrengths
 from formcast.sources.tables import HISTORY, read_tables
+from formcast.streaming.rescoring import stream_forecast_updates
 from tests.support import plan_of
 
 
@@ -29,3 +32,10 @@ def test_the_split_is_that_of_the_hashs_value_without_parsing_it(spark):
         assert "conv(" not in plan_of(test)
         expected = [player for player, draw in enumerate(draws) if draw < share]
         assert [row.player_id for row in test.collect()] == expected
+
+
+def test_a_live_forecast_rates_the_teams_once(spark, awkward_dir, tmp_path, monkeypatch):
+    ratings, rate = [], TeamStrengths.of
+    monkeypatch.setattr(TeamStrengths, "of", lambda history: ratings.append(1) or rate(history))
+    stream_forecast_updates(spark, awkward_dir, tmp_path, settings=Boosting(trees=1))
+    assert len(ratings) == 1
