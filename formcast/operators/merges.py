@@ -61,16 +61,26 @@ def merge_players(players: DataFrame, listed: DataFrame) -> DataFrame:
     return merge(players, incoming, ["id"], PLAYER_VALUES, if_absent="unlisted")
 
 
-def merge_crawl(history: DataFrame, summaries: DataFrame) -> DataFrame:
-    """Let one summary per player replace their matches. ``summaries`` is read twice."""
+def merge_crawl(history: DataFrame, summaries: DataFrame, only_changes: bool = False) -> DataFrame:
+    """Let one summary per player replace their matches. ``summaries`` is read twice.
+
+    With ``only_changes``, the matches that a summary confirms go before the shuffle by player.
+    """
+    entries = match_entries(summaries).select(*MATCH_KEY, *MATCH_VALUES)
+    is_wanted = _is_wanted(only_changes)
+    merged = merge(history, entries, MATCH_KEY, MATCH_VALUES, if_absent=DELETED).filter(is_wanted)
     refetched = summaries.select("player_id", F.lit(True).alias("_refetched"))
-    return merge(
-        lookup(history, refetched, "player_id"),
-        match_entries(summaries).select(*MATCH_KEY, *MATCH_VALUES),
-        MATCH_KEY,
-        MATCH_VALUES,
-        if_absent=F.when(F.col("_refetched"), DELETED).otherwise(UNCHANGED),
-    ).drop("_refetched")
+    stays = has_action(DELETED) & F.isnull("_refetched")
+    return (
+        lookup(merged, refetched, "player_id")
+        .withColumn("merge_action", F.when(stays, UNCHANGED).otherwise(F.col("merge_action")))
+        .filter(is_wanted)
+        .drop("_refetched")
+    )
+
+
+def _is_wanted(only_changes: bool) -> Column:
+    return ~has_action(UNCHANGED) if only_changes else F.lit(True)
 
 
 def current_updates(feed: DataFrame) -> DataFrame:
@@ -78,10 +88,10 @@ def current_updates(feed: DataFrame) -> DataFrame:
     return last_per_key(feed, MATCH_KEY, UPDATE_ORDER)
 
 
-def merge_updates(history: DataFrame, updates: DataFrame) -> DataFrame:
+def merge_updates(history: DataFrame, updates: DataFrame, only_changes: bool = False) -> DataFrame:
     """Upsert one update per match into the history."""
     incoming = updates.select(*MATCH_KEY, "update_id", *MATCH_VALUES)
-    return merge(history, incoming, MATCH_KEY, MATCH_VALUES)
+    return merge(history, incoming, MATCH_KEY, MATCH_VALUES).filter(_is_wanted(only_changes))
 
 
 def with_updates(history: DataFrame, updates: DataFrame) -> DataFrame:

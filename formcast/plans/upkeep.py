@@ -141,7 +141,7 @@ def refresh_rolling_form(
 
 def _merge_into_history(
     incoming: DataFrame,
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
+    merge: Callable[..., DataFrame],
     data_dir: str,
     output_dir: str | None,
 ) -> DataFrame:
@@ -155,7 +155,7 @@ def _merge_into_history(
     table, start = stored_history(spark, output_dir), _start(spark, data_dir, output_dir, HISTORY)
     history, nearby = (table.read(), table.read(near=incoming)) if start is None else (start, start)
     touched = narrowed_to(nearby, incoming.select("player_id"))
-    changes = checkpoint(merge(touched, incoming).filter(has_action(INSERTED, UPDATED, DELETED)))
+    changes = checkpoint(merge(touched, incoming, only_changes=True))
     new_rows = merges.as_history(changes, touched)
     if start is None:
         table.upsert(new_rows, clear=changes.filter(has_action(DELETED)))
