@@ -54,3 +54,16 @@ def test_a_tree_is_explained_by_its_own_features_alone():
     assert peak < 1.5 * credit.nbytes and not credit[:, 1:].any()
     start = trees.base + trees.values[:, 0].sum()
     np.testing.assert_allclose(start + credit[:, 0], trees.predict(columns))
+
+
+def test_batches_become_columns_without_being_joined_first():
+    values = np.random.default_rng(2).random((60_000, 27), np.float32)
+    arrays = pa.chunked_array(pa.array(list(batch)) for batch in np.split(values, 6))
+    default = pa.default_memory_pool()
+    pa.set_memory_pool(measured := pa.proxy_memory_pool(default))
+    try:
+        columns = to_columns(arrays)
+    finally:
+        pa.set_memory_pool(default)
+    assert measured.max_memory() < values.nbytes / 10
+    np.testing.assert_array_equal(columns, values.T)
