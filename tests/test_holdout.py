@@ -2,15 +2,21 @@
 
 import hashlib
 
+import pytest
+
 from formcast.models.boosting import Boosting
 from formcast.models.holdout import Holdout
+from formcast.models.points import PointsModel
 from formcast.models.preparation import Preparation
 from formcast.models.split import TEST, in_split, with_split
 from formcast.operators.features import FEATURES, build_features
 from formcast.operators.strength import TeamStrengths
+from formcast.plans.steps.fitting import holdout_mae
+from formcast.plans.training import train_points_model
 from formcast.sources.tables import HISTORY, read_tables
 from formcast.streaming.rescoring import stream_forecast_updates
 from tests.support import plan_of
+from tests.test_pass_costs import calls_of
 
 
 def test_features_that_follow_from_their_row_are_not_written_but_come_back(spark, awkward_dir):
@@ -39,3 +45,13 @@ def test_a_live_forecast_rates_the_teams_once(spark, awkward_dir, tmp_path, monk
     monkeypatch.setattr(TeamStrengths, "of", lambda history: ratings.append(1) or rate(history))
     stream_forecast_updates(spark, awkward_dir, tmp_path, settings=Boosting(trees=1))
     assert len(ratings) == 1
+
+
+def test_the_holdout_error_scores_the_test_rows_once(spark, awkward_dir, monkeypatch):
+    settings = Boosting(trees=2)
+    test = train_points_model(spark, awkward_dir, settings=settings).filter(in_split(TEST))
+    errors = [abs(row.target_next_points - row.predicted_points) for row in test.collect()]
+    scorings = calls_of(monkeypatch, PointsModel, "predict")
+    (found,) = holdout_mae(spark, awkward_dir, settings).collect()
+    assert tuple(found) == (len(errors), pytest.approx(sum(errors) / len(errors), rel=1e-12))
+    assert len(scorings) == 1
